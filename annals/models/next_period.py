@@ -6,9 +6,8 @@ period, so every prediction is one that could have been made at the time.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from annals.specs import CumulativeSpec
 
 # Just enough to keep the fit stable when features are constant or repeat each other.
 REGULARIZATION = 1e-3
-MAX_ITERATIONS = 25
+# Each iteration is a pass over the examples; three or four reach this precision.
+TOLERANCE = 1e-3
 
 
 def predict_next_value(
@@ -42,8 +42,7 @@ def predict_next_value(
         )
     )
     is_past = F.col(spec.period) <= learn_through
-    learner = LinearRegression(regParam=REGULARIZATION, solver="normal")
-    score = _fit(learner, examples.where(is_past), finite(F.col("actual")), F.col("previous"))
+    score = _fit("gaussian", examples.where(is_past), finite(F.col("actual")), F.col("previous"))
     predicted = F.greatest(finite(score), F.lit(0.0))
     return examples.where(~is_past).withColumn("predicted", predicted).drop("_features")
 
@@ -62,8 +61,7 @@ def predict_inactivity(
         .select(*spec.fact_key, F.col("_next_value").isNull().alias("inactive_next"), "_features")
     )
     is_past = F.col(spec.period) <= learn_through
-    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-    log_odds = _fit(learner, examples.where(is_past), F.col("inactive_next"), F.lit(0.0))
+    log_odds = _fit("binomial", examples.where(is_past), F.col("inactive_next"), F.lit(0.0))
     return examples.where(~is_past).withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("_features")
 
 
@@ -88,12 +86,7 @@ def _with_features(facts: DataFrame, spec: CumulativeSpec, target: str) -> DataF
     )
 
 
-def _fit(
-    learner: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    label: Column,
-    untrained: Column,
-) -> Column:
+def _fit(family: str, examples: DataFrame, label: Column, untrained: Column) -> Column:
     """Fits a linear model, and returns its score as an expression over ``_features``."""
     features = [F.col("_features")[name] for name in examples.schema["_features"].dataType.names]
     training = examples.where(label.isNotNull()).select(
@@ -101,6 +94,7 @@ def _fit(
     )
     if training.isEmpty():
         return untrained
+    learner = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=TOLERANCE)
     model = learner.fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.history import history_length, history_values, implied_state, or_empty
-from annals.functions.predicates import any_of, differs, differs_from_previous, names_where
+from annals.functions.predicates import any_of, differs, differs_from_previous
 from annals.operators.intervals import in_start_order
 from annals.operators.scd2 import unusable_records, usable_records
 from annals.specs import CumulativeSpec, ScdSpec
@@ -87,5 +87,6 @@ def audit_intervals(dimension: DataFrame, scd: ScdSpec, version: int) -> DataFra
 
 
 def _problems(rows: DataFrame, checks: Mapping[str, Column], *key: Column | str) -> DataFrame:
-    failed = rows.select(*key, names_where(checks).alias(PROBLEM))
-    return failed.withColumn(PROBLEM, F.explode(PROBLEM))
+    findings = F.array(*(F.when(failed, name) for name, failed in checks.items()))
+    found = rows.select(*key, findings.alias(PROBLEM))
+    return found.withColumn(PROBLEM, F.explode_outer(PROBLEM)).where(F.col(PROBLEM).isNotNull())

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.functions.history import history_length, or_empty
-from annals.functions.predicates import any_null, differs
+from annals.functions.history import history_length, implied_state, or_empty
+from annals.functions.predicates import any_null
 from annals.operators.constraints import NULL_KEY
 from annals.operators.cumulative import derive_state
 from annals.operators.histories import snapshot_at
@@ -103,24 +103,37 @@ def patch_histories(
     return replace_rows(snapshot, derive_state(patched, spec), spec.keys, replaced=patches)
 
 
-def history_changes(old: DataFrame, new: DataFrame, spec: CumulativeSpec) -> DataFrame:
-    """The snapshot rows that were added, removed or given another history, as they are now."""
-    before = old.select(*spec.snapshot_key, F.col(spec.history_col).alias("_before"))
-    after = F.col(spec.history_col)
+def history_changes(old: DataFrame, new: DataFrame, spec: CumulativeSpec, last: int) -> DataFrame:
+    """The rows of two backfills whose histories differ, with their state in the new one.
+
+    The snapshots of ``last`` hold every history in full, so no others are read: an entity's rows
+    differ from the period of its first differing element on.
+    """
+
+    def histories(snapshots: DataFrame, name: str) -> DataFrame:
+        return snapshot_at(snapshots, spec, last).select(*spec.keys, F.col(spec.history_col).alias(name))
+
+    before, after = or_empty(F.col("_before")), or_empty(F.col("_after"))
+    differing = F.concat(F.array_except(before, after), F.array_except(after, before))
+    period = F.col(spec.snapshot_col)
+    remains = history_length(spec) > 0
     change_type = (
-        F.when(F.col("_before").isNull(), "added")
-        .when(after.isNull(), "removed")
-        .otherwise("changed")
+        F.when(~remains, "removed")
+        .when(F.array_min(before[spec.period]) <= period, "changed")
+        .otherwise("added")
     )
+    state = {"history_length": history_length(spec), **implied_state(spec)}
     return (
-        before.join(new, list(spec.snapshot_key), "full")
-        .where(differs(F.col("_before"), after))
+        histories(old, "_before")
+        .join(histories(new, "_after"), list(spec.keys), "full")
+        .where(before != after)
+        .withColumn("_since", F.array_min(differing[spec.period]))
+        .withColumn(spec.snapshot_col, F.explode(F.sequence("_since", F.lit(last))))
+        .withColumn(spec.history_col, F.filter(after, lambda item: item[spec.period] <= period))
         .select(
             *spec.snapshot_key,
             change_type.alias("change_type"),
-            F.when(after.isNotNull(), history_length(spec)).alias("history_length"),
-            *([spec.idle_col] if spec.idle_col else []),
-            *([spec.tier.column] if spec.tier else []),
+            *(F.when(remains, value).alias(name) for name, value in state.items()),
         )
     )
 

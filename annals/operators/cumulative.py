@@ -132,6 +132,12 @@ def snapshot_as_of(facts: DataFrame, spec: CumulativeSpec, first: int, last: int
     return _as_snapshots(states, spec, F.col("_until"))
 
 
+def turning_points(facts: DataFrame, spec: CumulativeSpec, first: int, last: int) -> DataFrame:
+    """The rows of a backfill in which an entity is active, or idle for the first period."""
+    periods = F.sequence(spec.period, F.least(F.col(spec.period) + 1, "_until"))
+    return _as_snapshots(_lasting_states(facts, spec, first, last, None), spec, F.explode(periods))
+
+
 def derive_state(snapshots: DataFrame, spec: CumulativeSpec) -> DataFrame:
     """Adds or recomputes the tier, idle count and active flag from each row's own history."""
     return snapshots.withColumns(implied_state(spec)).select(*spec.snapshot_columns)

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annals.functions.predicates import any_of
 from annals.operators.skew import hot_keys, lookup_join
-from annals.sources.scratch import materialize
+from annals.sources.scratch import Scratch, materialize
 
 PERSON = "person_id"
 EVIDENCE = "matched_by"
@@ -34,75 +35,99 @@ def split_namesakes(
 
     ``traits`` are fixed for a person, or null. ``size`` is a small integer, such as a height,
     that may change by ``size_drift`` at a time; a wider gap between the sizes of a name
-    separates people. ``matched_by`` says what decided: ``traits`` if one person has the row's
-    traits, ``period`` if several have but only one was active then. Otherwise the row is
-    ``unresolved`` and counts as a person of its own, so it is neither merged nor dropped.
+    separates people. ``matched_by`` says what decided:
+
+    - ``name``: nothing in the rows of this name contradicts, so they are one person's;
+    - ``traits``: of the people of this name, only one has the row's traits;
+    - ``period``: several have them, but only one was active at the time;
+    - ``unresolved``: the row counts as a person of its own, so it is neither merged nor dropped.
     """
     columns = rows.columns
-    known = rows.dropna(subset=[name, period]).distinct()
-    described = materialize(_with_profiles(materialize(known), name, traits, size, size_drift))
-    matches = materialize(_matches(described, name, period))
-    by_traits = matches.where(F.col(period).isNull()).select(name, "_profile", "_person")
-    by_period = matches.withColumnRenamed("_person", "_person_then")
-    matched = lookup_join(described, by_traits, [name, "_profile"])
-    at = [name, "_profile", period]
-    matched = lookup_join(matched, by_period, at, hot=hot_keys(described, at))
-    person = F.coalesce("_person", "_person_then", _fingerprint(*columns))
-    evidence = (
-        F.when(F.col("_person").isNotNull(), "traits")
-        .when(F.col("_person_then").isNotNull(), "period")
-        .otherwise("unresolved")
+    profile = F.array(*(trait.cast("string") for trait in traits))
+    with Scratch(rows.sparkSession) as scratch:
+        known = rows.dropna(subset=[name, period]).distinct()
+        known = materialize(known.withColumns({"_profile": profile, "_size": size}))
+        shared = materialize(_shared_names(known, name, period, len(traits), size_drift))
+        disputed = lookup_join(known, shared.drop("_periods"), [name], "inner")
+        disputed = scratch.keep(_with_size_band(disputed, size_drift).select(*columns, "_profile"))
+        views = scratch.keep(_views(disputed, shared.drop("_sizes"), name, period))
+        matches = scratch.keep(_matches(views, name, period))
+        settled = materialize(_assign(disputed, matches, name, period))
+    sole = lookup_join(known, shared.select(name), [name], "left_anti")
+    sole = sole.select(_fingerprint(name).alias(PERSON), F.lit("name").alias(EVIDENCE), *columns)
+    return sole.unionByName(settled)
+
+
+def _shared_names(known: DataFrame, name: str, period: str, n_traits: int, drift: int) -> DataFrame:
+    """The names whose rows contradict each other, with their distinct sizes and periods."""
+    traits = [F.get("_profile", at) for at in range(n_traits)]
+    contradicts = any_of(F.min(trait) != F.max(trait) for trait in traits)
+    return (
+        known.groupBy(name)
+        .agg(
+            (contradicts | (F.max("_size") - F.min("_size") > drift)).alias("_is_shared"),
+            F.sort_array(F.collect_set("_size")).alias("_sizes"),
+            F.collect_set(period).alias("_periods"),
+        )
+        .where("_is_shared")
+        .drop("_is_shared")
     )
-    return matched.select(person.alias(PERSON), evidence.alias(EVIDENCE), *columns)
 
 
-def _with_profiles(
-    rows: DataFrame, name: str, traits: Sequence[Column], size: Column, size_drift: int
-) -> DataFrame:
-    """Adds ``_profile``: the traits as text, and the least size of the row's band of sizes."""
-    sized = rows.withColumn("_size", size)
-    sizes = sized.groupBy(name).agg(F.sort_array(F.collect_set("_size")).alias("_sizes"))
+def _with_size_band(rows: DataFrame, drift: int) -> DataFrame:
+    """Adds a trait: the least size that steps of at most ``drift`` lead to from the row's."""
 
-    def opens_band(value: Column, at: Column) -> Column:
-        is_apart = (at == 0) | (value - F.get("_sizes", at - 1) > size_drift)
-        return is_apart & (value <= F.col("_size"))
+    def opens_band(size: Column, at: Column) -> Column:
+        is_apart = (at == 0) | (size - F.get("_sizes", at - 1) > drift)
+        return is_apart & (size <= F.col("_size"))
 
-    band = F.array_max(F.filter("_sizes", opens_band))
-    profile = F.array(*(value.cast("string") for value in (*traits, band)))
-    return lookup_join(sized, sizes, [name]).select(*rows.columns, profile.alias("_profile"))
+    band = F.array_max(F.filter("_sizes", opens_band)).cast("string")
+    return rows.withColumn("_profile", F.array_append("_profile", band))
 
 
-def _matches(described: DataFrame, name: str, period: str) -> DataFrame:
-    """The only ``_person`` that fits a profile: at any time (null period), or in one period."""
-    profiles = described.groupBy(name, "_profile").agg(
-        F.min(period).alias("_first"), F.max(period).alias("_last")
+def _views(disputed: DataFrame, shared: DataFrame, name: str, period: str) -> DataFrame:
+    """Each profile as it looks under each pattern of blanks of its name, with its periods."""
+    profiles = disputed.groupBy(name, "_profile").agg(
+        (F.min(period) - CAREER_SLACK).alias("_from"), (F.max(period) + CAREER_SLACK).alias("_to")
     )
-    blanks = F.transform("_profile", lambda value: value.isNull())
-    seen = described.groupBy(name).agg(
-        F.collect_set(blanks).alias("_patterns"), F.collect_set(period).alias("_periods")
-    )
-    # Each profile is also offered as it would look with each pattern of blanks of its name.
-    view = F.zip_with("_profile", "_pattern", lambda value, blank: F.when(~blank, value))
-    in_career = F.filter(
-        "_periods",
-        lambda at: at.between(F.col("_first") - CAREER_SLACK, F.col("_last") + CAREER_SLACK),
-    )
-    views = materialize(
-        lookup_join(profiles, seen, [name], "inner")
-        .withColumns({"_periods": in_career, "_pattern": F.explode("_patterns")})
+    blanks = F.collect_set(F.transform("_profile", F.isnull)).alias("_patterns")
+    names = disputed.groupBy(name).agg(blanks).join(shared, name)
+    in_career = F.filter("_periods", lambda at: at.between(F.col("_from"), F.col("_to")))
+    view = F.zip_with("_profile", "_pattern", lambda trait, blank: F.when(~blank, trait))
+    return (
+        lookup_join(profiles, names, [name], "inner")
+        .select(name, "_profile", in_career.alias("_periods"), F.explode("_patterns").alias("_pattern"))
         .select(name, "_profile", view.alias("_view"), "_periods")
     )
+
+
+def _matches(views: DataFrame, name: str, period: str) -> DataFrame:
+    """The only ``_person`` that fits a profile: in one period, or at any time (null period)."""
     partial = views.where(F.col("_view") != F.col("_profile")).select(name, "_view").distinct()
     people = views.join(partial.toDF(name, "_profile"), [name, "_profile"], "left_anti")
-    person = _fingerprint(name, "_profile")
-    when = F.explode(F.array_append("_periods", F.lit(None).cast(described.schema[period].dataType)))
     return (
-        people.select(name, "_view", person.alias("_person"), when.alias(period))
+        people.withColumn("_person", _fingerprint(name, "_profile"))
+        .withColumn(period, F.explode(F.concat("_periods", F.array(F.lit(None)))))
         .groupBy(name, F.col("_view").alias("_profile"), period)
         .agg(F.when(F.min("_person") == F.max("_person"), F.min("_person")).alias("_person"))
         .where(F.col("_person").isNotNull())
     )
 
 
+def _assign(disputed: DataFrame, matches: DataFrame, name: str, period: str) -> DataFrame:
+    columns = disputed.drop("_profile").columns
+    timeless = matches.where(F.col(period).isNull()).drop(period)
+    timed, at = matches.withColumnRenamed("_person", "_person_then"), [name, "_profile", period]
+    matched = lookup_join(disputed, timeless, [name, "_profile"])
+    matched = lookup_join(matched, timed, at, hot=hot_keys(disputed, at))
+    person = F.coalesce("_person", "_person_then", _fingerprint(*columns))
+    evidence = (
+        F.when(F.col("_person").isNotNull(), "traits")
+        .when(F.col("_person_then").isNotNull(), "period")
+        .otherwise("unresolved")
+    )
+    return matched.select(person.alias(PERSON), evidence.alias(EVIDENCE), *columns)
+
+
 def _fingerprint(*columns: str) -> Column:
     return F.md5(F.to_json(F.struct(*columns)))

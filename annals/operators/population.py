@@ -53,6 +53,7 @@ def growth_accounting(snapshots: DataFrame, spec: CumulativeSpec) -> DataFrame:
 
 def cohort_retention(snapshots: DataFrame, spec: CumulativeSpec) -> DataFrame:
     """The share of each entry cohort that is active a given number of periods later."""
+    entry = F.min(spec.snapshot_col).over(Window.partitionBy(*spec.keys))
     at_entry = F.when(F.col("periods_since") == 0, F.col("_rows"))
     return (
         snapshots.withColumn("cohort", F.min(spec.snapshot_col).over(Window.partitionBy(*spec.keys)))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_of, differs
-from annals.specs import ScdSpec
+from annals.operators.cumulative import turning_points
+from annals.specs import CumulativeSpec, ScdSpec
 
 PREVIOUS_PERIOD = "previous_period"
 CHANGE_FLAG = "change_indicator"
@@ -69,6 +70,27 @@ def build_scd2(states: DataFrame, scd: ScdSpec, as_of: int, bridge_gaps: bool =
     return as_version(runs, scd, as_of)
 
 
+def scd2_from_facts(
+    facts: DataFrame, spec: CumulativeSpec, scd: ScdSpec, first: int, last: int
+) -> DataFrame:
+    """``build_scd2`` over a backfill, for a dimension that tracks the tier, flag or attributes.
+
+    These can only change with a fact or right after it. So only those periods get a snapshot
+    row, and the work grows with the facts rather than with entities times periods.
+    """
+    if {spec.idle_col, spec.snapshot_col} & set(scd.tracked):
+        raise ValueError("a column that changes in every period needs every snapshot")
+    order = _in_period_order(scd)
+    states = with_previous(turning_points(facts, spec, first, last), scd)
+    is_start = F.col(PREVIOUS_PERIOD).isNull() | (F.col(CHANGE_FLAG) == 1)
+    ends = {
+        scd.start_col: F.col(scd.period),
+        scd.end_col: F.lead(scd.period, default=last + 1).over(order) - 1,
+    }
+    starts = flag_changes(states, scd, bridge_gaps=True).where(is_start)
+    return as_version(starts.withColumns(ends), scd, last)
+
+
 def as_version(intervals: DataFrame, scd: ScdSpec, version: int) -> DataFrame:
     """Intervals in the columns of the dimension, stamped with a version."""
     return intervals.select(*scd.interval_columns, F.lit(version).alias(scd.period))

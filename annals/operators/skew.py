@@ -12,6 +12,12 @@ MAX_SLICES = 50_000
 MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Into how many slices to cut each of the busiest keys. ``weight`` is what a row counts as.
 
@@ -40,11 +46,14 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for skewed ``rows`` and a table with few rows per key.
 
-    The rows of each hot key are salted into slices, and only that key's table rows are repeated
+    A table that is small enough is broadcast, and the rows are not shuffled at all. Beyond that,
+    the rows of each hot key are salted into slices, and only that key's table rows are repeated
     for each slice. Pass ``hot`` from ``hot_keys`` when the sizes of the keys are already known.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated table rows")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     slices = F.broadcast(hot_keys(rows, on) if hot is None else hot)
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
     # The partition number spreads identical copies and, unlike a random number, is the same

@@ -36,16 +36,24 @@ def adopt_version(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version:
     return table.replace(scd2.usable_records(rows, scd, version), [version], check_first=True)
 
 
-def build_version(
-    warehouse: Warehouse, states: DataFrame, scd: ScdSpec, version: int, check_labels: bool = False
+def store_version(
+    warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version: int, check_labels: bool = False
 ) -> Table:
-    """Builds a version from all states up to it, and stores it beside the other versions.
+    """Stores a whole version beside the others, creating the table if need be.
 
-    Stored states are taken at their word, unless the table is created with ``check_labels``.
+    Labels that come from stored states are kept, unless the table is created with
+    ``check_labels``.
     """
-    rows = scd2.build_scd2(states, scd, version).sortWithinPartitions(*scd.interval_key)
     table = warehouse.dimension.create(dimension_layout(rows.schema, scd, check_labels))
-    return table.replace(rows, [version])
+    return table.replace(rows.sortWithinPartitions(*scd.interval_key), [version])
+
+
+def build_version(
+    warehouse: Warehouse, states: DataFrame, scd: ScdSpec, version: int, check_labels: bool = False
+) -> Table:
+    """Builds a version from all states up to it, and stores it."""
+    rows = scd2.build_scd2(states, scd, version)
+    return store_version(warehouse, rows, scd, version, check_labels)
 
 
 def advance_version(warehouse: Warehouse, states: DataFrame, scd: ScdSpec, period: int) -> Table:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.operators.corrections import latest_changes, unusable_changes
+from annals.operators.corrections import latest_changes, replace_rows, unusable_changes
 from annals.operators.profiling import entity_sketches
 from annals.plans.warehouse import Warehouse
 from annals.sources import delimited
@@ -21,7 +21,9 @@ DELIVERY = "delivery"
 
 def store_facts(warehouse: Warehouse, facts: DataFrame, spec: CumulativeSpec) -> Table:
     """Replaces the fact table by facts that have one row per key."""
-    return warehouse.facts.overwrite(facts, Layout(facts.schema, spec.period, spec.fact_key))
+    layout = Layout(facts.schema, spec.period, spec.fact_key)
+    # Without this, every task would write a small file for every period.
+    return warehouse.facts.overwrite(facts.hint("rebalance", spec.period), layout)
 
 
 def load_lines(
@@ -77,8 +79,10 @@ def merge_feed(
     warehouse.quarantine("changes", load, unusable_changes(feed, by))
     changes = latest_changes(feed, by)
     table = warehouse.facts.create(Layout(changes.schema, spec.period, spec.fact_key))
-    periods = table.partitions_of(changes)
-    return table.replace(latest_changes(feed, by, table.read(periods)), periods)
+    periods, keys = table.partitions_of(changes), changes.select(*by.key)
+    stored = table.read(periods)
+    winners = latest_changes(feed, by, earlier=stored.join(keys, list(by.key), "left_semi"))
+    return table.replace(replace_rows(stored, winners, by.key, replaced=keys), periods)
 
 
 def live_facts(warehouse: Warehouse, by: FeedSpec) -> DataFrame:

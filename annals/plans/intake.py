@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from annals.operators.cleaning import (
     key_verdicts,
     rejected_rows,
 )
-from annals.plans.warehouse import Warehouse
+from annals.operators.skew import fits_broadcast
+from annals.plans.warehouse import LOAD, Warehouse
 from annals.sources.scratch import Scratch
 from annals.specs import CumulativeSpec, Domains, ScdSpec
 
@@ -46,16 +48,17 @@ def screened_facts(
     warehouse: Warehouse, delivered: DataFrame, spec: CumulativeSpec, first: int, last: int
 ) -> AbstractContextManager[Intake]:
     """Screens the delivered facts of a range of periods."""
-    offered = offered_for(delivered, spec.period, first, last)
-    return screened(warehouse, "facts", f"{first}-{last}", offered, spec.fact_key)
+    set_aside = partial(_quarantine_by_period, warehouse, "facts", spec.period, first, last)
+    return screened(offered_for(delivered, spec.period, first, last), spec.fact_key, set_aside)
 
 
 def screened_states(
     warehouse: Warehouse, delivered: DataFrame, scd: ScdSpec, first: int, last: int
 ) -> AbstractContextManager[Intake]:
     """Screens the delivered states of a range of periods, their labels included."""
+    set_aside = partial(_quarantine_by_period, warehouse, "states", scd.period, first, last)
     offered = offered_for(delivered, scd.period, first, last)
-    return screened(warehouse, "states", f"{first}-{last}", offered, scd.state_key, scd.domains)
+    return screened(offered, scd.state_key, set_aside, scd.domains)
 
 
 def offered_for(delivered: DataFrame, period: str, first: int, last: int) -> DataFrame:
@@ -65,22 +68,34 @@ def offered_for(delivered: DataFrame, period: str, first: int, last: int) -> Dat
 
 @contextmanager
 def screened(
-    warehouse: Warehouse,
-    source: str,
-    load: str,
     rows: DataFrame,
     key: Sequence[str],
+    set_aside: Callable[[DataFrame], DataFrame],
     domains: Domains | None = None,
 ) -> Iterator[Intake]:
-    """Cleans the rows, and quarantines the rejected ones under their source and load."""
-    with Scratch(warehouse.spark) as scratch:
+    """Cleans the rows. ``set_aside`` stores the rejected ones and returns them as stored."""
+    with Scratch(rows.sparkSession) as scratch:
         verdicts = scratch.keep(key_verdicts(rows, key, domains))
-        quarantined = warehouse.quarantine(source, load, rejected_rows(rows, verdicts, key))
-        report = _report(verdicts, quarantined)
-        log.info("load %s of %s: %s", load, source, report)
+        irregular = verdicts.where(F.col(REASON).isNotNull() | (F.col(TIMES_DELIVERED) > 1))
+        irregular = irregular.select(*key, TIMES_DELIVERED, REASON)
+        if not fits_broadcast(irregular):
+            # These are usually few, but Spark only learns that once they are written.
+            irregular = scratch.keep(irregular)
+        report = _report(verdicts, set_aside(rejected_rows(rows, irregular, key)))
+        log.info("screened by %s: %s", ", ".join(key), report)
         yield Intake(accepted_rows(verdicts), report)
 
 
+def _quarantine_by_period(
+    warehouse: Warehouse, source: str, period: str, first: int, last: int, rows: DataFrame
+) -> DataFrame:
+    """Each period is a load of its own, so a run over part of a range doubles nothing."""
+    undated = f"undated-{last}"
+    labelled = rows.withColumn(LOAD, F.coalesce(F.col(period).cast("string"), F.lit(undated)))
+    loads = [*map(str, range(first, last + 1)), undated]
+    return warehouse.quarantine_loads(source, loads, labelled)
+
+
 def _report(verdicts: DataFrame, quarantined: DataFrame) -> IntakeReport:
     accepted = verdicts.where(F.col(REASON).isNull()).select(REASON, TIMES_DELIVERED)
     counts = accepted.union(quarantined.select(REASON, TIMES_DELIVERED)).agg(

@@ -84,11 +84,9 @@ def restate_snapshots(
     corrected = changes.select(*keys)
     new_facts = apply_changes(facts.join(corrected, keys, "left_semi"), changes, by)
     rebuilt = backfill(new_facts, spec, first, last).where(F.col(spec.snapshot_col) >= earliest)
-    before = table.read(periods)
-    after = table.replace(replace_rows(before, rebuilt, keys, corrected), periods).read(periods)
-    return history_changes(
-        before.join(corrected, keys, "left_semi"), after.join(corrected, keys, "left_semi"), spec
-    )
+    before = table.read([last])
+    table.replace(replace_rows(table.read(periods), rebuilt, keys, corrected), periods)
+    return history_changes(before, table.read([last]), spec, last)
 
 
 def patch_snapshot(

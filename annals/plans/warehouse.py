@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,9 @@ class Warehouse:
 
     def quarantine(self, source: str, load: str, rows: DataFrame) -> DataFrame:
         """Sets rows aside and returns them as stored. Repeating a load replaces its rows."""
-        rows = rows.withColumn(LOAD, F.lit(load))
+        return self.quarantine_loads(source, [load], rows.withColumn(LOAD, F.lit(load)))
+
+    def quarantine_loads(self, source: str, loads: Sequence[str], rows: DataFrame) -> DataFrame:
+        """``quarantine`` for several loads at once. Each row names its own in ``load``."""
         table = self.quarantined(source).create(Layout(rows.schema, LOAD))
-        return table.replace(rows, [load]).read([load])
+        return table.replace(rows, loads).read(loads)

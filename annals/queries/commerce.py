@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from annals.functions.history import array_sum, history_values, latest_value, period_list
 from annals.functions.measures import cents, total
 from annals.operators.cumulative import backfill
-from annals.operators.scd2 import build_scd2
+from annals.operators.scd2 import scd2_from_facts
 from annals.queries.inputs import read
 from annals.specs import CumulativeSpec, ScdSpec, TierSpec
 
@@ -62,7 +62,7 @@ def customer_tier_history(
     )
     tracked = (spec.tier.column, spec.active_col)
     scd = ScdSpec(spec.keys, tracked, spec.snapshot_col, "start_year", "end_year")
-    return build_scd2(backfill(facts, spec, first, last), scd, last)
+    return scd2_from_facts(facts, spec, scd, first, last)
 
 
 def user_day_snapshots(

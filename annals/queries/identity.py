@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from annals.basketball.model import DIMENSION, FIRST_SEASON, LAST_SEASON, PLAYERS
 from annals.functions.text import inches
-from annals.operators.cumulative import backfill
 from annals.operators.graph import connected_groups, follow_chains
 from annals.operators.namesakes import split_namesakes
 from annals.operators.profiling import spelling_variants
+from annals.operators.scd2 import scd2_from_facts
 from annals.operators.skew import lookup_join
-from annals.plans.dimension import build_version
+from annals.plans.dimension import store_version
 from annals.plans.intake import screened_facts
 from annals.plans.warehouse import Warehouse
 from annals.queries.inputs import read
@@ -58,8 +58,8 @@ def merged_identity_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("identity_name")
     )
     with screened_facts(warehouse, merged, PLAYERS, FIRST_SEASON, LAST_SEASON) as intake:
-        states = backfill(intake.rows, PLAYERS, FIRST_SEASON, LAST_SEASON)
-        return build_version(warehouse, states, DIMENSION, LAST_SEASON).read()
+        intervals = scd2_from_facts(intake.rows, PLAYERS, DIMENSION, FIRST_SEASON, LAST_SEASON)
+        return store_version(warehouse, intervals, DIMENSION, LAST_SEASON).read()
 
 
 def namesake_split(spark: SparkSession, data_dir: str) -> DataFrame:

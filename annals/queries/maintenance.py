@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,10 @@ from annals.basketball.model import (
     UPDATES,
 )
 from annals.operators.corrections import apply_changes, latest_changes
-from annals.operators.cumulative import backfill
 from annals.operators.histories import POSITION, history_elements, snapshot_at
 from annals.operators.intervals import interval_changes
 from annals.operators.profiling import sample_entities
-from annals.operators.scd2 import build_scd2
+from annals.operators.scd2 import scd2_from_facts
 from annals.operators.skew import lookup_join
 from annals.plans import facts, snapshots
 from annals.plans.intake import screened, screened_facts
@@ -43,7 +43,8 @@ def season_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the season facts, then merges the feed of late rows, corrections and deletions."""
     warehouse, feed = Warehouse.temporary(spark), read(spark, data_dir, "season_updates")
     delivered = read(spark, data_dir, "player_seasons")
-    with screened(warehouse, "facts", "all", delivered, PLAYERS.fact_key) as intake:
+    set_aside = partial(warehouse.quarantine, "facts", "all")
+    with screened(delivered, PLAYERS.fact_key, set_aside) as intake:
         facts.store_correctable_facts(warehouse, intake.rows, feed, PLAYERS, UPDATES)
     facts.merge_feed(warehouse, feed, PLAYERS, UPDATES, load="season_updates")
     return facts.live_facts(warehouse, UPDATES).select(*SEASON_SCHEMA.names, UPDATES.sequence)
@@ -55,15 +56,16 @@ def snapshot_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read(spark, data_dir, "season_updates")
     with screened_facts(warehouse, delivered, PLAYERS, FIRST_SEASON, LAST_SEASON) as intake:
         snapshots.rebuild_snapshots(warehouse, intake.rows, PLAYERS, FIRST_SEASON, LAST_SEASON)
-        return snapshots.restate_snapshots(warehouse, intake.rows, feed, PLAYERS, UPDATES)
+        changes = snapshots.restate_snapshots(warehouse, intake.rows, feed, PLAYERS, UPDATES)
+    state = ("history_length", PLAYERS.idle_col, SCORING.column)
+    return changes.select(*PLAYERS.snapshot_key, "change_type", *state)
 
 
 def scd2_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals that the corrections add, remove or change. Only their players are built."""
 
     def intervals_of(seasons: DataFrame) -> DataFrame:
-        states = backfill(seasons, PLAYERS, FIRST_SEASON, LAST_SEASON)
-        return build_scd2(states, DIMENSION, LAST_SEASON)
+        return scd2_from_facts(seasons, PLAYERS, DIMENSION, FIRST_SEASON, LAST_SEASON)
 
     changes = materialize(latest_changes(read(spark, data_dir, "season_updates"), UPDATES))
     corrected = changes.select(*PLAYERS.keys).distinct()

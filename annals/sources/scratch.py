@@ -15,9 +15,21 @@ from annals.sources.folders import Folder, OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without naming one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="annals-"))
+    return context.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that every executor can reach."""
-    return OwnFolder(Folder(spark, _shared_root(spark)), f"{label}-")
+    return OwnFolder(Folder(spark, shared_root(spark)), f"{label}-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,14 +57,3 @@ class Scratch:
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="annals-"))
-    return context.getCheckpointDir()

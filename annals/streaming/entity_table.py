@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,50 +11,59 @@ from pyspark.sql import functions as F
 from annals.operators.corrections import replace_rows
 from annals.sources.tables import Layout, Table
 
-BUCKET = "bucket"
 DEFAULT_BUCKETS = 8
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The distinct entities of a batch, and the buckets they lie in."""
+
+    entities: DataFrame
+    buckets: list[int]
+
+
 class EntityTable:
     """A table partitioned by a hash of the entity, so that untouched buckets are never read.
 
-    Choose the number of buckets so that a usual batch leaves most of them alone, and keep it
+    Choose the number of buckets so that a usual batch leaves most of them alone. It is fixed
     for the life of the table.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, table: Table, keys: Sequence[str], buckets: int) -> None:
         self.table = table
         self.keys = list(keys)
-        self._column = f"{BUCKET}_of_{buckets}"
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        self.buckets = buckets
+        self._column = f"bucket_of_{buckets}"
 
     def create(self, rows: DataFrame, key: Sequence[str] = ()) -> EntityTable:
         """Creates the table with its first rows, unless it exists."""
         if not self.table.exists():
-            rows = self._placed(rows)
+            rows = self._in_buckets(rows)
             self.table.overwrite(rows, Layout(rows.schema, self._column, tuple(key)))
         if self.table.layout.partition_by != self._column:
             raise ValueError(f"the table is partitioned by {self.table.layout.partition_by}")
         return self
 
-    def buckets_of(self, entities: DataFrame) -> list[int]:
-        return self.table.partitions_of(entities.withColumn(self._column, self._bucket))
+    def touched_by(self, entities: DataFrame) -> Touched:
+        """Locates distinct entities, in this and any table with the same keys and buckets."""
+        return Touched(entities, self.table.partitions_of(self._with_bucket(entities)))
+
+    def rows_of(self, touched: Touched) -> DataFrame:
+        stored = self.table.read(touched.buckets).drop(self._column)
+        return stored.join(touched.entities, self.keys, "left_semi").select(*stored.columns)
 
-    def rows_of(self, entities: DataFrame, buckets: Sequence[int]) -> DataFrame:
-        stored = self.table.read(buckets).drop(self._column)
-        return stored.join(entities, self.keys, "left_semi").select(*stored.columns)
+    def replace(self, touched: Touched, rows: DataFrame, batch: int) -> None:
+        """Makes ``rows`` the only rows of the touched entities."""
+        stored = self.table.read(touched.buckets).drop(self._column)
+        merged = replace_rows(stored, rows, self.keys, replaced=touched.entities)
+        self.table.replace(self._in_buckets(merged), touched.buckets, batch)
 
-    def replace(
-        self, entities: DataFrame, buckets: Sequence[int], rows: DataFrame, batch: int
-    ) -> None:
-        """Makes ``rows`` the only rows of ``entities``, which lie in ``buckets``."""
-        stored = self.table.read(buckets).drop(self._column)
-        merged = replace_rows(stored, rows, self.keys, replaced=entities)
-        self.table.replace(self._placed(merged), buckets, batch)
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._column, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
         # Without this, every task would write a small file to every bucket.
-        return rows.withColumn(self._column, self._bucket).hint("rebalance", self._column)
+        return self._with_bucket(rows).hint("rebalance", self._column)
 
 
 def read_entities(table: Table) -> DataFrame:

@@ -79,9 +79,8 @@ def maintain_spells(
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         if spells.table.last_batch < number:
-            entities = rows.select(*keys).distinct()
-            touched = spells.buckets_of(rows)
-            both = spells.rows_of(entities, touched).unionByName(rows)
-            spells.replace(entities, touched, merge_spells(both, keys, max_gap, sums), number)
+            touched = spells.touched_by(rows.select(*keys).distinct())
+            both = spells.rows_of(touched).unionByName(rows)
+            spells.replace(touched, merge_spells(both, keys, max_gap, sums), number)
 
     return start_stream(warehouse, name, events, apply_batch, every)

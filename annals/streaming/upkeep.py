@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from annals.functions.predicates import any_null
 from annals.operators.cleaning import accepted_rows, key_verdicts, rejected_rows
@@ -17,7 +18,7 @@ from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
 from annals.sources.tables import no_rows
 from annals.specs import CumulativeSpec, Domains, FeedSpec, ScdSpec
-from annals.streaming.entity_table import DEFAULT_BUCKETS, EntityTable
+from annals.streaming.entity_table import DEFAULT_BUCKETS, EntityTable, Touched
 from annals.streaming.runner import start_stream
 
 LIVE_SNAPSHOT = "live_snapshot"
@@ -35,13 +36,13 @@ def maintain_snapshot(
 ) -> StreamingQuery:
     """Keeps the snapshot of ``last`` current in ``live_snapshot`` as facts stream in."""
 
-    def derive(accepted: DataFrame, *_: object) -> DataFrame:
+    def derive(accepted: DataFrame, _: Touched | None = None) -> DataFrame:
         return snapshot_as_of(accepted, spec, first, last)
 
     target = EntityTable(warehouse.table(LIVE_SNAPSHOT), spec.keys, buckets)
     target.create(derive(no_rows(warehouse.spark, facts.schema)), spec.keys)
     offered = offered_for(facts, spec.period, first, last)
-    apply_batch = _rederiving(warehouse, "facts", offered, spec.fact_key, {}, target, buckets, derive)
+    apply_batch = _rederiving(warehouse, "facts", facts.schema, spec.fact_key, {}, target, derive)
     return start_stream(warehouse, LIVE_SNAPSHOT, offered, apply_batch, every)
 
 
@@ -63,14 +64,14 @@ def maintain_dimension(
     origin = EntityTable(warehouse.table(f"{LIVE_DIMENSION}_origin"), scd.keys, buckets)
     origin.create(intervals)
 
-    def derive(accepted: DataFrame, entities: DataFrame, touched: Sequence[int]) -> DataFrame:
-        return overlay(origin.rows_of(entities, touched), accepted, scd, first, last)
+    def derive(accepted: DataFrame, touched: Touched) -> DataFrame:
+        return overlay(origin.rows_of(touched), accepted, scd, first, last)
 
     target = EntityTable(warehouse.table(LIVE_DIMENSION), scd.keys, buckets)
     target.create(compact(intervals, scd, first, last), scd.interval_key)
     offered = offered_for(states, scd.period, first, last)
     apply_batch = _rederiving(
-        warehouse, "states", offered, scd.state_key, scd.domains, target, buckets, derive
+        warehouse, "states", states.schema, scd.state_key, scd.domains, target, derive
     )
     return start_stream(warehouse, LIVE_DIMENSION, offered, apply_batch, every)
 
@@ -93,12 +94,11 @@ def maintain_facts(
 def _rederiving(
     warehouse: Warehouse,
     source: str,
-    stream: DataFrame,
+    schema: StructType,
     key: Sequence[str],
     domains: Domains,
     target: EntityTable,
-    buckets: int,
-    derive: Callable[[DataFrame, DataFrame, Sequence[int]], DataFrame],
+    derive: Callable[[DataFrame, Touched], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
     """A batch step that screens rows against all earlier ones, and rederives their entities.
 
@@ -106,21 +106,20 @@ def _rederiving(
     written last and with the batch number, so a batch that was cut short runs again in full
     from the same verdicts, and one that was finished is skipped.
     """
-    ledger = EntityTable(warehouse.table(f"verdicts/{source}"), target.keys, buckets)
-    ledger.create(key_verdicts(no_rows(warehouse.spark, stream.schema), key, domains))
+    ledger = EntityTable(warehouse.table(f"verdicts/{source}"), target.keys, target.buckets)
+    ledger.create(key_verdicts(no_rows(warehouse.spark, schema), key, domains))
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         if ledger.table.last_batch >= number:
             return
         with Scratch(warehouse.spark) as scratch:
-            entities = scratch.keep(rows.where(~any_null(key)).select(*target.keys).distinct())
-            touched = target.buckets_of(entities)
-            earlier = ledger.rows_of(entities, touched)
+            entities = rows.where(~any_null(key)).select(*target.keys).distinct()
+            touched = target.touched_by(scratch.keep(entities))
+            earlier = ledger.rows_of(touched)
             verdicts = scratch.keep(key_verdicts(rows, key, domains, earlier))
             rejected = rejected_rows(rows, verdicts, key, earlier)
             warehouse.quarantine(source, f"batch-{number}", rejected)
-            derived = derive(accepted_rows(verdicts), entities, touched)
-            target.replace(entities, touched, derived, number)
-            ledger.replace(entities, touched, verdicts.where(~any_null(key)), number)
+            target.replace(touched, derive(accepted_rows(verdicts), touched), number)
+            ledger.replace(touched, verdicts.where(~any_null(key)), number)
 
     return apply_batch
