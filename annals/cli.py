@@ -52,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{parameter}", type=kind, required=True)
     command = commands.add_parser("query", help="Writes the result of a ready-made query.")
     command.set_defaults(run=_write_query)
-    command.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
+    names = sorted(ready_made_queries())
+    command.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
     command.add_argument("--data", required=True, help="the folder of the input tables")
     command.add_argument("--output", required=True, help="a new folder for the Parquet result")
     return parser

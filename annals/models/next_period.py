@@ -71,7 +71,8 @@ def _with_features(facts: DataFrame, spec: CumulativeSpec, target: str) -> DataF
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     period = F.col(spec.period)
     age = period - F.min(period).over(so_far)
-    features = [age, age * age, 1 / F.row_number().over(order), period - F.lag(period).over(order) > 1]
+    is_return = period - F.lag(period).over(order) > 1
+    features = [age, age * age, 1 / F.row_number().over(order), is_return]
     for measure in spec.measures:
         value = finite(F.col(measure))
         mean = F.avg(value).over(so_far)

@@ -111,7 +111,8 @@ def history_changes(old: DataFrame, new: DataFrame, spec: CumulativeSpec, last:
     """
 
     def histories(snapshots: DataFrame, name: str) -> DataFrame:
-        return snapshot_at(snapshots, spec, last).select(*spec.keys, F.col(spec.history_col).alias(name))
+        history = F.col(spec.history_col).alias(name)
+        return snapshot_at(snapshots, spec, last).select(*spec.keys, history)
 
     before, after = or_empty(F.col("_before")), or_empty(F.col("_after"))
     differing = F.concat(F.array_except(before, after), F.array_except(after, before))

@@ -41,7 +41,9 @@ def flatten_history(
     return chosen.select(*spec.keys, F.inline(spec.history_col))
 
 
-def history_elements(snapshot: DataFrame, spec: CumulativeSpec, *carried: Column | str) -> DataFrame:
+def history_elements(
+    snapshot: DataFrame, spec: CumulativeSpec, *carried: Column | str
+) -> DataFrame:
     """One row per element, with its position from 1 and the ``carried`` columns of its row."""
     rows = snapshot.select(*spec.keys, *carried, F.posexplode(spec.history_col).alias("_at", "_of"))
     return rows.select(*rows.columns[:-2], (F.col("_at") + 1).alias(POSITION), "_of.*")
@@ -97,7 +99,7 @@ def lifetime_totals(
 
     def weighted_mean(measure: str) -> Column:
         known = F.filter("_weighted", lambda item: item[measure].isNotNull())
-        products = F.transform("_weighted", lambda item: item[measure].cast("double") * item[weight])
+        products = F.transform(known, lambda item: item[measure].cast("double") * item[weight])
         return F.try_divide(array_sum(products, "double"), array_sum(known[weight]))
 
     at_peak = F.filter("_dated", lambda item: item[peak] == F.col("_peak"))

@@ -25,7 +25,8 @@ def state_as_of(intervals: DataFrame, scd: ScdSpec, period: int) -> DataFrame:
         covering.groupBy(*scd.keys)
         .agg(F.max(F.struct(scd.start_col, scd.end_col, *scd.tracked)).alias("_latest"))
         .select(*scd.keys, "_latest.*")
-        .select(*scd.interval_columns, (period - F.col(scd.start_col) + 1).alias("periods_in_state"))
+        .select(*scd.interval_columns)
+        .withColumn("periods_in_state", period - F.col(scd.start_col) + 1)
     )
 
 
@@ -104,7 +105,9 @@ def attach_state(
     return joined.select(*facts.columns, *scd.tracked, scd.start_col, matched)
 
 
-def intersect(left: DataFrame, left_scd: ScdSpec, right: DataFrame, right_scd: ScdSpec) -> DataFrame:
+def intersect(
+    left: DataFrame, left_scd: ScdSpec, right: DataFrame, right_scd: ScdSpec
+) -> DataFrame:
     """The stretches in which an interval of each of two histories of the same entities holds.
 
     ``left_start`` and ``right_start`` identify the two intervals.
@@ -136,7 +139,8 @@ def rollback(dimension: DataFrame, scd: ScdSpec, version: int, target: int) -> D
     if target > version:
         raise ValueError(f"cannot roll version {version} back to the later version {target}")
     begun = usable_records(dimension, scd, version).where(F.col(scd.start_col) <= target)
-    return as_version(begun.withColumn(scd.end_col, F.least(scd.end_col, F.lit(target))), scd, target)
+    cut = begun.withColumn(scd.end_col, F.least(scd.end_col, F.lit(target)))
+    return as_version(cut, scd, target)
 
 
 def with_changed_columns(intervals: DataFrame, scd: ScdSpec) -> DataFrame:
@@ -193,7 +197,9 @@ def interval_changes(old: DataFrame, new: DataFrame, scd: ScdSpec) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .otherwise("changed")
     )
-    sides = (F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values)
+    sides = (
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values
+    )
     return (
         before.join(after, list(scd.interval_key), "full")
         .where(differs(F.col("old"), F.col("new")))

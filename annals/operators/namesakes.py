@@ -96,7 +96,8 @@ def _views(disputed: DataFrame, shared: DataFrame, name: str, period: str) -> Da
     view = F.zip_with("_profile", "_pattern", lambda trait, blank: F.when(~blank, trait))
     return (
         lookup_join(profiles, names, [name], "inner")
-        .select(name, "_profile", in_career.alias("_periods"), F.explode("_patterns").alias("_pattern"))
+        .withColumn("_periods", in_career)
+        .withColumn("_pattern", F.explode("_patterns"))
         .select(name, "_profile", view.alias("_view"), "_periods")
     )
 

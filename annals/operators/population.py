@@ -56,7 +56,7 @@ def cohort_retention(snapshots: DataFrame, spec: CumulativeSpec) -> DataFrame:
     entry = F.min(spec.snapshot_col).over(Window.partitionBy(*spec.keys))
     at_entry = F.when(F.col("periods_since") == 0, F.col("_rows"))
     return (
-        snapshots.withColumn("cohort", F.min(spec.snapshot_col).over(Window.partitionBy(*spec.keys)))
+        snapshots.withColumn("cohort", entry)
         .groupBy("cohort", (F.col(spec.snapshot_col) - F.col("cohort")).alias("periods_since"))
         .agg(F.count("*").alias("_rows"), F.count_if(spec.active_col).alias("n_active"))
         .withColumn("cohort_size", F.max(at_entry).over(Window.partitionBy("cohort")))

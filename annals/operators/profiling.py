@@ -76,7 +76,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     def candidates_of(name: str) -> DataFrame:
         values = rows.select(F.col(name).cast("string").alias("value")).dropna()
         found = values.freqItems(["value"], share / 2)
-        return found.select(F.lit(name).alias("_column"), F.explode("value_freqItems").alias("_hit"))
+        hit = F.explode("value_freqItems").alias("_hit")
+        return found.select(F.lit(name).alias("_column"), hit)
 
     candidates = reduce(DataFrame.unionByName, map(candidates_of, columns))
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
@@ -92,7 +93,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
-def quantiles_by(rows: DataFrame, group: str, measure: str, percentiles: Sequence[int]) -> DataFrame:
+def quantiles_by(
+    rows: DataFrame, group: str, measure: str, percentiles: Sequence[int]
+) -> DataFrame:
     """Approximate percentiles of a measure per group. Each is a value that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx(measure, fractions, QUANTILE_ACCURACY)

@@ -106,7 +106,9 @@ def roll_back(warehouse: Warehouse, scd: ScdSpec, version: int, target: int) ->
     return warehouse.dimension.replace(rows, [target])
 
 
-def publish_version(warehouse: Warehouse, dimension: DataFrame, scd: ScdSpec, version: int) -> Table:
+def publish_version(
+    warehouse: Warehouse, dimension: DataFrame, scd: ScdSpec, version: int
+) -> Table:
     """Stores a version for reporting tools. Intervals keep the ids they were published with."""
     table = warehouse.table(PUBLISHED)
     usable = scd2.usable_records(dimension, scd, version)

@@ -90,7 +90,9 @@ def live_facts(warehouse: Warehouse, by: FeedSpec) -> DataFrame:
     return warehouse.facts.read().where(~F.col(by.deleted_col)).drop(by.deleted_col)
 
 
-def store_sketches(warehouse: Warehouse, facts: DataFrame, spec: CumulativeSpec, group: str) -> Table:
+def store_sketches(
+    warehouse: Warehouse, facts: DataFrame, spec: CumulativeSpec, group: str
+) -> Table:
     """Adds the entities of ``facts`` to the stored sketch of each group and period.
 
     Sketches merge without double counting, so new, late and repeated rows are all just added.

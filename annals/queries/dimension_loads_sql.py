@@ -114,7 +114,8 @@ SCD_PREVIOUS_STATE = f"""
         e.current_season AS previous_season, e.scoring_class AS previous_scoring_class,
         e.isactive AS previous_isactive
     FROM {_THROUGH_2021} s
-    ASOF LEFT JOIN players e ON e.player_name = s.player_name AND e.current_season < s.current_season"""
+    ASOF LEFT JOIN players e
+        ON e.player_name = s.player_name AND e.current_season < s.current_season"""
 
 SCD_STREAKS = f"""
     WITH numbered AS (

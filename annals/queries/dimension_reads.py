@@ -39,7 +39,11 @@ def class_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players per season and state, with how long they had been in that state."""
     counts = headcount(stored_intervals(spark, data_dir), DIMENSION, FIRST_SEASON, STORED_VERSION)
     return counts.withColumnsRenamed(
-        {"current_season": "season", "n_entities": "n_players", "mean_stay": "mean_seasons_in_state"}
+        {
+            "current_season": "season",
+            "n_entities": "n_players",
+            "mean_stay": "mean_seasons_in_state",
+        }
     )
 
 
@@ -48,7 +52,8 @@ def scd2_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read(spark, data_dir, "box_scores")
     lines = games.lines_once(delivered, known=(), also=("player_name", "season", "pts"))
     hot = hot_keys(delivered, PLAYERS.fact_key)
-    return intervals.attach_state(lines, stored_intervals(spark, data_dir), DIMENSION, "season", hot)
+    stored = stored_intervals(spark, data_dir)
+    return intervals.attach_state(lines, stored, DIMENSION, "season", hot)
 
 
 def scd2_timeline_join(spark: SparkSession, data_dir: str) -> DataFrame:

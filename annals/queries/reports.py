@@ -80,7 +80,11 @@ def roster_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     players = read(spark, data_dir, "players")
     cube = population.snapshot_cube(players, PLAYERS, ("country", "scoring_class"))
     return cube.withColumnsRenamed(
-        {"by_current_season": "by_season", "by_scoring_class": "by_class", "n_entities": "n_players"}
+        {
+            "by_current_season": "by_season",
+            "by_scoring_class": "by_class",
+            "n_entities": "n_players",
+        }
     )
 
 

@@ -29,7 +29,8 @@ def flatten_history(spark: SparkSession, data_dir: str, season: int = 2000) -> D
 def player_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past seasons of the players who appear in the newly delivered season."""
     wanted = read(spark, data_dir, "new_seasons").where(F.col("season") == NEW_SEASON)
-    return histories.lookup_histories(read(spark, data_dir, "players"), PLAYERS, LAST_SEASON, wanted)
+    players = read(spark, data_dir, "players")
+    return histories.lookup_histories(players, PLAYERS, LAST_SEASON, wanted)
 
 
 def first_vs_latest(spark: SparkSession, data_dir: str, season: int = 1998) -> DataFrame:

@@ -20,7 +20,8 @@ from annals.sources.folders import Folder
 
 def arrow_table(rows: Iterable[tuple], schema: StructType | str) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -46,7 +47,7 @@ def files_in(folder: str) -> set[Path]:
 
 @contextmanager
 def stopping_at(table: str, write: int = 1, after: bool = False) -> Iterator[None]:
-    """Expects the block to die just before, or after, its ``write``-th write to a table is published."""
+    """Expects the block to die just before or after a table's n-th write is published."""
     add_text, writes = Folder.add_text, count(1)
 
     def publish_or_die(folder: Folder, name: str, text: str) -> None:

@@ -62,7 +62,7 @@ _keys = st.tuples(st.sampled_from(["", "a", "A", "b"]), st.integers(1995, 2001))
 
 random_seasons = st.dictionaries(
     _keys,
-    st.tuples(st.sampled_from([None, 0.0, 10.0, 10.5, 21.0]), st.sampled_from([None, "6-0", "7-0"])),
+    st.tuples(st.sampled_from([None, 0.0, 10.0, 10.5, 21.0]), st.sampled_from([None, "6", "7"])),
     min_size=8,
 ).map(lambda facts: [season(*key, *values) for key, values in facts.items()])
 

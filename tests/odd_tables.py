@@ -16,12 +16,15 @@ from annals.queries.inputs import SCHEMAS, table_path
 from tests.helpers import arrow_table
 
 PLACEHOLDER = "Unknown Player"
-SPELLINGS = ["", " ", "Zoé Ash", "Zoe\u0301 Ash", "zoé\xa0 ASH\t", "\uff21", "\U0001d400", 'O"Dd, Jr.']
+SPELLINGS = ["Zo\xe9 Ash", "Zoé Ash", "zo\xe9\xa0 ASH\t", "", " ", 'O"Dd, Jr.']
+# These two sort one way by UTF-8 bytes and the other way by UTF-16 units.
+SPELLINGS += ["Ａ", "\U0001d400"]
 NAMES = [PLACEHOLDER, *SPELLINGS, *(f"Player {number}" for number in range(24))]
 SEASONS = [1994, *range(1996, 2001), 2009, 2010, 2011, *range(2015, 2026)]
 CLASSES = ["star", "star", "good", "average", "bad", "bad", "bad", "elite", ""]
 POINTS = [0.0, 0.1, 3.0, 8.0, 10.0, 11.0, 15.0, 16.0, 20.0, 20.5, 24.0, 33.3]
-BROKEN_FIELDS = ['"', 'a"b', '"a"b', ' "a"', "1.", ".5", "-1", " 7", "1e3", "1234567890", "٣", "7\n"]
+BROKEN_FIELDS = ['"', 'a"b', '"a"b', ' "a"']
+BROKEN_NUMBERS = ["1.", ".5", "-1", " 7", "1e3", "1234567890", "٣", "7\n"]
 SOUND_FIELDS = ["", '""', '"7"', "007"]
 
 
@@ -104,7 +107,8 @@ class _Maker:
         history = [career.element(at) for at in SEASONS if at <= season and career.pick([0, 1, 1])]
         broken = [[], history[::-1], history + history[-1:], [None, *history], [*history, None]]
         broken += [[*history, self.element(None)], [*history, self.element(season + 1)]]
-        state = (self.pick(CLASSES), self.pick([0, 0, 1, 4]), season, self.pick([True, True, False]))
+        active = self.pick([True, True, False])
+        state = (self.pick(CLASSES), self.pick([0, 0, 1, 4]), season, active)
         return (name, *self.attributes(), self.pick([history] * 12 + broken), *state)
 
     def interval(self, name: str, start: int) -> tuple:

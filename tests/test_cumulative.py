@@ -95,13 +95,15 @@ def test_damaged_stored_rows_are_carried_as_they_are_or_extended(spark):
         ("absent", None, "good", None, False),
         ("present", [(2000, 70, None, 5.0, 2.5)], "bad", 0, True),
     ]
-    for made in (cumulate(stored, facts, PLAYERS, 2000), backfill(facts, PLAYERS, 2000, 2000, stored)):
+    one_step = cumulate(stored, facts, PLAYERS, 2000)
+    for made in (one_step, backfill(facts, PLAYERS, 2000, 2000, stored)):
         assert bag(made.drop(*PLAYERS.attributes, "current_season")) == bag(expected)
 
 
 def test_any_columns_can_take_the_roles(spark):
     spec = CumulativeSpec(("shop", "item"), "week", ("sold",), idle_col="idle")
-    facts = frame(spark, [(1, "x", 7, 2.0), (2, "x", 8, 3.0)], "shop long, item string, week long, sold double")
+    sales = [(1, "x", 7, 2.0), (2, "x", 8, 3.0)]
+    facts = frame(spark, sales, "shop long, item string, week long, sold double")
     assert bag(backfill(facts, spec, 7, 8)) == bag(
         [(1, "x", [(7, 2.0)], 0, 7), (1, "x", [(7, 2.0)], 1, 8), (2, "x", [(8, 3.0)], 0, 8)]
     )

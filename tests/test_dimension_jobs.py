@@ -60,7 +60,8 @@ def test_catching_up_resumes_without_rewriting_and_quarantines(spark, warehouse,
     assert table.read([2000]).inputFiles() == finished
     for version in range(1999, 2003):
         assert bag(table.read([version])) == bag(build_scd2(states, DIMENSION, version))
-    reasons = [warehouse.quarantined(name).read().select("reason") for name in ("dimension", "states")]
+    sources = ("dimension", "states")
+    reasons = [warehouse.quarantined(name).read().select("reason") for name in sources]
     assert bag(reasons[0]) == bag([("bad_range",), ("stale_version",)])
     assert bag(reasons[1]) == bag([("unknown_label",)])
 
@@ -86,12 +87,14 @@ def test_late_states_change_only_their_players(spark, warehouse, foreign):
     joined = ("Di", "average", True, 1997, 1999, 1999)
     others = [row for row in VERSION_1999 + UNUSABLE if row[0] != "Di"]
     for _ in range(2):
-        assert bag(dimension.apply_late_states(warehouse, late, DIMENSION, 1996, 1999)) == bag([joined])
+        repaired = dimension.apply_late_states(warehouse, late, DIMENSION, 1996, 1999)
+        assert bag(repaired) == bag([joined])
         assert bag(table.read()) == bag([joined, *others])
 
 
 def test_rolling_back_keeps_the_later_version(spark, warehouse):
-    dimension.store_version(warehouse, frame(spark, VERSION_2000, DIMENSION_SCHEMA), DIMENSION, 2000)
+    latest = frame(spark, VERSION_2000, DIMENSION_SCHEMA)
+    dimension.store_version(warehouse, latest, DIMENSION, 2000)
     table = dimension.roll_back(warehouse, DIMENSION, 2000, 1999)
     assert bag(table.read()) == bag(VERSION_1999 + VERSION_2000)
 

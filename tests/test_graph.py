@@ -37,9 +37,12 @@ def test_chains_end_or_run_into_loops(spark, as_on_a_cluster):
         path = [start]
         while path[-1] in steps and len(path) <= len(steps):
             path.append(steps[path[-1]])
-        return (start, None, None, True) if path[-1] in steps else (start, path[-1], len(path) - 1, False)
+        if path[-1] in steps:
+            return (start, None, None, True)
+        return (start, path[-1], len(path) - 1, False)
 
-    assert bag(follow_chains(frame(spark, steps.items(), LINKS), "old", "new")) == bag(map(walk, steps))
+    followed = follow_chains(frame(spark, steps.items(), LINKS), "old", "new")
+    assert bag(followed) == bag(map(walk, steps))
 
 
 def test_no_links(spark):

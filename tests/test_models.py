@@ -18,11 +18,13 @@ def test_predicted_points_beat_repeating_the_last_season(spark, medium_tables):
     result = learning.next_season_points(spark, medium_tables)
     examples = f"""
         SELECT b.player_name, b.season, a.pts AS previous_pts, b.pts AS actual_pts
-        FROM {SEASONS} a JOIN {SEASONS} b ON a.player_name = b.player_name AND a.season + 1 = b.season
+        FROM {SEASONS} a JOIN {SEASONS} b
+            ON a.player_name = b.player_name AND a.season + 1 = b.season
         WHERE b.season >= 2018 AND a.pts + b.pts IS NOT NULL"""
     assert_equals_sql(result.drop("predicted_pts"), medium_tables, examples)
     rows = result.toPandas()
-    model, naive = (np.linalg.norm(rows[name] - rows.actual_pts) for name in ("predicted_pts", "previous_pts"))
+    model = np.linalg.norm(rows.predicted_pts - rows.actual_pts)
+    naive = np.linalg.norm(rows.previous_pts - rows.actual_pts)
     assert model <= 0.99 * naive
     assert (rows.predicted_pts >= 0).all()
 
@@ -54,7 +56,7 @@ def test_predictions_do_not_look_ahead(spark, small_tables):
     assert predictions(other_future) == pytest.approx(predictions(facts))
 
 
-@pytest.mark.parametrize("years", [(2018, 2019), (2015, 2016, 2017, 2018, 2019), (2014, 2018, 2019)])
+@pytest.mark.parametrize("years", [(2018, 2019), range(2015, 2020), (2014, 2018, 2019)])
 def test_models_answer_with_little_or_nothing_to_learn_from(spark, years):
     rows = [season("a", year, 5.0) for year in years]
     rows += [season("b", 2018, float("nan")), season("b", 2019, 1.0), season("c", 2018, None)]
@@ -79,7 +81,9 @@ def test_archetypes_explain_most_of_the_variance(spark, medium_tables):
     assert list(rows.groupby("archetype").mean_pts.mean().sort_values().index) == [0, 1, 2, 3, 4]
 
 
-@pytest.mark.parametrize(("points", "n_types"), [([], 0), ([4.0, 4.0], 1), ([1.0, 9.0, 1.0, None], 2)])
+@pytest.mark.parametrize(
+    ("points", "n_types"), [([], 0), ([4.0, 4.0], 1), ([1.0, 9.0, 1.0, None], 2)]
+)
 def test_equal_players_share_an_archetype(spark, points, n_types):
     facts = seasons(spark, [season(f"p{at}", 2000, value) for at, value in enumerate(points)])
     learned = learn_archetypes(facts, PLAYERS, ("pts", "reb"), count=5)

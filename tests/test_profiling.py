@@ -32,13 +32,15 @@ def test_distinct_players_are_estimated_within_five_percent(spark, tables):
             WHERE e.country = k.country AND e.season <= k.season)
         FROM known k GROUP BY country, season"""
     expected = {row[:2]: row[2:] for row in connect(tables).sql(exact).fetchall()}
-    estimates = {row[:2]: row[2:] for row in quality.approx_players_to_date(spark, tables).collect()}
+    rows = quality.approx_players_to_date(spark, tables).collect()
+    estimates = {row[:2]: row[2:] for row in rows}
     assert estimates == {key: pytest.approx(counts, rel=0.05) for key, counts in expected.items()}
 
 
 def test_sketches_take_new_and_repeated_rows_without_the_old_ones(spark, warehouse):
     store_sketches(warehouse, seasons(spark), PLAYERS, "country")
-    later = seasons(spark, [season("Ana", 2000, 1.0), season("Ana", 2001, 1.0), season("", 2001, 1.0)])
+    keys = [("Ana", 2000), ("Ana", 2001), ("", 2001)]
+    later = seasons(spark, [season(*key, 1.0) for key in keys])
     sketches = store_sketches(warehouse, later, PLAYERS, "country").read()
     estimates = profiling.entities_to_date(sketches, "country", "season").where("season >= 2000")
     assert bag(estimates) == bag([("X", 2000, 4, 6), ("X", 2001, 2, 7)])
@@ -48,7 +50,7 @@ def test_percentiles_are_values_within_one_point_of_their_rank(spark, tables):
     lists = f"SELECT season, list(pts) FROM {SEASONS} WHERE pts IS NOT NULL GROUP BY season"
     values = {year: np.array(points) for year, points in connect(tables).sql(lists).fetchall()}
     rows = sorted(quality.approx_pts_quantiles(spark, tables).collect())
-    assert [row[:2] for row in rows] == [(year, p) for year in sorted(values) for p in (25, 50, 75, 90, 95)]
+    assert [row[:2] for row in rows] == sorted(product(values, (25, 50, 75, 90, 95)))
     assert rows == sorted(rows, key=lambda row: (row.season, row.pts))
     for year, percentile, n_values, pts in rows:
         assert n_values == len(values[year]) and pts in values[year]
@@ -66,8 +68,10 @@ def test_frequent_values_are_exactly_those_above_the_share(spark, tables):
 def test_a_frequent_value_is_found_among_nulls_and_singletons(spark):
     number = F.col("id")
     value = F.when(number % 1_000 == 0, "hot").when(number % 10 == 0, number.cast("string"))
-    rows = spark.range(100_000).select(value.alias("name"), F.lit(None).cast("string").alias("void"))
-    assert bag(profiling.frequent_values(rows, ["name", "void"], 0.01)) == bag([("name", "hot", 100)])
+    void = F.lit(None).cast("string")
+    rows = spark.range(100_000).select(value.alias("name"), void.alias("void"))
+    frequent = profiling.frequent_values(rows, ["name", "void"], 0.01)
+    assert bag(frequent) == bag([("name", "hot", 100)])
 
 
 def test_a_sample_holds_a_tenth_of_the_players_with_all_their_rows(spark, medium_tables):

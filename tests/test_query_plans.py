@@ -58,7 +58,10 @@ def test_incremental_steps_take_one_join(spark, small_tables):
     players, delivered, dimension = (
         read(spark, small_tables, name) for name in ("players", "new_seasons", "players_scd")
     )
-    steps = cumulate(players, delivered, PLAYERS, 2023), scd2.advance_scd2(dimension, players, DIMENSION, 2022)
+    steps = [
+        cumulate(players, delivered, PLAYERS, 2023),
+        scd2.advance_scd2(dimension, players, DIMENSION, 2022),
+    ]
     assert [(physical_plan(step).count("Join"), shuffles(step)) for step in steps] == [(1, 2)] * 2
     assert "season_stats" not in physical_plan(steps[1])
 

@@ -91,7 +91,8 @@ def test_late_states_give_the_dimension_that_timely_ones_would_have(spark, rows,
     built = scd2.build_scd2(frame(spark, rows, STATE_SCHEMA), DIMENSION, 2001)
     repaired = intervals.overlay(built, frame(spark, late, STATE_SCHEMA), DIMENSION, 1995, 2001)
     timely = {(row[0], row[-1]): row for row in rows + late}.values()
-    assert bag(repaired) == bag(scd2.build_scd2(frame(spark, timely, STATE_SCHEMA), DIMENSION, 2001))
+    rebuilt = scd2.build_scd2(frame(spark, timely, STATE_SCHEMA), DIMENSION, 2001)
+    assert bag(repaired) == bag(rebuilt)
 
 
 @pytest.mark.parametrize("tracked", [DIMENSION.tracked, ("height",)])

@@ -20,12 +20,14 @@ def skewed(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, [(0, "a"), (0, "b"), (2_001, "c"), (None, "d"), (-1, "e")], "key long, label string")
+    rows = [(0, "a"), (0, "b"), (2_001, "c"), (None, "d"), (-1, "e")]
+    return frame(spark, rows, "key long, label string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, lookup, as_on_a_cluster, how):
-    assert bag(skew.lookup_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
+    salted = skew.lookup_join(skewed, lookup, ["key"], how)
+    assert bag(salted) == bag(skewed.join(lookup, "key", how))
 
 
 def test_a_hot_key_is_spread_over_all_tasks(skewed, lookup, as_on_a_cluster):
@@ -37,7 +39,8 @@ def test_a_hot_key_is_spread_over_all_tasks(skewed, lookup, as_on_a_cluster):
 def test_only_a_small_table_is_broadcast(spark, skewed, lookup):
     assert "_salt" not in physical_plan(skew.lookup_join(skewed, lookup, ["key"]))
     large = spark.range(10**10).toDF("key")
-    assert "SortMergeJoin" in physical_plan(skew.lookup_join(spark.range(10**11).toDF("key"), large, ["key"]))
+    larger = spark.range(10**11).toDF("key")
+    assert "SortMergeJoin" in physical_plan(skew.lookup_join(larger, large, ["key"]))
 
 
 def test_the_list_of_hot_keys_is_bounded(spark, as_on_a_cluster, monkeypatch):
@@ -52,7 +55,8 @@ def test_runs_are_joined_and_numbered_across_chunks(spark, as_on_a_cluster, chan
     draw, state, events = random.Random(0), None, []
     for number in range(900):
         state = draw.choice(["x", "y", None]) if draw.random() < chance_of_change else state
-        events.append((draw.choice(["a", "hot", "hot", "hot", "hot", "z"]), number // 200, number, state))
+        key = draw.choice(["a", "hot", "hot", "hot", "hot", "z"])
+        events.append((key, number // 200, number, state))
     expected = []
     for key, own in groupby(sorted(events), lambda event: event[0]):
         runs = [list(run) for _, run in groupby(own, lambda event: event[3])]

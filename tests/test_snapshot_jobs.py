@@ -26,14 +26,16 @@ def expected(spark, rows=SEASONS, last=2000):
 
 
 def feed(spark, *changes):
-    return frame(spark, [(number, None, kind, *row) for number, kind, row in changes], UPDATE_SCHEMA)
+    rows = [(number, None, kind, *row) for number, kind, row in changes]
+    return frame(spark, rows, UPDATE_SCHEMA)
 
 
 def test_a_backfill_accounts_for_every_delivered_row(spark, warehouse, as_on_a_cluster):
     conflicting = [season("Twin", 1997, float(points)) for points in range(30)]
     keyless = [season(None, 1997, 1.0), season("Ana", None, 1.0)]
     copies = [SEASONS[0]] * 20 + conflicting[:2] + keyless[:1]
-    delivered = seasons(spark, SEASONS + conflicting + keyless + copies + [season("Old", 1990, 1.0)])
+    stray = [season("Old", 1990, 1.0)]
+    delivered = seasons(spark, SEASONS + conflicting + keyless + copies + stray)
     for _ in range(2):
         report = flows.backfill_snapshots(warehouse, delivered, PLAYERS, 1996, 2000)
         assert report == IntakeReport(accepted=16, quarantined=32, copies_removed=23)
@@ -58,7 +60,8 @@ def test_the_yearly_load_seeds_extends_and_repeats(spark, warehouse):
 
 def test_a_stopped_backfill_resumes_after_its_last_complete_snapshot(spark, warehouse):
     def run():
-        flows.catch_up_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2002, periods_per_write=3)
+        delivered = seasons(spark)
+        flows.catch_up_snapshots(warehouse, delivered, PLAYERS, 1996, 2002, periods_per_write=3)
 
     with stopping_at("snapshots", write=3):
         run()
@@ -158,6 +161,7 @@ def test_text_files_load_once_across_stops_and_redeliveries(spark, warehouse):
     assert load(first + second).count() == 5
     loaded = warehouse.facts.read().select("player_name", "season", "pts")
     assert bag(loaded) == bag([("Ana", 1996, 2.5), ('Bo "B", Jr.', 1997, None)])
-    assert (warehouse.facts.read().schema, warehouse.facts.partitions()) == (SEASON_SCHEMA, [1996, 1997])
+    assert warehouse.facts.read().schema == SEASON_SCHEMA
+    assert warehouse.facts.partitions() == [1996, 1997]
     quarantined = warehouse.quarantined("lines").read().drop("load")
     assert bag(quarantined) == bag([(*first[0], "malformed"), (*second[1], "no_key")])

@@ -67,7 +67,8 @@ def test_a_late_conflict_withdraws_a_season(spark, warehouse, deliver, table):
 
 
 def test_a_stored_interval_applies_again_when_a_state_is_withdrawn(spark, warehouse, deliver):
-    stored = frame(spark, [("a", "bad", True, 1, 3, 3), ("b", "bad", True, 1, 1, 3)], DIMENSION_SCHEMA)
+    intervals = [("a", "bad", True, 1, 3, 3), ("b", "bad", True, 1, 1, 3)]
+    stored = frame(spark, intervals, DIMENSION_SCHEMA)
 
     def run(states):
         stream = deliver(states, STATE_SCHEMA)
@@ -85,14 +86,16 @@ def test_an_old_upsert_does_not_bring_a_deleted_key_back(warehouse, deliver):
     for number, kind in [(2, "delete"), (1, "upsert")]:
         stream = deliver([(number, None, kind, *SEASONS[0])], UPDATE_SCHEMA)
         upkeep.maintain_facts(warehouse, stream, PLAYERS, UPDATES).awaitTermination()
-    assert bag(warehouse.facts.read().select("update_id", "is_deleted", "pts")) == bag([(2, True, None)])
+    stored = warehouse.facts.read().select("update_id", "is_deleted", "pts")
+    assert bag(stored) == bag([(2, True, None)])
 
 
 @pytest.mark.parametrize("after", [False, True])
 def test_season_totals_count_each_line_once(warehouse, deliver, after):
     def run(stream):
         totals = games.season_totals(stream)
-        events.maintain_aggregate(warehouse, "totals", totals, PLAYERS.fact_key, "season").awaitTermination()
+        job = events.maintain_aggregate(warehouse, "totals", totals, PLAYERS.fact_key, "season")
+        job.awaitTermination()
 
     run(deliver([line(1, 0, pts=30), line(2, 1, pts=None)], GAME_LINE_SCHEMA))
     stream = deliver([line(1, 0, pts=30), line(3, 2, pts=2)], GAME_LINE_SCHEMA)
@@ -109,7 +112,8 @@ def test_a_batch_is_added_to_a_report_exactly_once(warehouse, deliver, after):
         return lines.groupBy("team").agg(F.sum("pts").alias("pts"))
 
     def run(stream):
-        events.maintain_totals(warehouse, "report", stream, team_points, ["team"]).awaitTermination()
+        job = events.maintain_totals(warehouse, "report", stream, team_points, ["team"])
+        job.awaitTermination()
 
     run(deliver([line(1, 0)], GAME_LINE_SCHEMA))
     stream = deliver([line(2, 0)], GAME_LINE_SCHEMA)
@@ -122,7 +126,8 @@ def test_a_batch_is_added_to_a_report_exactly_once(warehouse, deliver, after):
 def test_a_late_line_joins_two_spells(warehouse, deliver):
     def run(stream):
         lines, gap, sums = games.line_spells(stream), timedelta(days=14), ["n_lines", "total_pts"]
-        events.maintain_spells(warehouse, "spells", lines, PLAYERS.keys, gap, sums).awaitTermination()
+        job = events.maintain_spells(warehouse, "spells", lines, PLAYERS.keys, gap, sums)
+        job.awaitTermination()
         return read_entities(warehouse.table("spells"))
 
     assert run(deliver([line(1, 0), line(2, 28)], GAME_LINE_SCHEMA)).count() == 2

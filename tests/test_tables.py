@@ -81,7 +81,8 @@ def test_a_refused_write_names_the_rule_and_leaves_no_trace(table, states, row,
 
 def test_a_guarded_write_reports_its_outcome(warehouse, table, states):
     refused = write_states(warehouse, states(SECOND * 2), 2)
-    assert (refused.accepted, refused.rows_offered, refused.broken_rule) == (False, 2, "repeated_key")
+    assert not refused.accepted
+    assert (refused.rows_offered, refused.broken_rule) == (2, "repeated_key")
     assert write_states(warehouse, states(SECOND), 2).accepted
 
 
@@ -95,7 +96,8 @@ def test_appended_keys_are_checked_against_stored_ones(table, states):
 
 def test_columns_and_nested_fields_are_matched_by_name(spark, warehouse):
     layout = Layout(StructType.fromDDL("id long, items array<struct<low: int, high: int>>"))
-    offered = frame(spark, [([(9, 1), None], 5)], "items array<struct<high: int, low: int>>, id int")
+    reordered = "items array<struct<high: int, low: int>>, id int"
+    offered = frame(spark, [([(9, 1), None], 5)], reordered)
     table = warehouse.table("nested").overwrite(offered, layout)
     assert bag(table.read()) == bag([(5, [(1, 9), None])])
     with pytest.raises(ConstraintError, match="columns"):

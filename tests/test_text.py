@@ -27,7 +27,8 @@ def test_every_line_gets_a_status(spark):
         "a,,2": ("no_key", *nothing),
     }
     broken = ["a,1", "a,1,2,", '"a,1,2', 'a"b,1,2', '"a" ,1,2', "a, 1,2", "a,1,2.", "a,1,2\n"]
-    broken += [",x,2", "a,1234567890,2", "a,1,-2", "a,1,NaN", '"name",year,pts', '"' + "x" * 300_000]
+    broken += [",x,2", "a,1234567890,2", "a,1,-2", "a,1,NaN", '"name",year,pts']
+    broken += ['"' + "x" * 300_000]
     cases |= dict.fromkeys(broken, ("malformed", *nothing))
     schema = StructType.fromDDL("name string, year int, pts float")
     lines = frame(spark, [(line,) for line in cases], "line string")
@@ -41,7 +42,8 @@ def test_folding_keeps_accents(spark):
 
 
 def test_whole_numbers_are_ascii_digits_only(spark):
-    cases = {"07": 7, "999999999": 999999999} | dict.fromkeys([" 1", "1\n", "+1", "٣", "", "1" * 10])
+    others = [" 1", "1\n", "+1", "٣", "", "1" * 10]
+    cases = {"07": 7, "999999999": 999999999} | dict.fromkeys(others)
     assert applied(spark, whole_number, cases) == cases
 
 
