@@ -96,6 +96,9 @@ def _fit(family: str, examples: DataFrame, label: Column, untrained: Column) ->
     if training.isEmpty():
         return untrained
     learner = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=TOLERANCE)
-    model = learner.fit(training)
+    try:
+        model = learner.fit(training.persist())
+    finally:
+        training.unpersist()
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

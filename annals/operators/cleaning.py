@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,24 @@ def clean_rows(rows: DataFrame, key: Sequence[str], domains: Domains | None = No
     return accepted_rows(key_verdicts(rows, key, domains))
 
 
+def drop_redeliveries(rows: DataFrame, identifier: str) -> DataFrame:
+    """Each row of a table or a stream once, given that rows with one identifier are identical.
+
+    Copies are combined before the shuffle, so a row that is redelivered without end does not
+    flood a task. A stream remembers the identifiers for good.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    # Spark's streaming deduplication has no such combining step of its own.
+    def thinned(batches):
+        for batch in batches:
+            identifiers = batch[identifier].to_numpy(zero_copy_only=False)
+            yield batch.take(np.unique(identifiers, return_index=True)[1])
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([identifier])
+
+
 def key_verdicts(
     rows: DataFrame,
     key: Sequence[str],

@@ -12,10 +12,15 @@ MAX_SLICES = 50_000
 MAX_HOT_KEYS = 10_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's own planner goes by. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: Column | None = None) -> DataFrame:

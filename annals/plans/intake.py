@@ -76,16 +76,22 @@ def screened(
     """Cleans the rows. ``set_aside`` stores the rejected ones and returns them as stored."""
     with Scratch(rows.sparkSession) as scratch:
         verdicts = scratch.keep(key_verdicts(rows, key, domains))
-        irregular = verdicts.where(F.col(REASON).isNotNull() | (F.col(TIMES_DELIVERED) > 1))
-        irregular = irregular.select(*key, TIMES_DELIVERED, REASON)
-        if not fits_broadcast(irregular):
-            # These are usually few, but Spark only learns that once they are written.
-            irregular = scratch.keep(irregular)
-        report = _report(verdicts, set_aside(rejected_rows(rows, irregular, key)))
+        rejected = rejected_rows(rows, irregular_keys(verdicts, key, scratch), key)
+        report = _report(verdicts, set_aside(rejected))
         log.info("screened by %s: %s", ", ".join(key), report)
         yield Intake(accepted_rows(verdicts), report)
 
 
+def irregular_keys(verdicts: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The verdicts on rejected and repeated keys, which is all that ``rejected_rows`` needs.
+
+    They are usually few enough to broadcast, but Spark only learns that once they are written.
+    """
+    irregular = verdicts.where(F.col(REASON).isNotNull() | (F.col(TIMES_DELIVERED) > 1))
+    irregular = irregular.select(*key, TIMES_DELIVERED, REASON)
+    return irregular if fits_broadcast(irregular) else scratch.keep(irregular)
+
+
 def _quarantine_by_period(
     warehouse: Warehouse, source: str, period: str, first: int, last: int, rows: DataFrame
 ) -> DataFrame:

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from annals.operators.corrections import replace_rows
 from annals.sources.tables import Layout, Table
 
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Touched:

@@ -13,8 +13,8 @@ from annals.operators.corrections import replace_rows
 from annals.operators.sequences import STARTED, merge_spells
 from annals.plans.warehouse import Warehouse
 from annals.sources.tables import Layout, no_rows
-from annals.streaming.entity_table import DEFAULT_BUCKETS, EntityTable
-from annals.streaming.runner import start_stream
+from annals.streaming.entity_table import EntityTable
+from annals.streaming.runner import StreamOptions, start_stream
 
 
 def maintain_aggregate(
@@ -23,7 +23,7 @@ def maintain_aggregate(
     aggregate: DataFrame,
     key: Sequence[str],
     partition_by: str,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Upserts the changed rows of a streaming aggregate into the partitions they fall in."""
     table = warehouse.table(name).create(Layout(aggregate.schema, partition_by, tuple(key)))
@@ -32,7 +32,7 @@ def maintain_aggregate(
         touched = table.partitions_of(changed)
         table.replace(replace_rows(table.read(touched), changed, key), touched, number)
 
-    return start_stream(warehouse, name, aggregate, apply_batch, every, output_mode="update")
+    return start_stream(warehouse, name, aggregate, apply_batch, options, output_mode="update")
 
 
 def maintain_totals(
@@ -41,7 +41,7 @@ def maintain_totals(
     events: DataFrame,
     totals_of: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Adds the totals of each batch to a stored report, once. All but the key columns are summed.
 
@@ -56,7 +56,7 @@ def maintain_totals(
             both = table.read().unionByName(totals_of(rows))
             table.overwrite(both.groupBy(*key).agg(*sums), batch=number)
 
-    return start_stream(warehouse, name, events, apply_batch, every)
+    return start_stream(warehouse, name, events, apply_batch, options)
 
 
 def maintain_spells(
@@ -66,14 +66,13 @@ def maintain_spells(
     keys: Sequence[str],
     max_gap: timedelta,
     sums: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keeps each entity's spells, joining those whose break a late event fills.
 
     ``events`` has the columns that ``merge_spells`` takes.
     """
-    spells = EntityTable(warehouse.table(name), keys, buckets)
+    spells = EntityTable(warehouse.table(name), keys, options.partitions)
     nothing = no_rows(warehouse.spark, events.schema)
     spells.create(merge_spells(nothing, keys, max_gap, sums), (*keys, STARTED))
 
@@ -83,4 +82,4 @@ def maintain_spells(
             both = spells.rows_of(touched).unionByName(rows)
             spells.replace(touched, merge_spells(both, keys, max_gap, sums), number)
 
-    return start_stream(warehouse, name, events, apply_batch, every)
+    return start_stream(warehouse, name, events, apply_batch, options)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from annals.operators.skew import estimated_bytes
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
 
-# State that never expires belongs on disk, and only its changes need saving after a batch.
+# State that never expires belongs on disk, and only its changes need saving after a batch. A
+# session that has these settings keeps its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +22,28 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+MIN_PARTITIONS = 8
+MAX_PARTITIONS = 8_192
+BYTES_PER_PARTITION = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    With an interval such as ``"5 minutes"`` in ``every`` it runs until it is stopped; without
+    one it ends when it has worked off what is there. Its state and its entity tables are cut
+    into ``partitions`` by hash, a number that is fixed once the stream has started.
+    """
+
+    every: str | None = None
+    partitions: int = MIN_PARTITIONS
+
+    @classmethod
+    def sized_for(cls, *expected: DataFrame) -> StreamOptions:
+        """Options for a stream that will in all take in as much as these tables hold."""
+        wanted = sum(map(estimated_bytes, expected)) // BYTES_PER_PARTITION
+        return cls(partitions=max(MIN_PARTITIONS, min(wanted, MAX_PARTITIONS)))
 
 
 def start_stream(
@@ -26,39 +51,43 @@ def start_stream(
     name: str,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    every: str | None,
+    options: StreamOptions,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Calls ``apply_batch(rows, number)`` for each batch, and saves progress under ``name``.
 
-    With an interval such as ``"5 minutes"`` in ``every`` the stream runs until it is stopped;
-    without one it ends when it has worked off what is there. After a stop the last batch may
-    come again, under the same number. Each batch is computed once, into scratch space, however
-    often it is read.
+    After a stop the last batch may come again, under the same number. Each batch is computed
+    once, into scratch space, however often it is read.
     """
 
     def land_and_apply(batch: DataFrame, number: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             apply_batch(scratch.keep(batch), number)
 
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(land_and_apply)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
+        .trigger(**trigger)
     )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _where_unset(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    with _temporarily(spark, {**settings, "spark.sql.shuffle.partitions": str(options.partitions)}):
         return writer.start()
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be taken back then."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

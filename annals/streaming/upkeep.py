@@ -13,13 +13,13 @@ from annals.operators.cleaning import accepted_rows, key_verdicts, rejected_rows
 from annals.operators.cumulative import snapshot_as_of
 from annals.operators.intervals import compact, overlay
 from annals.plans.facts import merge_feed
-from annals.plans.intake import offered_for
+from annals.plans.intake import irregular_keys, offered_for
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
 from annals.sources.tables import no_rows
 from annals.specs import CumulativeSpec, Domains, FeedSpec, ScdSpec
-from annals.streaming.entity_table import DEFAULT_BUCKETS, EntityTable, Touched
-from annals.streaming.runner import start_stream
+from annals.streaming.entity_table import EntityTable, Touched
+from annals.streaming.runner import StreamOptions, start_stream
 
 LIVE_SNAPSHOT = "live_snapshot"
 LIVE_DIMENSION = "live_dimension"
@@ -31,19 +31,18 @@ def maintain_snapshot(
     spec: CumulativeSpec,
     first: int,
     last: int,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keeps the snapshot of ``last`` current in ``live_snapshot`` as facts stream in."""
 
     def derive(accepted: DataFrame, _: Touched | None = None) -> DataFrame:
         return snapshot_as_of(accepted, spec, first, last)
 
-    target = EntityTable(warehouse.table(LIVE_SNAPSHOT), spec.keys, buckets)
+    target = EntityTable(warehouse.table(LIVE_SNAPSHOT), spec.keys, options.partitions)
     target.create(derive(no_rows(warehouse.spark, facts.schema)), spec.keys)
     offered = offered_for(facts, spec.period, first, last)
     apply_batch = _rederiving(warehouse, "facts", facts.schema, spec.fact_key, {}, target, derive)
-    return start_stream(warehouse, LIVE_SNAPSHOT, offered, apply_batch, every)
+    return start_stream(warehouse, LIVE_SNAPSHOT, offered, apply_batch, options)
 
 
 def maintain_dimension(
@@ -53,27 +52,26 @@ def maintain_dimension(
     scd: ScdSpec,
     first: int,
     last: int,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keeps version ``last`` current in ``live_dimension`` as states of any period stream in.
 
     A streamed state overrules the ``intervals`` that the job starts from. These are kept, since
     they apply again when a conflict withdraws the state.
     """
-    origin = EntityTable(warehouse.table(f"{LIVE_DIMENSION}_origin"), scd.keys, buckets)
+    origin = EntityTable(warehouse.table(f"{LIVE_DIMENSION}_origin"), scd.keys, options.partitions)
     origin.create(intervals)
 
     def derive(accepted: DataFrame, touched: Touched) -> DataFrame:
         return overlay(origin.rows_of(touched), accepted, scd, first, last)
 
-    target = EntityTable(warehouse.table(LIVE_DIMENSION), scd.keys, buckets)
+    target = EntityTable(warehouse.table(LIVE_DIMENSION), scd.keys, options.partitions)
     target.create(compact(intervals, scd, first, last), scd.interval_key)
     offered = offered_for(states, scd.period, first, last)
     apply_batch = _rederiving(
         warehouse, "states", states.schema, scd.state_key, scd.domains, target, derive
     )
-    return start_stream(warehouse, LIVE_DIMENSION, offered, apply_batch, every)
+    return start_stream(warehouse, LIVE_DIMENSION, offered, apply_batch, options)
 
 
 def maintain_facts(
@@ -81,14 +79,14 @@ def maintain_facts(
     feed: DataFrame,
     spec: CumulativeSpec,
     by: FeedSpec,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Merges a streaming change feed into the fact table."""
 
     def apply_batch(changes: DataFrame, number: int) -> None:
         merge_feed(warehouse, changes, spec, by, load=f"batch-{number}")
 
-    return start_stream(warehouse, "facts", feed, apply_batch, every)
+    return start_stream(warehouse, "facts", feed, apply_batch, options)
 
 
 def _rederiving(
@@ -117,7 +115,7 @@ def _rederiving(
             touched = target.touched_by(scratch.keep(entities))
             earlier = ledger.rows_of(touched)
             verdicts = scratch.keep(key_verdicts(rows, key, domains, earlier))
-            rejected = rejected_rows(rows, verdicts, key, earlier)
+            rejected = rejected_rows(rows, irregular_keys(verdicts, key, scratch), key, earlier)
             warehouse.quarantine(source, f"batch-{number}", rejected)
             target.replace(touched, derive(accepted_rows(verdicts), touched), number)
             ledger.replace(touched, verdicts.where(~any_null(key)), number)

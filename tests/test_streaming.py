@@ -22,7 +22,7 @@ from annals.operators.cumulative import snapshot_as_of
 from annals.sources.deliveries import delivery_stream, replay
 from annals.streaming import events, upkeep
 from annals.streaming.entity_table import EntityTable, read_entities
-from annals.streaming.runner import STATE_SETTINGS, start_stream
+from annals.streaming.runner import StreamOptions, start_stream
 from tests.helpers import arrow_table, bag, frame, stopping_at
 from tests.league import SEASONS, season, seasons
 
@@ -148,9 +148,12 @@ def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
 
 
 def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(spark, warehouse):
-    batches = []
+    batches, settings = [], spark.conf.getAll
+
+    def note(rows, _):
+        batches.append(rows.count())
+
     stream = replay(spark.range(10, numPartitions=1), batches=3)
-    job = start_stream(warehouse, "ids", stream, lambda rows, _: batches.append(rows.count()), None)
-    job.awaitTermination()
+    start_stream(warehouse, "ids", stream, note, StreamOptions(partitions=2)).awaitTermination()
     assert sorted(batches) == [2, 4, 4]
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.getAll == settings
