@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.history import history_length, history_values, implied_state, or_empty
 from annals.functions.predicates import any_of, differs, differs_from_previous
-from annals.operators.intervals import in_start_order
+from annals.operators.intervals import attach_state, in_start_order
 from annals.operators.scd2 import unusable_records, usable_records
 from annals.specs import CumulativeSpec, ScdSpec
 
@@ -86,7 +86,22 @@ def audit_intervals(dimension: DataFrame, scd: ScdSpec, version: int) -> DataFra
     return problems.unionByName(unusable.select(*scd.interval_key, PROBLEM))
 
 
-def _problems(rows: DataFrame, checks: Mapping[str, Column], *key: Column | str) -> DataFrame:
+def reconcile(states: DataFrame, intervals: DataFrame, scd: ScdSpec) -> DataFrame:
+    """Finds the states that a dimension leaves ``uncovered``, or for which its state ``differs``.
+
+    The dimension's values come as ``stored_`` columns beside those of the state.
+    """
+    offered = states.select(*scd.state_key, F.struct(*scd.tracked).alias("_offered"))
+    checks = {
+        "uncovered": ~F.col("matched"),
+        "differs": F.col("matched") & (F.struct(*scd.tracked) != F.col("_offered")),
+    }
+    stored = (F.col(name).alias(f"stored_{name}") for name in scd.tracked)
+    compared = attach_state(offered, intervals, scd, scd.period)
+    return _problems(compared, checks, *scd.state_key, "_offered.*", *stored)
+
+
+def _problems(rows: DataFrame, checks: Mapping[str, Column], *shown: Column | str) -> DataFrame:
     findings = F.array(*(F.when(failed, name) for name, failed in checks.items()))
-    found = rows.select(*key, findings.alias(PROBLEM))
+    found = rows.select(*shown, findings.alias(PROBLEM))
     return found.withColumn(PROBLEM, F.explode_outer(PROBLEM)).where(F.col(PROBLEM).isNotNull())

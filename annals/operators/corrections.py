@@ -1,17 +1,18 @@
-"""Corrections of the past: change feeds for facts, and late facts for stored histories."""
+"""Corrections of the past: change feeds for facts, and patches and repairs for snapshots."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.history import history_length, implied_state, or_empty
 from annals.functions.predicates import any_null
 from annals.operators.constraints import NULL_KEY
-from annals.operators.cumulative import derive_state
-from annals.operators.histories import snapshot_at
+from annals.operators.cumulative import backfill, derive_state
+from annals.operators.histories import POSITION, history_elements, snapshot_at
 from annals.specs import CumulativeSpec, FeedSpec
 
 
@@ -103,6 +104,42 @@ def patch_histories(
     return replace_rows(snapshot, derive_state(patched, spec), spec.keys, replaced=patches)
 
 
+def repair_snapshots(
+    snapshots: DataFrame, spec: CumulativeSpec, first: int, last: int
+) -> DataFrame:
+    """Rebuilds damaged snapshots up to ``last`` from the histories that they repeat.
+
+    Every fact is stored again in each later snapshot, so the version that most of them hold is
+    taken as true, or on a tie the newest. Missing rows are filled in, the state is derived anew
+    and erased attributes are carried forward. A row with no fact behind it keeps its state.
+    """
+    stored = snapshots.where(F.col(spec.snapshot_col) <= last)
+    newest = F.max(F.struct(spec.snapshot_col, POSITION))
+    facts = (
+        history_elements(stored, spec, spec.snapshot_col)
+        .where(F.col(spec.period) <= F.col(spec.snapshot_col))
+        .groupBy(*spec.keys, *spec.element_fields)
+        .agg(F.struct(F.count("*"), newest).alias("_support"))
+        .groupBy(*spec.fact_key)
+        .agg(F.max_by(F.struct(*spec.measures), "_support").alias("_measures"))
+        .select(*spec.fact_key, "_measures.*")
+    )
+    rebuilt = backfill(facts, replace(spec, attributes=()), first, last)
+    state = F.struct(*(name for name in rebuilt.columns if name not in spec.snapshot_key))
+    so_far = Window.partitionBy(*spec.keys).orderBy(spec.snapshot_col)
+    return (
+        rebuilt.select(*spec.snapshot_key, state.alias("_rebuilt"))
+        .join(stored, list(spec.snapshot_key), "full")
+        .withColumn("_state", F.coalesce("_rebuilt", state))
+        .select(
+            *spec.snapshot_key,
+            *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in spec.attributes),
+            "_state.*",
+        )
+        .select(*spec.snapshot_columns)
+    )
+
+
 def history_changes(old: DataFrame, new: DataFrame, spec: CumulativeSpec, last: int) -> DataFrame:
     """The rows of two backfills whose histories differ, with their state in the new one.
 

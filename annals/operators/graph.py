@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.operators.skew import hot_keys, lookup_join
@@ -67,7 +67,9 @@ def follow_chains(steps: DataFrame, source: str, target: str) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(name: str):
+    """For each node, its ``degree`` and the ``leader`` among itself and its neighbours."""
+
+    def draw(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("name"))
 
     lower = F.least(draw("node"), draw("other"))
@@ -80,17 +82,22 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     hubs = hot_keys(leaders.where(F.col("degree") > 1), ["node"], F.col("degree"))
-    for _ in ("one end", "then the other"):
-        joined = lookup_join(edges, leaders.drop("degree"), ["node"], "inner", hubs)
-        edges = joined.select(F.col("other").alias("node"), F.col("leader").alias("other"))
+
+    def relabelled(rows: DataFrame) -> DataFrame:
+        """Replaces ``node`` by its leader and turns the edge around, ready for the other end."""
+        joined = lookup_join(rows, leaders.drop("degree"), ["node"], "inner", hubs)
+        return joined.select("other", "leader").toDF("node", "other")
+
     return (
-        edges.where(F.col("node") != F.col("other"))
+        relabelled(relabelled(edges))
+        .where(F.col("node") != F.col("other"))
         .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
         .distinct()
     )
 
 
 def _jump(pointers: DataFrame) -> DataFrame:
+    """Moves each unfinished pointer on to where its target points."""
     onward = pointers.select("node", "end", "hops", "done").toDF("end", "_end", "_hops", "_done")
     jumped = lookup_join(pointers.where(~F.col("done")), onward, ["end"]).select(
         "node",

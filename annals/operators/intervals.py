@@ -7,6 +7,8 @@ per start period, so its rows never outnumber the periods.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,18 +38,7 @@ def expand(intervals: DataFrame, scd: ScdSpec, first: int, last: int) -> DataFra
     Each comes with the start of its interval and the number of intervals that cover the period.
     The intervals are shuffled before they multiply, and the result stays partitioned by entity.
     """
-    start, end = F.greatest(scd.start_col, F.lit(first)), F.least(scd.end_col, F.lit(last))
-    return (
-        intervals.where(start <= end)
-        .repartition(*scd.keys)
-        .withColumn(scd.period, F.explode(F.sequence(start, end)))
-        .groupBy(*scd.state_key)
-        .agg(
-            F.max(F.struct(scd.start_col, *scd.tracked)).alias("_latest"),
-            F.count("*").cast("int").alias("n_covering"),
-        )
-        .select(*scd.state_key, "_latest.*", "n_covering")
-    )
+    return _winning_states(intervals, scd, first, last, precedence=[scd.start_col])
 
 
 def compact(intervals: DataFrame, scd: ScdSpec, first: int, last: int) -> DataFrame:
@@ -62,24 +53,16 @@ def overlay(
 
     A state of a past period can split an interval, or join two.
     """
-    start, end = F.greatest(scd.start_col, F.lit(first)), F.least(scd.end_col, F.lit(last))
     stored = intervals.select(*scd.interval_columns, F.lit(False).alias("_overrules"))
-    late = states.select(
+    late = states.where(F.col(scd.period).isNotNull()).select(
         *scd.keys,
         *scd.tracked,
         F.col(scd.period).alias(scd.start_col),
         F.col(scd.period).alias(scd.end_col),
         F.lit(True).alias("_overrules"),
     )
-    winners = (
-        stored.unionByName(late)
-        .where(F.col(scd.start_col).isNotNull() & (start <= end))
-        .repartition(*scd.keys)
-        .withColumn(scd.period, F.explode(F.sequence(start, end)))
-        .groupBy(*scd.state_key)
-        .agg(F.max(F.struct("_overrules", scd.start_col, *scd.tracked)).alias("_winner"))
-    )
-    return build_scd2(winners.select(*scd.state_key, "_winner.*"), scd, last)
+    both, precedence = stored.unionByName(late), ["_overrules", scd.start_col]
+    return build_scd2(_winning_states(both, scd, first, last, precedence), scd, last)
 
 
 def attach_state(
@@ -209,3 +192,21 @@ def interval_changes(old: DataFrame, new: DataFrame, scd: ScdSpec) -> DataFrame:
 
 def in_start_order(scd: ScdSpec) -> WindowSpec:
     return Window.partitionBy(*scd.keys).orderBy(scd.start_col)
+
+
+def _winning_states(
+    intervals: DataFrame, scd: ScdSpec, first: int, last: int, precedence: Sequence[str]
+) -> DataFrame:
+    """Per entity and period, the covering interval with the greatest ``precedence`` columns."""
+    start, end = F.greatest(scd.start_col, F.lit(first)), F.least(scd.end_col, F.lit(last))
+    return (
+        intervals.where(start <= end)
+        .repartition(*scd.keys)
+        .withColumn(scd.period, F.explode(F.sequence(start, end)))
+        .groupBy(*scd.state_key)
+        .agg(
+            F.max(F.struct(*precedence, *scd.tracked)).alias("_winner"),
+            F.count("*").cast("int").alias("n_covering"),
+        )
+        .select(*scd.state_key, "_winner.*", "n_covering")
+    )

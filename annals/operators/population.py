@@ -5,7 +5,7 @@ Windows here run either over one entity's periods or over counts that are alread
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,10 +91,10 @@ def forecast_mix(
         matches = (all_of(F.col(c) == value for c, value in zip(columns, state)) for state in known)
         return F.coalesce(*(F.when(match, at) for at, match in enumerate(matches)))
 
-    def per_state(value_at) -> Column:
+    def per_state(value_at: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), value_at)
 
-    def count_where(field: str, matches) -> Column:
+    def count_where(field: str, matches: Callable[[Column], Column]) -> Column:
         return array_sum(F.filter("_counts", matches)[field], "double")
 
     def chance(origin: Column, target: Column) -> Column:
@@ -123,6 +123,7 @@ def forecast_mix(
         .agg(F.count("*").alias("moves"), F.count_if(F.col(scd.period) == as_of).alias("present"))
         .where(F.col("target").isNotNull())
         .agg(F.collect_list(F.struct("origin", "target", "moves", "present")).alias("_counts"))
+        # The generator keeps Spark from working out the chances anew inside every step.
         .select("_counts", F.explode(F.array(inflows)).alias("_inflows"))
         .select(F.posexplode(mixes).alias("_step", "_mix"))
         .where(F.col("_step") > 0)

@@ -1,4 +1,4 @@
-"""Filling and correcting the fact table, which has one partition per period."""
+"""Filling and correcting the tables of facts, which have one partition per period."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from annals.sources.tables import Layout, Table
 from annals.specs import CumulativeSpec, FeedSpec
 
 LINES = "delivered_lines"
+DELIVERED = "delivered_facts"
 DELIVERY = "delivery"
 
 
@@ -34,13 +35,14 @@ def load_lines(
     schema: StructType,
     spec: CumulativeSpec,
 ) -> DataFrame:
-    """Loads delivered text lines into the fact table, and returns the log of every line.
+    """Loads text lines into the table of delivered facts, and returns the log of every line.
 
     Lines whose ``line_key`` the log already has are skipped. The others enter the log as one
     numbered delivery, and the facts and the quarantine then follow the log. So neither loading
     a file again nor a stop between the writes loses or doubles a row.
     """
-    log, facts = warehouse.table(LINES), warehouse.facts.create(Layout(schema, spec.period))
+    log = warehouse.table(LINES)
+    facts = warehouse.table(DELIVERED).create(Layout(schema, spec.period))
     delivery = len(log.partitions())
     if delivery:
         lines = lines.join(log.read(), list(line_key), "left_anti").select(*lines.columns)

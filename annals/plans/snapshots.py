@@ -17,7 +17,7 @@ from annals.operators.corrections import (
 )
 from annals.operators.cumulative import backfill, cumulate, derive_state
 from annals.plans.warehouse import Warehouse
-from annals.sources.scratch import materialize
+from annals.sources.scratch import Scratch
 from annals.sources.tables import Layout, Table
 from annals.specs import CumulativeSpec, FeedSpec, TierSpec
 
@@ -78,14 +78,17 @@ def restate_snapshots(
     table, keys = warehouse.snapshots, list(spec.keys)
     stored = table.partitions()
     first, last = stored[0], stored[-1]
-    changes = materialize(latest_changes(feed.where(F.col(spec.period).between(first, last)), by))
-    (earliest,) = changes.agg(F.coalesce(F.min(spec.period), F.lit(last + 1))).first()
-    periods = range(earliest, last + 1)
-    corrected = changes.select(*keys)
-    new_facts = apply_changes(facts.join(corrected, keys, "left_semi"), changes, by)
-    rebuilt = backfill(new_facts, spec, first, last).where(F.col(spec.snapshot_col) >= earliest)
     before = table.read([last])
-    table.replace(replace_rows(table.read(periods), rebuilt, keys, corrected), periods)
+    with Scratch(warehouse.spark) as scratch:
+        in_range = feed.where(F.col(spec.period).between(first, last))
+        changes = scratch.keep(latest_changes(in_range, by))
+        (earliest,) = changes.agg(F.min(spec.period)).first()
+        if earliest is not None:
+            periods, corrected = range(earliest, last + 1), changes.select(*keys)
+            new_facts = apply_changes(facts.join(corrected, keys, "left_semi"), changes, by)
+            rebuilt = backfill(new_facts, spec, first, last)
+            rebuilt = rebuilt.where(F.col(spec.snapshot_col) >= earliest)
+            table.replace(replace_rows(table.read(periods), rebuilt, keys, corrected), periods)
     return history_changes(before, table.read([last]), spec, last)
 
 
@@ -130,15 +133,16 @@ def archive_snapshots(warehouse: Warehouse, spec: CumulativeSpec, last: int, kee
     """
     live, key = warehouse.snapshots, list(spec.snapshot_key)
     archive = warehouse.table(ARCHIVE).create(live.layout)
-    periods = [period for period in live.partitions() if period <= last - keep]
+    expired = [period for period in live.partitions() if period <= last - keep]
     latest = live.read().groupBy(*spec.keys).agg(F.max(spec.snapshot_col).alias(spec.snapshot_col))
-    staying = materialize(latest.where(F.col(spec.snapshot_col) <= last - keep))
-    periods = live.partitions_of(live.read(periods).join(staying, key, "left_anti"))
-    if periods:
-        old = live.read(periods)
-        leaving = old.join(staying, key, "left_anti")
-        archive.replace(replace_rows(archive.read(periods), leaving, key), periods)
-        live.replace(old.join(staying, key, "left_semi"), periods)
+    with Scratch(warehouse.spark) as scratch:
+        staying = scratch.keep(latest.where(F.col(spec.snapshot_col) <= last - keep))
+        periods = live.partitions_of(live.read(expired).join(staying, key, "left_anti"))
+        if periods:
+            old = live.read(periods)
+            leaving = old.join(staying, key, "left_anti")
+            archive.replace(replace_rows(archive.read(periods), leaving, key), periods)
+            live.replace(old.join(staying, key, "left_semi"), periods)
     return archive
 
 

@@ -52,16 +52,18 @@ def customer_tier_history(
     last: int = 2001,
 ) -> DataFrame:
     """Over which years each customer was in each spending tier, and whether they were active."""
-    customers = read(spark, data_dir, "customer").select(F.col("c_custkey").alias("custkey"))
+    (key,), (spend,) = spec.keys, spec.measures
+    customers = read(spark, data_dir, "customer").select(F.col("c_custkey").alias(key))
     # Summing before the join leaves a customer one row per year, however many orders they have.
     facts = (
         read(spark, data_dir, "orders")
-        .groupBy(F.col("o_custkey").alias("custkey"), F.year("o_orderdate").alias("year"))
-        .agg(total(cents(F.col("o_totalprice"))).alias("spend_cents"))
-        .join(customers, "custkey")
+        .groupBy(F.col("o_custkey").alias(key), F.year("o_orderdate").alias(spec.period))
+        .agg(total(cents(F.col("o_totalprice"))).alias(spend))
+        .join(customers, key)
     )
     tracked = (spec.tier.column, spec.active_col)
-    scd = ScdSpec(spec.keys, tracked, spec.snapshot_col, "start_year", "end_year")
+    ends = (f"start_{spec.period}", f"end_{spec.period}")
+    scd = ScdSpec(spec.keys, tracked, spec.snapshot_col, *ends)
     return scd2_from_facts(facts, spec, scd, first, last)
 
 
@@ -73,19 +75,20 @@ def user_day_snapshots(
     days: int = 30,
 ) -> DataFrame:
     """Daily cumulative snapshots of the users who bought something."""
+    (key,), (purchases, spend) = spec.keys, spec.measures
     day = F.datediff(F.col("ts").cast("date"), F.lit(first_day.isoformat())) + 1
     facts = (
         read(spark, data_dir, "events")
         .where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull())
-        .groupBy("user_id", day.alias("day"))
-        .agg(F.count("*").alias("n_events"), total(cents(F.col("value"))).alias("cents"))
+        .groupBy(F.col("user_id").alias(key), day.alias(spec.period))
+        .agg(F.count("*").alias(purchases), total(cents(F.col("value"))).alias(spend))
     )
     return backfill(facts, spec, 1, days).select(
         *spec.snapshot_key,
         period_list(spec).alias("history_days"),
-        array_sum(history_values(spec, "n_events")).alias("total_events"),
-        array_sum(history_values(spec, "cents")).alias("total_cents"),
-        latest_value(spec, "cents").alias("latest_cents"),
+        array_sum(history_values(spec, purchases)).alias("total_events"),
+        array_sum(history_values(spec, spend)).alias("total_cents"),
+        latest_value(spec, spend).alias("latest_cents"),
         spec.tier.column,
         spec.idle_col,
         spec.active_col,

@@ -18,7 +18,7 @@ from annals.basketball.model import (
     SNAPSHOT_SCHEMA,
     UPDATES,
 )
-from annals.operators.corrections import apply_changes, latest_changes
+from annals.operators.corrections import apply_changes, latest_changes, repair_snapshots
 from annals.operators.histories import POSITION, history_elements, snapshot_at
 from annals.operators.intervals import interval_changes
 from annals.operators.profiling import sample_entities
@@ -97,6 +97,15 @@ def late_history_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the snapshots with missing rows filled in and broken histories and states mended."""
+    players = read(spark, data_dir, "players")
+    repaired = repair_snapshots(players, PLAYERS, FIRST_SEASON, LAST_SEASON)
+    layout = snapshots.snapshot_layout(SNAPSHOT_SCHEMA, PLAYERS, check_tier=False)
+    stored = Warehouse.temporary(spark).snapshots.overwrite(repaired, layout).read()
+    return show_history(stored, "history_length", "first_pts", "latest_pts")
+
+
 def snapshot_retention(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
     """Archives all but the latest snapshots of a stored copy, and reports what each side holds."""
     warehouse = Warehouse.temporary(spark)

@@ -101,6 +101,27 @@ LATE_HISTORY_PATCH = f"""
         {class_of("first_value(pts) OVER backwards")} AS scoring_class
     FROM patched WINDOW backwards AS (PARTITION BY player_name ORDER BY season DESC)"""
 
+_CARRIED = ", ".join(f"last({name} IGNORE NULLS) OVER career AS {name}" for name in ATTRIBUTES)
+
+SNAPSHOT_REPAIR = f"""
+    WITH kept AS (FROM {FLAT_PLAYERS} WHERE current_season <= 2022),
+    votes AS (
+        SELECT *, count(*) OVER (PARTITION BY player_name, season, gp, pts, reb, ast) AS n
+        FROM {ELEMENTS} WHERE season <= current_season AND current_season <= 2022),
+    facts AS (
+        SELECT player_name, season, pts, {", ".join(f"'' AS {name}" for name in ATTRIBUTES)}
+        FROM votes QUALIFY row_number() OVER (PARTITION BY player_name, season
+            ORDER BY n DESC, current_season DESC, history_pos DESC) = 1),
+    rebuilt AS {snapshots("facts", 2022)},
+    states AS (
+        FROM rebuilt
+        UNION ALL BY NAME FROM kept ANTI JOIN rebuilt USING (player_name, current_season))
+    SELECT player_name, {_CARRIED}, s.history_length, s.first_pts, s.latest_pts, s.scoring_class,
+        s.years_since_last_played, current_season, s.isactive
+    FROM (SELECT * EXCLUDE ({", ".join(ATTRIBUTES)}) FROM states) s
+    LEFT JOIN kept USING (player_name, current_season)
+    WINDOW career AS (PARTITION BY player_name ORDER BY current_season)"""
+
 SNAPSHOT_RETENTION = f"""
     SELECT current_season, count(*) FILTER (live) AS n_live,
         count(*) FILTER (NOT live) AS n_archived,

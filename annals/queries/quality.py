@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from annals.basketball.model import DIMENSION, FIRST_SEASON, LAST_SEASON, PLAYERS, SCORING
 from annals.operators import audits, constraints, profiling
+from annals.operators.cleaning import clean_rows
 from annals.plans.facts import store_sketches
 from annals.plans.warehouse import Warehouse
-from annals.queries.inputs import STORED_VERSION, read, season_facts
+from annals.queries.inputs import STORED_VERSION, read, season_facts, stored_intervals
+from annals.sources.scratch import materialize
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,14 @@ def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_intervals(read(spark, data_dir, "players_scd"), DIMENSION, STORED_VERSION)
 
 
+def scd2_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged states of past seasons that the stored dimension lacks or contradicts."""
+    is_past = F.col("current_season").between(FIRST_SEASON, STORED_VERSION)
+    staged = read(spark, data_dir, "player_states").where(is_past)
+    states = materialize(clean_rows(staged, DIMENSION.state_key, DIMENSION.domains))
+    return audits.reconcile(states, stored_intervals(spark, data_dir), DIMENSION)
+
+
 def scd2_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far intervals shrink the snapshots when the class, the flag or both are tracked."""
     choices = {name: [name] for name in DIMENSION.tracked} | {"both": DIMENSION.tracked}

@@ -1,6 +1,14 @@
 """The exact results of ``quality`` in DuckDB SQL."""
 
-from annals.queries.inputs_sql import ATTRIBUTES, ELEMENTS, INTERVALS, class_of, runs
+from annals.queries.inputs_sql import (
+    ATTRIBUTES,
+    COVERED_SEASONS,
+    ELEMENTS,
+    INTERVALS,
+    STATES,
+    class_of,
+    runs,
+)
 
 
 def _compression(label: str, tracked: str) -> str:
@@ -97,6 +105,14 @@ SCD2_INTERVAL_AUDIT = f"""
     UNION ALL SELECT player_name, max(start_season), 'no_open_row' FROM usable
         GROUP BY player_name HAVING max(end_season) < 2021"""
 
+SCD2_RECONCILIATION = f"""
+    SELECT player_name, current_season, s.scoring_class, s.isactive,
+        c.scoring_class AS stored_scoring_class, c.isactive AS stored_isactive,
+        if(n_covering IS NULL, 'uncovered', 'differs') AS problem
+    FROM {STATES} s LEFT JOIN {COVERED_SEASONS} c USING (player_name, current_season)
+    WHERE current_season BETWEEN 1996 AND 2021 AND (n_covering IS NULL
+        OR (s.scoring_class, s.isactive) IS DISTINCT FROM (c.scoring_class, c.isactive))"""
+
 SCD2_COMPRESSION = f"""
     {_compression("scoring_class", "scoring_class")}
     UNION ALL {_compression("isactive", "isactive")}

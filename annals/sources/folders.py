@@ -27,6 +27,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")) or "=" in name)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_of(self._location, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._location, name))
         try:
@@ -43,7 +46,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
 

@@ -30,6 +30,7 @@ from annals.specs import Domains
 Partition = int | str | None
 
 _MANIFESTS = "_manifests"
+_MANIFEST_NAME = "{:09d}.json"
 _WRITE_PREFIX = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -106,9 +107,10 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._manifests = self.folder / _MANIFESTS
+        self._newest_seen = 0
 
     def exists(self) -> bool:
-        return bool(self._manifests.names())
+        return self._newest() > 0
 
     @property
     def layout(self) -> Layout:
@@ -230,18 +232,27 @@ class Table:
         paths = (f"{self.folder.path}/{name}" for name in folders)
         return reader.parquet(*paths).select(*layout.schema.names)
 
+    def _newest(self) -> int:
+        """The number of the newest manifest, or 0. Streams leave many, so they are listed once."""
+        if not self._newest_seen:
+            numbers = (int(name.partition(".")[0]) for name in self._manifests.names())
+            self._newest_seen = max(numbers, default=0)
+        while self._manifests.has(_MANIFEST_NAME.format(self._newest_seen + 1)):
+            self._newest_seen += 1
+        return self._newest_seen
+
     def _current(self) -> _Manifest:
-        names = self._manifests.names()
-        if not names:
+        number = self._newest()
+        if not number:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        return _Manifest.from_json(self._manifests.read_text(names[-1]))
+        return _Manifest.from_json(self._manifests.read_text(_MANIFEST_NAME.format(number)))
 
     def _emptied(self, layout: Layout) -> _Manifest:
-        return _Manifest(layout, number=self._current().number if self.exists() else 0)
+        return _Manifest(layout, number=self._newest())
 
     def _publish(self, manifest: _Manifest) -> None:
         following = dataclasses.replace(manifest, number=manifest.number + 1)
-        self._manifests.add_text(f"{following.number:09d}.json", following.to_json())
+        self._manifests.add_text(_MANIFEST_NAME.format(following.number), following.to_json())
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from annals.operators.corrections import replace_rows
 from annals.sources.tables import Layout, Table
@@ -33,11 +34,15 @@ class EntityTable:
         self.buckets = buckets
         self._column = f"bucket_of_{buckets}"
 
-    def create(self, rows: DataFrame, key: Sequence[str] = ()) -> EntityTable:
-        """Creates the table with its first rows, unless it exists."""
-        if not self.table.exists():
-            rows = self._in_buckets(rows)
-            self.table.overwrite(rows, Layout(rows.schema, self._column, tuple(key)))
+    def create(self, rows: DataFrame | StructType, key: Sequence[str] = ()) -> EntityTable:
+        """Creates the table with its first rows, or empty from a schema, unless it exists."""
+        is_empty = isinstance(rows, StructType)
+        fields = [*(rows if is_empty else rows.schema), StructField(self._column, LongType())]
+        layout = Layout(StructType(fields), self._column, tuple(key))
+        if is_empty:
+            self.table.create(layout)
+        elif not self.table.exists():
+            self.table.overwrite(self._in_buckets(rows), layout)
         if self.table.layout.partition_by != self._column:
             raise ValueError(f"the table is partitioned by {self.table.layout.partition_by}")
         return self

@@ -39,7 +39,7 @@ def maintain_snapshot(
         return snapshot_as_of(accepted, spec, first, last)
 
     target = EntityTable(warehouse.table(LIVE_SNAPSHOT), spec.keys, options.partitions)
-    target.create(derive(no_rows(warehouse.spark, facts.schema)), spec.keys)
+    target.create(derive(no_rows(warehouse.spark, facts.schema)).schema, spec.keys)
     offered = offered_for(facts, spec.period, first, last)
     apply_batch = _rederiving(warehouse, "facts", facts.schema, spec.fact_key, {}, target, derive)
     return start_stream(warehouse, LIVE_SNAPSHOT, offered, apply_batch, options)
@@ -105,7 +105,7 @@ def _rederiving(
     from the same verdicts, and one that was finished is skipped.
     """
     ledger = EntityTable(warehouse.table(f"verdicts/{source}"), target.keys, target.buckets)
-    ledger.create(key_verdicts(no_rows(warehouse.spark, schema), key, domains))
+    ledger.create(key_verdicts(no_rows(warehouse.spark, schema), key, domains).schema)
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         if ledger.table.last_batch >= number:

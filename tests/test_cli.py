@@ -5,7 +5,7 @@ import pytest
 from annals.cli import main
 from annals.plans.dimension import PUBLISHED
 from tests.helpers import bag
-from tests.league import VERSION_2000, seasons
+from tests.league import VERSION_1999, VERSION_2000, seasons
 
 
 @pytest.fixture(autouse=True)
@@ -26,6 +26,20 @@ def test_a_warehouse_is_built_advanced_and_published(spark, warehouse, tmp_path,
     assert warehouse.table(PUBLISHED).read().where("is_current").count() == 6
 
 
+def test_the_single_steps_have_commands_too(spark, warehouse, tmp_path):
+    def run(command, **options):
+        flags = (f"--{name}={value}" for name, value in options.items())
+        main([command, f"--target={warehouse.folder}", *flags])
+
+    seasons(spark).write.parquet(str(tmp_path / "seasons"))
+    run("catch-up", source=tmp_path / "seasons", first=1996, last=2000)
+    run("build-dimension", season=2000)
+    run("roll-back", version=2000, season=1999)
+    run("archive", last=2000, keep=1)
+    assert bag(warehouse.dimension.read()) == bag(VERSION_1999 + VERSION_2000)
+    assert warehouse.snapshots.read().count() == 6
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     command = ["query", "first_period", "--data", small_tables, "--output", output]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from annals import CumulativeSpec
 from annals.basketball.model import HISTORY_ONLY, PLAYERS, SNAPSHOT_SCHEMA, TIERED
 from annals.operators import histories
+from annals.operators.corrections import repair_snapshots
 from annals.operators.cumulative import (
     align_delivery,
     align_periods,
@@ -114,6 +115,23 @@ def test_state_can_be_derived_from_the_history_alone(spark, snapshots):
     assert bag(derive_state(history_only, PLAYERS)) == bag(snapshots)
 
 
+def test_repair_restores_rows_that_were_lost_or_damaged(snapshots):
+    def hit(name, year):
+        return (F.col("player_name") == name) & (F.col("current_season") == year)
+
+    history = F.col("season_stats")
+    blanked = F.transform(history, lambda item: item.withField("pts", F.lit(None).cast("float")))
+    damaged = snapshots.where(~hit("Cy", 1999)).withColumns(
+        {
+            "season_stats": F.when(hit("Bo", 1997), blanked).when(~hit("Di", 2000), history),
+            "scoring_class": F.when(~hit("Ana", 1998), F.col("scoring_class")),
+            "height": F.when(~hit("Ana", 1999), F.col("height")),
+        }
+    )
+    assert (bag(snapshots) - bag(damaged)).total() == 5
+    assert bag(repair_snapshots(damaged, PLAYERS, 1996, 2000)) == bag(snapshots)
+
+
 def test_a_skewed_delivery_aligns_like_a_full_outer_join(spark, snapshots, as_on_a_cluster):
     hot = [season(name, 2000, float(at % 9)) for at in range(40) for name in ("Bo", None)]
     delivery = seasons(spark, [*hot, season("New", 2000, 1.0)])

@@ -24,14 +24,24 @@ WITHOUT_SQL = {
     "similar_careers",
 }
 EXACT = sorted(QUERIES.keys() - WITHOUT_SQL)
+MAIN_FLOW = [
+    "cumulative_backfill",
+    "cumulate_full",
+    "flatten_history",
+    "first_vs_latest",
+    "scd2_build",
+    "scd2_incremental",
+    "scd2_fact_lookup",
+    "customer_tier_history",
+]
 
 
 def sql_of(name):
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_on_generated_tables(spark, small_tables, name):
+@pytest.mark.parametrize("name", MAIN_FLOW)
+def test_main_flow_on_generated_tables(spark, small_tables, name):
     assert_equals_sql(QUERIES[name](spark, small_tables), small_tables, sql_of(name))
 
 

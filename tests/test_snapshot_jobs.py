@@ -159,9 +159,10 @@ def test_text_files_load_once_across_stops_and_redeliveries(spark, warehouse):
         load(first)
     load(first)
     assert load(first + second).count() == 5
-    loaded = warehouse.facts.read().select("player_name", "season", "pts")
+    table = warehouse.table(facts.DELIVERED)
+    loaded = table.read().select("player_name", "season", "pts")
     assert bag(loaded) == bag([("Ana", 1996, 2.5), ('Bo "B", Jr.', 1997, None)])
-    assert warehouse.facts.read().schema == SEASON_SCHEMA
-    assert warehouse.facts.partitions() == [1996, 1997]
+    assert table.read().schema == SEASON_SCHEMA
+    assert table.partitions() == [1996, 1997]
     quarantined = warehouse.quarantined("lines").read().drop("load")
     assert bag(quarantined) == bag([(*first[0], "malformed"), (*second[1], "no_key")])
