@@ -22,6 +22,12 @@ def fold_name(name: Column) -> Column:
     return F.when(name.isNotNull(), F.trim(F.regexp_replace(F.lower(composed), "[ \t\xa0]+", " ")))
 
 
+def looks_mistyped(name: Column) -> Column:
+    """Whether a name is all in one case, oddly spaced, or has accents as separate characters."""
+    one_case = (name == F.lower(name)) | (name == F.upper(name))
+    return one_case | name.rlike(r"\A | \z|  |[\t\xa0\p{M}]")
+
+
 def inches(height: Column) -> Column:
     """A height written as feet-inches, such as ``6-7``, in inches; null if it is unreadable."""
     feet, rest = (F.substring_index(height, "-", side).try_cast("int") for side in (1, -1))

@@ -6,6 +6,8 @@ period, so every prediction is one that could have been made at the time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -48,15 +50,20 @@ def predict_next_value(
 
 
 def predict_inactivity(
-    facts: DataFrame, spec: CumulativeSpec, learn_through: int, last: int
+    facts: DataFrame,
+    spec: CumulativeSpec,
+    learn_through: int,
+    last: int,
+    signals: Sequence[Column] = (),
 ) -> DataFrame:
     """The ``risk`` that a fact is not followed by another, beside whether it was not.
 
     Covers the periods after ``learn_through`` and before ``last``, the last one with facts.
-    Without anything to learn from, the risk is one half.
+    ``signals`` are further features, which must not look ahead either. Without anything to learn
+    from, the risk is one half.
     """
     examples = materialize(
-        _with_features(facts, spec, spec.period)
+        _with_features(facts, spec, spec.period, signals)
         .where(F.col(spec.period) < last)
         .select(*spec.fact_key, F.col("_next_value").isNull().alias("inactive_next"), "_features")
     )
@@ -65,14 +72,16 @@ def predict_inactivity(
     return examples.where(~is_past).withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop("_features")
 
 
-def _with_features(facts: DataFrame, spec: CumulativeSpec, target: str) -> DataFrame:
+def _with_features(
+    facts: DataFrame, spec: CumulativeSpec, target: str, signals: Sequence[Column] = ()
+) -> DataFrame:
     """Adds ``_features``, and as ``_next_value`` the ``target`` of the very next period's fact."""
     order = Window.partitionBy(*spec.keys).orderBy(spec.period)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     period = F.col(spec.period)
     age = period - F.min(period).over(so_far)
     is_return = period - F.lag(period).over(order) > 1
-    features = [age, age * age, 1 / F.row_number().over(order), is_return]
+    features = [age, age * age, 1 / F.row_number().over(order), is_return, *signals]
     for measure in spec.measures:
         value = finite(F.col(measure))
         mean = F.avg(value).over(so_far)

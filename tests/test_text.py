@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.functions.text import fold_name, inches, whole_number
+from annals.functions.text import fold_name, inches, looks_mistyped, whole_number
 from annals.sources.delimited import parse_lines
 from tests.helpers import bag, frame
 
@@ -41,6 +41,12 @@ def test_folding_keeps_accents(spark):
     assert applied(spark, fold_name, cases) == cases
 
 
+def test_mistyped_names(spark):
+    mistyped = ["ana ash", "ANA ASH", " Ana Ash", "Ana  Ash", "Ana\xa0Ash", "Zoe\u0301 Ash"]
+    cases = dict.fromkeys(mistyped, True) | {"Zo\xe9 Ash, Jr.": False, None: None}
+    assert applied(spark, looks_mistyped, cases) == cases
+
+
 def test_whole_numbers_are_ascii_digits_only(spark):
     others = [" 1", "1\n", "+1", "٣", "", "1" * 10]
     cases = {"07": 7, "999999999": 999999999} | dict.fromkeys(others)
