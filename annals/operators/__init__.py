@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, for any table that a spec can describe."""
+"""Transformations from DataFrames to DataFrames, for any table that a spec can describe.
+
+They are lazy, except for the algorithms of several passes in ``graph``, ``namesakes``,
+``neighbours`` and ``sequences``, which write their intermediate results to scratch space.
+"""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from annals.operators import intervals, scd2
 from annals.operators.corrections import replace_rows
-from annals.plans.warehouse import Warehouse
+from annals.plans.warehouse import LOAD, Warehouse
 from annals.sources.scratch import materialize
 from annals.sources.tables import Layout, Table
 from annals.specs import ScdSpec
@@ -31,9 +31,8 @@ def import_dimension(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, versio
 
 def adopt_version(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version: int) -> Table:
     """Stores the usable rows of a dimension that was made elsewhere, and quarantines the rest."""
-    warehouse.quarantine("dimension", str(version), scd2.unusable_records(rows, scd, version))
     table = warehouse.dimension.create(dimension_layout(rows.schema, scd))
-    return table.replace(scd2.usable_records(rows, scd, version), [version], check_first=True)
+    return table.replace(_sift(warehouse, rows, scd, version), [version], check_first=True)
 
 
 def store_version(
@@ -75,29 +74,33 @@ def upsert_version(warehouse: Warehouse, states: DataFrame, scd: ScdSpec, period
         changes = changes.withColumn(scd.period, F.lit(period))
         log.create(Layout(changes.schema, scd.period)).replace(changes, [period])
         usable = scd2.as_version(scd2.usable_records(stored, scd, period - 1), scd, period)
-        upserted = replace_rows(usable, log.read([period]).drop(scd2.BRANCH), scd.interval_key)
-        left_behind = scd2.unusable_records(stored, scd, period - 1).select(*scd.columns)
-        table.replace(upserted.unionByName(left_behind), [period - 1, period], batch=period)
+        unusable = scd2.unusable_records(stored, scd, period - 1).select(*scd.columns)
+        everything = usable.unionByName(unusable).unionByName(table.read([period]))
+        upserted = replace_rows(everything, log.read([period]).drop(scd2.BRANCH), scd.interval_key)
+        table.replace(upserted, [period - 1, period], batch=period)
     return log.read([period]).drop(scd.period)
 
 
 def apply_late_states(
     warehouse: Warehouse, late: DataFrame, scd: ScdSpec, first: int, version: int
 ) -> DataFrame:
-    """Rebuilds the intervals of the entities that have a late state, and returns them as stored."""
+    """Rebuilds the intervals of the entities that have a late state, and returns them as stored.
+
+    The unusable rows of these entities go to the quarantine.
+    """
     keys, stored = list(scd.keys), read_version(warehouse, version)
     late = late.where(F.col(scd.period).between(first, version))
     entities = materialize(late.select(*keys).distinct())
-    affected = scd2.usable_records(stored, scd, version).join(entities, keys, "left_semi")
+    affected = _sift(warehouse, stored.join(entities, keys, "left_semi"), scd, version)
     repaired = intervals.overlay(affected, late, scd, first, version)
     table = warehouse.dimension.replace(replace_rows(stored, repaired, keys, entities), [version])
     return table.read([version]).join(entities, keys, "left_semi")
 
 
 def compact_version(warehouse: Warehouse, scd: ScdSpec, first: int, version: int) -> Table:
-    """Replaces a version by one without overlaps and split runs."""
-    stored = scd2.usable_records(read_version(warehouse, version), scd, version)
-    return warehouse.dimension.replace(intervals.compact(stored, scd, first, version), [version])
+    """Replaces a version by one without overlaps and split runs, quarantining unusable rows."""
+    usable = _sift(warehouse, read_version(warehouse, version), scd, version)
+    return warehouse.dimension.replace(intervals.compact(usable, scd, first, version), [version])
 
 
 def roll_back(warehouse: Warehouse, scd: ScdSpec, version: int, target: int) -> Table:
@@ -123,3 +126,13 @@ def read_version(warehouse: Warehouse, version: int) -> DataFrame:
     if version not in table.partitions():
         raise ValueError(f"version {version} is not stored, only {table.partitions()}")
     return table.read([version])
+
+
+def _sift(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version: int) -> DataFrame:
+    """Returns the usable rows, and adds the others to those quarantined for the version."""
+    unusable, load = scd2.unusable_records(rows, scd, version), str(version)
+    earlier = warehouse.quarantined("dimension")
+    if load in earlier.partitions():
+        unusable = unusable.unionByName(earlier.read([load]).drop(LOAD)).distinct()
+    warehouse.quarantine("dimension", load, unusable)
+    return scd2.usable_records(rows, scd, version)

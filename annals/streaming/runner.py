@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ MIN_PARTITIONS = 8
 MAX_PARTITIONS = 8_192
 BYTES_PER_PARTITION = 128 * 2**20
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -73,7 +76,8 @@ def start_stream(
     )
     spark = stream.sparkSession
     settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-    with _temporarily(spark, {**settings, "spark.sql.shuffle.partitions": str(options.partitions)}):
+    settings["spark.sql.shuffle.partitions"] = str(options.partitions)
+    with _starting, _temporarily(spark, settings):
         return writer.start()
 
 

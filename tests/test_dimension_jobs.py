@@ -92,6 +92,20 @@ def test_late_states_change_only_their_players(spark, warehouse, foreign):
         assert bag(table.read()) == bag([joined, *others])
 
 
+def test_repairs_quarantine_the_rows_they_drop_and_keep_the_old_version_on_a_stop(spark, warehouse):
+    broken = [(name, "bad", True, 1996, None, 1999) for name in ("Yan", "Zed")]
+    stored = frame(spark, VERSION_1999 + broken, DIMENSION_SCHEMA)
+    table = dimension.import_dimension(warehouse, stored, DIMENSION, 1999)
+    late = frame(spark, [("Yan", "bad", True, 1999)], STATE_SCHEMA)
+    added = bag(dimension.apply_late_states(warehouse, late, DIMENSION, 1996, 1999))
+    with stopping_at("dimension"):
+        dimension.compact_version(warehouse, DIMENSION, 1996, 1999)
+    assert bag(table.read()) == bag(VERSION_1999 + broken[1:]) + added
+    dimension.compact_version(warehouse, DIMENSION, 1996, 1999)
+    assert bag(table.read()) == bag(VERSION_1999) + added
+    assert bag(warehouse.quarantined("dimension").read().drop("reason", "load")) == bag(broken)
+
+
 def test_rolling_back_keeps_the_later_version(spark, warehouse):
     latest = frame(spark, VERSION_2000, DIMENSION_SCHEMA)
     dimension.store_version(warehouse, latest, DIMENSION, 2000)

@@ -155,7 +155,7 @@ def test_text_files_load_once_across_stops_and_redeliveries(spark, warehouse):
     # Made-up lines; the first is cut off inside its quotes on purpose.
     first = [(1, "a.csv", '"Ana,6-6'), (2, "a.csv", "Ana,,,,,,1996,1,2.5,,"), (3, "a.csv", "")]
     second = [(1, "b.csv", '"Bo ""B"", Jr.",,,,,,"1997",,,,'), (2, "b.csv", ",,,,,,1997,,,,")]
-    with stopping_at("facts", write=2):
+    with stopping_at(facts.DELIVERED, write=2):
         load(first)
     load(first)
     assert load(first + second).count() == 5
