@@ -1,16 +1,26 @@
 """The scheduled jobs of the player warehouse. Each takes folders and seasons.
 
-``source`` is Parquet that is read with its declared schema, and ``target`` is the warehouse.
+``target`` is the warehouse. ``source`` is one of its tables, or Parquet files that are read with
+their declared schema.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from annals.basketball.model import DIMENSION, PLAYERS, SEASON_SCHEMA, STATE_SCHEMA
-from annals.plans import dimension, flows, snapshots
+from annals.plans import dimension, facts, flows, snapshots
 from annals.plans.intake import IntakeReport
 from annals.plans.warehouse import Warehouse
+from annals.sources.delimited import text_lines
+from annals.sources.tables import Table
+
+
+def load_files(spark: SparkSession, files: str, target: str) -> None:
+    """Loads the CSV files of season rows that are new into the table delivered_facts."""
+    warehouse, lines = Warehouse(spark, target), text_lines(spark, files)
+    facts.load_lines(warehouse, lines, ["file_name"], "raw_line", SEASON_SCHEMA, PLAYERS)
 
 
 def backfill(spark: SparkSession, source: str, target: str, first: int, last: int) -> IntakeReport:
@@ -56,7 +66,7 @@ def apply_states(
     spark: SparkSession, source: str, target: str, first: int, last: int
 ) -> IntakeReport:
     """Adds the dimension versions that are missing, from staged states."""
-    states = spark.read.schema(STATE_SCHEMA).parquet(source)
+    states = _read(spark, source, STATE_SCHEMA)
     return flows.catch_up_dimension(Warehouse(spark, target), states, DIMENSION, first, last)
 
 
@@ -84,4 +94,9 @@ def archive(spark: SparkSession, target: str, last: int, keep: int) -> None:
 
 
 def _seasons(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.schema(SEASON_SCHEMA).parquet(source)
+    return _read(spark, source, SEASON_SCHEMA)
+
+
+def _read(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    table = Table(spark, source)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(source)

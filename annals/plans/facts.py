@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from annals.operators.corrections import latest_changes, replace_rows, unusable_changes
 from annals.operators.profiling import entity_sketches
+from annals.operators.skew import lookup_join
 from annals.plans.warehouse import Warehouse
 from annals.sources import delimited
 from annals.sources.tables import Layout, Table
@@ -37,15 +38,17 @@ def load_lines(
 ) -> DataFrame:
     """Loads text lines into the table of delivered facts, and returns the log of every line.
 
-    Lines whose ``line_key`` the log already has are skipped. The others enter the log as one
-    numbered delivery, and the facts and the quarantine then follow the log. So neither loading
-    a file again nor a stop between the writes loses or doubles a row.
+    Lines whose ``line_key`` the log already has are skipped; the file name alone skips whole
+    files. The others enter the log as one numbered delivery, and the facts and the quarantine
+    then follow the log. So neither loading a file again nor a stop between the writes loses or
+    doubles a row.
     """
     log = warehouse.table(LINES)
     facts = warehouse.table(DELIVERED).create(Layout(schema, spec.period))
     delivery = len(log.partitions())
     if delivery:
-        lines = lines.join(log.read(), list(line_key), "left_anti").select(*lines.columns)
+        seen = log.read().select(*line_key).distinct()
+        lines = lookup_join(lines, seen, line_key, "left_anti").select(*lines.columns)
     parsed = delimited.parse_lines(lines, text, schema, spec.fact_key)
     parsed = parsed.withColumn(DELIVERY, F.lit(delivery))
     log.create(Layout(parsed.schema, DELIVERY)).replace(parsed, [delivery])

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegerType, StructField, StructType
 
-from annals.functions.predicates import any_of
+from annals.functions.predicates import any_null, any_of
 from annals.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER
 
 STATUS = "status"
@@ -22,6 +22,12 @@ BLANK, HEADER, MALFORMED, NO_KEY, LOADED = "blank", "header", "malformed", "no_k
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line`` of the text files under a path, with the ``file_name`` in full."""
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return spark.read.text(path).select(file_name, F.col("value").alias("raw_line"))
+
+
 def parse_lines(lines: DataFrame, text: str, schema: StructType, key: Sequence[str]) -> DataFrame:
     """Adds a status and the typed columns of ``schema``, which are null unless the line loads.
 
@@ -39,7 +45,7 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType, key: Sequence[s
         F.when(line.isNull() | (line == ""), BLANK)
         .when(line == ",".join(schema.names), HEADER)
         .when(F.col("_tokens").isNull() | any_of(map(_unreadable, schema)), MALFORMED)
-        .when(any_of(F.col(name).isNull() for name in key), NO_KEY)
+        .when(any_null(key), NO_KEY)
         .otherwise(LOADED)
     )
     loaded = F.col(STATUS) == LOADED

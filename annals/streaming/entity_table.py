@@ -24,8 +24,8 @@ class Touched:
 class EntityTable:
     """A table partitioned by a hash of the entity, so that untouched buckets are never read.
 
-    Choose the number of buckets so that a usual batch leaves most of them alone. It is fixed
-    for the life of the table.
+    A touched bucket is rewritten whole, so a batch with many more entities than there are buckets
+    rewrites the table. The number of buckets is fixed for the life of the table.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], buckets: int) -> None:

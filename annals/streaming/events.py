@@ -74,7 +74,7 @@ def maintain_spells(
     """
     spells = EntityTable(warehouse.table(name), keys, options.partitions)
     nothing = no_rows(warehouse.spark, events.schema)
-    spells.create(merge_spells(nothing, keys, max_gap, sums), (*keys, STARTED))
+    spells.create(merge_spells(nothing, keys, max_gap, sums).schema, (*keys, STARTED))
 
     def apply_batch(rows: DataFrame, number: int) -> None:
         if spells.table.last_batch < number:

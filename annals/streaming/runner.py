@@ -43,9 +43,9 @@ class StreamOptions:
     partitions: int = MIN_PARTITIONS
 
     @classmethod
-    def sized_for(cls, *expected: DataFrame) -> StreamOptions:
-        """Options for a stream that will in all take in as much as these tables hold."""
-        wanted = sum(map(estimated_bytes, expected)) // BYTES_PER_PARTITION
+    def sized_for(cls, expected: DataFrame) -> StreamOptions:
+        """Options for a stream that will in all take in as much as this table holds."""
+        wanted = estimated_bytes(expected) // BYTES_PER_PARTITION
         return cls(partitions=max(MIN_PARTITIONS, min(wanted, MAX_PARTITIONS)))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from annals.cli import main
 from annals.plans.dimension import PUBLISHED
+from annals.plans.facts import DELIVERED
 from tests.helpers import bag
 from tests.league import VERSION_1999, VERSION_2000, seasons
 
@@ -40,6 +41,19 @@ def test_the_single_steps_have_commands_too(spark, warehouse, tmp_path):
     assert warehouse.snapshots.read().count() == 6
 
 
+def test_text_files_are_loaded_once_and_feed_a_backfill(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for year in (1996, 1997):
+        (inbox / f"{year}.csv").write_text(f"Ana,6-6,,,,,{year},70,21.5,,\r\nAna,too few\r\n")
+        main(["load-files", "--files", str(inbox), "--target", warehouse.folder])
+    assert warehouse.table(DELIVERED).read().count() == 2
+    assert warehouse.quarantined("lines").read().count() == 2
+    folders = ["--source", warehouse.path(DELIVERED), "--target", warehouse.folder]
+    main(["backfill", *folders, "--first", "1996", "--last", "1997"])
+    assert bag(warehouse.snapshots.read().select("scoring_class")) == bag([("star",)] * 2)
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     command = ["query", "first_period", "--data", small_tables, "--output", output]
