@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and stream batches repeat their steps, and so can reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -28,6 +28,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.buffer.pageSize": "1m",
             # Far from UTC and with daylight saving, to show up any dependence on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
