@@ -137,6 +137,24 @@ def test_a_late_line_joins_two_spells(warehouse, deliver):
     assert bag(run(stream)) == bag([("Ana", TIP_OFF, TIP_OFF + timedelta(days=28), 3, 30)])
 
 
+def test_a_running_stream_thins_out_copies_before_its_shuffle(warehouse, deliver):
+    def note(rows, _):
+        passed.extend(row.line_id for row in rows.collect())
+
+    passed, options = [], StreamOptions(every="1 second")
+    lines = games.lines_once(deliver([line(1, 0)] * 500, GAME_LINE_SCHEMA), ["player_name"])
+    job = start_stream(warehouse, "lines", lines, note, options)
+    try:
+        job.processAllAvailable()
+        deliver([line(1, 0)] * 500 + [line(2, 0)], GAME_LINE_SCHEMA)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert passed == [1, 2]
+    states = [state for batch in job.recentProgress for state in batch.stateOperators]
+    assert max(state.customMetrics["numDroppedDuplicateRows"] for state in states) == 1
+
+
 def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
     table = EntityTable(warehouse.table("ids"), ["id"], buckets=4).create(spark.range(40))
     before = set(table.table.read().inputFiles())
