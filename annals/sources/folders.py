@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         if not self._files.exists(self._location):
@@ -38,12 +43,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, data: bytes) -> None:
         """Adds a file that readers see whole or not at all, and refuses a name that is taken."""
         draft = self._path_of(self._location, f".{uuid.uuid4().hex}")
         target = self._path_of(self._location, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, target):
