@@ -92,7 +92,7 @@ def _outline(batches: Batches) -> Iterator[Columns]:
         titles, outlines = [], []
         for html in batch["html"].to_pylist():
             title, lines = parse_page(html.decode(errors="replace"))
-            titles.append(xxh3_64_intdigest(title) >> 1)
+            titles.append(xxh3_64_intdigest(title) >> 1 if title else None)
             described = [
                 (xxh3_64_intdigest(text), 0 if ruled_out else len(text), vouched)
                 for text, ruled_out, vouched in lines
@@ -134,7 +134,8 @@ def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
     for other in neighbours:
         theirs = np.frombuffer(other["lines"], _LINE)
         shared = np.array(aligned(lines["hash"].tolist(), theirs["hash"].tolist()), np.intp)
-        share_of_copy = COPY_SHARE if other["title"] == page["title"] else 1
+        same_title = page["title"] is not None and other["title"] == page["title"]
+        share_of_copy = COPY_SHARE if same_title else 1
         if lines["chars"][shared].sum() < share_of_copy * lines["chars"].sum():
             return shared[(lines["chars"][shared] > 0) & ~lines["vouched"][shared]].tolist()
     return []
