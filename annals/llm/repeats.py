@@ -92,8 +92,7 @@ class SuffixIndex:
             matches = self._merge_scan(newest)
             levels, sizes, size = list(before.levels), self.level_sizes, 1
             while sizes and sizes.pop() == size:
-                both = self._read_level(levels.pop()).union(self._read_level(newest))
-                newest, size = self._write_level(both), 2 * size
+                newest, size = self._merge(levels.pop(), newest), 2 * size
             last_block = stored.agg(F.max("block")).first()[0]
         after = replace(
             before,
@@ -130,6 +129,11 @@ class SuffixIndex:
         matches.write.parquet(folder.path)
         return folder.name
 
+    def _merge(self, *names: str) -> str:
+        # Spark pairs the buckets of a union only if its inputs come as rows, as after a filter.
+        older, newer = (self._read_level(name).where("copies > 0") for name in names)
+        return self._write_level(older.union(newer))
+
     def _matched_positions(self) -> DataFrame:
         """Each block's matched ``positions``, apart for prefixes too ``common`` for one task."""
         schema = "prefix bigint, block bigint, position int, copies int"
