@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.sources.folders import Folder
 from annals.sources.scratch import shared_folder
 from annals.sources.tables import Layout, Table
 
 LOAD = "load"
+PROGRESS = "progress"
 
 
 class Warehouse:
@@ -31,6 +33,17 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
+    def table_names(self, under: str = "") -> list[str]:
+        """All tables, those of the quarantine and the reports included."""
+        names = []
+        for entry in Folder(self.spark, self.path(under)).subfolders():
+            name = f"{under}/{entry}".lstrip("/")
+            if self.table(name).exists():
+                names.append(name)
+            elif name != PROGRESS:
+                names += self.table_names(name)
+        return names
+
     @property
     def facts(self) -> Table:
         return self.table("facts")
@@ -51,6 +64,13 @@ class Warehouse:
         """Sets rows aside and returns them as stored. Repeating a load replaces its rows."""
         return self.quarantine_loads(source, [load], rows.withColumn(LOAD, F.lit(load)))
 
+    def add_to_quarantine(self, source: str, load: str, rows: DataFrame) -> DataFrame:
+        """``quarantine`` that keeps the rows which the load has already, and stores each once."""
+        earlier = self.quarantined(source)
+        if load in earlier.partitions():
+            rows = rows.unionByName(earlier.read([load]).drop(LOAD)).distinct()
+        return self.quarantine(source, load, rows)
+
     def quarantine_loads(self, source: str, loads: Sequence[str], rows: DataFrame) -> DataFrame:
         """``quarantine`` for several loads at once. Each row names its own in ``load``."""
         table = self.quarantined(source).create(Layout(rows.schema, LOAD))

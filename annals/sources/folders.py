@@ -35,6 +35,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._location, name))
 
+    def subfolders(self) -> list[str]:
+        entries = ((name, self._path_of(self._location, name)) for name in self.names())
+        return [name for name, path in entries if self._files.getFileStatus(path).isDirectory()]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._location, name))
         try:
@@ -65,5 +69,7 @@ class OwnFolder(Folder):
         self.name = f"{prefix}{uuid.uuid4()}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def remove(self) -> None:
-        self._files.delete(self._location, True)
+    def remove(self, part: str | None = None) -> None:
+        """Removes the folder, or only the entry ``part`` that was written into it."""
+        target = self._path_of(self._location, part) if part else self._location
+        self._files.delete(target, True)

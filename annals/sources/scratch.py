@@ -6,6 +6,7 @@ afresh, with exact sizes and column pruning.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="annals-"))
+    stand_in = tempfile.TemporaryDirectory(prefix="annals-", ignore_cleanup_errors=True)
+    atexit.register(stand_in.cleanup)
+    context.setCheckpointDir(stand_in.name)
     return context.getCheckpointDir()
 
 

@@ -9,14 +9,20 @@ key and labels, and only then does a new manifest name the folder as part of the
 
 A job that stops half way therefore leaves the table as it was, and a DataFrame read from the
 table keeps its rows while the table is rewritten from it. A table takes one writer at a time.
+
+An upsert appends the changed rows and nothing else. Write ids ascend, so readers leave out a row
+if a later upsert has its key.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterable
+import time
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +30,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from annals.operators.constraints import ConstraintError, enforce
+from annals.operators.skew import estimated_bytes
+from annals.sources import catalog
 from annals.sources.folders import Folder, OwnFolder
 from annals.specs import Domains
 
 Partition = int | str | None
 
+UPSERTS_PER_COMPACTION = 16
+
 _MANIFESTS = "_manifests"
 _MANIFEST_NAME = "{:09d}.json"
-_WRITE_PREFIX = "write="
+_WRITE = "write"
+_WRITE_PREFIX = f"{_WRITE}="
+_WITHDRAWN = "_withdrawn"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The folders that this run has written, by path. They are the only ones that it ever removes.
+_own_writes: dict[str, OwnFolder] = {}
+_unfinished: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -81,6 +97,15 @@ class _Manifest:
     folders: dict[Partition, list[str]] = field(default_factory=dict)
     last_batch: int = -1
     number: int = 0
+    upserts: list[str] = field(default_factory=list)
+    upsert_key: list[str] = field(default_factory=list)
+    thinned: list[Partition] = field(default_factory=list)
+    name: str | None = None
+    published_at: float = 0.0
+
+    def folders_of(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        chosen = self.folders if partitions is None else dict.fromkeys(partitions)
+        return [name for value in chosen for name in self.folders.get(value, [])]
 
     def to_json(self) -> str:
         layout = {**vars(self.layout), "schema": self.layout.schema.jsonValue()}
@@ -92,7 +117,7 @@ class _Manifest:
         rules = saved["layout"]
         schema = StructType.fromJson(rules["schema"])
         layout = Layout(schema, rules["partition_by"], tuple(rules["key"]), rules["domains"])
-        return cls(layout, dict(saved["folders"]), saved["last_batch"], saved["number"])
+        return cls(**{**saved, "layout": layout, "folders": dict(saved["folders"])})
 
 
 class Table:
@@ -121,22 +146,25 @@ class Table:
         """The number of the last batch written, or -1."""
         return self._current().last_batch
 
+    @property
+    def has_upserts(self) -> bool:
+        """Whether files of the table may hold rows that were replaced since."""
+        return bool(self._current().upserts)
+
     def partitions(self) -> list[Partition]:
         """The complete partitions in ascending order, also those that were written empty."""
         if not self.exists():
             return []
         return sorted(value for value in self._current().folders if value is not None)
 
+    def thinned_partitions(self) -> list[Partition]:
+        """The partitions of which some rows are kept elsewhere. Rewriting one ends that."""
+        return self._current().thinned if self.exists() else []
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now. Only the folders of the named partitions are listed."""
         current = self._current()
-        chosen = current.folders if partitions is None else dict.fromkeys(partitions)
-        folders = [name for value in chosen for name in current.folders.get(value, [])]
-        return self._scan(current.layout, folders)
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` fall into."""
-        return [value for (value,) in rows.select(self.layout.partition_by).distinct().collect()]
+        return self._rows_in(current, current.folders_of(partitions))
 
     def create(self, layout: Layout, replace: bool = False) -> Table:
         """Creates the table empty unless it exists; with ``replace`` it is dropped first."""
@@ -165,9 +193,13 @@ class Table:
         partitions: Iterable[Partition],
         batch: int | None = None,
         check_first: bool = False,
+        thinned: bool = False,
     ) -> Table:
         """Makes ``rows`` the whole content of the named partitions and leaves the others alone."""
-        self._write(rows, self._current(), partitions, batch, check_first)
+        current, partitions = self._current(), list(partitions)
+        others = [value for value in current.thinned if value not in partitions]
+        marked = dataclasses.replace(current, thinned=others + partitions if thinned else others)
+        self._write(rows, marked, partitions, batch, check_first)
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
@@ -175,20 +207,110 @@ class Table:
         self._write(rows, self._current(), None, batch, check_first=False)
         return self
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced partitions and unfinished writes.
+    def upsert(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        withdrawn: DataFrame | None = None,
+        batch: int | None = None,
+    ) -> Table:
+        """Makes ``rows`` the only rows with their ``on`` values, and writes no others.
+
+        The values in ``withdrawn`` lose their stored rows even if they get no new one. ``on`` is
+        part of the key and includes the partition column. Now and then the upserts are compacted.
+        """
+        current, on = self._current(), list(on)
+        layout = current.layout
+        if layout.partition_by not in (None, *on) or not set(on) <= set(layout.key or on):
+            raise ValueError(f"{on} must lie in the key and include {layout.partition_by}")
+        if current.upserts and current.upsert_key != on:
+            current = self.compact()._current()
+        if current.name:
+            # A SQL name shows whole folders, so its table cannot hold superseded rows.
+            gone = rows.select(on).union((rows if withdrawn is None else withdrawn).select(on))
+            merged = self.read().join(gone, on, "left_anti").unionByName(rows)
+            self._write(merged, self._cleared(current), None, batch, check_first=False)
+            return self
+        self._write(rows, current, None, batch, False, on, withdrawn)
+        if len(current.upserts) + 1 >= UPSERTS_PER_COMPACTION:
+            self._fold_upserts()
+        return self
+
+    def compact(self, rows: DataFrame | None = None) -> Table:
+        """Writes the table anew, as it is or as ``rows``. It keeps its partitions and rules."""
+        rows = self.read() if rows is None else rows
+        self._write(rows, self._cleared(self._current()), None, None, check_first=False)
+        return self
+
+    def require_labels(self, domains: Domains) -> Table:
+        """Checks the stored rows for these labels, and from then on every write."""
+        current = self._current()
+        if not domains.keys() <= current.layout.domains.keys():
+            enforce(self.read(), (), domains)
+            stricter = {**current.layout.domains, **domains}
+            layout = dataclasses.replace(current.layout, domains=stricter)
+            self._publish(dataclasses.replace(current, layout=layout))
+        return self
+
+    def register(self, name: str) -> Table:
+        """Lets SQL read the current rows under a name, which follows all later writes."""
+        layout = self.layout
+        if layout.partition_by and layout.schema[layout.partition_by].dataType == StringType():
+            raise ValueError("a table that is partitioned by text cannot be given a name")
+        if self.has_upserts:
+            self.compact()
+        former = self._current().name
+        self._publish(dataclasses.replace(self._current(), name=name))
+        if former not in (None, name):
+            catalog.remove_name(self.spark, former)
+        return self
+
+    def drop(self) -> list[str]:
+        """Removes the table's SQL name and all its rows. Returns what ``free_space`` does."""
+        current = self._current()
+        if current.name:
+            catalog.remove_name(self.spark, current.name)
+        self._publish(_Manifest(current.layout, number=current.number))
+        return self.free_space()
+
+    def unused_folders(self, grace: timedelta = timedelta()) -> list[str]:
+        """The folders of unfinished writes, and of rows replaced more than ``grace`` ago.
 
-        They are left in place for running readers, and can be deleted once no job that started
-        before this call is still at work.
+        Replaced rows are left in place for running readers, so ``grace`` should be as long as
+        the longest of them takes.
         """
-        used = {name for names in self._current().folders.values() for name in names}
-        in_use = {name.partition("/")[0] for name in used}
+        manifest, since = self._current(), time.time() - grace.total_seconds()
+        used = set(manifest.folders_of())
+        while grace and manifest.number > 1 and manifest.published_at > since:
+            manifest = self._manifest(manifest.number - 1)
+            used.update(manifest.folders_of())
+        in_use = set(map(_write_of, used))
         writes = [name for name in self.folder.names() if name.startswith(_WRITE_PREFIX)]
         unused = [write for write in writes if write not in in_use]
         for write in in_use - used:
             unused += {f"{write}/{name}" for name in (self.folder / write).names()} - used
         return sorted(f"{self.folder.path}/{name}" for name in unused)
 
+    def free_space(self, grace: timedelta = timedelta()) -> list[str]:
+        """Removes the unused folders that this run wrote, and returns those of other runs.
+
+        The library deletes nothing that it did not make itself, so these are the caller's to
+        delete.
+        """
+        self._point_name(self._current())
+        for path in self.unused_folders(grace):
+            write, _, part = path.removeprefix(f"{self.folder.path}/").partition("/")
+            if own := _own_writes.get(f"{self.folder.path}/{write}"):
+                own.remove(part)
+        return self.unused_folders(grace)
+
+    def discard_unfinished(self) -> None:
+        """Removes what this run began to write to the table and never published."""
+        prefix = f"{self.folder.path}/{_WRITE_PREFIX}"
+        for path in [path for path in _unfinished.copy() if path.startswith(prefix)]:
+            _unfinished.remove(path)
+            _own_writes.pop(path).remove()
+
     def _write(
         self,
         rows: DataFrame,
@@ -196,27 +318,62 @@ class Table:
         partitions: Iterable[Partition] | None,
         batch: int | None,
         check_first: bool,
+        upsert_key: list[str] | None = None,
+        withdrawn: DataFrame | None = None,
     ) -> None:
         layout = base.layout
         rows = layout.conform(rows)
         if check_first:
             layout.check(rows)
+        if withdrawn is not None:
+            typed = (F.col(name).cast(layout.schema[name].dataType) for name in upsert_key)
+            markers = withdrawn.select(*typed, F.lit(True).alias(_WITHDRAWN))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        self.discard_unfinished()
         cleared = {value: [] for value in partitions or ()}
-        folders = base.folders | cleared
-        staging = OwnFolder(self.folder, _WRITE_PREFIX)
+        staging = OwnFolder(self.folder, f"{_WRITE_PREFIX}n{base.number + 1:09d}-")
+        _own_writes[staging.path] = staging
+        _unfinished.add(staging.path)
+        result = dataclasses.replace(
+            base,
+            folders=base.folders | cleared,
+            last_batch=base.last_batch if batch is None else batch,
+            upserts=[*base.upserts, staging.name] if upsert_key else base.upserts,
+            upsert_key=upsert_key or base.upsert_key,
+        )
         try:
             staged = self._stage(rows, layout, staging)
             if partitions is not None and (stray := staged.keys() - cleared):
                 raise ConstraintError("partition", f"rows of other partitions offered: {stray}")
-            folders |= {value: [*folders.get(value, []), name] for value, name in staged.items()}
+            for value, name in staged.items():
+                result.folders[value] = [*result.folders.get(value, []), name]
             if not check_first and (layout.key or layout.domains):
-                touched = [name for value in staged for name in folders[value]]
-                layout.check(self._scan(layout, touched))
+                touched = list(staged.values()) if upsert_key else result.folders_of(staged)
+                layout.check(self._rows_in(result, touched))
         except Exception:
-            staging.remove()
+            self.discard_unfinished()
             raise
-        last_batch = base.last_batch if batch is None else batch
-        self._publish(_Manifest(layout, folders, last_batch, base.number))
+        self._publish(result)
+
+    def _fold_upserts(self) -> None:
+        """Merges the upserts into one, or into the table once they make up half of it.
+
+        A full rewrite thus costs no more than was written since the one before.
+        """
+        current = self._current()
+        everything, first = current.folders_of(), current.upserts[0]
+        recent = [name for name in everything if name >= first]
+        sizes = [estimated_bytes(self._scan(current.layout, some)) for some in (recent, everything)]
+        if 2 * sizes[0] >= sizes[1]:
+            self.compact()
+            return
+        older = {
+            value: [name for name in names if name < first]
+            for value, names in current.folders.items()
+        }
+        base = dataclasses.replace(current, folders=older, upserts=[])
+        keys = self._upserted_keys(current, recent).drop(_WRITE).distinct()
+        self._write(self._rows_in(current, recent), base, None, None, False, base.upsert_key, keys)
 
     @staticmethod
     def _stage(rows: DataFrame, layout: Layout, staging: OwnFolder) -> dict[Partition, str]:
@@ -225,12 +382,27 @@ class Table:
             return {None: staging.name}
         return {layout.partition_of(name): f"{staging.name}/{name}" for name in staging.names()}
 
+    def _rows_in(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        """The rows of the folders, without markers and without those that an upsert replaced."""
+        rows, writes = self._scan(manifest.layout, folders), set(map(_write_of, folders))
+        if not writes.isdisjoint(manifest.upserts):
+            rows = rows.where(F.col(_WITHDRAWN).isNull())
+            if len(writes) > 1:
+                later = self._upserted_keys(manifest, folders)
+                same_key = [rows[name] == later[name] for name in manifest.upsert_key]
+                rows = rows.join(later, [*same_key, later[_WRITE] > rows[_WRITE]], "left_anti")
+        return rows.select(*manifest.layout.schema.names)
+
+    def _upserted_keys(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        upserted = [name for name in folders if _write_of(name) in manifest.upserts]
+        return self._scan(manifest.layout, upserted).select(*manifest.upsert_key, _WRITE)
+
     def _scan(self, layout: Layout, folders: list[str]) -> DataFrame:
+        schema = StructType(list(layout.schema)).add(_WITHDRAWN, "boolean").add(_WRITE, "string")
         if not folders:
-            return no_rows(self.spark, layout.schema)
-        reader = self.spark.read.schema(layout.schema).option("basePath", self.folder.path)
-        paths = (f"{self.folder.path}/{name}" for name in folders)
-        return reader.parquet(*paths).select(*layout.schema.names)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
 
     def _newest(self) -> int:
         """The number of the newest manifest, or 0. Streams leave many, so they are listed once."""
@@ -245,17 +417,44 @@ class Table:
         number = self._newest()
         if not number:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
+        return self._manifest(number)
+
+    def _manifest(self, number: int) -> _Manifest:
         return _Manifest.from_json(self._manifests.read_text(_MANIFEST_NAME.format(number)))
 
     def _emptied(self, layout: Layout) -> _Manifest:
-        return _Manifest(layout, number=self._newest())
+        name = self._current().name if self.exists() else None
+        return _Manifest(layout, number=self._newest(), name=name)
+
+    @staticmethod
+    def _cleared(manifest: _Manifest) -> _Manifest:
+        folders = {value: [] for value in manifest.folders}
+        return dataclasses.replace(manifest, folders=folders, upserts=[])
 
     def _publish(self, manifest: _Manifest) -> None:
-        following = dataclasses.replace(manifest, number=manifest.number + 1)
-        self._manifests.add_text(_MANIFEST_NAME.format(following.number), following.to_json())
+        number = manifest.number + 1
+        following = dataclasses.replace(manifest, number=number, published_at=time.time())
+        # From here on the write may have taken effect, even if an error says otherwise.
+        paths = (f"{self.folder.path}/{_write_of(name)}" for name in following.folders_of())
+        _unfinished.difference_update(paths)
+        self._manifests.add_text(_MANIFEST_NAME.format(number), following.to_json())
+        self._point_name(following)
+
+    def _point_name(self, manifest: _Manifest) -> None:
+        if not manifest.name:
+            return
+        writes, layout = defaultdict(list), manifest.layout
+        for value, names in manifest.folders.items():
+            for name in names:
+                writes[f"{self.folder.path}/{_write_of(name)}"].append(value)
+        catalog.point_name_at(self.spark, manifest.name, layout.schema, layout.partition_by, writes)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = (F.lit(None).cast(item.dataType).alias(item.name) for item in schema.toNullable())
     return spark.range(0).select(*nulls).limit(0)
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

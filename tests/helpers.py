@@ -10,6 +10,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,6 +46,16 @@ def files_in(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def rows_written(folder: str) -> Iterator[list[dict]]:
+    """Gives a list that afterwards holds the rows of all Parquet files which the block added."""
+    before, rows = files_in(folder), []
+    yield rows
+    for file in files_in(folder) - before:
+        if file.suffix == ".parquet":
+            rows += pq.ParquetFile(file).read().to_pylist()
+
+
 @contextmanager
 def stopping_at(table: str, write: int = 1, after: bool = False) -> Iterator[None]:
     """Expects the block to die just before or after a table's n-th write is published."""

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from annals.operators.constraints import ConstraintError
 from annals.plans.states import recreate_states, write_states
 from annals.sources.folders import Folder
 from annals.sources.tables import Layout
-from tests.helpers import bag, files_in, frame, stopping_at
+from tests.helpers import bag, files_in, frame, rows_written, stopping_at
 
 FIRST = [("a", "star", True, 1), ("b", None, None, 1)]
 SECOND = [("a", "bad", False, 2)]
@@ -134,3 +135,75 @@ def test_a_manifest_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.add_text("1.json", "other")
     assert (folder.names(), folder.read_text("1.json")) == (["1.json"], "é")
+
+
+def test_an_upsert_replaces_adds_and_withdraws_rows_and_writes_no_others(table, states):
+    key, changed = DIMENSION.state_key, [("a", "good", True, 1), ("c", "bad", True, 3)]
+    with rows_written(table.folder.path) as written:
+        table.upsert(states(changed), key, withdrawn=states(SECOND))
+    assert len(written) == 3
+    assert bag(table.read()) == bag([*changed, FIRST[1]])
+    assert bag(table.read([2])) == bag([])
+    with pytest.raises(ConstraintError, match="repeated_key"):
+        table.upsert(states(SECOND * 2), key)
+    with pytest.raises(ConstraintError, match="repeated_key"):
+        table.append(states(changed[1:]))
+    table.append(states(SECOND)).replace(states(FIRST), [1])
+    assert bag(table.read()) == bag([*FIRST, *SECOND, changed[1]])
+
+
+@pytest.mark.parametrize(("size", "whole_rewrite"), [(10, True), (50_000, False)])
+def test_upserts_are_compacted_at_the_cost_of_what_changed(
+    spark, warehouse, monkeypatch, size, whole_rewrite
+):
+    monkeypatch.setattr("annals.sources.tables.UPSERTS_PER_COMPACTION", 3)
+    rows = spark.range(size, numPartitions=1).withColumn("turn", F.lit(0))
+    table = warehouse.table("turns").overwrite(rows, Layout(rows.schema, key=("id",)))
+    (original,) = table.read().inputFiles()
+    for turn in (1, 2, 3):
+        changed = rows.where(F.col("id").isin(0, turn)).withColumn("turn", F.lit(turn))
+        table.upsert(changed, ["id"], withdrawn=rows.where(F.col("id") == 3 + turn))
+    assert bag(table.read().where("id < 8")) == bag([(0, 3), (1, 1), (2, 2), (3, 3), (7, 0)])
+    files = table.read().inputFiles()
+    assert (original not in files) == whole_rewrite
+    assert len({Path(file).parent for file in files}) == (1 if whole_rewrite else 2)
+
+
+def test_space_is_freed_after_the_grace_period_and_only_if_this_run_took_it(table, states):
+    foreign = Path(table.folder.path, "write=of-another-run")
+    foreign.mkdir()
+    reader = table.read()
+    table.replace(states(SECOND), [2])
+    table.free_space(grace=timedelta(hours=1))
+    assert bag(reader) == bag(FIRST + SECOND) and len(table.unused_folders()) == 2
+    assert table.free_space() == [str(foreign)]
+    assert bag(table.read()) == bag(FIRST + SECOND)
+
+
+def test_the_next_write_clears_away_one_that_was_interrupted(table, states, monkeypatch):
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Layout, "check", interrupt)
+        table.append(states([("z", "bad", True, 3)]))
+    assert table.unused_folders() and table.partitions() == [1, 2]
+    table.append(states([("z", "bad", True, 3)]))
+    assert table.unused_folders() == []
+
+
+def test_sql_reads_the_current_rows_by_name_until_the_table_is_dropped(spark, table, states):
+    def by_name():
+        return spark.sql("SELECT * FROM named_states")
+
+    table.register("named_states")
+    for _ in range(2):
+        table.replace(states(SECOND), [2])
+    assert by_name().dtypes == table.read().dtypes and bag(by_name()) == bag(FIRST + SECOND)
+    table.upsert(states([("a", "good", True, 1)]), DIMENSION.state_key, states(SECOND))
+    assert bag(by_name()) == bag([("a", "good", True, 1), FIRST[1]])
+    table.overwrite(states([]))
+    assert by_name().isEmpty()
+    table.overwrite(states(FIRST))
+    assert table.drop() == [] and not spark.catalog.tableExists("named_states")
+    assert not any(file.suffix == ".parquet" for file in files_in(table.folder.path))
