@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +28,28 @@ def clean_rows(rows: DataFrame, key: Sequence[str], domains: Domains | None = No
 def drop_redeliveries(rows: DataFrame, identifier: str) -> DataFrame:
     """Each row of a table or a stream once, given that rows with one identifier are identical.
 
-    Copies are combined before the shuffle, so a row that is redelivered without end does not
-    flood a task. A stream remembers the identifiers for good.
+    The copies in a table are combined before the shuffle. A stream remembers the identifiers for
+    good, and the size of its batches bounds how many copies reach one task.
     """
-    if not rows.isStreaming:
-        return rows.distinct()
+    return rows.dropDuplicates([identifier]) if rows.isStreaming else rows.distinct()
 
-    # Spark's streaming deduplication has no such combining step of its own.
-    def thinned(batches):
-        for batch in batches:
-            identifiers = batch[identifier].to_numpy(zero_copy_only=False)
-            yield batch.take(np.unique(identifiers, return_index=True)[1])
 
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([identifier])
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``_key_hash`` of each key that has several rows. Only these hashes are shuffled."""
+    counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
+    return counts.where(F.col("count") > 1).select("_key_hash")
+
+
+def split_suspects(
+    rows: DataFrame, repeated: DataFrame, key: Sequence[str], domains: Domains | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sound as they stand, and those on which ``key_verdicts`` must decide.
+
+    ``repeated`` comes from ``repeated_keys`` and is broadcast, so the caller checks its size.
+    """
+    marked = rows.join(F.broadcast(repeated), F.xxhash64(*key) == F.col("_key_hash"), "left")
+    suspect = F.col("_key_hash").isNotNull() | any_null(key) | outside_domains(domains or {})
+    return marked.where(~suspect).drop("_key_hash"), marked.where(suspect).drop("_key_hash")
 
 
 def key_verdicts(

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from annals.functions.measures import total
 from annals.operators.cleaning import (
@@ -18,22 +20,32 @@ from annals.operators.cleaning import (
     accepted_rows,
     key_verdicts,
     rejected_rows,
+    repeated_keys,
+    split_suspects,
 )
 from annals.operators.skew import fits_broadcast
+from annals.plans.erasure import without_erased
 from annals.plans.warehouse import LOAD, Warehouse
+from annals.sources.folders import Folder
 from annals.sources.scratch import Scratch
+from annals.sources.tables import no_rows
 from annals.specs import CumulativeSpec, Domains, ScdSpec
 
 log = logging.getLogger(__name__)
 
+REPORTS = "reports/intake"
+UNDATED = "undated"
+
 
 @dataclass(frozen=True)
 class IntakeReport:
-    """What became of the delivered rows. The three counts add up to all of them."""
+    """What became of the delivered rows. The counts add up to all of them."""
 
     accepted: int = 0
     quarantined: int = 0
     copies_removed: int = 0
+    out_of_range: int = 0
+    erased: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,17 +60,24 @@ def screened_facts(
     warehouse: Warehouse, delivered: DataFrame, spec: CumulativeSpec, first: int, last: int
 ) -> AbstractContextManager[Intake]:
     """Screens the delivered facts of a range of periods."""
-    set_aside = partial(_quarantine_by_period, warehouse, "facts", spec.period, first, last)
-    return screened(offered_for(delivered, spec.period, first, last), spec.fact_key, set_aside)
+    return _screened_range(warehouse, "facts", delivered, spec.fact_key, {}, first, last)
 
 
 def screened_states(
     warehouse: Warehouse, delivered: DataFrame, scd: ScdSpec, first: int, last: int
 ) -> AbstractContextManager[Intake]:
     """Screens the delivered states of a range of periods, their labels included."""
-    set_aside = partial(_quarantine_by_period, warehouse, "states", scd.period, first, last)
-    offered = offered_for(delivered, scd.period, first, last)
-    return screened(offered, scd.state_key, set_aside, scd.domains)
+    return _screened_range(warehouse, "states", delivered, scd.state_key, scd.domains, first, last)
+
+
+def intake_reports(warehouse: Warehouse) -> DataFrame:
+    """The report of every screening so far, by its ``number``, with its source and range."""
+    counts = ", ".join(f"{count.name} bigint" for count in fields(IntakeReport))
+    schema = StructType.fromDDL(f"number int, source string, first int, last int, {counts}")
+    folder = Folder(warehouse.spark, warehouse.path(REPORTS))
+    if not folder.names():
+        return no_rows(warehouse.spark, schema)
+    return warehouse.spark.read.schema(schema).json(folder.path)
 
 
 def offered_for(delivered: DataFrame, period: str, first: int, last: int) -> DataFrame:
@@ -70,16 +89,24 @@ def offered_for(delivered: DataFrame, period: str, first: int, last: int) -> Dat
 def screened(
     rows: DataFrame,
     key: Sequence[str],
-    set_aside: Callable[[DataFrame], DataFrame],
+    set_aside: Callable[[DataFrame], object],
     domains: Domains | None = None,
 ) -> Iterator[Intake]:
-    """Cleans the rows. ``set_aside`` stores the rejected ones and returns them as stored."""
+    """Cleans the rows. ``set_aside`` stores the rejected ones.
+
+    Keys are counted first. If those that repeat are few enough to broadcast, only their rows are
+    compared, and all others pass without a shuffle. Otherwise all rows are compared, in one.
+    """
     with Scratch(rows.sparkSession) as scratch:
-        verdicts = scratch.keep(key_verdicts(rows, key, domains))
-        rejected = rejected_rows(rows, irregular_keys(verdicts, key, scratch), key)
-        report = _report(verdicts, set_aside(rejected))
-        log.info("screened by %s: %s", ", ".join(key), report)
-        yield Intake(accepted_rows(verdicts), report)
+        repeated = scratch.keep(repeated_keys(rows, key))
+        sound, suspects = rows.limit(0), rows
+        if fits_broadcast(repeated):
+            sound, suspects = split_suspects(rows, repeated, key, domains)
+        verdicts = scratch.keep(key_verdicts(suspects, key, domains))
+        irregular = irregular_keys(verdicts, key, scratch)
+        rejected = scratch.keep(rejected_rows(suspects, irregular, key))
+        set_aside(rejected)
+        yield Intake(sound.unionByName(accepted_rows(verdicts)), _report(sound, verdicts, rejected))
 
 
 def irregular_keys(verdicts: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -92,19 +119,55 @@ def irregular_keys(verdicts: DataFrame, key: Sequence[str], scratch: Scratch) ->
     return irregular if fits_broadcast(irregular) else scratch.keep(irregular)
 
 
+@contextmanager
+def _screened_range(
+    warehouse: Warehouse,
+    source: str,
+    delivered: DataFrame,
+    key: Sequence[str],
+    domains: Domains,
+    first: int,
+    last: int,
+) -> Iterator[Intake]:
+    *entity, period = key
+    offered = without_erased(warehouse, offered_for(delivered, period, first, last), entity)
+    set_aside = partial(_quarantine_by_period, warehouse, source, period, first, last)
+    stray = F.count_if(~F.col(period).between(first, last))
+    n_delivered, n_stray = delivered.agg(F.count("*"), stray).first()
+    with screened(offered, key, set_aside, domains) as intake:
+        n_erased = n_delivered - n_stray - sum(asdict(intake.report).values())
+        report = replace(intake.report, out_of_range=n_stray, erased=n_erased)
+        log.info("screened %s from %s to %s: %s", source, first, last, report)
+        folder = Folder(warehouse.spark, warehouse.path(REPORTS))
+        entry = {"number": len(folder.names()) + 1, "source": source, "first": first, "last": last}
+        folder.add_text(f"{entry['number']:09d}.json", json.dumps(entry | asdict(report)))
+        yield Intake(intake.rows, report)
+
+
 def _quarantine_by_period(
     warehouse: Warehouse, source: str, period: str, first: int, last: int, rows: DataFrame
-) -> DataFrame:
-    """Each period is a load of its own, so a run over part of a range doubles nothing."""
-    undated = f"undated-{last}"
-    labelled = rows.withColumn(LOAD, F.coalesce(F.col(period).cast("string"), F.lit(undated)))
-    loads = [*map(str, range(first, last + 1)), undated]
-    return warehouse.quarantine_loads(source, loads, labelled)
-
+) -> None:
+    """Each period is a load of its own, so a run over part of a range doubles nothing.
 
-def _report(verdicts: DataFrame, quarantined: DataFrame) -> IntakeReport:
-    accepted = verdicts.where(F.col(REASON).isNull()).select(REASON, TIMES_DELIVERED)
-    counts = accepted.union(quarantined.select(REASON, TIMES_DELIVERED)).agg(
+    Undated rows come with every range. They are merged into one load, which holds each once.
+    """
+    earlier, undated = warehouse.quarantined(source), F.col(period).isNull()
+    if UNDATED in earlier.partitions():
+        merged = (
+            rows.where(undated)
+            .unionByName(earlier.read([UNDATED]).drop(LOAD))
+            .groupBy(*rows.drop(TIMES_DELIVERED).columns)
+            .agg(F.max(TIMES_DELIVERED).alias(TIMES_DELIVERED))
+        )
+        rows = rows.where(~undated).unionByName(merged)
+    labelled = rows.withColumn(LOAD, F.coalesce(F.col(period).cast("string"), F.lit(UNDATED)))
+    warehouse.quarantine_loads(source, [*map(str, range(first, last + 1)), UNDATED], labelled)
+
+
+def _report(sound: DataFrame, verdicts: DataFrame, rejected: DataFrame) -> IntakeReport:
+    single = sound.withColumns({REASON: F.lit(None).cast("string"), TIMES_DELIVERED: F.lit(1)})
+    parts = (single, verdicts.where(F.col(REASON).isNull()), rejected)
+    counts = reduce(DataFrame.union, (part.select(REASON, TIMES_DELIVERED) for part in parts)).agg(
         F.count_if(F.col(REASON).isNull()), F.count(REASON), total(F.col(TIMES_DELIVERED) - 1)
     )
     return IntakeReport(*counts.first())
