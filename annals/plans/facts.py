@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.operators.corrections import latest_changes, replace_rows, unusable_changes
+from annals.operators.corrections import latest_changes, unusable_changes
 from annals.operators.profiling import entity_sketches
 from annals.operators.skew import lookup_join
+from annals.plans.erasure import without_erased
 from annals.plans.warehouse import Warehouse
 from annals.sources import delimited
 from annals.sources.tables import Layout, Table
@@ -28,6 +29,12 @@ def store_facts(warehouse: Warehouse, facts: DataFrame, spec: CumulativeSpec) ->
     return warehouse.facts.overwrite(facts.hint("rebalance", spec.period), layout)
 
 
+def store_delivered(warehouse: Warehouse, delivered: DataFrame, spec: CumulativeSpec) -> Table:
+    """Replaces the table of delivered facts by these rows as they are, bar erased entities."""
+    rows = without_erased(warehouse, delivered, spec.keys).hint("rebalance", spec.period)
+    return warehouse.table(DELIVERED).overwrite(rows, Layout(delivered.schema, spec.period))
+
+
 def load_lines(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -50,7 +57,7 @@ def load_lines(
         seen = log.read().select(*line_key).distinct()
         lines = lookup_join(lines, seen, line_key, "left_anti").select(*lines.columns)
     parsed = delimited.parse_lines(lines, text, schema, spec.fact_key)
-    parsed = parsed.withColumn(DELIVERY, F.lit(delivery))
+    parsed = without_erased(warehouse, parsed, spec.keys).withColumn(DELIVERY, F.lit(delivery))
     log.create(Layout(parsed.schema, DELIVERY)).replace(parsed, [delivery])
     status = F.col(delimited.STATUS)
     for number in range(facts.last_batch + 1, delivery + 1):
@@ -76,18 +83,17 @@ def store_correctable_facts(
 def merge_feed(
     warehouse: Warehouse, feed: DataFrame, spec: CumulativeSpec, by: FeedSpec, load: str
 ) -> Table:
-    """Merges a change feed into the fact table, rewriting only the periods that it touches.
+    """Merges a change feed into the fact table, writing only the rows that it touches.
 
     Deleted keys stay as flagged rows, so feeds can be merged in any order and any number of
     times. Unusable changes are quarantined under the name ``load``.
     """
+    feed = without_erased(warehouse, feed, spec.keys)
     warehouse.quarantine("changes", load, unusable_changes(feed, by))
     changes = latest_changes(feed, by)
     table = warehouse.facts.create(Layout(changes.schema, spec.period, spec.fact_key))
-    periods, keys = table.partitions_of(changes), changes.select(*by.key)
-    stored = table.read(periods)
-    winners = latest_changes(feed, by, earlier=stored.join(keys, list(by.key), "left_semi"))
-    return table.replace(replace_rows(stored, winners, by.key, replaced=keys), periods)
+    stored = table.read().join(feed.select(*by.key).distinct(), list(by.key), "left_semi")
+    return table.upsert(latest_changes(feed, by, stored).hint("rebalance", spec.period), by.key)
 
 
 def live_facts(warehouse: Warehouse, by: FeedSpec) -> DataFrame:

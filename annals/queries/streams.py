@@ -3,54 +3,58 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.basketball import games
 from annals.basketball.model import DIMENSION, FIRST_SEASON, LAST_SEASON, PLAYERS, UPDATES
+from annals.plans.lookup import PeriodLookup
 from annals.plans.warehouse import Warehouse
-from annals.queries.inputs import read, show_history, stored_intervals
-from annals.sources.deliveries import replay
+from annals.queries.inputs import (
+    SCHEMAS,
+    STORED_VERSION,
+    show_history,
+    stored_intervals,
+    table_path,
+)
+from annals.sources.deliveries import replay_files
 from annals.streaming import events, upkeep
-from annals.streaming.entity_table import read_entities
-from annals.streaming.runner import StreamOptions
 
 
 def stream_cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the latest snapshot current as season rows stream in, in any order."""
     warehouse = Warehouse.temporary(spark)
-    seasons, options = _replayed(spark, data_dir, "player_seasons")
-    job = upkeep.maintain_snapshot(warehouse, seasons, PLAYERS, FIRST_SEASON, LAST_SEASON, options)
+    seasons = _replayed(spark, data_dir, "player_seasons")
+    job = upkeep.maintain_snapshot(warehouse, seasons, PLAYERS, FIRST_SEASON, LAST_SEASON)
     job.awaitTermination()
-    snapshot = read_entities(warehouse.table(upkeep.LIVE_SNAPSHOT))
+    snapshot = warehouse.table(upkeep.LIVE_SNAPSHOT).read()
     return show_history(snapshot, "history_seasons", "latest_pts").drop(PLAYERS.snapshot_col)
 
 
 def stream_scd2_upkeep(spark: SparkSession, data_dir: str, last: int = 2024) -> DataFrame:
     """Keeps the dimension current from streaming states, those of past seasons included."""
     warehouse, stored = Warehouse.temporary(spark), stored_intervals(spark, data_dir)
-    states, options = _replayed(spark, data_dir, "player_states")
+    states = _replayed(spark, data_dir, "player_states")
     seasons = (FIRST_SEASON, last)
-    job = upkeep.maintain_dimension(warehouse, stored, states, DIMENSION, *seasons, options)
+    job = upkeep.maintain_dimension(warehouse, stored, states, DIMENSION, *seasons)
     job.awaitTermination()
-    return read_entities(warehouse.table(upkeep.LIVE_DIMENSION))
+    return warehouse.table(upkeep.LIVE_DIMENSION).read()
 
 
 def stream_latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps the latest correction of each player and season, remembering deletions."""
     warehouse = Warehouse.temporary(spark)
-    feed, options = _replayed(spark, data_dir, "season_updates")
-    upkeep.maintain_facts(warehouse, feed, PLAYERS, UPDATES, options).awaitTermination()
+    feed = _replayed(spark, data_dir, "season_updates")
+    upkeep.maintain_facts(warehouse, feed, PLAYERS, UPDATES).awaitTermination()
     return warehouse.facts.read()
 
 
 def stream_season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps each player's season totals and provisional class current from streaming lines."""
     warehouse, name = Warehouse.temporary(spark), "season_to_date"
-    lines, options = _replayed(spark, data_dir, "box_scores")
+    lines = _replayed(spark, data_dir, "box_scores")
     totals = games.season_totals(lines)
-    job = events.maintain_aggregate(warehouse, name, totals, PLAYERS.fact_key, "season", options)
+    job = events.maintain_aggregate(warehouse, name, totals, PLAYERS.fact_key)
     job.awaitTermination()
     return warehouse.table(name).read()
 
@@ -58,25 +62,29 @@ def stream_season_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_class_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps weekly points per scoring class, looking streaming lines up in the dimension."""
     warehouse, name = Warehouse.temporary(spark), "weekly_class_scoring"
-    delivered, options = _replayed(spark, data_dir, "box_scores")
+    delivered = _replayed(spark, data_dir, "box_scores")
     lines = games.lines_once(delivered, ["played_at"], ("player_name", "season", "pts"))
-    totals_of = partial(games.weekly_class_totals, intervals=stored_intervals(spark, data_dir))
+    lookup = PeriodLookup(warehouse.table("class_lookup"), DIMENSION, FIRST_SEASON, STORED_VERSION)
+    lookup.prepare(stored_intervals(spark, data_dir))
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return games.weekly_class_totals(batch, lookup.intervals_for(batch, "season"))
+
     key = ("week_start", "scoring_class")
-    events.maintain_totals(warehouse, name, lines, totals_of, key, options).awaitTermination()
+    events.maintain_totals(warehouse, name, lines, totals_of, key).awaitTermination()
     return warehouse.table(name).read()
 
 
 def stream_playing_spells(spark: SparkSession, data_dir: str, lay_off_days: int = 14) -> DataFrame:
     """Keeps each player's spells between lay-offs, joining two when a late line fills the break."""
     warehouse, name = Warehouse.temporary(spark), "playing_spells"
-    lines, options = _replayed(spark, data_dir, "box_scores")
+    lines = _replayed(spark, data_dir, "box_scores")
     spells, gap = games.line_spells(lines), timedelta(days=lay_off_days)
     sums = ("n_lines", "total_pts")
-    job = events.maintain_spells(warehouse, name, spells, PLAYERS.keys, gap, sums, options)
+    job = events.maintain_spells(warehouse, name, spells, PLAYERS.keys, gap, sums)
     job.awaitTermination()
-    return read_entities(warehouse.table(name))
+    return warehouse.table(name).read()
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, StreamOptions]:
-    rows = read(spark, data_dir, name)
-    return replay(rows), StreamOptions.sized_for(rows)
+def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay_files(spark, table_path(data_dir, name), SCHEMAS[name])

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from annals.operators.skew import estimated_bytes
 from annals.sources.scratch import shared_folder
 
 
@@ -18,8 +19,26 @@ def delivery_stream(
     return reader.parquet(folder)
 
 
+def replay_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batches: int = 3,
+    max_batch_bytes: int = 64 * 2**30,
+) -> DataFrame:
+    """Streams a stored table from its own files, in ``batches`` parts or more.
+
+    Only a table with too few files for that is copied into more first.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < batches:
+        return replay(rows, batches)
+    size = min(ceil(estimated_bytes(rows) / batches), max_batch_bytes)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", size).parquet(path)
+
+
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Streams stored rows in about ``batches`` parts, to run a streaming job over past data."""
+    """Streams a copy of any rows in about ``batches`` parts, to run a job over past data."""
     spark = rows.sparkSession
     folder = shared_folder(spark, "replay")
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder.path)

@@ -2,5 +2,6 @@
 
 No row is ever too late, so there are no watermarks: the tables end the same whatever the order
 of arrival and the size of the batches. Each job saves its progress in its warehouse, and goes on
-from there when it is started again.
+from there when it is started again. A batch writes the rows of the entities that it touches, and
+no others.
 """

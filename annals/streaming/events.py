@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from annals.operators.corrections import replace_rows
 from annals.operators.sequences import STARTED, merge_spells
 from annals.plans.warehouse import Warehouse
 from annals.sources.tables import Layout, no_rows
-from annals.streaming.entity_table import EntityTable
 from annals.streaming.runner import StreamOptions, start_stream
 
 
@@ -22,15 +20,13 @@ def maintain_aggregate(
     name: str,
     aggregate: DataFrame,
     key: Sequence[str],
-    partition_by: str,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Upserts the changed rows of a streaming aggregate into the partitions they fall in."""
-    table = warehouse.table(name).create(Layout(aggregate.schema, partition_by, tuple(key)))
+    """Upserts the changed rows of a streaming aggregate into a table."""
+    table = warehouse.table(name).create(Layout(aggregate.schema, key=tuple(key)))
 
     def apply_batch(changed: DataFrame, number: int) -> None:
-        touched = table.partitions_of(changed)
-        table.replace(replace_rows(table.read(touched), changed, key), touched, number)
+        table.upsert(changed, key, batch=number)
 
     return start_stream(warehouse, name, aggregate, apply_batch, options, output_mode="update")
 
@@ -72,14 +68,13 @@ def maintain_spells(
 
     ``events`` has the columns that ``merge_spells`` takes.
     """
-    spells = EntityTable(warehouse.table(name), keys, options.partitions)
-    nothing = no_rows(warehouse.spark, events.schema)
-    spells.create(merge_spells(nothing, keys, max_gap, sums).schema, (*keys, STARTED))
+    nothing = merge_spells(no_rows(warehouse.spark, events.schema), keys, max_gap, sums)
+    spells = warehouse.table(name).create(Layout(nothing.schema, key=(*keys, STARTED)))
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        if spells.table.last_batch < number:
-            touched = spells.touched_by(rows.select(*keys).distinct())
-            both = spells.rows_of(touched).unionByName(rows)
-            spells.replace(touched, merge_spells(both, keys, max_gap, sums), number)
+        if spells.last_batch < number:
+            touched = spells.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
+            merged = merge_spells(touched.unionByName(rows), keys, max_gap, sums)
+            spells.upsert(merged, keys, batch=number)
 
     return start_stream(warehouse, name, events, apply_batch, options)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from annals.operators.skew import estimated_bytes
-from annals.plans.warehouse import Warehouse
+from annals.plans.warehouse import PROGRESS, Warehouse
+from annals.session import overriding
 from annals.sources.scratch import Scratch
 
 # State that never expires belongs on disk, and only its changes need saving after a batch. A
@@ -23,9 +22,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-MIN_PARTITIONS = 8
-MAX_PARTITIONS = 8_192
-BYTES_PER_PARTITION = 128 * 2**20
 
 _starting = threading.Lock()
 
@@ -35,18 +31,12 @@ class StreamOptions:
     """How a stream runs.
 
     With an interval such as ``"5 minutes"`` in ``every`` it runs until it is stopped; without
-    one it ends when it has worked off what is there. Its state and its entity tables are cut
-    into ``partitions`` by hash, a number that is fixed once the stream has started.
+    one it ends when it has worked off what is there. Its state is cut into ``partitions``, by
+    default as many as the session shuffles into. A restarted stream keeps its number.
     """
 
     every: str | None = None
-    partitions: int = MIN_PARTITIONS
-
-    @classmethod
-    def sized_for(cls, expected: DataFrame) -> StreamOptions:
-        """Options for a stream that will in all take in as much as this table holds."""
-        wanted = estimated_bytes(expected) // BYTES_PER_PARTITION
-        return cls(partitions=max(MIN_PARTITIONS, min(wanted, MAX_PARTITIONS)))
+    partitions: int | None = None
 
 
 def start_stream(
@@ -71,27 +61,13 @@ def start_stream(
     writer = (
         stream.writeStream.foreachBatch(land_and_apply)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"progress/{name}"))
+        .option("checkpointLocation", warehouse.path(f"{PROGRESS}/{name}"))
         .trigger(**trigger)
     )
     spark = stream.sparkSession
     settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = str(options.partitions)
-    with _starting, _temporarily(spark, settings):
+    if options.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.partitions)
+    # A stream copies the session's settings when it starts, so they can be taken back then.
+    with _starting, overriding(spark, settings):
         return writer.start()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be taken back then."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

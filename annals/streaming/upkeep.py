@@ -12,13 +12,13 @@ from annals.functions.predicates import any_null
 from annals.operators.cleaning import accepted_rows, key_verdicts, rejected_rows
 from annals.operators.cumulative import snapshot_as_of
 from annals.operators.intervals import compact, overlay
+from annals.plans.erasure import without_erased
 from annals.plans.facts import merge_feed
 from annals.plans.intake import irregular_keys, offered_for
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
-from annals.sources.tables import no_rows
+from annals.sources.tables import Layout, Table, no_rows
 from annals.specs import CumulativeSpec, Domains, FeedSpec, ScdSpec
-from annals.streaming.entity_table import EntityTable, Touched
 from annals.streaming.runner import StreamOptions, start_stream
 
 LIVE_SNAPSHOT = "live_snapshot"
@@ -35,11 +35,11 @@ def maintain_snapshot(
 ) -> StreamingQuery:
     """Keeps the snapshot of ``last`` current in ``live_snapshot`` as facts stream in."""
 
-    def derive(accepted: DataFrame, _: Touched | None = None) -> DataFrame:
+    def derive(accepted: DataFrame, _: DataFrame | None = None) -> DataFrame:
         return snapshot_as_of(accepted, spec, first, last)
 
-    target = EntityTable(warehouse.table(LIVE_SNAPSHOT), spec.keys, options.partitions)
-    target.create(derive(no_rows(warehouse.spark, facts.schema)).schema, spec.keys)
+    schema = derive(no_rows(warehouse.spark, facts.schema)).schema
+    target = warehouse.table(LIVE_SNAPSHOT).create(Layout(schema, key=spec.keys))
     offered = offered_for(facts, spec.period, first, last)
     apply_batch = _rederiving(warehouse, "facts", facts.schema, spec.fact_key, {}, target, derive)
     return start_stream(warehouse, LIVE_SNAPSHOT, offered, apply_batch, options)
@@ -59,14 +59,16 @@ def maintain_dimension(
     A streamed state overrules the ``intervals`` that the job starts from. These are kept, since
     they apply again when a conflict withdraws the state.
     """
-    origin = EntityTable(warehouse.table(f"{LIVE_DIMENSION}_origin"), scd.keys, options.partitions)
-    origin.create(intervals)
+    origin, target = warehouse.table(f"{LIVE_DIMENSION}_origin"), warehouse.table(LIVE_DIMENSION)
+    if not target.exists():
+        origin.overwrite(intervals, Layout(intervals.schema))
+        start = compact(intervals, scd, first, last)
+        target.overwrite(start, Layout(start.schema, key=scd.interval_key))
 
-    def derive(accepted: DataFrame, touched: Touched) -> DataFrame:
-        return overlay(origin.rows_of(touched), accepted, scd, first, last)
+    def derive(accepted: DataFrame, touched: DataFrame) -> DataFrame:
+        stored = origin.read().join(touched, list(scd.keys), "left_semi")
+        return overlay(stored, accepted, scd, first, last)
 
-    target = EntityTable(warehouse.table(LIVE_DIMENSION), scd.keys, options.partitions)
-    target.create(compact(intervals, scd, first, last), scd.interval_key)
     offered = offered_for(states, scd.period, first, last)
     apply_batch = _rederiving(
         warehouse, "states", states.schema, scd.state_key, scd.domains, target, derive
@@ -95,8 +97,8 @@ def _rederiving(
     schema: StructType,
     key: Sequence[str],
     domains: Domains,
-    target: EntityTable,
-    derive: Callable[[DataFrame, Touched], DataFrame],
+    target: Table,
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
     """A batch step that screens rows against all earlier ones, and rederives their entities.
 
@@ -104,20 +106,21 @@ def _rederiving(
     written last and with the batch number, so a batch that was cut short runs again in full
     from the same verdicts, and one that was finished is skipped.
     """
-    ledger = EntityTable(warehouse.table(f"verdicts/{source}"), target.keys, target.buckets)
-    ledger.create(key_verdicts(no_rows(warehouse.spark, schema), key, domains).schema)
+    *entity, _ = key
+    nothing = key_verdicts(no_rows(warehouse.spark, schema), key, domains)
+    ledger = warehouse.table(f"verdicts/{source}").create(Layout(nothing.schema))
 
-    def apply_batch(rows: DataFrame, number: int) -> None:
-        if ledger.table.last_batch >= number:
+    def apply_batch(delivered: DataFrame, number: int) -> None:
+        if ledger.last_batch >= number:
             return
+        rows = without_erased(warehouse, delivered, entity)
         with Scratch(warehouse.spark) as scratch:
-            entities = rows.where(~any_null(key)).select(*target.keys).distinct()
-            touched = target.touched_by(scratch.keep(entities))
-            earlier = ledger.rows_of(touched)
+            touched = scratch.keep(rows.where(~any_null(key)).select(*entity).distinct())
+            earlier = ledger.read().join(touched, entity, "left_semi")
             verdicts = scratch.keep(key_verdicts(rows, key, domains, earlier))
             rejected = rejected_rows(rows, irregular_keys(verdicts, key, scratch), key, earlier)
             warehouse.quarantine(source, f"batch-{number}", rejected)
-            target.replace(touched, derive(accepted_rows(verdicts), touched), number)
-            ledger.replace(touched, verdicts.where(~any_null(key)), number)
+            target.upsert(derive(accepted_rows(verdicts), touched), entity, touched, number)
+            ledger.upsert(verdicts.where(~any_null(key)), entity, batch=number)
 
     return apply_batch

@@ -1,5 +1,6 @@
 """Streams end in the same tables as one batch would, also when they are stopped in mid-batch."""
 
+import re
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -19,11 +20,12 @@ from annals.basketball.model import (
     UPDATES,
 )
 from annals.operators.cumulative import snapshot_as_of
-from annals.sources.deliveries import delivery_stream, replay
+from annals.session import overriding
+from annals.sources.deliveries import delivery_stream, replay, replay_files
+from annals.sources.scratch import shared_root
 from annals.streaming import events, upkeep
-from annals.streaming.entity_table import EntityTable, read_entities
 from annals.streaming.runner import StreamOptions, start_stream
-from tests.helpers import arrow_table, bag, frame, stopping_at
+from tests.helpers import arrow_table, bag, files_in, frame, rows_written, stopping_at
 from tests.league import SEASONS, season, seasons
 
 TIP_OFF = datetime(2020, 11, 2, 19)
@@ -50,7 +52,7 @@ def line(number, days, pts=10):
 def test_a_late_conflict_withdraws_a_season(spark, warehouse, deliver, table):
     def run(stream):
         upkeep.maintain_snapshot(warehouse, stream, PLAYERS, 1996, 2000).awaitTermination()
-        return bag(read_entities(warehouse.table(upkeep.LIVE_SNAPSHOT)))
+        return bag(warehouse.table(upkeep.LIVE_SNAPSHOT).read())
 
     def snapshot_of(rows):
         return bag(snapshot_as_of(seasons(spark, rows), PLAYERS, 1996, 2000))
@@ -73,7 +75,7 @@ def test_a_stored_interval_applies_again_when_a_state_is_withdrawn(spark, wareho
     def run(states):
         stream = deliver(states, STATE_SCHEMA)
         upkeep.maintain_dimension(warehouse, stored, stream, DIMENSION, 1, 4).awaitTermination()
-        live = read_entities(warehouse.table(upkeep.LIVE_DIMENSION))
+        live = warehouse.table(upkeep.LIVE_DIMENSION).read()
         return bag(live.drop("isactive", "current_season"))
 
     other = ("b", "bad", 1, 1)
@@ -94,7 +96,7 @@ def test_an_old_upsert_does_not_bring_a_deleted_key_back(warehouse, deliver):
 def test_season_totals_count_each_line_once(warehouse, deliver, after):
     def run(stream):
         totals = games.season_totals(stream)
-        job = events.maintain_aggregate(warehouse, "totals", totals, PLAYERS.fact_key, "season")
+        job = events.maintain_aggregate(warehouse, "totals", totals, PLAYERS.fact_key)
         job.awaitTermination()
 
     run(deliver([line(1, 0, pts=30), line(2, 1, pts=None)], GAME_LINE_SCHEMA))
@@ -128,7 +130,7 @@ def test_a_late_line_joins_two_spells(warehouse, deliver):
         lines, gap, sums = games.line_spells(stream), timedelta(days=14), ["n_lines", "total_pts"]
         job = events.maintain_spells(warehouse, "spells", lines, PLAYERS.keys, gap, sums)
         job.awaitTermination()
-        return read_entities(warehouse.table("spells"))
+        return warehouse.table("spells").read()
 
     assert run(deliver([line(1, 0), line(2, 28)], GAME_LINE_SCHEMA)).count() == 2
     stream = deliver([line(3, 14), line(1, 0)], GAME_LINE_SCHEMA)
@@ -137,7 +139,7 @@ def test_a_late_line_joins_two_spells(warehouse, deliver):
     assert bag(run(stream)) == bag([("Ana", TIP_OFF, TIP_OFF + timedelta(days=28), 3, 30)])
 
 
-def test_a_running_stream_thins_out_copies_before_its_shuffle(warehouse, deliver):
+def test_a_running_stream_drops_copies_without_leaving_the_jvm(warehouse, deliver):
     def note(rows, _):
         passed.extend(row.line_id for row in rows.collect())
 
@@ -151,18 +153,49 @@ def test_a_running_stream_thins_out_copies_before_its_shuffle(warehouse, deliver
     finally:
         job.stop()
     assert passed == [1, 2]
-    states = [state for batch in job.recentProgress for state in batch.stateOperators]
-    assert max(state.customMetrics["numDroppedDuplicateRows"] for state in states) == 1
-
-
-def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
-    table = EntityTable(warehouse.table("ids"), ["id"], buckets=4).create(spark.range(40))
-    before = set(table.table.read().inputFiles())
-    table.replace(table.touched_by(spark.range(1)), spark.range(0), batch=0)
-    assert len(before - set(table.table.read().inputFiles())) == 1
-    assert bag(read_entities(table.table)) == bag(spark.range(1, 40))
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        EntityTable(table.table, ["id"], buckets=5).create(spark.range(0))
+    plan = job._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_batch_writes_rows_of_its_own_players_only(warehouse, deliver):
+    def run(rows):
+        stream = deliver(rows, SEASON_SCHEMA)
+        upkeep.maintain_snapshot(warehouse, stream, PLAYERS, 1996, 2000).awaitTermination()
+
+    run([season(f"Player {number}", 1996, 1.0) for number in range(500)])
+    with rows_written(warehouse.folder) as written:
+        run([season(f"Player {number}", 1997, 1.0) for number in range(40)])
+    assert {row["player_name"] for row in written} == {f"Player {number}" for number in range(40)}
+    # Each has a snapshot row, the marker that withdraws the one before, and two verdicts.
+    assert len(written) == 4 * 40
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, 64), (3, 3)])
+def test_state_is_cut_as_the_session_or_the_caller_says(spark, warehouse, deliver, chosen, expected):
+    def run(number, options):
+        lines = games.lines_once(deliver([line(number, 0)], GAME_LINE_SCHEMA), ["player_name"])
+        job = start_stream(warehouse, "lines", lines, lambda *_: None, options)
+        job.awaitTermination()
+        return job.lastProgress.stateOperators[0].numShufflePartitions
+
+    with overriding(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert run(1, StreamOptions(partitions=chosen)) == expected
+    assert run(2, StreamOptions()) == expected
+
+
+def test_a_table_of_several_files_is_streamed_without_a_copy(spark, warehouse, tmp_path):
+    rows, batches = spark.range(60, numPartitions=6), []
+    rows.write.parquet(str(tmp_path / "table"))
+    scratch = shared_root(spark).removeprefix("file:")
+    before = files_in(scratch)
+    stream = replay_files(spark, str(tmp_path / "table"), rows.schema, batches=3)
+    assert files_in(scratch) == before
+
+    def note(batch, _):
+        batches.append(batch.count())
+
+    start_stream(warehouse, "ids", stream, note, StreamOptions()).awaitTermination()
+    assert len(batches) >= 3 and sum(batches) == 60
 
 
 def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(spark, warehouse):
