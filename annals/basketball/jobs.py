@@ -6,17 +6,37 @@ their declared schema.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annals.basketball.model import DIMENSION, PLAYERS, SEASON_SCHEMA, STATE_SCHEMA
+from annals.basketball.model import (
+    DIMENSION,
+    DIMENSION_SCHEMA,
+    LINK_SCHEMA,
+    PLAYERS,
+    SEASON_SCHEMA,
+    SNAPSHOT_SCHEMA,
+    STATE_SCHEMA,
+)
+from annals.basketball.names import with_all_names
 from annals.plans import dimension, facts, flows, snapshots
+from annals.plans.erasure import erase_entities
 from annals.plans.intake import IntakeReport
 from annals.plans.warehouse import Warehouse
 from annals.sources.delimited import text_lines
 from annals.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class LeftOver:
+    """Folders of replaced rows that earlier runs wrote. Deleting them is left to the operator."""
+
+    folders_to_delete: list[str]
+
+
 def load_files(spark: SparkSession, files: str, target: str) -> None:
     """Loads the CSV files of season rows that are new into the table delivered_facts."""
     warehouse, lines = Warehouse(spark, target), text_lines(spark, files)
@@ -70,10 +90,16 @@ def apply_states(
     return flows.catch_up_dimension(Warehouse(spark, target), states, DIMENSION, first, last)
 
 
-def build_dimension(spark: SparkSession, target: str, season: int) -> None:
-    """Builds a dimension version in full from the stored snapshots."""
+def build_dimension(
+    spark: SparkSession, target: str, season: int, check_labels: bool = False
+) -> None:
+    """Builds a dimension version in full from the stored snapshots, the archived ones included.
+
+    With ``check_labels``, the dimension refuses unknown classes from now on.
+    """
     warehouse = Warehouse(spark, target)
-    dimension.build_version(warehouse, warehouse.snapshots.read(), DIMENSION, season)
+    states = snapshots.whole_snapshots(warehouse)
+    dimension.build_version(warehouse, states, DIMENSION, season, check_labels)
 
 
 def roll_back(spark: SparkSession, target: str, version: int, season: int) -> None:
@@ -81,16 +107,52 @@ def roll_back(spark: SparkSession, target: str, version: int, season: int) -> No
     dimension.roll_back(Warehouse(spark, target), DIMENSION, version, season)
 
 
-def publish(spark: SparkSession, target: str, version: int) -> None:
-    """Publishes a dimension version for reporting tools."""
+def publish(spark: SparkSession, target: str, version: int, name: str | None = None) -> None:
+    """Publishes a dimension version for reporting tools, under a SQL name if one is given."""
     warehouse = Warehouse(spark, target)
     stored = dimension.read_version(warehouse, version)
-    dimension.publish_version(warehouse, stored, DIMENSION, version)
+    published = dimension.publish_version(warehouse, stored, DIMENSION, version)
+    if name:
+        published.register(name)
+
+
+def name_tables(spark: SparkSession, target: str, prefix: str) -> None:
+    """Lets SQL read the snapshots and the dimension by name, such as league.snapshots.
+
+    Missing tables are created empty, and both refuse unknown classes from now on.
+    """
+    layouts = {
+        "snapshots": snapshots.snapshot_layout(SNAPSHOT_SCHEMA, PLAYERS),
+        "dimension": dimension.dimension_layout(DIMENSION_SCHEMA, DIMENSION, check_labels=True),
+    }
+    for name, layout in layouts.items():
+        table = Warehouse(spark, target).table(name).create(layout)
+        table.require_labels(layout.domains).register(prefix + name)
 
 
-def archive(spark: SparkSession, target: str, last: int, keep: int) -> None:
+def repair(spark: SparkSession, target: str, last: int) -> None:
+    """Mends the stored snapshots, and quarantines the rows that it overwrites."""
+    snapshots.repair_stored_snapshots(Warehouse(spark, target), PLAYERS, last)
+
+
+def archive(spark: SparkSession, target: str, last: int, keep: int) -> LeftOver:
     """Moves old snapshots to the archive."""
-    snapshots.archive_snapshots(Warehouse(spark, target), PLAYERS, last, keep)
+    warehouse = Warehouse(spark, target)
+    snapshots.archive_snapshots(warehouse, PLAYERS, last, keep)
+    return LeftOver(warehouse.snapshots.free_space())
+
+
+def erase(spark: SparkSession, target: str, players: str, links: str) -> LeftOver:
+    """Erases the players that a Parquet table names, under all their names, for good."""
+    wanted = with_all_names(spark.read.parquet(players), _read(spark, links, LINK_SCHEMA))
+    return LeftOver(erase_entities(Warehouse(spark, target), wanted, PLAYERS.keys))
+
+
+def unused_folders(spark: SparkSession, target: str, grace_hours: float = 24) -> LeftOver:
+    """Lists the folders that no table has needed for some hours."""
+    warehouse, grace = Warehouse(spark, target), timedelta(hours=grace_hours)
+    tables = map(warehouse.table, warehouse.table_names())
+    return LeftOver([folder for table in tables for folder in table.unused_folders(grace)])
 
 
 def _seasons(spark: SparkSession, source: str) -> DataFrame:

@@ -57,3 +57,10 @@ def implied_state(spec: CumulativeSpec) -> dict[str, Column]:
     if spec.active_col:
         state[spec.active_col] = idle == 0
     return state
+
+
+def is_well_formed(spec: CumulativeSpec) -> Column:
+    """Whether the history has elements, in rising periods that are not after the row's own."""
+    periods = history_values(spec, spec.period)
+    rising = periods == F.sort_array(F.array_distinct(F.array_compact(periods)))
+    return (history_length(spec) > 0) & rising & (F.array_max(periods) <= F.col(spec.snapshot_col))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.functions.history import history_length, history_values, implied_state, or_empty
+from annals.functions.history import history_length, implied_state, is_well_formed, or_empty
 from annals.functions.predicates import any_of, differs, differs_from_previous
 from annals.operators.intervals import attach_state, in_start_order
 from annals.operators.scd2 import unusable_records, usable_records
@@ -18,14 +18,8 @@ PROBLEM = "problem"
 
 def audit_rows(snapshots: DataFrame, spec: CumulativeSpec) -> DataFrame:
     """Finds snapshot rows whose history is unusable or disagrees with their own state."""
-    periods = history_values(spec, spec.period)
-    rising = F.sort_array(F.array_distinct(periods))
     no_history = history_length(spec) == 0
-    bad_history = ~no_history & (
-        F.get(rising, 0).isNull()
-        | (periods != rising)
-        | (F.array_max(periods) > F.col(spec.snapshot_col))
-    )
+    bad_history = ~no_history & ~is_well_formed(spec)
     names = {spec.idle_col: "wrong_idle", spec.active_col: "wrong_flag"}
     usable = ~F.col("_no_history") & ~F.col("_bad_history")
     checks = {"no_history": F.col("_no_history"), "bad_history": F.col("_bad_history")}

@@ -8,10 +8,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.functions.history import history_length, implied_state, or_empty
+from annals.functions.history import history_length, implied_state, is_well_formed, or_empty
 from annals.functions.predicates import any_null
 from annals.operators.constraints import NULL_KEY
-from annals.operators.cumulative import backfill, derive_state
+from annals.operators.cumulative import derive_state
 from annals.operators.histories import POSITION, history_elements, snapshot_at
 from annals.specs import CumulativeSpec, FeedSpec
 
@@ -21,6 +21,10 @@ def unusable_changes(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     return feed.withColumn("reason", _fault(spec)).where(F.col("reason").isNotNull())
 
 
+def usable_changes(feed: DataFrame, spec: FeedSpec) -> DataFrame:
+    return feed.where(_fault(spec).isNull())
+
+
 def latest_changes(feed: DataFrame, spec: FeedSpec, earlier: DataFrame | None = None) -> DataFrame:
     """The winning change of each key, whatever the order and number of deliveries.
 
@@ -31,7 +35,7 @@ def latest_changes(feed: DataFrame, spec: FeedSpec, earlier: DataFrame | None =
     deleted = F.col(spec.kind) == spec.delete
     described = (*spec.key, spec.sequence, *spec.metadata)
     values = [name for name in feed.columns if name not in (*described, spec.kind)]
-    changes = feed.where(_fault(spec).isNull()).select(
+    changes = usable_changes(feed, spec).select(
         *described,
         deleted.alias(spec.deleted_col),
         *(F.when(~deleted, F.col(name)).alias(name) for name in values),
@@ -107,24 +111,32 @@ def patch_histories(
 def repair_snapshots(
     snapshots: DataFrame, spec: CumulativeSpec, first: int, last: int
 ) -> DataFrame:
-    """Rebuilds damaged snapshots up to ``last`` from the histories that they repeat.
+    """Rebuilds the snapshots from ``first`` to ``last`` from the histories that they repeat.
 
-    Every fact is stored again in each later snapshot, so the version that most of them hold is
-    taken as true, or on a tie the newest. Missing rows are filled in, the state is derived anew
-    and erased attributes are carried forward. A row with no fact behind it keeps its state.
+    A history only grows, so every period that any of an entity's rows holds is kept, however old.
+    Its values are those in the newest well-formed history that has it, which keeps late patches.
+    If only broken histories have it, most of them decide, or on a tie the newest. Missing rows
+    are filled in, the state is derived anew and erased attributes are carried forward. A row with
+    no fact behind it keeps its state.
     """
-    stored = snapshots.where(F.col(spec.snapshot_col) <= last)
+    stored = snapshots.where(F.col(spec.snapshot_col).between(first, last))
+    trusted_in = F.max(F.when(F.col("_sound"), F.col(spec.snapshot_col)))
     newest = F.max(F.struct(spec.snapshot_col, POSITION))
-    facts = (
-        history_elements(stored, spec, spec.snapshot_col)
+    careers = (
+        history_elements(stored, spec, spec.snapshot_col, is_well_formed(spec).alias("_sound"))
         .where(F.col(spec.period) <= F.col(spec.snapshot_col))
         .groupBy(*spec.keys, *spec.element_fields)
-        .agg(F.struct(F.count("*"), newest).alias("_support"))
+        .agg(F.struct(trusted_in, F.count("*"), newest).alias("_support"))
         .groupBy(*spec.fact_key)
-        .agg(F.max_by(F.struct(*spec.measures), "_support").alias("_measures"))
-        .select(*spec.fact_key, "_measures.*")
+        .agg(F.max_by(F.struct(*spec.element_fields), "_support").alias("_fact"))
+        .groupBy(*spec.keys)
+        .agg(F.sort_array(F.collect_list("_fact")).alias("_career"))
     )
-    rebuilt = backfill(facts, replace(spec, attributes=()), first, last)
+    periods = F.sequence(F.greatest(F.col("_career")[0][spec.period], F.lit(first)), F.lit(last))
+    history = F.filter("_career", lambda fact: fact[spec.period] <= F.col(spec.snapshot_col))
+    rebuilt = careers.withColumn(spec.snapshot_col, F.explode(periods))
+    rebuilt = rebuilt.withColumn(spec.history_col, history)
+    rebuilt = derive_state(rebuilt, replace(spec, attributes=()))
     state = F.struct(*(name for name in rebuilt.columns if name not in spec.snapshot_key))
     so_far = Window.partitionBy(*spec.keys).orderBy(spec.snapshot_col)
     return (

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from annals.operators import intervals, scd2
 from annals.operators.corrections import replace_rows
-from annals.plans.warehouse import LOAD, Warehouse
+from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import materialize
 from annals.sources.tables import Layout, Table
 from annals.specs import ScdSpec
@@ -25,7 +25,8 @@ def dimension_layout(schema: StructType, scd: ScdSpec, check_labels: bool = Fals
 def import_dimension(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version: int) -> Table:
     """Stores a dimension that was made elsewhere and stands at ``version``, sound rows or not."""
     table = warehouse.dimension
-    table.overwrite(rows, dimension_layout(rows.schema, scd), check_first=True)
+    check_labels = table.exists() and bool(table.layout.domains)
+    table.overwrite(rows, dimension_layout(rows.schema, scd, check_labels), check_first=True)
     return table if version in table.partitions() else table.replace(rows.limit(0), [version])
 
 
@@ -40,10 +41,12 @@ def store_version(
 ) -> Table:
     """Stores a whole version beside the others, creating the table if need be.
 
-    Labels that come from stored states are kept, unless the table is created with
-    ``check_labels``.
+    Labels that come from stored states are kept. With ``check_labels``, the table refuses unknown
+    ones in this write and in all that follow.
     """
     table = warehouse.dimension.create(dimension_layout(rows.schema, scd, check_labels))
+    if check_labels:
+        table.require_labels(scd.domains)
     return table.replace(rows.sortWithinPartitions(*scd.interval_key), [version])
 
 
@@ -130,9 +133,5 @@ def read_version(warehouse: Warehouse, version: int) -> DataFrame:
 
 def _sift(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version: int) -> DataFrame:
     """Returns the usable rows, and adds the others to those quarantined for the version."""
-    unusable, load = scd2.unusable_records(rows, scd, version), str(version)
-    earlier = warehouse.quarantined("dimension")
-    if load in earlier.partitions():
-        unusable = unusable.unionByName(earlier.read([load]).drop(LOAD)).distinct()
-    warehouse.quarantine("dimension", load, unusable)
+    warehouse.add_to_quarantine("dimension", str(version), scd2.unusable_records(rows, scd, version))
     return scd2.usable_records(rows, scd, version)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from annals.operators.histories import current_state, first_vs_latest
 from annals.plans.dimension import advance_version, build_version
 from annals.plans.intake import IntakeReport, screened_facts, screened_states
-from annals.plans.snapshots import add_snapshots, rebuild_snapshots
+from annals.plans.snapshots import add_snapshots, rebuild_snapshots, whole_snapshots
 from annals.plans.warehouse import Warehouse
 from annals.sources.tables import Layout, Table
 from annals.specs import CumulativeSpec, ScdSpec
@@ -83,7 +83,7 @@ def close_period(
     """Adds a period's snapshot and advances the dimension from it, skipping what is stored."""
     report = catch_up_snapshots(warehouse, delivered, spec, period, period)
     if _pending(warehouse.dimension, period, period):
-        advance_version(warehouse, warehouse.snapshots.read([period]), scd, period)
+        advance_version(warehouse, whole_snapshots(warehouse, [period]), scd, period)
     return report
 
 

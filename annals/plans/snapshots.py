@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,9 +16,11 @@ from annals.operators.corrections import (
     history_changes,
     latest_changes,
     patch_histories,
+    repair_snapshots,
     replace_rows,
 )
 from annals.operators.cumulative import backfill, cumulate, derive_state
+from annals.plans.erasure import without_erased
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
 from annals.sources.tables import Layout, Table
@@ -30,10 +35,24 @@ def snapshot_layout(schema: StructType, spec: CumulativeSpec, check_tier: bool =
     return Layout(schema, spec.snapshot_col, spec.snapshot_key, domains)
 
 
+def whole_snapshots(warehouse: Warehouse, periods: Iterable[int] | None = None) -> DataFrame:
+    """The stored snapshots together with their archived rows. Every job reads them this way."""
+    live, periods = warehouse.snapshots, None if periods is None else list(periods)
+    archived = [at for at in live.thinned_partitions() if periods is None or at in periods]
+    if not archived:
+        return live.read(periods)
+    return live.read(periods).unionByName(_only_archived(warehouse, archived))
+
+
 def import_snapshots(warehouse: Warehouse, snapshots: DataFrame, spec: CumulativeSpec) -> Table:
-    """Stores snapshots that were made elsewhere. Their key is checked, their labels are kept."""
-    layout = snapshot_layout(snapshots.schema, spec, check_tier=False)
-    return warehouse.snapshots.overwrite(snapshots, layout, check_first=True)
+    """Stores snapshots that were made elsewhere, in the place of all stored ones.
+
+    Their key is checked. Their labels are kept, unless the table already refuses unknown ones.
+    """
+    table = warehouse.snapshots
+    layout = snapshot_layout(snapshots.schema, spec, table.exists() and bool(table.layout.domains))
+    allowed = without_erased(warehouse, snapshots, spec.keys)
+    return table.overwrite(allowed, layout, check_first=True)
 
 
 def rebuild_snapshots(
@@ -59,7 +78,7 @@ def add_snapshots(
     earlier = [period for period in table.partitions() if period < first]
     if earlier and earlier[-1] != first - 1:
         raise ValueError(f"snapshot {first} needs snapshot {first - 1}; the last is {earlier[-1]}")
-    previous = table.read([first - 1])
+    previous = whole_snapshots(warehouse, [first - 1])
     if first == last:
         rows = cumulate(previous, facts, spec, last)
     else:
@@ -72,32 +91,50 @@ def restate_snapshots(
 ) -> DataFrame:
     """Carries a feed of corrections to ``facts`` through the stored snapshots.
 
-    Only the corrected entities are rebuilt, and only periods from the earliest correction on are
-    rewritten. Returns the snapshot rows whose history changed.
+    Only the corrected entities are rebuilt, and only their rows from their earliest correction on
+    are written. Returns the snapshot rows whose history changed.
     """
-    table, keys = warehouse.snapshots, list(spec.keys)
+    table, keys, key = warehouse.snapshots, list(spec.keys), list(spec.snapshot_key)
     stored = table.partitions()
     first, last = stored[0], stored[-1]
-    before = table.read([last])
+    before = whole_snapshots(warehouse, [last])
     with Scratch(warehouse.spark) as scratch:
         in_range = feed.where(F.col(spec.period).between(first, last))
-        changes = scratch.keep(latest_changes(in_range, by))
-        (earliest,) = changes.agg(F.min(spec.period)).first()
-        if earliest is not None:
-            periods, corrected = range(earliest, last + 1), changes.select(*keys)
-            new_facts = apply_changes(facts.join(corrected, keys, "left_semi"), changes, by)
-            rebuilt = backfill(new_facts, spec, first, last)
-            rebuilt = rebuilt.where(F.col(spec.snapshot_col) >= earliest)
-            table.replace(replace_rows(table.read(periods), rebuilt, keys, corrected), periods)
-    return history_changes(before, table.read([last]), spec, last)
+        changes = scratch.keep(latest_changes(without_erased(warehouse, in_range, keys), by))
+        periods = F.explode(F.sequence(F.min(spec.period), F.lit(last))).alias(spec.snapshot_col)
+        outdated = changes.groupBy(*keys).agg(periods)
+        new_facts = apply_changes(facts.join(changes, keys, "left_semi"), changes, by)
+        rebuilt = backfill(new_facts, spec, first, last).join(outdated, key, "left_semi")
+        rebuilt = scratch.keep(rebuilt)
+        vanished = outdated.join(rebuilt, key, "left_anti")
+        table.upsert(rebuilt, key, vanished)
+        if table.thinned_partitions():
+            warehouse.table(ARCHIVE).upsert(rebuilt.limit(0), key, vanished)
+    return history_changes(before, whole_snapshots(warehouse, [last]), spec, last)
 
 
 def patch_snapshot(
     warehouse: Warehouse, late: DataFrame, spec: CumulativeSpec, period: int
 ) -> Table:
     """Puts late facts into the stored snapshot of ``period``, without any earlier facts."""
-    table = warehouse.snapshots
-    return table.replace(patch_histories(table.read([period]), late, spec, period), [period])
+    late = without_erased(warehouse, late, spec.keys)
+    patched = patch_histories(whole_snapshots(warehouse, [period]), late, spec, period)
+    return warehouse.snapshots.replace(patched, [period])
+
+
+def repair_stored_snapshots(warehouse: Warehouse, spec: CumulativeSpec, last: int) -> Table:
+    """Mends the stored snapshots up to ``last``, writing only the rows that change.
+
+    Each row that is overwritten goes to the quarantine first, so a repair loses nothing.
+    """
+    table, key = warehouse.snapshots, list(spec.snapshot_key)
+    stored = whole_snapshots(warehouse)
+    repaired = repair_snapshots(stored, spec, min(table.partitions(), default=last), last)
+    with Scratch(warehouse.spark) as scratch:
+        changed = scratch.keep(repaired.select(*stored.columns).subtract(stored))
+        overwritten = stored.join(changed, key, "left_semi").withColumn("reason", F.lit("repaired"))
+        warehouse.add_to_quarantine("snapshots", "repair", overwritten)
+        return table if changed.isEmpty() else table.upsert(changed, key)
 
 
 def upgrade_snapshots(warehouse: Warehouse, spec: CumulativeSpec, schema: StructType) -> Table:
@@ -106,8 +143,8 @@ def upgrade_snapshots(warehouse: Warehouse, spec: CumulativeSpec, schema: Struct
     Only the stored table is read, and it stays readable until the new one is complete.
     """
     table = warehouse.snapshots
-    layout = snapshot_layout(schema, spec)
-    return table.overwrite(derive_state(table.read(), spec), layout, table.partitions())
+    layout, upgraded = snapshot_layout(schema, spec), derive_state(whole_snapshots(warehouse), spec)
+    return table.overwrite(upgraded, layout, table.partitions())
 
 
 def reclassify_snapshots(
@@ -115,12 +152,13 @@ def reclassify_snapshots(
 ) -> DataFrame:
     """Stores ``snapshots`` with the labels that new thresholds give their own histories.
 
-    Rows without a history keep their label. Returns the rows per period, old and new label.
+    Rows without a history keep their label, and a table that checks its labels goes on doing so.
+    Returns the rows per period, old and new label.
     """
     old = F.col(tier.column)
     earned = tier_of(latest_value(spec, tier.measure), tier)
     new = F.when(history_length(spec) > 0, earned).otherwise(old)
-    import_snapshots(warehouse, snapshots.withColumn(tier.column, new), spec)
+    import_snapshots(warehouse, snapshots.withColumn(tier.column, new), replace(spec, tier=tier))
     moves = snapshots.groupBy(spec.snapshot_col, old.alias("old_class"), new.alias("new_class"))
     return moves.agg(F.count("*").alias("n_rows"))
 
@@ -129,35 +167,46 @@ def archive_snapshots(warehouse: Warehouse, spec: CumulativeSpec, last: int, kee
     """Moves the rows of all but the ``keep`` snapshots up to ``last`` to the archive table.
 
     An entity's latest row always stays live, so no history is lost from the live table. Rows are
-    archived before they leave it, and archiving one twice replaces it.
+    archived before they leave it, and archiving one twice replaces it. The live table notes which
+    periods it has given up, by which ``whole_snapshots`` finds them again.
     """
     live, key = warehouse.snapshots, list(spec.snapshot_key)
-    archive = warehouse.table(ARCHIVE).create(live.layout)
+    archived = live.thinned_partitions()
+    archive = warehouse.table(ARCHIVE).create(live.layout, replace=not archived)
     expired = [period for period in live.partitions() if period <= last - keep]
     latest = live.read().groupBy(*spec.keys).agg(F.max(spec.snapshot_col).alias(spec.snapshot_col))
     with Scratch(warehouse.spark) as scratch:
         staying = scratch.keep(latest.where(F.col(spec.snapshot_col) <= last - keep))
-        periods = live.partitions_of(live.read(expired).join(staying, key, "left_anti"))
+        movable = live.read(expired).join(staying, key, "left_anti")
+        periods = [period for (period,) in movable.select(spec.snapshot_col).distinct().collect()]
         if periods:
             old = live.read(periods)
             leaving = old.join(staying, key, "left_anti")
-            archive.replace(replace_rows(archive.read(periods), leaving, key), periods)
-            live.replace(old.join(staying, key, "left_semi"), periods)
+            earlier = archive.read(set(periods) & set(archived))
+            archive.replace(replace_rows(earlier, leaving, key), periods)
+            live.replace(old.join(staying, key, "left_semi"), periods, thinned=True)
     return archive
 
 
 def storage_report(warehouse: Warehouse, spec: CumulativeSpec) -> DataFrame:
     """Per period, the rows and history elements in the live table and in the archive."""
 
-    def sizes(table: Table, is_live: bool) -> DataFrame:
+    def sizes(rows: DataFrame, is_live: bool) -> DataFrame:
         length = history_length(spec).alias("length")
-        return table.read().select(spec.snapshot_col, length, F.lit(is_live).alias("is_live"))
+        return rows.select(spec.snapshot_col, length, F.lit(is_live).alias("is_live"))
 
     live, length = F.col("is_live"), F.col("length")
-    both = sizes(warehouse.snapshots, True).union(sizes(warehouse.table(ARCHIVE), False))
+    archived = _only_archived(warehouse, warehouse.snapshots.thinned_partitions())
+    both = sizes(warehouse.snapshots.read(), True).union(sizes(archived, False))
     return both.groupBy(spec.snapshot_col).agg(
         F.count_if(live).alias("n_live"),
         F.count_if(~live).alias("n_archived"),
         F.sum(F.when(live, length).otherwise(0)).alias("live_elements"),
         F.sum(F.when(live, 0).otherwise(length)).alias("archived_elements"),
     )
+
+
+def _only_archived(warehouse: Warehouse, periods: list[int]) -> DataFrame:
+    """A row that was written to the live table since it was archived counts there."""
+    live, archive = warehouse.snapshots, warehouse.table(ARCHIVE)
+    return archive.read(periods).join(live.read(periods), list(live.layout.key), "left_anti")

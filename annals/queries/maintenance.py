@@ -18,7 +18,7 @@ from annals.basketball.model import (
     SNAPSHOT_SCHEMA,
     UPDATES,
 )
-from annals.operators.corrections import apply_changes, latest_changes, repair_snapshots
+from annals.operators.corrections import apply_changes, latest_changes
 from annals.operators.histories import POSITION, history_elements, snapshot_at
 from annals.operators.intervals import interval_changes
 from annals.operators.profiling import sample_entities
@@ -98,11 +98,10 @@ def late_history_patch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the snapshots with missing rows filled in and broken histories and states mended."""
-    players = read(spark, data_dir, "players")
-    repaired = repair_snapshots(players, PLAYERS, FIRST_SEASON, LAST_SEASON)
-    layout = snapshots.snapshot_layout(SNAPSHOT_SCHEMA, PLAYERS, check_tier=False)
-    stored = Warehouse.temporary(spark).snapshots.overwrite(repaired, layout).read()
+    """Mends a stored copy of the snapshots: missing rows, broken histories and wrong states."""
+    warehouse = Warehouse.temporary(spark)
+    snapshots.import_snapshots(warehouse, read(spark, data_dir, "players"), PLAYERS)
+    stored = snapshots.repair_stored_snapshots(warehouse, PLAYERS, LAST_SEASON).read()
     return show_history(stored, "history_length", "first_pts", "latest_pts")
 
 
@@ -111,6 +110,7 @@ def snapshot_retention(spark: SparkSession, data_dir: str, keep: int = 5) -> Dat
     warehouse = Warehouse.temporary(spark)
     snapshots.import_snapshots(warehouse, read(spark, data_dir, "players"), PLAYERS)
     snapshots.archive_snapshots(warehouse, PLAYERS, LAST_SEASON, keep)
+    warehouse.snapshots.free_space()
     return snapshots.storage_report(warehouse, PLAYERS)
 
 
@@ -140,8 +140,10 @@ def table_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_recreate(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
-    """Drops the snapshot table, creates it empty and typed, and starts it from one snapshot."""
-    layout = snapshots.snapshot_layout(SNAPSHOT_SCHEMA, PLAYERS, check_tier=False)
-    table = Warehouse.temporary(spark).snapshots.create(layout, replace=True)
-    table.replace(snapshot_at(read(spark, data_dir, "players"), PLAYERS, season), [season])
+    """Drops a filled snapshot table, creates it empty and typed, and starts it from a snapshot."""
+    players = read(spark, data_dir, "players")
+    table = snapshots.import_snapshots(Warehouse.temporary(spark), players, PLAYERS)
+    table.drop()
+    table.create(snapshots.snapshot_layout(SNAPSHOT_SCHEMA, PLAYERS, False), replace=True)
+    table.replace(snapshot_at(players, PLAYERS, season), [season])
     return show_history(table.read(), "history_length", "first_pts", "latest_pts")

@@ -105,14 +105,30 @@ _CARRIED = ", ".join(f"last({name} IGNORE NULLS) OVER career AS {name}" for name
 
 SNAPSHOT_REPAIR = f"""
     WITH kept AS (FROM {FLAT_PLAYERS} WHERE current_season <= 2022),
+    steps AS (
+        SELECT *, season <= current_season AND (history_pos = 1 OR season > lag(season) OVER (
+            PARTITION BY player_name, current_season ORDER BY history_pos)) AS rises
+        FROM {ELEMENTS} WHERE current_season <= 2022),
+    judged AS (
+        SELECT *, bool_and(rises IS TRUE) OVER (PARTITION BY player_name, current_season) AS sound
+        FROM steps),
     votes AS (
         SELECT *, count(*) OVER (PARTITION BY player_name, season, gp, pts, reb, ast) AS n
-        FROM {ELEMENTS} WHERE season <= current_season AND current_season <= 2022),
+        FROM judged WHERE season <= current_season),
     facts AS (
-        SELECT player_name, season, pts, {", ".join(f"'' AS {name}" for name in ATTRIBUTES)}
-        FROM votes QUALIFY row_number() OVER (PARTITION BY player_name, season
-            ORDER BY n DESC, current_season DESC, history_pos DESC) = 1),
-    rebuilt AS {snapshots("facts", 2022)},
+        SELECT player_name, season, pts FROM votes
+        QUALIFY row_number() OVER (PARTITION BY player_name, season
+            ORDER BY sound DESC, if(sound, 0, n) DESC, current_season DESC, history_pos DESC) = 1),
+    grid AS (
+        SELECT CAST(unnest(range(min(current_season), 2023)) AS INTEGER) AS current_season
+        FROM kept),
+    rebuilt AS (
+        SELECT player_name, current_season, CAST(count(*) AS INTEGER) AS history_length,
+            arg_min_null(pts, season) AS first_pts, arg_max_null(pts, season) AS latest_pts,
+            {class_of("latest_pts")} AS scoring_class,
+            current_season - max(season) AS years_since_last_played,
+            current_season = max(season) AS isactive
+        FROM facts JOIN grid ON season <= current_season GROUP BY player_name, current_season),
     states AS (
         FROM rebuilt
         UNION ALL BY NAME FROM kept ANTI JOIN rebuilt USING (player_name, current_season))
@@ -120,7 +136,8 @@ SNAPSHOT_REPAIR = f"""
         s.years_since_last_played, current_season, s.isactive
     FROM (SELECT * EXCLUDE ({", ".join(ATTRIBUTES)}) FROM states) s
     LEFT JOIN kept USING (player_name, current_season)
-    WINDOW career AS (PARTITION BY player_name ORDER BY current_season)"""
+    WINDOW career AS (PARTITION BY player_name ORDER BY current_season)
+    UNION ALL FROM {FLAT_PLAYERS} WHERE current_season > 2022"""
 
 SNAPSHOT_RETENTION = f"""
     SELECT current_season, count(*) FILTER (live) AS n_live,

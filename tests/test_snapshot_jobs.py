@@ -1,9 +1,10 @@
 """The jobs on the snapshot and fact tables: what they store, and that stops and reruns are safe."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import pytest
 
+from annals.basketball import jobs
 from annals.basketball.model import (
     EXPORT_SCHEMA,
     HISTORY_ONLY,
@@ -14,11 +15,12 @@ from annals.basketball.model import (
     UPDATE_SCHEMA,
     UPDATES,
 )
+from annals.operators.constraints import ConstraintError
 from annals.operators.cumulative import backfill
 from annals.plans import facts, flows, snapshots
-from annals.plans.intake import IntakeReport
-from tests.helpers import bag, files_in, frame, stopping_at
-from tests.league import SEASONS, season, seasons
+from annals.plans.intake import IntakeReport, intake_reports
+from tests.helpers import bag, files_in, frame, rows_written, stopping_at
+from tests.league import SEASONS, VERSION_2000, season, seasons
 
 
 def expected(spark, rows=SEASONS, last=2000):
@@ -38,8 +40,11 @@ def test_a_backfill_accounts_for_every_delivered_row(spark, warehouse, as_on_a_c
     delivered = seasons(spark, SEASONS + conflicting + keyless + copies + stray)
     for _ in range(2):
         report = flows.backfill_snapshots(warehouse, delivered, PLAYERS, 1996, 2000)
-        assert report == IntakeReport(accepted=16, quarantined=32, copies_removed=23)
+        assert report == IntakeReport(16, quarantined=32, copies_removed=23, out_of_range=1)
+        assert sum(astuple(report)) == delivered.count()
         assert bag(warehouse.snapshots.read()) == bag(expected(spark))
+    kept = [(number, "facts", 1996, 2000, *astuple(report)) for number in (1, 2)]
+    assert bag(intake_reports(warehouse)) == bag(kept)
     assert warehouse.snapshots.read().schema == SNAPSHOT_SCHEMA
     quarantined = warehouse.quarantined("facts").read().select(*SEASON_SCHEMA.names, "reason")
     assert bag(quarantined) == bag(
@@ -166,3 +171,82 @@ def test_text_files_load_once_across_stops_and_redeliveries(spark, warehouse):
     assert table.partitions() == [1996, 1997]
     quarantined = warehouse.quarantined("lines").read().drop("load")
     assert bag(quarantined) == bag([(*first[0], "malformed"), (*second[1], "no_key")])
+
+
+def test_undated_rows_are_quarantined_once_whatever_the_ranges(spark, warehouse):
+    undated = [season("Ana", None, 1.0), season("Bo", None, 2.0)]
+    flows.load_period(warehouse, seasons(spark, SEASONS + undated), PLAYERS, 1996)
+    report = flows.load_period(warehouse, seasons(spark, SEASONS + undated[:1]), PLAYERS, 1997)
+    assert report.quarantined == 1
+    stored = warehouse.quarantined("facts").read().select(*SEASON_SCHEMA.names, "times_delivered")
+    assert bag(stored) == bag((*row, 1) for row in undated)
+
+
+def test_a_correction_writes_only_the_later_rows_of_its_player(spark, warehouse):
+    snapshots.rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2000)
+    changes = feed(spark, (1, "upsert", season("Ana", 1997, 5.0)))
+    with rows_written(warehouse.folder) as written:
+        snapshots.restate_snapshots(warehouse, seasons(spark), changes, PLAYERS, UPDATES)
+    assert [row["player_name"] for row in written] == ["Ana"] * 4
+
+
+def test_repair_leaves_a_sound_table_alone_however_old_its_histories(spark, warehouse):
+    career = seasons(spark, [season("Old", 1994, 9.0), season("Old", 1996, 21.0), *SEASONS])
+    sound = backfill(career, PLAYERS, 1994, 2000).where("current_season >= 1996")
+    snapshots.import_snapshots(warehouse, sound, PLAYERS)
+    with rows_written(warehouse.folder) as written:
+        table = snapshots.repair_stored_snapshots(warehouse, PLAYERS, 2000)
+    assert not written and bag(table.read()) == bag(sound)
+    old = table.read([1996]).where("player_name = 'Old'").select("season_stats.season")
+    assert bag(old) == bag([([1994, 1996],)])
+
+
+def test_repair_keeps_late_patches_and_quarantines_what_it_overwrites(spark, warehouse):
+    late = [season("Bo", 1996, 24.0), season("Cy", 1996, 7.0)]
+    table = snapshots.rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2000)
+    before = bag(snapshots.patch_snapshot(warehouse, seasons(spark, late), PLAYERS, 2000).read())
+    corrected = [row for row in SEASONS if (row[0], row[6]) != ("Bo", 1996)] + late
+    columns = ["player_name", "current_season", "season_stats", "scoring_class", "isactive"]
+    for _ in range(2):
+        snapshots.repair_stored_snapshots(warehouse, PLAYERS, 2000)
+        assert bag(table.read().select(columns)) == bag(expected(spark, corrected).select(columns))
+        overwritten = bag(warehouse.quarantined("snapshots").read().select(SNAPSHOT_SCHEMA.names))
+        assert overwritten == before - bag(table.read()) and overwritten.total() == 4 + 3
+
+
+def test_jobs_after_an_archive_give_what_they_gave_before(spark, warehouse):
+    def live_bytes():
+        files = files_in(warehouse.path("snapshots"))
+        return sum(file.stat().st_size for file in files if file.suffix == ".parquet")
+
+    snapshots.rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2000)
+    full_size = live_bytes()
+    assert jobs.archive(spark, warehouse.folder, last=2000, keep=2).folders_to_delete == []
+    assert live_bytes() < full_size / 2
+    snapshots.add_snapshots(warehouse, seasons(spark), PLAYERS, 1999, 1999)
+    assert bag(snapshots.whole_snapshots(warehouse)) == bag(expected(spark))
+    jobs.build_dimension(spark, warehouse.folder, 2000)
+    assert bag(warehouse.dimension.read()) == bag(VERSION_2000)
+    revised = season("Ana", 1996, 5.0)
+    changes = feed(spark, (1, "upsert", revised), (2, "delete", season("Cy", 1997, None)))
+    snapshots.restate_snapshots(warehouse, seasons(spark), changes, PLAYERS, UPDATES)
+    kept = [row for row in SEASONS if (row[0], row[6]) not in {("Ana", 1996), ("Cy", 1997)}]
+    for _ in range(2):
+        assert bag(snapshots.whole_snapshots(warehouse)) == bag(expected(spark, [*kept, revised]))
+        snapshots.archive_snapshots(warehouse, PLAYERS, last=2000, keep=2)
+
+
+def test_a_rebuilt_table_forgets_its_archive(spark, warehouse):
+    snapshots.rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2000)
+    for _ in range(2):
+        snapshots.archive_snapshots(warehouse, PLAYERS, last=2000, keep=2)
+        snapshots.rebuild_snapshots(warehouse, seasons(spark, SEASONS[:3]), PLAYERS, 1996, 2000)
+    snapshots.archive_snapshots(warehouse, PLAYERS, last=2000, keep=2)
+    assert bag(snapshots.whole_snapshots(warehouse)) == bag(expected(spark, SEASONS[:3]))
+
+
+def test_reclassifying_keeps_the_label_check(spark, warehouse):
+    table = snapshots.rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2000)
+    snapshots.reclassify_snapshots(warehouse, table.read(), PLAYERS, SCORING)
+    with pytest.raises(ConstraintError, match="unknown_label"):
+        table.overwrite(table.read().replace("star", "elite"))
