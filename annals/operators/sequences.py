@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import differs
+from annals.operators.skew import hot_keys
 from annals.sources.scratch import materialize
 
 RUN = "run_no"
@@ -23,29 +24,34 @@ EVENTS = "n_events"
 
 
 def collapse_runs(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], state: str
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    state: str,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """One row per run of an entity's successive events with equal ``state``.
 
     ``order`` must be unique per entity, and starts with the time. A run has its number from 0,
     the times of its first and last event and of the event after it, and its count of events.
 
-    Range partitioning cuts the ordered events into chunks of equal size, through the middle of
-    an entity if need be. Runs are found per chunk, then joined and renumbered across the cuts.
+    The events are shuffled once. Those of the busiest entities are cut by ``chunk``, a value that
+    rises with the time, such as its day; by default the time itself. Only their runs are then
+    joined and renumbered across the cuts.
     """
-    pieces = materialize(_runs_within_chunks(events, keys, order, state))
-    # Only one entity can straddle a cut, so there are fewer offsets than shuffle partitions.
-    offsets = F.broadcast(_offsets_after_cuts(pieces, keys, state))
-    # The first piece after a cut also tells the run before it when it was followed.
+    pieces = materialize(runs_within_chunks(events, keys, order, state, chunk))
+    cut = pieces.where(F.col("_chunk").isNotNull())
+    offsets = _offsets_after_cuts(cut, keys, state)
     run = F.col("_piece") + F.coalesce("_offset", F.lit(0))
-    placed = pieces.join(offsets, [*keys, "_chunk"], "left").withColumn(RUN, run)
+    placed = cut.join(offsets, [*keys, "_chunk"], "left").withColumn(RUN, run)
+    # The first piece after a cut also tells the run before it when it was followed.
     handovers = offsets.where(~F.col("_continues")).select(
         *keys,
         (F.col("_offset") - 1).alias(RUN),
         F.col("_state_before").alias(state),
         F.col("_opens_at").alias(FOLLOWED),
     )
-    return (
+    joined = (
         placed.unionByName(handovers, allowMissingColumns=True)
         .groupBy(*keys, RUN, state)
         .agg(
@@ -55,6 +61,8 @@ def collapse_runs(
             F.sum(EVENTS).alias(EVENTS),
         )
     )
+    uncut = pieces.where(F.col("_chunk").isNull()).withColumnRenamed("_piece", RUN)
+    return joined.unionByName(uncut.drop("_chunk"))
 
 
 def merge_spells(
@@ -85,17 +93,17 @@ def merge_spells(
     )
 
 
-def _runs_within_chunks(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], state: str
+def runs_within_chunks(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, chunk: Column | None
 ) -> DataFrame:
-    time = order[0]
+    """The step of ``collapse_runs`` that reads the events. An uncut entity's ``_chunk`` is null."""
+    time, key_hash = order[0], F.col("_key_hash")
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     handover = F.when(differs(F.col(state), F.lead(state).over(within)), F.lead(time).over(within))
     return (
-        events.select(*keys, *order, state)
-        .repartitionByRange(*keys, *order)
-        .withColumn("_chunk", F.spark_partition_id())
+        events.join(F.broadcast(hot_keys(events, keys)), F.xxhash64(*keys) == key_hash, "left")
+        .withColumn("_chunk", F.when(key_hash.isNotNull(), F.col(time) if chunk is None else chunk))
         .withColumn(FOLLOWED, handover)
         .withColumn("_piece", F.count(FOLLOWED).over(before))
         .groupBy(*keys, "_chunk", "_piece", state)

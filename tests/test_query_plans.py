@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from annals.basketball.games import lines_once
 from annals.basketball.model import DIMENSION, PLAYERS
 from annals.cli import ready_made_queries
 from annals.operators import scd2
 from annals.operators.cumulative import backfill, cumulate
+from annals.operators.sequences import runs_within_chunks
+from annals.plans.intake import screened_facts
 from annals.plans.snapshots import rebuild_snapshots
 from annals.queries.inputs import read, season_facts
 from tests.helpers import physical_plan
@@ -87,3 +90,18 @@ def test_a_stored_table_is_pruned_by_period(spark, warehouse):
     stored = rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2000).read()
     plan = physical_plan(stored.where("current_season = 1998"))
     assert re.search(r"PartitionFilters: \[[^\]]*= 1998", plan)
+
+
+def test_screened_facts_reach_their_snapshots_in_one_shuffle(spark, small_tables, warehouse):
+    delivered = read(spark, small_tables, "player_seasons")
+    with screened_facts(warehouse, delivered, PLAYERS, 1996, 2022) as intake:
+        snapshots = backfill(intake.rows, PLAYERS, 1996, 2022)
+        assert shuffles(snapshots) == 1
+        assert set(delivered.inputFiles()) < set(snapshots.inputFiles())
+
+
+def test_game_lines_are_shuffled_twice_on_their_way_to_runs(spark, small_tables):
+    lines = lines_once(read(spark, small_tables, "box_scores"), ["player_name", "played_at", "pts"])
+    runs = runs_within_chunks(lines, ["player_name"], ["played_at", "line_id"], "pts", None)
+    lines_only, _ = physical_plan(runs).split("BroadcastExchange")
+    assert lines_only.count("Exchange ") == 2
