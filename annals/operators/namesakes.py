@@ -1,134 +1,244 @@
 """Telling apart the people who share a name.
 
-People are told apart by traits that do not change in a career, such as college and draft. Rows
-lack some of them, so a person is a set of traits to which no other row of the name adds anything.
-Rows find their person by equi-joins on the traits they have. They are never compared in pairs,
-so a placeholder that stands for millions of people costs no more per row than any other name.
+People are first told apart by traits that do not change in a career, such as college and draft.
+Rows lack some of them, so a person is a set of traits to which no other row of the name adds
+anything. Each such career is then checked for what one person cannot do: be of two origins or
+sizes at once, or come back after too long.
+
+Rows find their person by equi-joins on what they have. They are never compared in pairs, so a
+placeholder that stands for millions of people costs no more per row than any other name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_of
-from annals.operators.skew import hot_keys, lookup_join
+from annals.operators.skew import lookup_join
 from annals.sources.scratch import Scratch, materialize
 
 PERSON = "person_id"
 EVIDENCE = "matched_by"
-# How many periods before or after a person's known career a row may lie and still be theirs.
-CAREER_SLACK = 1
+
+# A sighting is all that a row says about who it belongs to.
+_SIGHTING = ["_name", "_period", "_traits", "_origin", "_size"]
+_SEEN = ["_sighting", "_period", "_origin", "_size"]
+
+
+@dataclass(frozen=True)
+class Clues:
+    """What tells people apart. Any of the values may be null in a row.
+
+    ``traits`` are fixed for a person. The ``origin``, such as a country, changes seldom, and never
+    during a break of more than ``longest_move`` periods. ``size`` is a small integer, such as a
+    height, that changes by ``size_drift`` at a time. Nobody stays away for more than
+    ``longest_break`` periods.
+    """
+
+    traits: Sequence[Column]
+    origin: Column
+    size: Column
+    size_drift: int = 1
+    longest_break: int = 12
+    longest_move: int = 3
 
 
 def split_namesakes(
-    rows: DataFrame,
-    name: str,
-    period: str,
-    traits: Sequence[Column],
-    size: Column,
-    size_drift: int,
+    rows: DataFrame, name: str, period: str, clues: Clues, completeness: Column
 ) -> DataFrame:
     """The distinct rows that have a name and a period, each with a ``person_id``.
 
-    ``traits`` are fixed for a person, or null. ``size`` is a small integer, such as a height,
-    that may change by ``size_drift`` at a time; a wider gap between the sizes of a name
-    separates people. ``matched_by`` says what decided:
+    ``matched_by`` says what decided:
 
     - ``name``: nothing in the rows of this name contradicts, so they are one person's;
     - ``traits``: of the people of this name, only one has the row's traits;
-    - ``period``: several have them, but only one was active at the time;
-    - ``unresolved``: the row counts as a person of its own, so it is neither merged nor dropped.
+    - ``origin``: several have them, but only one has its origin as well;
+    - ``period``: only one was active at the time, or in the adjoining periods of equal rows;
+    - ``clash``: people with equal traits differ in origin or size within one period;
+    - ``gap``: people with equal traits lie too many periods apart;
+    - ``unresolved``: adjoining equal rows count as a person of their own.
+
+    Rows that still share a person and a period are versions of one record, and have
+    ``is_revision``. Exactly one row per person and period ``is_preferred``: that with the greatest
+    ``completeness``.
     """
-    columns = rows.columns
-    profile = F.array(*(trait.cast("string") for trait in traits))
+    described = rows.dropna(subset=[name, period]).distinct()
+    profile = F.array(*(trait.cast("string") for trait in clues.traits))
+    values = (F.col(name), F.col(period), profile, clues.origin, clues.size)
+    described = described.withColumns(dict(zip(_SIGHTING, values, strict=True)))
     with Scratch(rows.sparkSession) as scratch:
-        known = rows.dropna(subset=[name, period]).distinct()
-        known = materialize(known.withColumns({"_profile": profile, "_size": size}))
-        shared = materialize(_shared_names(known, name, period, len(traits), size_drift))
-        disputed = lookup_join(known, shared.drop("_periods"), [name], "inner")
-        disputed = scratch.keep(_with_size_band(disputed, size_drift).select(*columns, "_profile"))
-        views = scratch.keep(_views(disputed, shared.drop("_sizes"), name, period))
-        matches = scratch.keep(_matches(views, name, period))
-        settled = materialize(_assign(disputed, matches, name, period))
-    sole = lookup_join(known, shared.select(name), [name], "left_anti")
-    sole = sole.select(_fingerprint(name).alias(PERSON), F.lit("name").alias(EVIDENCE), *columns)
-    return sole.unionByName(settled)
-
-
-def _shared_names(known: DataFrame, name: str, period: str, n_traits: int, drift: int) -> DataFrame:
+        known = scratch.keep(described.withColumn("_sighting", _fingerprint(*_SIGHTING)))
+        sightings = scratch.keep(known.select("_sighting", *_SIGHTING).distinct())
+        by_traits = _match_by_traits(sightings, clues, scratch)
+        people = scratch.keep(_split_careers(by_traits, clues))
+        owned = lookup_join(known, people, ["_sighting"]).select(PERSON, EVIDENCE, *rows.columns)
+        return _label_revisions(materialize(owned), period, completeness)
+
+
+def _match_by_traits(sightings: DataFrame, clues: Clues, scratch: Scratch) -> DataFrame:
+    shared = scratch.keep(_shared_names(sightings, clues))
+    sole = lookup_join(sightings, shared.select("_name"), ["_name"], "left_anti")
+    sole = sole.select(*_SEEN, _fingerprint("_name").alias(PERSON), F.lit("name").alias(EVIDENCE))
+    profile = F.array_append("_traits", _size_band(clues).cast("string")).alias("_profile")
+    disputed = lookup_join(sightings, shared.drop("_periods"), ["_name"], "inner")
+    disputed = scratch.keep(disputed.select(*_SEEN, "_name", profile))
+    views = scratch.keep(_views(disputed, shared.drop("_sizes")))
+    return sole.unionByName(_assign(disputed, scratch.keep(_matches(views))))
+
+
+def _shared_names(sightings: DataFrame, clues: Clues) -> DataFrame:
     """The names whose rows contradict each other, with their distinct sizes and periods."""
-    traits = [F.get("_profile", at) for at in range(n_traits)]
+    traits = [F.get("_traits", at) for at in range(len(clues.traits))]
     contradicts = any_of(F.min(trait) != F.max(trait) for trait in traits)
+    grows = F.max("_size") - F.min("_size") > clues.size_drift
     return (
-        known.groupBy(name)
+        sightings.groupBy("_name")
         .agg(
-            (contradicts | (F.max("_size") - F.min("_size") > drift)).alias("_is_shared"),
+            (contradicts | grows).alias("_is_shared"),
             F.sort_array(F.collect_set("_size")).alias("_sizes"),
-            F.collect_set(period).alias("_periods"),
+            F.collect_set("_period").alias("_periods"),
         )
         .where("_is_shared")
         .drop("_is_shared")
     )
 
 
-def _with_size_band(rows: DataFrame, drift: int) -> DataFrame:
-    """Adds a trait: the least size that steps of at most ``drift`` lead to from the row's."""
+def _size_band(clues: Clues) -> Column:
+    """The least of the ``_sizes`` that steps within the drift lead to from the row's own."""
 
     def opens_band(size: Column, at: Column) -> Column:
-        is_apart = (at == 0) | (size - F.get("_sizes", at - 1) > drift)
+        is_apart = (at == 0) | (size - F.get("_sizes", at - 1) > clues.size_drift)
         return is_apart & (size <= F.col("_size"))
 
-    band = F.array_max(F.filter("_sizes", opens_band)).cast("string")
-    return rows.withColumn("_profile", F.array_append("_profile", band))
+    return F.array_max(F.filter("_sizes", opens_band))
 
 
-def _views(disputed: DataFrame, shared: DataFrame, name: str, period: str) -> DataFrame:
+def _views(disputed: DataFrame, shared: DataFrame) -> DataFrame:
     """Each profile as it looks under each pattern of blanks of its name, with its periods."""
-    profiles = disputed.groupBy(name, "_profile").agg(
-        (F.min(period) - CAREER_SLACK).alias("_from"), (F.max(period) + CAREER_SLACK).alias("_to")
+    profiles = disputed.groupBy("_name", "_profile", "_origin").agg(
+        (F.min("_period") - 1).alias("_from"), (F.max("_period") + 1).alias("_to")
     )
     blanks = F.collect_set(F.transform("_profile", F.isnull)).alias("_patterns")
-    names = disputed.groupBy(name).agg(blanks).join(shared, name)
+    names = disputed.groupBy("_name").agg(blanks).join(shared, "_name")
     in_career = F.filter("_periods", lambda at: at.between(F.col("_from"), F.col("_to")))
     view = F.zip_with("_profile", "_pattern", lambda trait, blank: F.when(~blank, trait))
     return (
-        lookup_join(profiles, names, [name], "inner")
+        lookup_join(profiles, names, ["_name"], "inner")
         .withColumn("_periods", in_career)
         .withColumn("_pattern", F.explode("_patterns"))
-        .select(name, "_profile", view.alias("_view"), "_periods")
+        .select("_name", "_profile", "_origin", view.alias("_view"), "_periods")
     )
 
 
-def _matches(views: DataFrame, name: str, period: str) -> DataFrame:
-    """The only ``_person`` that fits a profile: in one period, or at any time (null period)."""
-    partial = views.where(F.col("_view") != F.col("_profile")).select(name, "_view").distinct()
-    people = views.join(partial.toDF(name, "_profile"), [name, "_profile"], "left_anti")
+def _matches(views: DataFrame) -> DataFrame:
+    """Each ``_question`` that only one ``_person`` fits."""
+    partial = views.where(F.col("_view") != F.col("_profile")).select("_name", "_view").distinct()
+    people = views.join(partial.toDF("_name", "_profile"), ["_name", "_profile"], "left_anti")
     return (
-        people.withColumn("_person", _fingerprint(name, "_profile"))
-        .withColumn(period, F.explode(F.concat("_periods", F.array(F.lit(None)))))
-        .groupBy(name, F.col("_view").alias("_profile"), period)
+        people.withColumn("_person", _fingerprint("_name", "_profile"))
+        .withColumn("_period", F.explode(F.concat("_periods", F.array(F.lit(None)))))
+        .withColumn("_origin", F.explode(F.array("_origin", F.lit(None))))
+        .groupBy(_question(F.col("_view"), F.col("_origin"), F.col("_period")).alias("_question"))
         .agg(F.when(F.min("_person") == F.max("_person"), F.min("_person")).alias("_person"))
         .where(F.col("_person").isNotNull())
     )
 
 
-def _assign(disputed: DataFrame, matches: DataFrame, name: str, period: str) -> DataFrame:
-    columns = disputed.drop("_profile").columns
-    timeless = matches.where(F.col(period).isNull()).drop(period)
-    timed, at = matches.withColumnRenamed("_person", "_person_then"), [name, "_profile", period]
-    matched = lookup_join(disputed, timeless, [name, "_profile"])
-    matched = lookup_join(matched, timed, at, hot=hot_keys(disputed, at))
-    person = F.coalesce("_person", "_person_then", _fingerprint(*columns))
+def _assign(disputed: DataFrame, matches: DataFrame) -> DataFrame:
+    """Asks ever narrower questions, and lets answers spread along runs of equal sightings."""
+    origin, period, anything = F.col("_origin"), F.col("_period"), F.lit(None)
+    narrowing = [
+        ("traits", anything, anything),
+        ("origin", origin, anything),
+        ("period", origin, period),
+        ("period", anything, period),
+    ]
+    questions = [
+        F.struct(
+            F.lit(turn).alias("_turn"),
+            F.lit(evidence).alias(EVIDENCE),
+            _question(F.col("_profile"), *known).alias("_question"),
+        )
+        for turn, (evidence, *known) in enumerate(narrowing)
+    ]
+    answer = F.when(F.col("_person").isNotNull(), F.struct("_turn", EVIDENCE, "_person"))
+    alike = ["_name", "_profile", "_origin"]
+    run_number = period - F.dense_rank().over(Window.partitionBy(*alike).orderBy(period))
+    own = F.col("_answer._person")
+    nearby = _nearest(own, Window.partitionBy(*alike, "_run").orderBy(period, "_sighting"))
+    spread = F.when(nearby.isNotNull(), "period").otherwise("unresolved")
+    return (
+        lookup_join(disputed.select("*", F.inline(F.array(*questions))), matches, ["_question"])
+        .groupBy(*disputed.columns)
+        .agg(F.min(answer).alias("_answer"))
+        .withColumn("_run", run_number)
+        .select(
+            *_SEEN,
+            F.coalesce(nearby, _fingerprint(*alike, "_run")).alias(PERSON),
+            F.coalesce(F.col("_answer")[EVIDENCE], spread).alias(EVIDENCE),
+        )
+    )
+
+
+def _split_careers(sightings: DataFrame, clues: Clues) -> DataFrame:
+    """Cuts careers that cannot be one person's. Periods, origins and sizes bound each window."""
+    career, at_once = Window.partitionBy(PERSON), Window.partitionBy(PERSON, "_period")
+    in_order = career.orderBy("_period", "_sighting")
+    rows = sightings.withColumn("_sizes", F.sort_array(F.collect_set("_size").over(career)))
+    rows = rows.withColumn("_band", _size_band(clues))
+    for clue in ("_origin", "_band"):
+        rows = (
+            rows.withColumn("_clash", F.min(clue).over(at_once) != F.max(clue).over(at_once))
+            .withColumn(clue, _nearest(F.col(clue), in_order))
+            .withColumn(f"{clue}_side", F.when(F.bool_or("_clash").over(career), F.col(clue)))
+        )
+    sides = [PERSON, "_origin_side", "_band_side"]
+    side = Window.partitionBy(*sides)
+    step = side.orderBy("_period", "_sighting")
+    away = F.col("_period") - F.lag("_period").over(step) - 1
+    moved = F.col("_origin") != F.lag("_origin").over(step)
+    breaks = (away > clues.longest_break) | (moved & (away > clues.longest_move))
     evidence = (
-        F.when(F.col("_person").isNotNull(), "traits")
-        .when(F.col("_person_then").isNotNull(), "period")
-        .otherwise("unresolved")
+        F.when(F.col("_origin_side").isNotNull() | F.col("_band_side").isNotNull(), "clash")
+        .when(F.bool_or("_breaks").over(side), "gap")
+        .otherwise(F.col(EVIDENCE))
+    )
+    return (
+        rows.withColumn("_breaks", breaks)
+        .withColumn("_stint", F.count_if("_breaks").over(step))
+        .select("_sighting", _fingerprint(*sides, "_stint").alias("_id"), evidence.alias(EVIDENCE))
+        .withColumnRenamed("_id", PERSON)
+    )
+
+
+def _label_revisions(rows: DataFrame, period: str, completeness: Column) -> DataFrame:
+    standing = F.struct(completeness.alias("completeness"), F.xxhash64(*rows.columns).alias("draw"))
+    revised = (
+        rows.groupBy(PERSON, period)
+        .agg(F.count("*").alias("_versions"), F.max(standing).alias("_best"))
+        .where(F.col("_versions") > 1)
+    )
+    return lookup_join(rows, materialize(revised), [PERSON, period]).select(
+        *rows.columns,
+        F.col("_best").isNotNull().alias("is_revision"),
+        F.coalesce(F.col("_best") == standing, F.lit(True)).alias("is_preferred"),
     )
-    return matched.select(person.alias(PERSON), evidence.alias(EVIDENCE), *columns)
 
 
-def _fingerprint(*columns: str) -> Column:
+def _nearest(value: Column, order: WindowSpec) -> Column:
+    """The row's own value, else the last one before it, else the first one after it."""
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.coalesce(F.last(value, True).over(order), F.first(value, True).over(whole))
+
+
+def _question(profile: Column, origin: Column, period: Column) -> Column:
+    """Who of this name has the profile, and the origin and the period unless they are null?"""
+    return _fingerprint("_name", profile.alias("is"), origin.alias("from"), period.alias("in"))
+
+
+def _fingerprint(*columns: Column | str) -> Column:
     return F.md5(F.to_json(F.struct(*columns)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from annals.basketball.model import DIMENSION, FIRST_SEASON, LAST_SEASON, PLAYERS
 from annals.functions.text import inches
 from annals.operators.graph import connected_groups, follow_chains
-from annals.operators.namesakes import split_namesakes
+from annals.operators.namesakes import Clues, split_namesakes
 from annals.operators.profiling import spelling_variants
 from annals.operators.scd2 import scd2_from_facts
 from annals.operators.skew import lookup_join
@@ -65,8 +65,9 @@ def merged_identity_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def namesake_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct season row with an id for the person behind its name.
 
-    People of one name differ in college, draft or height; a person's own height is remeasured
-    by an inch at most. Snapshots keyed by ``person_id`` keep their careers apart.
+    People of one name differ in college, draft, country, height or era. Of the revisions of one
+    season, that with the most games is preferred, and snapshots of the preferred rows by
+    ``person_id`` keep all careers apart and whole.
     """
 
     def comparable(name: str) -> Column:
@@ -74,5 +75,6 @@ def namesake_split(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(tidy != "", tidy)
 
     traits = [comparable(name) for name in ("college", "draft_year", "draft_number")]
-    seasons, height = read(spark, data_dir, "player_seasons"), inches(F.col("height"))
-    return split_namesakes(seasons, "player_name", "season", traits, height, size_drift=1)
+    clues = Clues(traits, origin=comparable("country"), size=inches(F.col("height")))
+    seasons = read(spark, data_dir, "player_seasons")
+    return split_namesakes(seasons, "player_name", "season", clues, completeness=F.col("gp"))

@@ -1,6 +1,7 @@
 """Splitting namesakes, on cases built by hand and on players whose names are hidden."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from annals.basketball.model import SEASON_SCHEMA
 from annals.queries.identity import namesake_split
@@ -39,6 +40,63 @@ def test_rows_go_to_the_person_whom_their_evidence_fits(spark, tmp_path, as_on_a
     assert len(pairs) == result.person_id.nunique() == 6
 
 
+def undrafted(year, country, height="6-6", college=None, games=50):
+    return ("Sam", height, college, country, "Undrafted", "Undrafted", year, games, 1.0, None, None)
+
+
+CAREERS = {
+    "two countries in one season": [
+        [undrafted(2000, "X"), undrafted(2001, "X")],
+        [undrafted(2001, "Y"), undrafted(2002, "Y"), undrafted(2003, None)],
+    ],
+    "a gap of 26 years": [[undrafted(1996, "X")], [undrafted(2022, "X")]],
+    "another country after a long break": [[undrafted(1996, "X")], [undrafted(2003, "Y")]],
+    "a move and a comeback": [[undrafted(1996, "X"), undrafted(1997, "Y"), undrafted(2004, "Y")]],
+    "rows without a college that follow a career": [
+        [undrafted(year, "X", college="North") for year in (1996, 1997)],
+        [undrafted(2009, "X", college="South"), *(undrafted(at, "X") for at in (2010, 2011, 2012))],
+    ],
+    "a row that only its country places": [
+        [undrafted(2000, "X", college="North")],
+        [undrafted(2000, "Y", college="South"), undrafted(2003, "Y")],
+    ],
+}
+
+
+def test_countries_clashes_and_gaps_tell_people_apart(spark, tmp_path):
+    people = [(case, career) for case, careers in CAREERS.items() for career in careers]
+    rows = [(case, *row[1:]) for case, career in people for row in career]
+    result = split(spark, tmp_path, rows)
+    found = [
+        (*set(person.player_name), sorted(zip(person.season, person.country.fillna(""))))
+        for _, person in result.groupby("person_id")
+    ]
+    expected = [(case, [(row[6], row[3] or "") for row in career]) for case, career in people]
+    assert sorted(found) == sorted(expected)
+    assert result.is_preferred.all() and not result.is_revision.any()
+
+
+def test_of_revisions_the_one_with_most_games_is_preferred(spark, tmp_path):
+    rows = [undrafted(2000, "X", games=games) for games in (40, 82, None)] + [undrafted(2001, "X")]
+    result = split(spark, tmp_path, rows)
+    assert result.person_id.nunique() == 1
+    assert sorted(result[result.is_preferred].gp) == [50, 82]
+    assert list(result[~result.is_revision].season) == [2001]
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
+def test_on_uncleaned_rows_a_season_repeats_only_as_revisions(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    result = namesake_split(spark, folder).toPandas()
+    keyed = "SELECT DISTINCT * FROM player_seasons WHERE player_name NOTNULL AND season NOTNULL"
+    assert len(result) == len(connect(folder).sql(keyed))
+    seasons = result.groupby(["person_id", "season"])
+    assert (result.is_revision == (seasons.season.transform("size") > 1)).all()
+    assert (seasons.is_preferred.sum() == 1).all()
+    countries = result.country.str.lower().str.strip().replace("", None)
+    assert countries.groupby([result.person_id, result.season]).nunique().max() == 1
+
+
 def test_players_who_are_given_one_name_are_told_apart_again(spark, medium_tables, tmp_path):
     # Three players at a time share a made-up name, and the games column carries who is who.
     disguised = f"""
