@@ -11,7 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from types import ModuleType
-from typing import get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -37,28 +37,51 @@ def ready_made_queries() -> dict[str, Callable]:
     return {name: query for module in modules for name, query in _functions_of(module).items()}
 
 
-def _write_query(spark: SparkSession, name: str, data: str, output: str) -> None:
-    ready_made_queries()[name](spark, data).write.parquet(output)
+def _write_query(spark: SparkSession, query: Callable, data: str, output: str, **chosen) -> None:
+    query(spark, data, **chosen).write.parquet(output)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="annals", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in _functions_of(jobs).items():
-        command = commands.add_parser(name.replace("_", "-"), help=job.__doc__.splitlines()[0])
+        command = commands.add_parser(name.replace("_", "-"), help=_summary(job))
         command.set_defaults(run=job)
-        for parameter, kind in get_type_hints(job).items():
-            if parameter not in ("spark", "return"):
-                command.add_argument(f"--{parameter}", type=kind, required=True)
-    command = commands.add_parser("query", help="Writes the result of a ready-made query.")
-    command.set_defaults(run=_write_query)
-    names = sorted(ready_made_queries())
-    command.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
-    command.add_argument("--data", required=True, help="the folder of the input tables")
-    command.add_argument("--output", required=True, help="a new folder for the Parquet result")
+        _add_options(command, job)
+    group = commands.add_parser("query", help="Writes the result of a ready-made query.")
+    names = group.add_subparsers(required=True, metavar="name")
+    for name, query in sorted(ready_made_queries().items()):
+        command = names.add_parser(name, help=_summary(query))
+        command.set_defaults(run=_write_query, query=query)
+        command.add_argument("--data", required=True, help="the folder of the input tables")
+        command.add_argument("--output", required=True, help="a new folder for the Parquet result")
+        _add_options(command, query)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    """One option per parameter, which is required unless the parameter has a default."""
+    hints = get_type_hints(function)
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name in ("spark", "data_dir"):
+            continue
+        flag, hint = f"--{name.replace('_', '-')}", hints[name]
+        if hint is bool:
+            command.add_argument(flag, action="store_true")
+            continue
+        command.add_argument(
+            flag,
+            type=next(iter(get_args(hint)), hint),
+            nargs="+" if get_origin(hint) is tuple else None,
+            required=parameter.default is parameter.empty,
+            default=parameter.default,
+        )
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("%", "%%")
+
+
 def _functions_of(module: ModuleType) -> dict[str, Callable]:
     return {
         name: function

@@ -41,6 +41,17 @@ def flatten_history(
     return chosen.select(*spec.keys, F.inline(spec.history_col))
 
 
+def distinct_facts(snapshots: DataFrame, spec: CumulativeSpec, period: int) -> DataFrame:
+    """``flatten_history`` without undated elements, and with the last of those that share a date."""
+    periods = history_values(spec, spec.period)
+
+    def is_last_of_its_period(item: Column, at: Column) -> Column:
+        return F.array_position(F.reverse(periods), item[spec.period]) == F.size(periods) - at
+
+    tidy = F.filter(spec.history_col, is_last_of_its_period)
+    return flatten_history(snapshots.withColumn(spec.history_col, tidy), spec, period)
+
+
 def history_elements(
     snapshot: DataFrame, spec: CumulativeSpec, *carried: Column | str
 ) -> DataFrame:

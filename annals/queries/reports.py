@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from annals.basketball.model import DIMENSION, FIRST_SEASON, LAST_SEASON, PLAYERS, SCORING
 from annals.functions.history import history_length
 from annals.operators import population
-from annals.operators.histories import performance
-from annals.operators.ranking import PLACE, top_overall, top_per_group
+from annals.operators.histories import distinct_facts, performance
+from annals.operators.ranking import PLACE, top_overall, top_per_group, with_ranks
 from annals.operators.scd2 import build_scd2
 from annals.queries.inputs import read, season_facts
 
@@ -105,3 +105,13 @@ def career_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = season_facts(spark, data_dir)
     curves = population.survival_curves(facts, PLAYERS, FIRST_SEASON, LAST_SEASON)
     return curves.withColumnsRenamed({"first_tier": "first_class", "age": "career_year"})
+
+
+def league_standing_report(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON, player: str | None = None
+) -> DataFrame:
+    """Where everyone, or one player, ranked in the league in each season of one snapshot."""
+    league = distinct_facts(read(spark, data_dir, "players"), PLAYERS, season)
+    shown = league if player is None else league.where(F.col("player_name") == player)
+    ranked = with_ranks(shown, league, "season", ("pts", "reb", "ast"))
+    return ranked.withColumnRenamed("group_size", "n_players")

@@ -1,6 +1,6 @@
 """The results of ``reports`` in DuckDB SQL."""
 
-from annals.queries.inputs_sql import FLAT_PLAYERS, SEASONS, class_of, periods, runs
+from annals.queries.inputs_sql import ELEMENTS, FLAT_PLAYERS, SEASONS, class_of, periods, runs
 
 _MOVES = """(
     SELECT a.scoring_class AS from_class, a.isactive AS from_active,
@@ -110,3 +110,16 @@ CAREER_SURVIVAL = f"""
         SELECT first_class, career_year, count(*) AS n_at_risk,
             count(*) FILTER (ended AND years = career_year) AS n_ended
         FROM careers JOIN {periods(1, 27, "career_year")} ON career_year <= years GROUP BY ALL)"""
+
+_RANKS = ", ".join(
+    f"if({stat} IS NULL, NULL, rank() OVER (PARTITION BY season ORDER BY {stat} DESC NULLS LAST))"
+    f" AS {stat}_rank"
+    for stat in ("pts", "reb", "ast")
+)
+
+LEAGUE_STANDING_REPORT = f"""
+    SELECT player_name, season, gp, pts, reb, ast,
+        count(*) OVER (PARTITION BY season) AS n_players, {_RANKS}
+    FROM (
+        FROM {ELEMENTS} WHERE current_season = 2022 AND season IS NOT NULL
+        QUALIFY history_pos = max(history_pos) OVER (PARTITION BY player_name, season))"""

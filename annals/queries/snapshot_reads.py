@@ -21,9 +21,12 @@ def current_state(spark: SparkSession, data_dir: str, season: int = LAST_SEASON)
     return histories.current_state(read(spark, data_dir, "players"), PLAYERS, season)
 
 
-def flatten_history(spark: SparkSession, data_dir: str, season: int = 2000) -> DataFrame:
-    """One snapshot's histories as one row per player and season played."""
-    return histories.flatten_history(read(spark, data_dir, "players"), PLAYERS, season)
+def flatten_history(
+    spark: SparkSession, data_dir: str, season: int = 2000, player: str | None = None
+) -> DataFrame:
+    """One snapshot's histories, or one player's, as one row per player and season played."""
+    chosen = None if player is None else F.col("player_name") == player
+    return histories.flatten_history(read(spark, data_dir, "players"), PLAYERS, season, chosen)
 
 
 def player_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@ import json
 
 import pytest
 
+from annals.basketball.model import PLAYERS
 from annals.cli import main
+from annals.operators.constraints import ConstraintError
+from annals.operators.cumulative import backfill
 from annals.plans.dimension import PUBLISHED
 from annals.plans.facts import DELIVERED
+from annals.plans.snapshots import import_snapshots
+from annals.queries.inputs import table_path
 from tests.helpers import bag
 from tests.league import VERSION_1999, VERSION_2000, seasons
 
@@ -20,9 +25,10 @@ def test_a_warehouse_is_built_advanced_and_published(spark, warehouse, tmp_path,
     folders = ["--source", source, "--target", warehouse.folder]
     main(["seasons-to-dimension", *folders, "--first", "1996", "--last", "1999"])
     report = json.loads(capsys.readouterr().out)
-    assert report == {"accepted": 12, "quarantined": 0, "copies_removed": 0}
+    assert report == dict(accepted=12, quarantined=0, copies_removed=0, out_of_range=4, erased=0)
     main(["close-season", *folders, "--season", "2000"])
-    main(["publish", "--target", warehouse.folder, "--version", "2000"])
+    main(["publish", "--target", warehouse.folder, "--version", "2000", "--name", "published"])
+    assert spark.table("published").count() == len(VERSION_2000)
     assert bag(warehouse.dimension.read([2000])) == bag(VERSION_2000)
     assert warehouse.table(PUBLISHED).read().where("is_current").count() == 6
 
@@ -61,3 +67,24 @@ def test_a_query_is_written_to_a_new_folder_only(spark, small_tables, tmp_path):
     assert spark.read.parquet(output).columns == ["first_season", "last_season"]
     with pytest.raises(Exception, match="already exists"):
         main(command)
+
+
+def test_a_report_can_be_had_for_one_player_and_season(spark, tmp_path):
+    def run(query):
+        folders = ["--data", str(tmp_path), "--output", str(tmp_path / query)]
+        main(["query", query, *folders, "--season", "1998", "--player", "Di"])
+        return spark.read.parquet(str(tmp_path / query))
+
+    backfill(seasons(spark), PLAYERS, 1996, 2000).write.parquet(table_path(tmp_path, "players"))
+    flat = run("flatten_history").select("player_name", "season", "pts")
+    assert bag(flat) == bag([("Di", 1997, 12.0), ("Di", 1998, 16.0)])
+    standing = run("league_standing_report").select("season", "n_players", "pts_rank", "reb_rank")
+    assert bag(standing) == bag([(1997, 4, 3, 1), (1998, 3, 2, 1)])
+
+
+def test_building_the_dimension_can_refuse_an_unknown_class(spark, warehouse):
+    spoiled = backfill(seasons(spark), PLAYERS, 1996, 2000).replace("star", "elite")
+    import_snapshots(warehouse, spoiled, PLAYERS)
+    with pytest.raises(ConstraintError, match="unknown_label"):
+        main(["build-dimension", "--target", warehouse.folder, "--season=2000", "--check-labels"])
+    assert warehouse.dimension.read().isEmpty()
