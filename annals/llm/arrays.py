@@ -47,6 +47,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """``np.unique`` by sorting, which is several times faster on hashes."""
+    values = np.sort(values)
+    return np.concatenate((values[:1], values[1:][values[1:] != values[:-1]]))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings end to end, and the offsets between them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

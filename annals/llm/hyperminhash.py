@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from annals.llm.arrays import GOLDEN, hash_strings, mix, split_words, text_portions
+from annals.llm.arrays import GOLDEN, hash_strings, mix, sorted_set, split_words, text_portions
 
 BUCKET_BITS = 7
 REGISTERS = 1 << BUCKET_BITS
@@ -71,8 +71,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
             hashes = hashes * GOLDEN + spaced[step : step + len(hashes)]
         hashes, start = mix(hashes), 0
         for length in lengths.tolist():
-            own = np.sort(hashes[start : start + max(length - words + 1, min(length, 1))])
-            sets.append(np.concatenate((own[:1], own[1:][own[1:] != own[:-1]])))
+            sets.append(sorted_set(hashes[start : start + max(length - words + 1, min(length, 1))]))
             start += length + words
     return sets
 

@@ -47,7 +47,8 @@ def fit_ordinal(
     (Perkins, Lacker and Theiler, "Grafting"). Long texts thus gather no noise from the thousands
     of words that say nothing. Without rows, the thresholds stay evenly spaced around 0.
     """
-    names, columns, support = np.unique(features, return_inverse=True, return_counts=True)
+    names, support = np.unique(features, return_counts=True)
+    columns = np.searchsorted(names, features)
     weights, admitted = np.zeros(len(names)), np.zeros(len(names), bool)
     steps = np.append(1 - n_grades / 2, np.zeros(n_grades - 2))
     for remaining in range(passes if len(grades) else -1, -1, -1):

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.arrays import GOLDEN, hash_strings, mix, sliced, split_words
+from annals.llm.arrays import GOLDEN, hash_strings, mix, sliced, sorted_set, split_words
 from annals.llm.ordinal import OrdinalModel, fit_ordinal
 from annals.llm.runtime import Batches, Columns, map_batches, texts_of
 
@@ -20,6 +20,7 @@ MAX_TRAINING_ROWS = 16_000
 
 _HALF = np.uint64(32)
 _LEVELS = 8
+_STEM_CHARS = 5
 
 
 def fit_quality(
@@ -46,7 +47,7 @@ def fit_quality(
     examples = map_batches(rated, _examples, "doc_id bigint, grade int, features array<int>")
     table = examples.orderBy(F.xxhash64("doc_id", "features")).limit(max_rows).toArrow()
     features = table["features"].combine_chunks()
-    rows = pc.list_parent_indices(features).to_numpy()
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), features.value_lengths())
     return fit_ordinal(rows, features.flatten().to_numpy(), table["grade"].to_numpy(), n_grades)
 
 
@@ -69,22 +70,23 @@ def grade_documents(
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, 32-bit feature) pairs, sorted by text.
 
-    A text has a feature for each of its words, without case and outer punctuation. It also has
-    one for every eighth that it reaches of several shares: of words in capitals, words with
-    punctuation, symbols that stand alone, and words and word pairs that repeat.
+    A text has a feature for each of its words, without case and outer punctuation, and for their
+    stems. It also has one for every eighth that it reaches of several shares: of words in capitals,
+    words with punctuation, symbols that stand alone, and words and word pairs that repeat.
     """
     owners, entries, vocabulary = split_words(texts)
     cores = pc.ascii_trim(vocabulary, string.punctuation)
     core_sizes = pc.binary_length(cores).to_numpy()
     marks = pc.binary_length(vocabulary).to_numpy() - core_sizes
-    words = hash_strings(pc.utf8_lower(cores))[entries]
+    lowered = pc.utf8_lower(cores)
+    words = hash_strings(lowered)[entries]
+    stems = hash_strings(pc.utf8_slice_codeunits(lowered, 0, _STEM_CHARS))[entries]
     follows = np.diff(owners, prepend=-1) == 0
     previous = np.where(follows, np.roll(words, 1), np.uint64(0))
     lengths = np.bincount(owners, minlength=len(texts))
 
     def distinct(hashes: np.ndarray) -> np.ndarray:
-        pairs = np.sort(owners.astype(np.uint64) << _HALF | hashes >> _HALF)
-        return pairs[np.diff(pairs, prepend=~pairs[:1]) != 0]
+        return sorted_set(owners.astype(np.uint64) << _HALF | hashes >> _HALF)
 
     def repeats(pairs: np.ndarray) -> np.ndarray:
         return lengths - np.bincount((pairs >> _HALF).astype(np.intp), minlength=len(texts))
@@ -92,7 +94,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     def count(flags: np.ndarray) -> np.ndarray:
         return np.bincount(owners[flags], minlength=len(texts))
 
-    found = [distinct(words)]
+    found = [distinct(words), distinct(stems)]
     counts = (
         lengths,
         count(pc.utf8_is_upper(cores).to_numpy(zero_copy_only=False)[entries]),
@@ -108,7 +110,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows, levels = np.nonzero(reached[:, None] > np.arange(_LEVELS))
         names = mix((measure * _LEVELS + levels + 1).astype(np.uint64))
         found.append(rows.astype(np.uint64) << _HALF | names >> _HALF)
-    pairs = np.sort(np.concatenate(found))
+    pairs = sorted_set(np.concatenate(found))
     return (pairs >> _HALF).astype(np.intp), pairs.astype(np.int32)
 
 

@@ -26,7 +26,7 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,12 +56,11 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grades each document from junk (0) over fluent but toxic (1) to clean (2), and keeps those
-    that are probably clean."""
+    """Grades each document as toxic (0), junk (1) or clean (2), and keeps the probably clean."""
     documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     grade = (
-        F.when(labels.quality == 0, JUNK)
-        .when(labels.toxic == 1, TOXIC)
+        F.when(labels.toxic == 1, TOXIC)
+        .when(labels.quality == 0, JUNK)
         .when((labels.quality == 1) & (labels.toxic == 0), CLEAN)
     )
     ratings = labels.where(~held_out()).select("doc_id", grade.alias("grade"))
