@@ -15,18 +15,24 @@ from annals.operators.skew import hot_keys, lookup_join
 from annals.sources.scratch import Scratch, materialize
 
 
-def connected_groups(links: DataFrame, source: str, target: str) -> DataFrame:
+def connected_groups(
+    links: DataFrame, source: str, target: str, ordered_passes: int = 0
+) -> DataFrame:
     """Each linked ``node``, with the ``least`` node and the ``size`` of its connected group.
 
     Each pass merges every node into the neighbour that draws the lowest hash. That removes a
     steady share of the nodes whatever the shape of the graph, so all passes together cost about
     twice the first (Boegeholz, Brand and Todor, "In-database connected component analysis").
+
+    In the first ``ordered_passes`` the least neighbour wins instead. That does little for long
+    chains, but settles at once the links that already point at the least node near them.
     """
     pairs = links.select(F.col(source).alias("node"), F.col(target).alias("other")).dropna()
     with Scratch(links.sparkSession) as scratch:
         merges, edges = [], pairs
         for seed in count():
-            merges.append(scratch.keep(_choose_leaders(edges, seed)))
+            leaders = _choose_leaders(edges, None if seed < ordered_passes else seed)
+            merges.append(scratch.keep(leaders))
             edges = scratch.keep(_contract(edges, merges[-1]))
             if edges.isEmpty():
                 break
@@ -66,11 +72,12 @@ def follow_chains(steps: DataFrame, source: str, target: str) -> DataFrame:
         return materialize(ends)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int | None) -> DataFrame:
     """For each node, its ``degree`` and the ``leader`` among itself and its neighbours."""
 
     def draw(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("name"))
+        lot = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), name)
+        return F.struct(lot.alias("hash"), F.col(name).alias("name"))
 
     lower = F.least(draw("node"), draw("other"))
     ends = edges.select(lower.alias("_lower"), F.explode(F.array("node", "other")).alias("node"))
