@@ -33,6 +33,8 @@ MAX_LINK_SHARE = 0.7
 
 _LAYOUT_FLAG = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[a-z]+")
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 
 class Zone(IntEnum):
@@ -65,7 +67,7 @@ def parse_page(html: str | None) -> Page:
     is one. Outside an article, so is a line of links. Prose inside an article is vouched for.
     """
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     reader.close()
     lines = []
     for text, element, link_share in reader.blocks:
@@ -108,8 +110,8 @@ def _lengths(own: list[Hashable], other: list[Hashable]) -> np.ndarray:
             frequent[line] = mask
         hits = unmatched & mask
         unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-    steps = np.frombuffer((unmatched ^ everything).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
-    bits = np.unpackbits(steps, count=len(other), bitorder="little")
+    steps = (unmatched ^ everything).to_bytes(len(other) // 8 + 1, "little")
+    bits = np.unpackbits(np.frombuffer(steps, np.uint8), count=len(other), bitorder="little")
     return np.append(0, np.cumsum(bits, dtype=np.int64))
 
 

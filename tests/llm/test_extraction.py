@@ -28,7 +28,9 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a, b):
         if not a or not b:
             return 0
-        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        if a[0] == b[0]:
+            return 1 + longest(a[1:], b[1:])
+        return max(longest(a[1:], b), longest(a, b[1:]))
 
     places, rest = aligned(own, other), iter(other)
     assert len(set(places)) == longest(own, other)
@@ -46,8 +48,10 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<ul><li><a>m</a><li><a>n</a></ul><p>see <a>it</a><button>b</button>", ["see it"]),
         ("<form><main><p>x<p hidden>h</main></form>", ["x"]),
         ("<![bogus]></div></p>x", ["x"]),
+        ("x&#" + "1" * 5_000 + ";", ["x\N{REPLACEMENT CHARACTER}"]),
         ("outside<article></article>", []),
     ],
+    ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
 def test_markup_rules_out_what_is_not_content(html, lines):
     assert [line.text for line in parse_page(html).lines if not line.ruled_out] == lines
