@@ -150,7 +150,7 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 def _windows(
     texts: DataFrame, kept: list[str], rules: MatchRules, with_slots: bool = False
 ) -> DataFrame:
-    """A row for each position ``at``: the hash of its ``window`` and the hashed ``values`` in it."""
+    """A row for each position ``at``: the hash of its ``window`` and its hashed ``values``."""
     written = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
     lowered = F.split(F.lower(F.array_join("written", " ")), " ")
     count = F.greatest(F.size("template") - rules.window + 1, F.lit(0))

@@ -36,7 +36,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need at least one word, and a similarity of 1 to 100 percent")
+            raise ValueError("shingles need a word or more, and a similarity of 1 to 100 percent")
 
     @property
     def band_width(self) -> int:

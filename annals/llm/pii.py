@@ -265,8 +265,8 @@ def _running_sums(values: Column) -> Column:
     """Prefix sums of a non-empty array by doubling, in ``n log n`` steps rather than ``n ** 2``."""
 
     def doubled(sums: Column, level: Column) -> Column:
-        stride = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda total, at: total + F.nvl(F.get(sums, at - stride), F.lit(0)))
+        stride, zero = F.pow(F.lit(2), level).cast("int"), F.lit(0)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), zero))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, doubled)
 

@@ -26,7 +26,7 @@ _STEM_CHARS = 5
 def fit_quality(
     documents: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int = MAX_TRAINING_ROWS
 ) -> OrdinalModel:
-    """Learns the ``grade`` (0 to ``n_grades - 1``, higher is better) that ratings give a ``doc_id``.
+    """Learns the ``grade`` (from 0, higher is better) that the ratings give each ``doc_id``.
 
     The model is fitted on at most ``max_rows`` rated documents, chosen by a hash of their id;
     that bounds what is broadcast and collected. Ratings that are null or out of range are passed

@@ -6,7 +6,8 @@ EXACT_TOP_K = """
         FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
     scored AS (
         SELECT q.vec_id AS query_id, c.vec_id,
-            CAST(coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0) AS BIGINT) AS score
+            CAST(coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0) AS BIGINT)
+                AS score
         FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND c.vec_id <> q.vec_id)
     SELECT query_id,
         CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER)
@@ -17,14 +18,17 @@ EXACT_TOP_K = """
 NEAR_DUPLICATES = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     placed AS (
-        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        SELECT doc_id, len(words) AS n, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
         FROM worded),
     shingles AS (
-        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+        SELECT DISTINCT doc_id,
+            concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
         FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
         QUALIFY place <= greatest(n - 2, 1)),
     sizes AS (

@@ -26,6 +26,7 @@ _CANDIDATES_AT_ONCE = 2048
 # Above this share of survivors, a matrix product is cheaper than gathering the pairs.
 _COMPACT_BELOW = 1 / 16
 _LONG = np.iinfo(np.int64)
+_integer_roots = np.frompyfunc(math.isqrt, 1, 1)
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -154,7 +155,7 @@ def _lay_out(*sides: pa.ChunkedArray) -> list[_Columns]:
         values = values.reshape(blocks, BLOCK_DIMENSIONS, len(matrix))
         mass = (values * values).sum(axis=1)
         remaining = mass.sum(axis=0) - np.cumsum(mass, axis=0)
-        roots = np.floor(np.sqrt(remaining)) if small else np.frompyfunc(math.isqrt, 1, 1)(remaining)
+        roots = np.floor(np.sqrt(remaining)) if small else _integer_roots(remaining)
         laid_out.append(_Columns(values, roots + (roots * roots < remaining)))
     return laid_out
 

@@ -16,7 +16,8 @@ ORIGINAL = QUESTION.format("Ana", 3, "miles", 12, "Bo", "Ana", "Bo", 3, "miles",
 CHANGED = QUESTION.format("Émile", "4.5", "km", "seven", "Di", "Émile", "Di", "4.5", "km", "Émile")
 MUDDLED = QUESTION.format("Cy", 4, "km", 9, "Di", "Ed", "Flo", 8, "hours", "Gus")
 FIGURES = " ".join(map(str, range(100, 120)))
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, FIGURES), (3, None), (4, "too short"), (None, prose(5, 9))]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, FIGURES), (3, None), (4, "too short")]
+ITEMS += [(None, prose(5, 9))]
 
 
 @pytest.fixture

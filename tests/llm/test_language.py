@@ -39,7 +39,8 @@ def test_scores_are_those_of_plain_naive_bayes(spark):
 
     def weight(language, prior):
         seen, total = counts[language], counts[language].total() + 0.5 * len(known)
-        return prior * math.prod((seen[g] + 0.5) / total for g in grams("cb bz") if g in known) ** 0.5
+        chances = ((seen[gram] + 0.5) / total for gram in grams("cb bz") if gram in known)
+        return prior * math.sqrt(math.prod(chances))
 
     fitted = fit_languages(frame(spark, rows, "text string, lang string"), NgramHasher(order=2))
     _, guess, _ = fitted.predict(pa.array(["ab", "CB,  bz!", "ab"])).to_pylist()

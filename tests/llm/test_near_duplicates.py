@@ -15,7 +15,8 @@ def sketch_pairs(count, shared, own):
     """Sketches of ``count`` pairs of random sets, with the size of each set."""
     hashes = np.random.default_rng(0).integers(0, 2**64, (count, shared + 2 * own), np.uint64)
     sides = (hashes[:, : shared + own], hashes[:, own:])
-    return *(hyperminhash.sketch(list(np.sort(side))) for side in sides), np.full(count, shared + own)
+    left, right = (hyperminhash.sketch(list(np.sort(side))) for side in sides)
+    return left, right, np.full(count, shared + own)
 
 
 def variants(seed, words, count, edits):
@@ -47,7 +48,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile_nodes, words,
     numbered = [f"w{number}" for number in range(400)]
     chain = [" ".join(numbered[at : at + 100]) for at in range(100, 300, 7)]
     at_the_limit = [" ".join(numbered[:22]), " ".join(numbered[:19]), " ".join(numbered[4:22])]
-    short = [None, "", " ", "a", "A\t", "a b", "a\x0bB", "a\xa0b", "É", "é", "a a a a a a", "a " * 9]
+    short = [None, "", " ", "a", "A\t", "a b", "a\x0bB", "a\xa0b", "É", "é", "a " * 6, "a " * 9]
     clouds = [*variants(1, 60, 120, 5), *variants(2, 300, 30, 3), *variants(3, 12, 20, 2)]
     texts = [*chain, *at_the_limit, *short, *clouds]
     random.Random(0).shuffle(texts)
