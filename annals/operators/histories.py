@@ -42,7 +42,7 @@ def flatten_history(
 
 
 def distinct_facts(snapshots: DataFrame, spec: CumulativeSpec, period: int) -> DataFrame:
-    """``flatten_history`` without undated elements, and with the last of those that share a date."""
+    """``flatten_history`` without undated elements, and with only the last of each period."""
     periods = history_values(spec, spec.period)
 
     def is_last_of_its_period(item: Column, at: Column) -> Column:

@@ -133,5 +133,6 @@ def read_version(warehouse: Warehouse, version: int) -> DataFrame:
 
 def _sift(warehouse: Warehouse, rows: DataFrame, scd: ScdSpec, version: int) -> DataFrame:
     """Returns the usable rows, and adds the others to those quarantined for the version."""
-    warehouse.add_to_quarantine("dimension", str(version), scd2.unusable_records(rows, scd, version))
+    unusable = scd2.unusable_records(rows, scd, version)
+    warehouse.add_to_quarantine("dimension", str(version), unusable)
     return scd2.usable_records(rows, scd, version)

@@ -28,7 +28,8 @@ def point_name_at(
         part = f"SELECT {columns} FROM parquet.{_quoted(path)}"
         if partition_by:
             listed = ("NULL" if value is None else int(value) for value in values)
-            part += " WHERE " + " OR ".join(f"{_quoted(partition_by)} <=> {each}" for each in listed)
+            tests = (f"{_quoted(partition_by)} <=> {value}" for value in listed)
+            part += f" WHERE {' OR '.join(tests)}"
         parts.append(part)
     spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} AS {' UNION ALL '.join(parts)}")
 

@@ -171,7 +171,7 @@ def test_a_batch_writes_rows_of_its_own_players_only(warehouse, deliver):
 
 
 @pytest.mark.parametrize(("chosen", "expected"), [(None, 64), (3, 3)])
-def test_state_is_cut_as_the_session_or_the_caller_says(spark, warehouse, deliver, chosen, expected):
+def test_state_is_cut_as_session_or_caller_say(spark, warehouse, deliver, chosen, expected):
     def run(number, options):
         lines = games.lines_once(deliver([line(number, 0)], GAME_LINE_SCHEMA), ["player_name"])
         job = start_stream(warehouse, "lines", lines, lambda *_: None, options)
