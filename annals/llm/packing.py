@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.runtime import Batches, Columns, map_batches, texts_of
-from annals.llm.tokens import Encoder, share_tokenizer
+from annals.llm.tokens import encoder_for, share_tokenizer
 
 _ID_BYTES = 4
 _TOKENS_PER_BATCH = 1 << 20
@@ -127,7 +127,7 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 def _pack_partition(
     packer: HarmonicPacker, tokenizer: Broadcast[str], end_id: int, batches: Batches
 ) -> Iterator[Columns]:
-    encoded = Encoder(tokenizer.value).documents(batches, end_id)
+    encoded = encoder_for(tokenizer.value).documents(batches, end_id)
     packed = packer.pack(Piece(doc_id, 0, len(ids), ids) for doc_id, ids in encoded)
     next_id = TaskContext.get().partitionId() << 32
     padding = np.full(packer.capacity, end_id, "<u4")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from annals.llm.arrays import portions
 from annals.llm.runtime import RELEASE_SHUFFLES, Batches, Columns, map_batches, texts_of
-from annals.llm.tokens import Encoder, share_tokenizer
+from annals.llm.tokens import encoder_for, share_tokenizer
 from annals.session import overriding
 from annals.sources.folders import Folder
 
@@ -132,9 +132,10 @@ def _write_shard(
     files.create_dir(root)
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
+    encoded = encoder_for(tokenizer.value).documents(chain([first], batches), end_id)
     index, offset, tokens = [], 0, 0
     with files.open_output_stream(f"{root}/{name}.records", buffer_size=_BUFFER_BYTES) as stream:
-        for doc_id, ids in Encoder(tokenizer.value).documents(chain([first], batches), end_id):
+        for doc_id, ids in encoded:
             width = 2 if ids.max() < 1 << 16 else 4
             heading = _HEADING.pack(doc_id is not None, doc_id or 0, width)
             size = stream.write(frame(heading + ids.astype(f"<u{width}").tobytes()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +23,8 @@ _ENCODED_AT_ONCE = 4 << 20
 _WORDS_PER_CALL_BYTES = 1 << 13
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
 _PROBE = "It's a  test of the \n 12 word-ends,  é ́ and so on . "
 
 
@@ -38,17 +41,22 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Pre-tokenizers start a new token at a space that follows anything but white space. Texts are
-    cut there, and the ids of the resulting words are remembered, in bounded memory. A tokenizer
-    that encodes a probe differently when it is cut gets its texts whole.
+    Pre-tokenizers start a new token at a space that follows anything but white space, and at
+    punctuation that follows a letter. Texts are cut there, and the ids of the resulting words are
+    remembered, in bounded memory. A tokenizer that encodes a probe differently when it is cut
+    gets its texts whole.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = _load(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._forget()
         self._cuts = self._tokenizer.pre_tokenizer is not None
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cuts &= self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self._cuts &= self.encode(pa.array([probe]))[0].tolist() == whole
 
     def documents(self, batches: Batches, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
         """The ``doc_id`` of each row, and the ids of its ``text`` followed by ``end_id``."""
@@ -89,11 +97,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def encoder_for(definition: str) -> Encoder:
+    """The worker's encoder, which keeps its words from one task to the next."""
+    return Encoder(definition)
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -102,5 +108,7 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     wide_space = (before >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[spaces[(before > ord(" ")) & ~wide_space]] = True
+    marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
+    cuts[marks[_IS_LETTER[data[marks - 1]]]] = True
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, documents, ids_in, prose
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "a", "É", "é", "́"]
-TRICKY += ["'s", "'", "1", "!", "Σ", "\U0001f600", "\0", "<|endoftext|>"]
+TRICKY += ["'s", "'", "1", "!", ".", "-", "Z", "Σ", "\U0001f600", "\0", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
@@ -59,7 +59,8 @@ def test_records_come_back_whole_and_in_the_order_of_their_ids(spark, tmp_path,
 
 
 def test_shuffled_reads_give_the_same_records_in_a_seeded_order(spark, tmp_path, dataset):
-    one, again, other = (records.read_shuffled(spark, str(tmp_path), n).collect() for n in (1, 1, 2))
+    orders = (records.read_shuffled(spark, str(tmp_path), seed) for seed in (1, 1, 2))
+    one, again, other = (order.collect() for order in orders)
     assert one == again != other
     assert bag(one) == bag(records.read_records(spark, str(tmp_path)))
 
