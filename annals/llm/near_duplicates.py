@@ -5,8 +5,10 @@
    the sketches rule out most pairs. Only nodes with a likely partner have their text sent there,
    and the tile returns a spanning forest of the links that hold on the full sets.
 3. That settles small buckets, and connects most of a large group of near copies. In buckets of
-   several tiles, the nodes outside the largest group then meet all other nodes, tile by tile. No
-   candidate pair is left out unless it is already connected, and none is ever a row.
+   several tiles, nodes with too many shingles of their own to have any link are set aside, which
+   empties a bucket that only a common passage filled.
+4. The nodes that are left outside a bucket's largest group then meet all others, tile by tile. No
+   candidate pair that could still add a link is left out, and none is ever a row.
 """
 
 from __future__ import annotations
@@ -118,7 +120,9 @@ def _label_nodes(
     crowded = members.where(F.col("size") > TILE_NODES)
     if crowded.isEmpty():
         return labels
-    further = links_in(_remaining_seats(scratch.keep(_with_labels(crowded, labels)), scratch))
+    loners = _loners(details.join(crowded, "node", "left_semi"), similarity)
+    linkable = scratch.keep(_with_labels(crowded.join(loners, "node", "left_anti"), labels))
+    further = links_in(_remaining_seats(linkable, scratch))
     return labels if further.isEmpty() else labels_of(further.union(labels))
 
 
@@ -132,21 +136,41 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return seats.select(_SEAT_COLUMNS)
 
 
+def _loners(details: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share too few shingles with all these others together to match any one."""
+    schema = "shingle bigint, node bigint, n_shingles bigint"
+    texts = details.select("node", "n_shingles", "text")
+    holder = [F.min(name).alias(name) for name in ("node", "n_shingles")]
+    shared = F.col("n_shingles") - F.col("count")
+    return (
+        map_batches(texts, partial(_sole_holders, similarity), schema)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *holder)
+        .where("holders = 1 AND node IS NOT NULL")
+        .groupBy("node", "n_shingles")
+        .count()
+        .where(100 * shared < similarity.percent * F.col("n_shingles"))
+    )
+
+
 def _remaining_seats(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Cuts a bucket into parts, and seats each part outside its largest group with every part."""
     largest = F.max(F.struct("count", "label"))
-    majorities = members.groupBy("bucket", "label").count().groupBy("bucket")
-    majorities = majorities.agg(largest["label"].alias("major"), largest["count"].alias("settled"))
+    groups = members.groupBy("bucket", "label").count()
+    majorities = groups.groupBy("bucket").agg(
+        F.sum("count").alias("size"),
+        largest["label"].alias("major"),
+        largest["count"].alias("settled"),
+    )
     open_parts = _tiles_for(F.col("size") - F.col("settled"))
     settled_parts = _tiles_for(F.col("settled"))
     is_open = F.col("label") != F.col("major")
-    # Every bucket deals its nodes anew, as the tiles of the first pass did not.
-    draw = F.xxhash64("bucket", "node")
-    part = F.when(is_open, F.pmod(draw, open_parts))
-    part = part.otherwise(open_parts + F.pmod(draw, settled_parts))
+    part = F.when(is_open, F.pmod("node", open_parts))
+    part = part.otherwise(open_parts + F.pmod("node", settled_parts))
     partners = open_parts + F.when(is_open, settled_parts).otherwise(0)
     seats = (
-        members.join(scratch.keep(majorities), "bucket")
+        members.drop("size")
+        .join(scratch.keep(majorities), "bucket")
         .where("settled < size")
         .withColumn("part", part)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
@@ -189,6 +213,16 @@ def _band(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
         yield {"bucket": keys.ravel(), "band": bands, "node": batch["node"].take(rows)}
 
 
+def _sole_holders(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
+    """Each distinct shingle of a slice of texts, with its node unless several have it."""
+    for batch in sliced(batches):
+        shingles = np.concatenate(shingle_sets(batch["text"], similarity.words))
+        shingles, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+        owners = np.repeat(np.arange(len(batch)), batch["n_shingles"])
+        sole = batch.select(["node", "n_shingles"]).take(pa.array(owners[first], mask=holders > 1))
+        yield {"shingle": shingles.view(np.int64), **dict(zip(sole.column_names, sole.columns))}
+
+
 def _screen(similarity: Similarity, batches: Batches) -> Iterator[Columns]:
     """The seats that have a likely partner in their tile."""
     for seats in whole_groups(batches, "tile"):
@@ -235,8 +269,8 @@ def _likely_pairs(
     for portion in portions(later, _PAIRS_AT_ONCE):
         left = np.repeat(rows[portion], later[portion])
         right = ranges(rows[portion] + 1, later[portion])
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        wanted = 100 * smaller >= similarity.percent * larger
+        both = sizes[left], sizes[right]
+        wanted = 100 * np.minimum(*both) >= similarity.percent * np.maximum(*both)
         wanted &= (labels[left] != labels[right]) & (parts[left] != parts[right])
         left, right = left[wanted], right[wanted]
         wanted = (keys[left] == keys[right]).argmax(axis=1) == bands[left]

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from annals.llm import hyperminhash
+from annals.llm import hyperminhash, near_duplicates
 from annals.llm.hyperminhash import Similarity
 from annals.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.helpers import bag
@@ -61,6 +61,20 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile_nodes, words,
     assert bag(found.drop("key")) == bag(expected)
 
 
+def test_a_common_passage_does_not_make_its_documents_meet_in_pairs(spark, monkeypatch):
+    def counting(members, scratch):
+        seated.append(members.select("node").distinct().count())
+        return remaining_seats(members, scratch)
+
+    seated, remaining_seats = [], near_duplicates._remaining_seats
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 4)
+    monkeypatch.setattr(near_duplicates, "_remaining_seats", counting)
+    texts = [f"{prose(0, 70)} {prose(number, 30)}" for number in range(1, 100)]
+    found = group_near_duplicates(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    assert bag(found.where("NOT kept").select("doc_id", "component_id")) == bag([(99, 0)])
+    assert seated == [2]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_on_a_cluster):
     longer = [(5, ODD_ROWS[-1][1] + " more"), (None, prose(905, 60) + " more")]
     kept = drop_near_duplicates(documents(spark, ODD_ROWS + longer))
