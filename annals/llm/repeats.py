@@ -17,7 +17,7 @@ import uuid
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.llm import suffixes
@@ -27,6 +27,7 @@ from annals.sources.folders import Folder, OwnFolder
 from annals.sources.scratch import Scratch, materialize, shared_folder
 
 BLOCK_BYTES = 1 << 20
+COMMON_PREFIX_COPIES = 500
 MAX_CONTEXTS_PER_TASK = 100_000
 
 _SETTINGS = {
@@ -110,7 +111,7 @@ class SuffixIndex:
         """All documents added so far, as ``remove_repeats`` describes them."""
         blocks = self._read_blocks(self._contents.blocks)
         with overriding(self._spark, _SETTINGS), Scratch(self._spark) as scratch:
-            spans = self._repeated_spans(blocks, scratch.keep(self._matched_positions()))
+            spans = self._repeated_spans(blocks, scratch)
             span_lists = F.collect_list(F.struct("start", "end")).alias("spans")
             by_block = materialize(spans.groupBy("block").agg(span_lists))
         marked = blocks.join(by_block.hint("shuffle_hash"), "block", "left")
@@ -135,28 +136,40 @@ class SuffixIndex:
         return self._write_level(older.union(newer))
 
     def _matched_positions(self) -> DataFrame:
-        """Each block's matched ``positions``, apart for prefixes too ``common`` for one task."""
+        """Each block's matched ``positions``, with those of ``common`` prefixes in a row apart."""
         schema = "prefix bigint, block bigint, position int, copies int"
         matches = self._read(schema, self._contents.matches).repartition("prefix").distinct()
-        common = F.sum("copies").over(Window.partitionBy("prefix")) > MAX_CONTEXTS_PER_TASK
+        common = F.sum("copies").over(Window.partitionBy("prefix")) > COMMON_PREFIX_COPIES
         return (
             matches.withColumn("common", common)
             .groupBy("block", "common")
             .agg(F.collect_list("position").alias("positions"))
         )
 
-    def _repeated_spans(self, blocks: DataFrame, matched: DataFrame) -> DataFrame:
-        length = self._contents.min_length
+    def _repeated_spans(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+        """Compares the contexts of each prefix in one task, as long as they are few.
+
+        Those of a common prefix are dealt by more of their bytes, which breaks up stock phrases.
+        What is then still too much for a task is counted window by window.
+        """
+        length, matched = self._contents.min_length, scratch.keep(self._matched_positions())
 
         def contexts(wanted: DataFrame) -> DataFrame:
             marked = blocks.drop("doc_ids").join(wanted.hint("shuffle_hash"), "block")
             return map_batches(marked, partial(suffixes.cut_contexts, length), suffixes.CONTEXTS)
 
-        usual = contexts(matched.where("NOT common")).repartition("route")
-        compare = partial(suffixes.compare_contexts, length)
-        spans = map_batches(usual.sortWithinPartitions("route"), compare, suffixes.SPANS)
-        common = matched.where("common")
-        return spans if common.isEmpty() else spans.union(_count_windows(contexts(common), length))
+        halves = scratch.keep(_halved(contexts(matched.where("common")), length))
+        sizes = halves.groupBy("route").count()
+        crowded = scratch.keep(sizes.where(F.col("count") > MAX_CONTEXTS_PER_TASK))
+        routed = contexts(matched.where("NOT common")).unionByName(
+            halves.join(crowded, "route", "left_anti")
+        )
+        routed = routed.repartition("route").sortWithinPartitions("route")
+        spans = map_batches(routed, partial(suffixes.compare_contexts, length), suffixes.SPANS)
+        if crowded.isEmpty():
+            return spans
+        rest = halves.join(crowded, "route", "left_semi")
+        return spans.union(_count_windows(rest, length, scratch))
 
     def _write_blocks(self, documents: DataFrame) -> str:
         pack = partial(suffixes.pack_blocks, BLOCK_BYTES)
@@ -213,16 +226,56 @@ def remove_repeats(documents: DataFrame, min_length: int = 200, batches: int = 3
     return index.without_repeats()
 
 
-def _count_windows(contexts: DataFrame, length: int) -> DataFrame:
-    """The repeated spans of contexts that no task could hold, by counting window by window."""
+def _halved(contexts: DataFrame, length: int) -> DataFrame:
+    """Cuts contexts into the windows that start far before the anchor and those that start near.
+
+    All windows of one kind share over half their bytes, and these decide the new ``route``.
+    """
+    half, lead = (length - suffixes.DEPTH + 1) // 2, F.col("lead")
+    last = F.length("context") - length
+
+    def part(first: Column, final: Column, shared: Column) -> Column:
+        return F.struct(first.alias("first"), final.alias("final"), shared.alias("shared"))
+
+    far = part(F.lit(0), F.least(last, lead - half), _bytes_at(lead - half, half + suffixes.DEPTH))
+    near = part(F.greatest(F.lit(0), lead - half + 1), last, _bytes_at(lead, length - half))
+    first = F.col("first")
+    return (
+        contexts.select("*", F.inline(F.array(far, near)))
+        .where("first <= final")
+        .select(
+            F.xxhash64("shared").alias("route"),
+            _bytes_at(first, F.col("final") - first + length).alias("context"),
+            (lead - first).alias("lead"),
+            "block",
+            F.transform("starts", lambda start: start + first).alias("starts"),
+        )
+    )
+
+
+def _count_windows(contexts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The repeated spans of any number of contexts. Each distinct one is taken apart once."""
     shifts = F.explode(F.sequence(F.lit(0), F.length("context") - length))
-    digest = F.unhex(F.sha2(F.substring("context", F.col("shift") + 1, F.lit(length)), 256))
-    windows = contexts.withColumn("shift", shifts).select(
-        "block", "starts", "shift", digest.alias("digest")
+    windows = (
+        scratch.keep(contexts.groupBy("context").agg(F.sum(F.size("starts")).alias("copies")))
+        .select("*", _digest(F.col("context")).alias("whole"))
+        .withColumn("shift", shifts)
+        .select("whole", "shift", "copies", _digest(_bytes_at(F.col("shift"), length)).alias("own"))
     )
-    counts = windows.groupBy("digest").agg(F.sum(F.size("starts")).alias("copies"))
-    repeated = windows.join(materialize(counts.where("copies > 1")), "digest", "left_semi")
-    start = F.col("first") + F.col("shift")
-    return repeated.withColumn("first", F.explode("starts")).select(
-        "block", start.alias("start"), (start + length).alias("end")
+    counts = windows.groupBy("own").agg(F.sum("copies").alias("copies"))
+    extents = scratch.keep(
+        windows.join(scratch.keep(counts.where("copies > 1")), "own", "left_semi")
+        .groupBy("whole")
+        .agg(F.min("shift").alias("low"), (F.max("shift") + length).alias("high"))
     )
+    placed = contexts.select(_digest(F.col("context")).alias("whole"), "block", "starts")
+    placed = placed.join(extents, "whole").withColumn("first", F.explode("starts"))
+    return placed.selectExpr("block", "first + low AS start", "first + high AS end")
+
+
+def _bytes_at(offset: Column, size: Column | int) -> Column:
+    return F.substring("context", offset + 1, F.lit(size))
+
+
+def _digest(value: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)

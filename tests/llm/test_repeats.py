@@ -29,8 +29,9 @@ def patchwork(seed, count):
     return [(number, "".join(cut() for _ in range(number % 5))) for number in range(count)]
 
 
-@pytest.mark.parametrize("contexts_per_task", [100_000, 3])
-def test_removal_equals_counting_all_windows(spark, monkeypatch, contexts_per_task):
+@pytest.mark.parametrize(("common", "contexts_per_task"), [(500, 100_000), (0, 100_000), (2, 3)])
+def test_removal_equals_counting_all_windows(spark, monkeypatch, common, contexts_per_task):
+    monkeypatch.setattr("annals.llm.repeats.COMMON_PREFIX_COPIES", common)
     monkeypatch.setattr("annals.llm.repeats.BLOCK_BYTES", 3_000)
     monkeypatch.setattr("annals.llm.repeats.MAX_CONTEXTS_PER_TASK", contexts_per_task)
     passage = "".join(random.Random(0).choices("abcdefgh", k=800))
