@@ -113,7 +113,7 @@ def _label_nodes(
         return scratch.keep(map_batches(_by_tile(likely.join(details, "node")), confirm, schema))
 
     def labels_of(links: DataFrame) -> DataFrame:
-        groups = connected_groups(links, "label", "other")
+        groups = connected_groups(links, "label", "other", ordered_passes=3)
         return scratch.keep(groups.select("node", F.col("least").alias("label")))
 
     labels = labels_of(links_in(_first_seats(members)))
