@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from enum import IntEnum
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
 
 # HTML elements by their part in a page, and the words by which sites name what is not content.
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
-HEAD_TAGS = set("title base link meta style script noscript template".split())
-UNSEEN_TAGS = set(
-    "head title script style noscript template svg canvas iframe object audio video".split()
-)
+HEAD_TAGS = set("base link meta noscript template".split())
+UNSEEN_TAGS = set("head noscript template svg canvas iframe object audio video".split())
 PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 BLOCK_TAGS = PROSE_TAGS | set(
     """address article aside body br center details dialog div dl fieldset figure footer form
     header hgroup hr html legend main menu nav ol section summary table tr ul""".split()
 )
-FURNITURE_TAGS = set("nav aside footer form menu dialog button select textarea label".split())
+FURNITURE_TAGS = set("nav aside footer form menu dialog button select label".split())
 FURNITURE_WORDS = set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner footer
     contentinfo sidebar complementary widget related share social search cookie cookies consent
@@ -31,6 +30,17 @@ FURNITURE_WORDS = set(
 )
 MAX_LINK_SHARE = 0.7
 
+# Whatever is left open runs to the end of the page, so no alternative ever backtracks.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+        | (?P<raw>script|style|title|textarea)(?![\w-])[^>]*>?(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)
+        | (?P<closes>/?)(?P<tag>[a-z][^\s/>]*)
+            (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+        | [!?/][^>]*>? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING = {"class", "id", "role", "itemprop", "style", "hidden"}
 _LAYOUT_FLAG = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[a-z]+")
 # Python refuses to convert a number of thousands of digits.
@@ -66,15 +76,13 @@ def parse_page(html: str | None) -> Page:
     Furniture is ruled out, and so is all that stands outside the article or main element if there
     is one. Outside an article, so is a line of links. Prose inside an article is vouched for.
     """
-    reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
-    reader.close()
+    reader = _Reader(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     lines = []
     for text, element, link_share in reader.blocks:
         vouched = element.zone == Zone.ARTICLE and element.in_prose
         is_menu = link_share > MAX_LINK_SHARE and not vouched
         lines.append(Line(text, element.zone < reader.best_zone or is_menu, vouched))
-    return Page("".join(reader.title), lines)
+    return Page(reader.title, lines)
 
 
 def aligned(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[int]:
@@ -123,72 +131,83 @@ class _Element(NamedTuple):
     in_link: bool
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Follows the open elements as a browser would, tolerating tags that are never closed."""
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.title: list[str] = []
+    def __init__(self, html: str) -> None:
+        self.title = ""
         self.blocks: list[tuple[str, _Element, float]] = []
         self.best_zone = Zone.UNMARKED
         self._open = [_Element("", Zone.UNMARKED, "", False, False)]
-        self._counts: Counter[str] = Counter()
+        self._counts: dict[str, int] = defaultdict(int)
         self._runs: list[tuple[str, _Element]] = []
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["closes"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"])
+            elif (markup["raw"] or "").lower() == "title":
+                self.title = self.title or markup["content"]
+        self._add_text(html[position:])
+        self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if self._open[-1].tag == "head" and tag not in HEAD_TAGS:
-            self.handle_endtag("head")
+            self._close("head")
         if tag in BLOCK_TAGS:
             self._end_block()
             block = self._open[-1].block
             if (block == "p" and tag != "br") or (block == tag and tag in ("li", "td", "dd", "dt")):
-                self.handle_endtag(block)
-        if tag in VOID_TAGS:
+                self._close(block)
+        if tag in VOID_TAGS or (tag in UNSEEN_TAGS and attributes.endswith("/")):
             return
-        parent = self._open[-1]
-        zone = _zone(tag, dict(attrs), parent.zone)
-        block = tag if tag in BLOCK_TAGS else parent.block
-        in_prose, in_link = parent.in_prose or tag in PROSE_TAGS, parent.in_link or tag == "a"
-        self._open.append(_Element(tag, zone, block, in_prose, in_link))
+        self._open.append(_child(self._open[-1], tag, _telling(attributes) if attributes else ()))
         self._counts[tag] += 1
-        self.best_zone = max(self.best_zone, zone)
+        self.best_zone = max(self.best_zone, self._open[-1].zone)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
         still_open = self._counts[tag] - 1
         while 0 <= still_open < self._counts[tag]:
             self._counts[self._open.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if element.zone != Zone.UNSEEN:
-            self._runs.append((data, element))
-        elif element.tag == "title":
-            self.title.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers skip ``<![`` like a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+    def _add_text(self, data: str) -> None:
+        if data and self._open[-1].zone != Zone.UNSEEN:
+            self._runs.append((unescape(data), self._open[-1]))
 
     def _end_block(self) -> None:
         """Furniture inside a line of content, such as a button, is left out of that line."""
+        if not self._runs:
+            return
         runs, self._runs = self._runs, []
         written = [element for data, element in runs if data and not data.isspace()]
         if written:
             best = max(written, key=lambda element: element.zone)
             runs = [(data, element) for data, element in runs if element.zone == best.zone]
-            text = " ".join("".join(data for data, _ in runs).split())
-            linked = sum(len(data) for data, element in runs if element.in_link)
+            text = " ".join("".join([data for data, _ in runs]).split())
+            linked = sum([len(data) for data, element in runs if element.in_link])
             self.blocks.append((text, best, linked / len(text)))
 
 
-def _zone(tag: str, attributes: dict[str, str | None], around: Zone) -> Zone:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+def _telling(attributes: str) -> tuple[tuple[str, str], ...]:
+    """The attributes that say something about an element's part, in lower case."""
+    pairs = _ATTRIBUTE.findall(attributes.lower())
+    return tuple((name, value.strip("\"'")) for name, value in pairs if name in _TELLING)
+
+
+@lru_cache(maxsize=1024)
+def _child(parent: _Element, tag: str, attributes: tuple[tuple[str, str], ...]) -> _Element:
+    block = tag if tag in BLOCK_TAGS else parent.block
+    in_prose, in_link = parent.in_prose or tag in PROSE_TAGS, parent.in_link or tag == "a"
+    return _Element(tag, _zone(tag, dict(attributes), parent.zone), block, in_prose, in_link)
+
+
+def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
+    style = attributes.get("style", "").replace(" ", "")
     hidden = "hidden" in attributes or "display:none" in style
     if around == Zone.UNSEEN or tag in UNSEEN_TAGS or hidden:
         return Zone.UNSEEN
@@ -196,12 +215,10 @@ def _zone(tag: str, attributes: dict[str, str | None], around: Zone) -> Zone:
         return max(around, Zone.MAIN)
     if tag in ("html", "body") or around == Zone.FURNITURE:
         return around
-    words = {tag} & {"header"}
-    if attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words.update(_WORD.findall(_LAYOUT_FLAG.sub("", names.lower())))
-    page_header = "header" in words and around < Zone.MAIN
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    words = set(_WORD.findall(_LAYOUT_FLAG.sub("", names)))
+    page_header = "header" in (tag, *words) and around < Zone.MAIN
     if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or page_header:
         return Zone.FURNITURE
-    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+    is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
     return Zone.ARTICLE if is_article else around

@@ -49,6 +49,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<form><main><p>x<p hidden>h</main></form>", ["x"]),
         ("<![bogus]></div></p>x", ["x"]),
         ("x&#" + "1" * 5_000 + ";", ["x\N{REPLACEMENT CHARACTER}"]),
+        ("<P title='a>b' CLASS=x>1 < 2</ >3<svg/>4", ["1 < 234"]),
         ("outside<article></article>", []),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
@@ -57,6 +58,13 @@ def test_markup_rules_out_what_is_not_content(html, lines):
     assert [line.text for line in parse_page(html).lines if not line.ruled_out] == lines
 
 
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from([*"<>/='\"&#; !?a", "</", "<p", "<!--", "-->", "<title", "<script"])))
+def test_broken_markup_gives_tidy_lines(pieces):
+    for line in parse_page("".join(pieces)).lines:
+        assert line.text and line.text == " ".join(line.text.split())
+
+
 def test_the_nearest_url_shows_what_is_template(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr("annals.llm.extraction.PAGES_PER_RANGE", 3)
     rows = [
