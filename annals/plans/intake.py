@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import asdict, dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -89,10 +89,14 @@ def offered_for(delivered: DataFrame, period: str, first: int, last: int) -> Dat
 def screened(
     rows: DataFrame,
     key: Sequence[str],
-    set_aside: Callable[[DataFrame], object],
+    set_aside: Callable[[DataFrame], DataFrame],
     domains: Domains | None = None,
+    delivered: DataFrame | None = None,
 ) -> Iterator[Intake]:
-    """Cleans the rows. ``set_aside`` stores the rejected ones.
+    """Cleans the rows. ``set_aside`` stores the rejected ones and returns them.
+
+    If the rows were chosen from more, ``delivered`` says for each of those whether it is a
+    ``stray`` of another range, so that the report covers them all.
 
     Keys are counted first. If those that repeat are few enough to broadcast, only their rows are
     compared, and all others pass without a shuffle. Otherwise all rows are compared, in one.
@@ -103,10 +107,10 @@ def screened(
         if fits_broadcast(repeated):
             sound, suspects = split_suspects(rows, repeated, key, domains)
         verdicts = scratch.keep(key_verdicts(suspects, key, domains))
-        irregular = irregular_keys(verdicts, key, scratch)
-        rejected = scratch.keep(rejected_rows(suspects, irregular, key))
-        set_aside(rejected)
-        yield Intake(sound.unionByName(accepted_rows(verdicts)), _report(sound, verdicts, rejected))
+        rejected = set_aside(rejected_rows(suspects, irregular_keys(verdicts, key, scratch), key))
+        report = _report(sound, verdicts, rejected, delivered)
+        log.info("screened by %s: %s", ", ".join(key), report)
+        yield Intake(sound.unionByName(accepted_rows(verdicts)), report)
 
 
 def irregular_keys(verdicts: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -132,42 +136,46 @@ def _screened_range(
     *entity, period = key
     offered = without_erased(warehouse, offered_for(delivered, period, first, last), entity)
     set_aside = partial(_quarantine_by_period, warehouse, source, period, first, last)
-    stray = F.count_if(~F.col(period).between(first, last))
-    n_delivered, n_stray = delivered.agg(F.count("*"), stray).first()
-    with screened(offered, key, set_aside, domains) as intake:
-        n_erased = n_delivered - n_stray - sum(asdict(intake.report).values())
-        report = replace(intake.report, out_of_range=n_stray, erased=n_erased)
-        log.info("screened %s from %s to %s: %s", source, first, last, report)
+    strays = delivered.select((~F.col(period).between(first, last)).alias("stray"))
+    with screened(offered, key, set_aside, domains, strays) as intake:
         folder = Folder(warehouse.spark, warehouse.path(REPORTS))
         entry = {"number": len(folder.names()) + 1, "source": source, "first": first, "last": last}
-        folder.add_text(f"{entry['number']:09d}.json", json.dumps(entry | asdict(report)))
-        yield Intake(intake.rows, report)
+        folder.add_text(f"{entry['number']:09d}.json", json.dumps(entry | asdict(intake.report)))
+        yield intake
 
 
 def _quarantine_by_period(
     warehouse: Warehouse, source: str, period: str, first: int, last: int, rows: DataFrame
-) -> None:
+) -> DataFrame:
     """Each period is a load of its own, so a run over part of a range doubles nothing.
 
     Undated rows come with every range. They are merged into one load, which holds each once.
     """
-    earlier, undated = warehouse.quarantined(source), F.col(period).isNull()
-    if UNDATED in earlier.partitions():
-        merged = (
-            rows.where(undated)
-            .unionByName(earlier.read([UNDATED]).drop(LOAD))
-            .groupBy(*rows.drop(TIMES_DELIVERED).columns)
-            .agg(F.max(TIMES_DELIVERED).alias(TIMES_DELIVERED))
-        )
-        rows = rows.where(~undated).unionByName(merged)
-    labelled = rows.withColumn(LOAD, F.coalesce(F.col(period).cast("string"), F.lit(UNDATED)))
-    warehouse.quarantine_loads(source, [*map(str, range(first, last + 1)), UNDATED], labelled)
-
-
-def _report(sound: DataFrame, verdicts: DataFrame, rejected: DataFrame) -> IntakeReport:
+    earlier, loads = warehouse.quarantined(source), [*map(str, range(first, last + 1)), UNDATED]
+    rows = rows.withColumn(LOAD, F.coalesce(F.col(period).cast("string"), F.lit(UNDATED)))
+    if UNDATED not in earlier.partitions():
+        return warehouse.quarantine_loads(source, loads, rows)
+    both = rows.unionByName(earlier.read([UNDATED])).groupBy(*rows.drop(TIMES_DELIVERED).columns)
+    merged = both.agg(F.max(TIMES_DELIVERED).alias(TIMES_DELIVERED))
+    warehouse.quarantine_loads(source, loads, merged)
+    return rows
+
+
+def _report(
+    sound: DataFrame, verdicts: DataFrame, rejected: DataFrame, delivered: DataFrame | None
+) -> IntakeReport:
     single = sound.withColumns({REASON: F.lit(None).cast("string"), TIMES_DELIVERED: F.lit(1)})
     parts = (single, verdicts.where(F.col(REASON).isNull()), rejected)
-    counts = reduce(DataFrame.union, (part.select(REASON, TIMES_DELIVERED) for part in parts)).agg(
-        F.count_if(F.col(REASON).isNull()), F.count(REASON), total(F.col(TIMES_DELIVERED) - 1)
-    )
-    return IntakeReport(*counts.first())
+    tally = reduce(DataFrame.union, (part.select(REASON, TIMES_DELIVERED) for part in parts))
+    tally = tally.withColumn("stray", F.lit(False))
+    if delivered is not None:
+        tally = tally.unionByName(delivered, allowMissingColumns=True)
+    times = F.col(TIMES_DELIVERED)
+    *counts, n_delivered = tally.agg(
+        F.count(times) - F.count(REASON),
+        F.count(REASON),
+        total(times - 1),
+        F.count_if("stray"),
+        F.count_if(times.isNull()),
+    ).first()
+    return IntakeReport(*counts, erased=0 if delivered is None else n_delivered - sum(counts))

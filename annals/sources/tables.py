@@ -302,6 +302,9 @@ class Table:
             write, _, part = path.removeprefix(f"{self.folder.path}/").partition("/")
             if own := _own_writes.get(f"{self.folder.path}/{write}"):
                 own.remove(part)
+                if not part:
+                    del _own_writes[own.path]
+                    _unfinished.discard(own.path)
         return self.unused_folders(grace)
 
     def discard_unfinished(self) -> None:
