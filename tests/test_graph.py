@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from annals.operators.graph import connected_groups, follow_chains
 from tests.helpers import bag, frame
 
@@ -14,7 +16,8 @@ def chain(prefix, length):
     return list(pairwise(names))
 
 
-def test_groups_of_long_chains_hubs_loops_and_odd_links(spark, as_on_a_cluster):
+@pytest.mark.parametrize("ordered_passes", [0, 2])
+def test_groups_of_long_chains_hubs_loops_and_odd_links(spark, as_on_a_cluster, ordered_passes):
     draw = random.Random(0)
     links = chain("long", 400) + [(f"alias{number}", "hub") for number in range(300)]
     links += [(f"r{draw.randrange(200)}", f"r{draw.randrange(200)}") for _ in range(130)]
@@ -25,7 +28,7 @@ def test_groups_of_long_chains_hubs_loops_and_odd_links(spark, as_on_a_cluster):
         groups.update(dict.fromkeys(merged, merged))
     expected = [(name, min(group, key=str.encode), len(group)) for name, group in groups.items()]
     rows = frame(spark, [*links, ("half", None), (None, None)], LINKS)
-    assert bag(connected_groups(rows, "old", "new")) == bag(expected)
+    assert bag(connected_groups(rows, "old", "new", ordered_passes)) == bag(expected)
 
 
 def test_chains_end_or_run_into_loops(spark, as_on_a_cluster):
