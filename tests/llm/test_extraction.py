@@ -11,6 +11,8 @@ from annals.llm.html_lines import aligned, parse_page
 from tests.helpers import bag, frame
 from tests.llm.corpus import prose, with_clashing_columns
 
+MARKUP_PIECES = [*"<>/='\"&#; !?a", "</", "<p", "<!--", "-->", "<title", "<script"]
+
 
 def extracted(spark, rows):
     pages = with_clashing_columns(frame(spark, rows, "page_id bigint, url string, html string"))
@@ -59,7 +61,7 @@ def test_markup_rules_out_what_is_not_content(html, lines):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/='\"&#; !?a", "</", "<p", "<!--", "-->", "<title", "<script"])))
+@given(st.lists(st.sampled_from(MARKUP_PIECES)))
 def test_broken_markup_gives_tidy_lines(pieces):
     for line in parse_page("".join(pieces)).lines:
         assert line.text and line.text == " ".join(line.text.split())
