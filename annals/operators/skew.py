@@ -48,12 +48,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     hot: DataFrame | None = None,
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for skewed ``rows`` and a table with few rows per key.
 
     A table that is small enough is broadcast, and the rows are not shuffled at all. Beyond that,
     the rows of each hot key are salted into slices, and only that key's table rows are repeated
     for each slice. Pass ``hot`` from ``hot_keys`` when the sizes of the keys are already known.
+    A row's slice depends on its partition and on its ``spread`` columns, by default on all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated table rows")
@@ -63,7 +65,8 @@ def lookup_join(
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
     # The partition number spreads identical copies and, unlike a random number, is the same
     # when a lost task runs again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_slices"))
+    telling = rows.columns if spread is None else spread
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *telling), F.col("_slices"))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
     # Equal values hash alike only if their types are equal.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
