@@ -9,6 +9,9 @@
    empties a bucket that only a common passage filled.
 4. The nodes that are left outside a bucket's largest group then meet all others, tile by tile. No
    candidate pair that could still add a link is left out, and none is ever a row.
+
+Joins on a bucket, a group or a repeated row are salted where these are large, so any of them may
+hold a large share of the corpus.
 """
 
 from __future__ import annotations
@@ -31,8 +34,18 @@ from annals.llm.hyperminhash import (
     shingle_sets,
     sketch,
 )
-from annals.llm.runtime import RELEASE_SHUFFLES, Batches, Columns, map_batches, row_key, texts_of
+from annals.llm.runtime import (
+    RELEASE_SHUFFLES,
+    Batches,
+    Columns,
+    join_on_key,
+    keyed_rows,
+    map_batches,
+    row_key,
+    texts_of,
+)
 from annals.operators.graph import connected_groups
+from annals.operators.skew import hot_keys, lookup_join
 from annals.session import overriding
 from annals.sources.scratch import Scratch, materialize
 
@@ -62,12 +75,15 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
             .groupBy("digest", "n_shingles", "registers")
             .agg(F.min("key").alias("node"), F.min(rank).alias("first"))
         )
-        labels = _label_nodes(nodes, texts, similarity, scratch)
+        labels = _label_nodes(nodes, _thinned(texts, sketches, scratch), similarity, scratch)
         labelled = scratch.keep(_with_labels(nodes.select("digest", "node", "first"), labels))
-        keepers = scratch.keep(labelled.groupBy("label").agg(F.min("first").alias("keeper")))
-        by_digest = labelled.join(keepers, "label").select("digest", "keeper")
+        keepers = labelled.groupBy("label").agg(
+            F.count("*").alias("size"), F.min("first").alias("keeper")
+        )
+        by_digest = _join_groups(labelled, scratch.keep(keepers), "label")
+        by_digest = scratch.keep(by_digest.select("digest", "keeper"))
         keeper = F.coalesce("keeper", rank)
-        groups = sketches.join(by_digest, "digest", "left").select(
+        groups = lookup_join(sketches.drop("registers"), by_digest, ["digest"]).select(
             "doc_id",
             "n_shingles",
             keeper["doc_id"].alias("component_id"),
@@ -81,13 +97,28 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each group, unchanged: that with the smallest id, once even if it is repeated."""
     rows = group_near_duplicates(documents, similarity).groupBy("key", "kept").count()
     special = materialize(rows.where("NOT kept OR count > 1"))
-    single = documents.join(special, row_key(documents) == special["key"], "left_anti")
-    repeated = special.where("kept")
-    if repeated.isEmpty():
-        return single
-    packed = documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
-    once = packed.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
-    return single.union(once)
+    packed, hot = keyed_rows(documents), hot_keys(special, ["key"], F.col("count"))
+    kept = join_on_key(packed, special.select("key"), "left_anti", hot)
+    repeated = special.where("kept").select("key")
+    if not repeated.isEmpty():
+        kept = kept.union(join_on_key(packed, repeated, "left_semi", hot).dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
+def _thinned(texts: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts, with a row that is repeated very often reduced to one before any shuffle."""
+    frequent = scratch.keep(hot_keys(sketches, ["key"]).toDF("hash", "slices"))
+    if frequent.isEmpty():
+        return texts
+    is_frequent = F.xxhash64("key") == F.col("hash")
+    rare, often = (texts.join(F.broadcast(frequent), is_frequent, how) for how in ("anti", "semi"))
+    return rare.union(often.dropDuplicates(["key"]))
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+    """Gives each row the columns of its group. The large ones, by their ``size``, are salted."""
+    hot = hot_keys(groups.where(F.col("size") > 1), [on], F.col("size"))
+    return lookup_join(rows, groups, [on], "inner", hot)
 
 
 def _label_nodes(
@@ -99,18 +130,25 @@ def _label_nodes(
         sketches, partial(_band, similarity), "bucket bigint, band int, node bigint"
     )
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
-    members = scratch.keep(banded.join(scratch.keep(sizes.where("size > 1")), "bucket"))
+    sizes = scratch.keep(sizes.where("size > 1"))
+    members = scratch.keep(_join_groups(banded, sizes, "bucket"))
+    leaders = sizes.where(F.col("size") > TILE_NODES).withColumnRenamed("leader", "node")
+    in_many_tiles = hot_keys(leaders, ["node"], _tiles_for(F.col("size")))
     details = scratch.keep(
         sketches.join(members.select("node").distinct(), "node")
         .join(texts.select(F.col("key").alias("node"), "text"), "node")
         .dropDuplicates(["node"])
     )
 
+    def by_tile(seats: DataFrame, known: DataFrame) -> DataFrame:
+        seated = lookup_join(seats, known, ["node"], "inner", in_many_tiles)
+        return seated.repartition("tile").sortWithinPartitions("tile", "node")
+
     def links_in(seats: DataFrame) -> DataFrame:
         screen = partial(_screen, similarity)
-        likely = map_batches(_by_tile(seats.join(details.drop("text"), "node")), screen, _SEATS)
+        likely = map_batches(by_tile(seats, details.drop("text")), screen, _SEATS)
         confirm, schema = partial(_confirm, similarity), "label bigint, other bigint"
-        return scratch.keep(map_batches(_by_tile(likely.join(details, "node")), confirm, schema))
+        return scratch.keep(map_batches(by_tile(likely, details), confirm, schema))
 
     def labels_of(links: DataFrame) -> DataFrame:
         groups = connected_groups(links, "label", "other", ordered_passes=3)
@@ -162,6 +200,7 @@ def _remaining_seats(members: DataFrame, scratch: Scratch) -> DataFrame:
         largest["label"].alias("major"),
         largest["count"].alias("settled"),
     )
+    unsettled = scratch.keep(majorities.where("settled < size"))
     open_parts = _tiles_for(F.col("size") - F.col("settled"))
     settled_parts = _tiles_for(F.col("settled"))
     is_open = F.col("label") != F.col("major")
@@ -169,9 +208,7 @@ def _remaining_seats(members: DataFrame, scratch: Scratch) -> DataFrame:
     part = part.otherwise(open_parts + F.pmod("node", settled_parts))
     partners = open_parts + F.when(is_open, settled_parts).otherwise(0)
     seats = (
-        members.drop("size")
-        .join(scratch.keep(majorities), "bucket")
-        .where("settled < size")
+        _join_groups(members.drop("size"), unsettled, "bucket")
         .withColumn("part", part)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
@@ -186,10 +223,6 @@ def _tiles_for(nodes: Column) -> Column:
     return F.ceil(nodes / TILE_NODES)
 
 
-def _by_tile(seats: DataFrame) -> DataFrame:
-    return seats.repartition("tile").sortWithinPartitions("tile", "node")
-
-
 def _with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

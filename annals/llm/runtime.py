@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from annals.operators.skew import lookup_join
 from annals.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,6 +40,18 @@ def row_key(documents: DataFrame) -> Column:
     return F.xxhash64(documents["doc_id"].cast("bigint"), text)
 
 
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """Each whole ``row`` as one value beside its ``key``, so that no column name can clash."""
+    return documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
+
+
+def join_on_key(
+    rows: DataFrame, table: DataFrame, how: str, hot: DataFrame | None = None
+) -> DataFrame:
+    """``lookup_join`` on ``key``. Rows of one key are copies, so their partition spreads them."""
+    return lookup_join(rows, table, ["key"], how, hot, spread=())
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str
 ) -> DataFrame:

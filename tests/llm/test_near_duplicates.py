@@ -81,5 +81,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_on_a_cluster
     assert bag(kept) == bag(documents(spark, set(ODD_ROWS)))
 
 
+def test_large_groups_of_each_kind_stay_whole_when_salted(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 4)
+    near = [(number, f"{prose(1, 100)} {number}") for number in range(100, 140)]
+    exact = [(number, prose(2, 100)) for number in range(200, 240)]
+    repeated = [(300, prose(3, 100))] * 40 + [(301, f"{prose(3, 100)} more")]
+    empty = [(number, None) for number in range(400, 440)]
+    found = group_near_duplicates(documents(spark, near + exact + repeated + empty))
+    expected = [(number, number // 100 * 100) for number, _ in near + exact + repeated]
+    expected += [(number, number) for number, _ in empty]
+    assert bag(found.select("doc_id", "component_id")) == bag(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
