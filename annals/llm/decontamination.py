@@ -7,15 +7,18 @@ it runs on built-in Spark functions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.runtime import row_key, texts_of
+from annals.llm.runtime import join_on_key, keyed_rows, row_key, texts_of
+from annals.operators.skew import lookup_join
 from annals.sources.scratch import materialize
 
 MAX_BROADCAST_WINDOWS = 500_000
+FILTER_CELLS = 1 << 21
 
 # English number words, and common units of length, mass, volume, time and money.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -37,12 +40,15 @@ _NUMBER, _UNIT, _NAME = 1, 2, 3
 class MatchRules:
     """What counts as a leak.
 
-    Templates are compared in windows of ``window`` tokens, so a shorter item matches nothing. A
-    window with fewer than ``min_literals`` ordinary words, such as a row of figures, must match
-    value for value. Windows at the same displacement form an alignment, which is dropped if its
-    values are replaced less consistently than ``min_consistency`` (1 is one to one). An item has
-    leaked if one alignment covers ``min_tokens`` of its tokens or all of them, or if several
-    together cover that many and the share ``min_coverage``.
+    Templates are compared in windows of ``window`` tokens. A window with fewer than
+    ``min_literals`` ordinary words, such as a row of figures, must match value for value. Windows
+    at the same displacement form an alignment, which is dropped if its values are replaced less
+    consistently than ``min_consistency`` (1 is one to one). An item has leaked if one alignment
+    covers ``min_tokens`` of its tokens or all of them, or if several together cover that many and
+    the share ``min_coverage``.
+
+    An item shorter than a window has too common a template, so it must match whole and value for
+    value. One of fewer than ``min_item_tokens`` is an everyday phrase, and matches nothing.
     """
 
     window: int = 8
@@ -50,6 +56,7 @@ class MatchRules:
     min_consistency: float = 0.75
     min_tokens: int = 13
     min_coverage: float = 0.5
+    min_item_tokens: int = 5
 
 
 def find_leaks(
@@ -62,15 +69,53 @@ def find_leaks(
     item all in lower or upper case. Null and empty texts match nothing, and repeated rows count
     once on both sides.
 
-    The benchmark's windows are counted. Up to ``MAX_BROADCAST_WINDOWS`` of these fixed-width rows
-    are broadcast, so that only the hits are shuffled; more are joined by a shuffle.
+    The documents are read once, and once more if the benchmark has items shorter than a window.
     """
-    items = materialize(_item_windows(benchmark, rules))
-    small = items.count() <= MAX_BROADCAST_WINDOWS
     texts = texts_of(documents)
-    windows = _windows(texts.withColumn("key", row_key(texts)), ["key", "doc_id"], rules)
-    hits = windows.drop("n_tokens").join(F.broadcast(items) if small else items, "window")
+    texts = texts.withColumn("key", row_key(texts))
+    leaks = _leaks(texts, materialize(_item_windows(benchmark, rules)), rules)
+    verbatim = replace(rules, window=rules.min_item_tokens, min_literals=rules.min_item_tokens + 1)
+    short = materialize(_item_windows(benchmark, verbatim).where(F.col("n_tokens") < rules.window))
+    return leaks if short.isEmpty() else leaks.union(_leaks(texts, short, verbatim))
+
+
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """For each row: ``doc_id``, whether it is ``contaminated``, and by how many items.
+
+    ``item_id``, ``coverage`` and ``reparameterised`` describe the best covered item, the one with
+    the smallest id among equals. With an empty benchmark, all rows are clean.
+    """
+    best = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
+    verdicts = materialize(
+        find_leaks(documents, benchmark, rules)
+        .groupBy("key")
+        .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
+    )
+    texts = texts_of(documents)
+    rows = texts.select("doc_id", row_key(texts).alias("key"))
+    return join_on_key(rows, verdicts, "left").select(
+        "doc_id",
+        F.col("best").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.item_id",
+        F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
+        F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
+    )
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """The rows, unchanged, into which no item has leaked."""
+    leaks = materialize(find_leaks(documents, benchmark, rules).select("key").distinct())
+    return join_on_key(keyed_rows(documents), leaks, "left_anti").select("row.*")
 
+
+def _leaks(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Aligns the windows that texts and items share, and applies the rules to each pair."""
+    hits = _hits(_windows(texts, ["key", "doc_id"], rules).drop("n_tokens"), items)
     pair = ["key", "doc_id", "item", "item_id", "n_tokens"]
     tokens = hits.select(
         *pair,
@@ -102,38 +147,31 @@ def find_leaks(
     )
 
 
-def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
-) -> DataFrame:
-    """For each row: ``doc_id``, whether it is ``contaminated``, and by how many items.
+def _hits(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Joins the windows of the corpus with those of the items, without shuffling them all.
 
-    ``item_id``, ``coverage`` and ``reparameterised`` describe the best covered item, the one with
-    the smallest id among equals. With an empty benchmark, all rows are clean.
+    Up to ``MAX_BROADCAST_WINDOWS`` of the items' fixed-width rows are broadcast. Of a larger
+    benchmark only a filter is, and the windows that pass it go through a salted join.
     """
-    best = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
-    verdicts = (
-        find_leaks(documents, benchmark, rules)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
-    )
-    texts = texts_of(documents)
-    rows = texts.select("doc_id", row_key(texts).alias("key"))
-    return rows.join(verdicts, "key", "left").select(
-        "doc_id",
-        F.col("best").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        "best.item_id",
-        F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
-        F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
-    )
+    if items.count() <= MAX_BROADCAST_WINDOWS:
+        return windows.join(F.broadcast(items), "window")
+    return lookup_join(materialize(_probably_among(windows, items)), items, ["window"], "inner")
 
 
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
-) -> DataFrame:
-    """The rows, unchanged, into which no item has leaked."""
-    leaks = materialize(find_leaks(documents, benchmark, rules).select("key"))
-    return documents.join(leaks, row_key(documents) == leaks["key"], "left_anti")
+def _probably_among(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """All windows that an item has, and a few others.
+
+    This is a Bloom filter held as a table of at most ``FILTER_CELLS`` numbers. The low bits of a
+    window's hash pick its cell, and the high ones four bits in it.
+    """
+    cell = F.pmod("window", F.lit(FILTER_CELLS))
+    places = (F.shiftright("window", shift).bitwiseAND(63) for shift in range(40, 64, 6))
+    one = F.lit(1).cast("bigint")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    cells = items.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("set_bits"))
+    passes = (cell == F.col("cell")) & (mask.bitwiseAND(F.col("set_bits")) == mask)
+    return windows.join(F.broadcast(cells), passes).drop("cell", "set_bits")
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from annals.llm import decontamination
 from annals.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.helpers import bag, frame, physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -17,7 +19,7 @@ CHANGED = QUESTION.format("Émile", "4.5", "km", "seven", "Di", "Émile", "Di",
 MUDDLED = QUESTION.format("Cy", 4, "km", 9, "Di", "Ed", "Flo", 8, "hours", "Gus")
 FIGURES = " ".join(map(str, range(100, 120)))
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, FIGURES), (3, None), (4, "too short")]
-ITEMS += [(None, prose(5, 9))]
+ITEMS += [(None, prose(5, 9)), (6, "What is the capital of Elbonia?")]
 
 
 @pytest.fixture
@@ -43,6 +45,9 @@ def test_leaks_are_found_also_with_other_values(spark, benchmark, monkeypatch, b
         (" ".join(map(str, range(200, 220))), clean),
         (prose(5, 9), (True, None, False)),
         ("too short", clean),
+        ("what is the capital of ELBONIA", (True, 6, False)),
+        ("What is the capital of Ruritania?", clean),
+        ("What is the capital of it, and is the capital of Elbonia big?", clean),
     ]
     rows = [(at, f"{prose(99, 20)} {text} {prose(98, 20)}") for at, (text, _) in enumerate(cases)]
     flags = flag_contaminated(documents(spark, rows), benchmark).orderBy("doc_id")
@@ -58,6 +63,23 @@ def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark, benchmark)
     assert counts == {(0,): len(ODD_ROWS), (1,): 3}
 
 
+def test_a_much_repeated_leak_is_found_without_any_broadcast_of_items(
+    spark, benchmark, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 0)
+    rows = documents(spark, [(1, CHANGED)] * 20 + [(2, MUDDLED)] * 20 + [(3, ORIGINAL)])
+    tagged = rows.withColumn("tags", F.create_map(F.lit("kind"), "doc_id"))
+    assert bag(drop_contaminated(tagged, benchmark).select("tags.kind")) == {(2,): 20}
+
+
+def test_the_filter_passes_every_window_of_an_item_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", 256)
+    windows = spark.range(100_000).withColumn("window", F.xxhash64("id"))
+    passed = decontamination._probably_among(windows, windows.where("id < 1000"))
+    assert passed.where("id < 1000").count() == 1_000
+    assert passed.count() < 2_000
+
+
 def test_either_side_may_be_empty(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).count() == 1
