@@ -22,7 +22,8 @@ from xxhash import xxh3_64_intdigest
 
 from annals.llm.arrays import sliced, whole_groups
 from annals.llm.html_lines import aligned, parse_page
-from annals.llm.runtime import RELEASE_SHUFFLES, Batches, Columns, map_batches
+from annals.llm.runtime import RELEASE_SHUFFLES, Batches, Columns, join_on_key, map_batches
+from annals.operators.skew import hot_keys
 from annals.session import overriding
 from annals.sources.scratch import Scratch, materialize
 
@@ -55,10 +56,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract("url", _URL, part) for part in (1, 2))
     located = keyed.select("key", F.lower(host).alias("host"), path.alias("path"), "html")
     with overriding(spark, RELEASE_SHUFFLES), Scratch(spark) as scratch:
-        outlines = scratch.keep(map_batches(located.where("host != ''"), _outline, _OUTLINES))
-        in_ranges = _in_ranges(_numbered(outlines.dropDuplicates(["key"]), scratch))
+        outlines = scratch.keep(map_batches(located, _outline, _OUTLINES))
+        hosted = outlines.where("host != ''").dropDuplicates(["key"])
+        in_ranges = _in_ranges(_numbered(hosted, scratch))
         shared = materialize(map_batches(in_ranges, _difference, "key bigint, shared array<int>"))
-    return map_batches(keyed.join(shared, "key", "left"), _extract, _EXTRACTS)
+        much_copied = materialize(hot_keys(outlines, ["key"]))
+    return map_batches(join_on_key(keyed, shared, "left", much_copied), _extract, _EXTRACTS)
 
 
 def _numbered(outlines: DataFrame, scratch: Scratch) -> DataFrame:

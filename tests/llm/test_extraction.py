@@ -76,6 +76,12 @@ def test_the_nearest_url_shows_what_is_template(spark, as_on_a_cluster, monkeypa
     assert extracted(spark, rows) == bag((n, str(n)) for n in range(46))
 
 
+def test_every_copy_of_a_much_crawled_page_loses_the_template(spark, as_on_a_cluster):
+    rows = [(number, "//a.example/1", unmarked("a", "often")) for number in range(30)]
+    rows.append((30, "//a.example/2", unmarked("a", "once")))
+    assert extracted(spark, rows) == bag(enumerate(["often"] * 30 + ["once"]))
+
+
 def test_copies_quotes_and_odd_pages_keep_their_text(spark):
     story, long = prose(1, 40), "\n".join(prose(number, 9) for number in range(5_000))
     quoting = "<article><p>{}</p><p>a quote</p><div>Tell a friend</div></article>"
