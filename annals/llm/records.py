@@ -62,7 +62,9 @@ def write_records(documents: DataFrame, folder: str, tokenizer_path: str, end_id
     spark = documents.sparkSession
     target = Folder(spark, folder)
     order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Where a row came from lets the copies of a much repeated one fill several shards.
+    texts = texts_of(documents).withColumn("origin", F.spark_partition_id())
+    ordered = texts.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     write = partial(_write_shard, target.uri, share_tokenizer(spark, tokenizer_path), end_id)
     # This window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

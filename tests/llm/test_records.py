@@ -58,6 +58,14 @@ def test_records_come_back_whole_and_in_the_order_of_their_ids(spark, tmp_path,
     assert len(list(tmp_path.glob("*.records"))) > 1
 
 
+def test_copies_of_one_row_are_spread_over_shards(spark, tmp_path, as_on_a_cluster):
+    copies = spark.range(400, numPartitions=4).selectExpr("7 AS doc_id", "'the same' AS text")
+    records.write_records(copies, str(tmp_path), tokenizer_file(WORDS), end_id=1)
+    starts = records.read_records(spark, str(tmp_path)).select("start")
+    assert bag(starts) == bag(zip(range(0, 1_200, 3)))
+    assert len(list(tmp_path.glob("*.records"))) == 4
+
+
 def test_shuffled_reads_give_the_same_records_in_a_seeded_order(spark, tmp_path, dataset):
     orders = (records.read_shuffled(spark, str(tmp_path), seed) for seed in (1, 1, 2))
     one, again, other = (order.collect() for order in orders)
