@@ -6,34 +6,42 @@ a page are aligned with those of such a neighbour, and the lines that both have
 Differencing alone would keep adverts that change from page to page, and delete a paragraph that
 two articles quote. So the markup is checked afterwards: it can rule a line out or vouch for it.
 
+Adjacent copies of a page form a run, for which its first and last page stand. A page looks past
+its own run, and past any further copies, as far as its host goes.
+
 Only hashes of lines are sorted and paired, in ranges of bounded size, so a host may hold any share
 of the pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from annals.llm.arrays import sliced, whole_groups
 from annals.llm.html_lines import aligned, parse_page
 from annals.llm.runtime import RELEASE_SHUFFLES, Batches, Columns, join_on_key, map_batches
-from annals.operators.skew import hot_keys
+from annals.operators.skew import hot_keys, lookup_join
 from annals.session import overriding
 from annals.sources.scratch import Scratch, materialize
 
 PAGES_PER_RANGE = 500
-NEIGHBOURS_EACH_SIDE = 2
 COPY_SHARE = 0.9
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _LINE = np.dtype([("hash", "<u8"), ("chars", "<u4"), ("vouched", "?")])
 _OUTLINES = "key bigint, host string, path string, title bigint, lines binary"
+_RUNS = f"{_OUTLINES}, number bigint, range bigint, outer boolean, serial bigint"
+_ANSWERS = "key bigint, side int, settled boolean, common int, gap bigint, shared array<int>"
 _EXTRACTS = "page_id bigint, url string, text string"
 
 
@@ -58,8 +66,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     with overriding(spark, RELEASE_SHUFFLES), Scratch(spark) as scratch:
         outlines = scratch.keep(map_batches(located, _outline, _OUTLINES))
         hosted = outlines.where("host != ''").dropDuplicates(["key"])
-        in_ranges = _in_ranges(_numbered(hosted, scratch))
-        shared = materialize(map_batches(in_ranges, _difference, "key bigint, shared array<int>"))
+        runs = _in_runs(_numbered(hosted, scratch), scratch)
+        shared = materialize(_nearest(_search(runs, scratch)))
         much_copied = materialize(hot_keys(outlines, ["key"]))
     return map_batches(join_on_key(keyed, shared, "left", much_copied), _extract, _EXTRACTS)
 
@@ -70,23 +78,71 @@ def _numbered(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     ordered = outlines.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     ordered = scratch.keep(ordered.withColumns(marks))
+    return _counted_through(ordered, "number", size=F.count("*"), first=F.min("serial"))
+
+
+def _in_runs(numbered: DataFrame, scratch: Scratch) -> DataFrame:
+    """Gives each page the number of its ``run``, and marks the ``outer`` pages of each run."""
+    marked = map_batches(_in_ranges(numbered), _mark_runs, _RUNS)
+    marked = scratch.keep(marked.withColumn("part", F.spark_partition_id()))
+    return _counted_through(marked, "run", size=F.max("serial"), first=F.lit(1))
+
+
+def _counted_through(rows: DataFrame, name: str, size: Column, first: Column) -> DataFrame:
+    """Turns a ``serial`` that starts anew in each ``part`` into one count from 0."""
     # One row per partition, which makes the window and the broadcast small at any size.
-    parts = ordered.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    parts = rows.groupBy("part").agg(size.alias("size"), first.alias("first"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     shifts = F.broadcast(parts.select("part", (before - F.col("first")).alias("shift")))
-    number = F.col("serial") + F.col("shift")
-    return ordered.join(shifts, "part").select(*outlines.columns, number.alias("number"))
+    counted = rows.join(shifts, "part").withColumn(name, F.col("serial") + F.col("shift"))
+    return counted.drop("part", "serial", "shift")
 
 
 def _in_ranges(numbered: DataFrame) -> DataFrame:
-    """Sends each page to its ``own`` range, and to the adjoining one if it is a neighbour there."""
-    low, own, high = (
-        F.floor((F.col("number") + side * NEIGHBOURS_EACH_SIDE) / PAGES_PER_RANGE)
-        for side in (-1, 0, 1)
-    )
+    """Sends each page to its ``own`` range, and to the adjoining one if it borders on it."""
+    low, own, high = (F.floor((F.col("number") + side) / PAGES_PER_RANGE) for side in (-1, 0, 1))
     seated = numbered.withColumn("range", F.explode(F.sequence(low, high)))
     seated = seated.withColumn("own", F.col("range") == own)
-    return seated.repartition("range").sortWithinPartitions("range", "number")
+    return seated.repartitionByRange("range").sortWithinPartitions("range", "number")
+
+
+def _search(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Looks to both sides of each page, until it meets one that is no copy or its host ends.
+
+    The runs lie on shelves of bounded size. A page starts on its own shelf, and a side that is
+    not settled there goes on to twice as many further shelves with each pass.
+    """
+    home = F.floor(F.col("run") / PAGES_PER_RANGE)
+    shelved = runs.withColumn("shelf", home)
+    last = shelved.agg(F.max("shelf")).first()[0] or 0
+    seeking = shelved.withColumn("sides", F.array(F.lit(-1), F.lit(1)))
+    answers, reach = [], 0
+    while not answers or not seeking.isEmpty():
+        tiles = _in_tiles(seeking, shelved.where(F.col("outer")))
+        answers.append(scratch.keep(map_batches(tiles, _difference, _ANSWERS)))
+        sides = answers[-1].groupBy("key", "side").agg(F.max("settled").alias("settled"))
+        steps = F.explode(F.sequence(F.lit(reach + 1), F.lit(2 * reach + 1)))
+        further = runs.join(sides.where(~F.col("settled")), "key").withColumn("step", steps)
+        shelf = (home + F.col("side") * F.col("step")).alias("shelf")
+        further = further.select(*runs.columns, shelf, F.array("side").alias("sides"))
+        seeking, reach = scratch.keep(further.where(F.col("shelf").between(0, last))), 2 * reach + 1
+    return reduce(DataFrame.union, answers)
+
+
+def _in_tiles(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """A tile holds one shelf and its visitors from one range, so a long run fills many tiles."""
+    visits = seeking.select("shelf", "range").distinct()
+    offered = lookup_join(visits, offered.drop("range"), ["shelf"], "inner")
+    tiles = seeking.unionByName(offered, allowMissingColumns=True)
+    tiles = tiles.withColumn("tile", F.xxhash64("shelf", "range"))
+    return tiles.repartition("tile").sortWithinPartitions("tile", "number")
+
+
+def _nearest(answers: DataFrame) -> DataFrame:
+    """The pages that lose lines, and the lines ``shared`` with the partner of most common path."""
+    distance = F.struct(-F.col("common"), "gap", "side")
+    partners = answers.where(F.col("shared").isNotNull()).groupBy("key")
+    return partners.agg(F.min_by("shared", distance).alias("shared")).where(F.size("shared") > 0)
 
 
 def _outline(batches: Batches) -> Iterator[Columns]:
@@ -105,43 +161,79 @@ def _outline(batches: Batches) -> Iterator[Columns]:
         yield {**columns, "title": titles, "lines": outlines}
 
 
-def _difference(batches: Batches) -> Iterator[Columns]:
-    """The pages that lose lines to differencing, and the numbers of these lines."""
-    for batch in whole_groups(sliced(batches, "lines"), "range"):
-        pages, losses = batch.to_pylist(), {}
-        for place, page in enumerate(pages):
-            if page["own"] and (shared := _shared_lines(page, _neighbours(pages, place))):
-                losses[page["key"]] = shared
-        yield {"key": list(losses), "shared": list(losses.values())}
+def _mark_runs(batches: Batches) -> Iterator[Columns]:
+    """``serial`` counts the runs that have begun in the partition, up to and with the page."""
+    serial = 0
+    for pages in _groups(batches, "range"):
+        breaks = [True, *(not _are_copies(*pair) for pair in pairwise(pages)), True]
+        marked = []
+        for page, (begins, ends) in zip(pages, pairwise(breaks), strict=True):
+            if page.pop("own"):
+                serial += begins
+                marked.append({**page, "outer": begins or ends, "serial": serial})
+        yield from _as_columns(marked)
 
 
-def _neighbours(pages: list[dict], place: int) -> list[dict]:
-    """The adjacent pages of the same host, that with the longest common path first."""
-    page = pages[place]
+def _difference(batches: Batches) -> Iterator[Columns]:
+    """What each visitor of a tile finds on its sides. A page without text has nothing to lose."""
+    for pages in _groups(batches, "tile"):
+        shelf = [page for page in pages if not page["sides"]]
+        runs, answers = [page["run"] for page in shelf], []
+        for page in pages:
+            if page["sides"] and np.frombuffer(page["lines"], _LINE)["chars"].any():
+                outwards = {
+                    -1: reversed(range(bisect_left(runs, page["run"]))),
+                    1: range(bisect_right(runs, page["run"]), len(shelf)),
+                }
+                for side in page["sides"]:
+                    found = _first_partner(page, (shelf[place] for place in outwards[side]))
+                    answers.append({"key": page["key"], "side": side, **found})
+        yield from _as_columns(answers)
+
+
+def _first_partner(page: dict, others: Iterable[dict]) -> dict:
+    """Aligns a page with the first of the others that is not a copy, if its host has one."""
+    nothing = dict.fromkeys(("common", "gap", "shared"))
+    lines = np.frombuffer(page["lines"], _LINE)
+    for other in others:
+        if other["host"] != page["host"]:
+            return {"settled": True, **nothing}
+        if (shared := _shared_lines(page, other)) is not None:
+            lost = (lines["chars"][shared] > 0) & ~lines["vouched"][shared]
+            return {
+                "settled": True,
+                "common": len(commonprefix([page["path"], other["path"]])),
+                "gap": abs(other["run"] - page["run"]),
+                "shared": shared[lost].tolist(),
+            }
+    return {"settled": False, **nothing}
 
-    def distance(other: dict) -> tuple[int, int]:
-        common = len(commonprefix([page["path"], other["path"]]))
-        return -common, abs(other["number"] - page["number"])
 
-    around = pages[max(place - NEIGHBOURS_EACH_SIDE, 0) : place + NEIGHBOURS_EACH_SIDE + 1]
-    near = (other for other in around if other["range"] == page["range"] and other is not page)
-    return sorted((other for other in near if other["host"] == page["host"]), key=distance)
+def _are_copies(one: dict, other: dict) -> bool:
+    both_ways = ((one, other), (other, one))
+    return one["host"] == other["host"] and all(_shared_lines(*way) is None for way in both_ways)
 
 
-def _shared_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """Aligns a page with its nearest neighbour that is not a copy of it.
+def _shared_lines(page: dict, other: dict) -> np.ndarray | None:
+    """The numbers of the page's lines that the other has too, or None if that is a copy of it.
 
     A copy would leave the page no text, or has its title and nearly all of its text.
     """
-    lines = np.frombuffer(page["lines"], _LINE)
-    for other in neighbours:
-        theirs = np.frombuffer(other["lines"], _LINE)
-        shared = np.array(aligned(lines["hash"].tolist(), theirs["hash"].tolist()), np.intp)
-        same_title = page["title"] is not None and other["title"] == page["title"]
-        share_of_copy = COPY_SHARE if same_title else 1
-        if lines["chars"][shared].sum() < share_of_copy * lines["chars"].sum():
-            return shared[(lines["chars"][shared] > 0) & ~lines["vouched"][shared]].tolist()
-    return []
+    lines, theirs = (np.frombuffer(each["lines"], _LINE) for each in (page, other))
+    shared = np.array(aligned(lines["hash"].tolist(), theirs["hash"].tolist()), np.intp)
+    same_title = page["title"] is not None and other["title"] == page["title"]
+    share_of_copy = COPY_SHARE if same_title else 1
+    return shared if lines["chars"][shared].sum() < share_of_copy * lines["chars"].sum() else None
+
+
+def _groups(batches: Batches, key: str) -> Iterator[list[dict]]:
+    for batch in whole_groups(sliced(batches, "lines"), key):
+        yield from (list(pages) for _, pages in groupby(batch.to_pylist(), itemgetter(key)))
+
+
+def _as_columns(rows: list[dict]) -> Iterator[Columns]:
+    if rows:
+        yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
 def _extract(batches: Batches) -> Iterator[Columns]:

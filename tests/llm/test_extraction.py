@@ -82,6 +82,29 @@ def test_every_copy_of_a_much_crawled_page_loses_the_template(spark, as_on_a_clu
     assert extracted(spark, rows) == bag(enumerate(["often"] * 30 + ["once"]))
 
 
+@pytest.mark.parametrize("pages_per_range", [500, 4])
+def test_url_variants_lose_the_template_however_far_the_next_article_is(
+    spark, as_on_a_cluster, monkeypatch, pages_per_range
+):
+    monkeypatch.setattr("annals.llm.extraction.PAGES_PER_RANGE", pages_per_range)
+    story = prose(1, 60)
+    page = unmarked("a", story)
+    others = ("same.example/2", "near.example/0", "longer.example/2")
+    cases = [(f"//{url}", unmarked("a", "other"), "other") for url in others]
+    for n in range(30):
+        visits = [f"v{n}"] * (1 + n % 3)
+        stamped = f"<title>t</title>{'<br>'.join(visits)}{page}"
+        cases += [
+            (f"//same.example/1?utm={n}", page, story),
+            (f"//near.example/1?session={n}", stamped, "\n".join([*visits, story])),
+            (f"//longer.example/1?reply={n}", f"{page}<div>reply {n}</div>", f"reply {n}"),
+            (f"//only.example/1?utm={n}", page, f"Welcome to a\n{story}\nAll about a"),
+        ]
+    cases.append(("//longer.example/1", page, story))
+    rows = [(at, url, html) for at, (url, html, _) in enumerate(cases)]
+    assert extracted(spark, rows) == bag((at, case[2]) for at, case in enumerate(cases))
+
+
 def test_copies_quotes_and_odd_pages_keep_their_text(spark):
     story, long = prose(1, 40), "\n".join(prose(number, 9) for number in range(5_000))
     quoting = "<article><p>{}</p><p>a quote</p><div>Tell a friend</div></article>"
