@@ -227,7 +227,7 @@ def redact_pii(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     """Spark gives no match positions, so they are added up from the matches and their gaps."""
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, edges: Column) -> Column:
         def span(end: Column, place: Column) -> Column:
             match = matches[place]
             lead = F.length(F.regexp_extract(match, f"^{recognizer.lead}", 0))
@@ -235,7 +235,7 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
                 kind=F.lit(recognizer.kind),
                 start=end - F.length(match) + lead,
                 end=end,
-                score=_score(recognizer, gaps[place], gaps[place + 1]),
+                score=_let(_context(edges, place), lambda nearby: _score(recognizer, nearby)),
             )
             return F.when(recognizer.confirm(match), found) if recognizer.confirm else found
 
@@ -244,15 +244,43 @@ def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
         return F.filter(F.transform(_running_sums(steps), span), lambda it: it["score"] >= least)
 
     def placed(matches: Column) -> Column:
-        spans = _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        def among(gaps: Column) -> Column:
+            return _let(_edges(matches, gaps), lambda edges: located(matches, gaps, edges))
+
+        spans = _let(F.split(text, recognizer.pattern), among)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPANS))
 
     return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), placed)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
+def _edges(matches: Column, gaps: Column) -> Column:
+    """Each gap's ``tail``, with the match before it, and its ``head``, with the match after it."""
     reach = F.lit(CONTEXT_CHARS)
-    nearby = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+
+    def edge(gap: Column, place: Column) -> Column:
+        return _struct(
+            tail=F.right(F.concat_ws("", F.get(matches, place - 1), gap), reach),
+            head=F.left(F.concat_ws("", gap, F.get(matches, place)), reach),
+        )
+
+    return F.transform(gaps, edge)
+
+
+def _context(edges: Column, place: Column) -> Column:
+    """The ``CONTEXT_CHARS`` before and after a match, other matches included.
+
+    Cutting them from the text would scan it from its start for each match. No match is empty, so
+    as many edges as characters are always enough.
+    """
+    reach = F.lit(CONTEXT_CHARS)
+    earlier = F.sequence(F.greatest(place - reach + 1, F.lit(0)), place)
+    later = F.sequence(place + 1, F.least(place + reach, F.size(edges) - 1))
+    before = F.array_join(F.transform(earlier, lambda at: edges[at]["tail"]), "")
+    after = F.array_join(F.transform(later, lambda at: edges[at]["head"]), "")
+    return F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+
+
+def _score(recognizer: Recognizer, nearby: Column) -> Column:
     score = F.lit(recognizer.score)
     for words, sign in ((recognizer.supporting, 1), (recognizer.doubting, -1)):
         if words:
