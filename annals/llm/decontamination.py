@@ -7,10 +7,11 @@ it runs on built-in Spark functions.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.llm.runtime import join_on_key, keyed_rows, row_key, texts_of
@@ -45,7 +46,8 @@ class MatchRules:
     at the same displacement form an alignment, which is dropped if its values are replaced less
     consistently than ``min_consistency`` (1 is one to one). An item has leaked if one alignment
     covers ``min_tokens`` of its tokens or all of them, or if several together cover that many and
-    the share ``min_coverage``.
+    the share ``min_coverage``. An item with ``min_literals`` ordinary words in all has also leaked
+    if one consistent alignment covers its whole template, however few of them each window has.
 
     An item shorter than a window has too common a template, so it must match whole and value for
     value. One of fewer than ``min_item_tokens`` is an everyday phrase, and matches nothing.
@@ -69,14 +71,17 @@ def find_leaks(
     item all in lower or upper case. Null and empty texts match nothing, and repeated rows count
     once on both sides.
 
-    The documents are read once, and once more if the benchmark has items shorter than a window.
+    The documents are read once. Items shorter than a window take one more reading, and items
+    dense in values take up to two.
     """
     texts = texts_of(documents)
     texts = texts.withColumn("key", row_key(texts))
     leaks = _leaks(texts, materialize(_item_windows(benchmark, rules)), rules)
     verbatim = replace(rules, window=rules.min_item_tokens, min_literals=rules.min_item_tokens + 1)
     short = materialize(_item_windows(benchmark, verbatim).where(F.col("n_tokens") < rules.window))
-    return leaks if short.isEmpty() else leaks.union(_leaks(texts, short, verbatim))
+    if not short.isEmpty():
+        leaks = leaks.union(_leaks(texts, short, verbatim))
+    return _with_whole_templates(leaks, texts, benchmark, rules).drop("item")
 
 
 def flag_contaminated(
@@ -143,7 +148,41 @@ def _leaks(texts: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     in_one_piece = F.col("longest") >= F.least("n_tokens", F.lit(rules.min_tokens))
     in_pieces = (F.col("covered") >= rules.min_tokens) & (coverage >= rules.min_coverage)
     return matches.where(in_one_piece | in_pieces).select(
-        "key", "doc_id", "item_id", coverage.alias("coverage"), "reparameterised"
+        "key", "doc_id", "item", "item_id", coverage.alias("coverage"), "reparameterised"
+    )
+
+
+def _with_whole_templates(
+    leaks: DataFrame, texts: DataFrame, benchmark: DataFrame, rules: MatchRules
+) -> DataFrame:
+    """Adds the leaks of items that have enough ordinary words in all, but not in every window.
+
+    Such windows fit any row of figures, so only the texts that hold the wordiest window of one of
+    these items are aligned. A text with the whole template always does.
+    """
+    whole = replace(rules, min_literals=0, min_tokens=sys.maxsize)
+    renderings = _renderings(benchmark).distinct().withColumn("rendering", F.xxhash64("text"))
+    windows = _windows(renderings, ["item", "item_id", "rendering"], whole, with_slots=True)
+    literals = F.size(F.array_remove("slots", True))
+    added = F.when(F.col("at") == 0, literals).otherwise((~F.element_at("slots", -1)).cast("int"))
+    own = Window.partitionBy("item", "rendering")
+    measures = {
+        "in_all": F.sum(added).over(own),
+        "fewest": F.min(literals).over(own),
+        "wordiest": F.row_number().over(own.orderBy(literals.desc(), "at")) == 1,
+    }
+    is_dense = (F.col("fewest") < rules.min_literals) & (F.col("in_all") >= rules.min_literals)
+    dense = materialize(windows.withColumns(measures).where(is_dense))
+    if dense.isEmpty():
+        return leaks
+    anchors = dense.where("wordiest").select("window").distinct()
+    anchored = _hits(_windows(texts, ["key"], whole).select("key", "window"), anchors)
+    suspects = join_on_key(texts, materialize(anchored.select("key").distinct()), "left_semi")
+    items = _as_expected(dense.drop("rendering", *measures))
+    return (
+        leaks.union(_leaks(suspects, items, whole))
+        .groupBy("key", "doc_id", "item", "item_id")
+        .agg(*(F.max(name).alias(name) for name in ("coverage", "reparameterised")))
     )
 
 
@@ -175,13 +214,20 @@ def _probably_among(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of each item as written, and as it reads when no capital marks its names."""
-    renderings = benchmark.select(
+    renderings = _renderings(benchmark)
+    return _as_expected(_windows(renderings, ["item", "item_id"], rules, with_slots=True))
+
+
+def _renderings(benchmark: DataFrame) -> DataFrame:
+    """Each item as written, and as it reads when no capital marks its names."""
+    return benchmark.select(
         F.xxhash64("item_id", "text").alias("item"),
         F.col("item_id").cast("bigint"),
         F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text"),
     )
-    windows = _windows(renderings, ["item", "item_id"], rules, with_slots=True)
+
+
+def _as_expected(windows: DataFrame) -> DataFrame:
     return windows.withColumnsRenamed({"at": "item_at", "values": "expected"}).distinct()
 
 

@@ -56,6 +56,30 @@ def test_leaks_are_found_also_with_other_values(spark, benchmark, monkeypatch, b
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(flags))
 
 
+@pytest.mark.parametrize("broadcast_limit", [500_000, 0])
+def test_items_dense_in_values_leak_by_their_whole_template(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_limit)
+    convert = "Convert {} miles to kilometers and 12 pounds to kilograms for Ana"
+    other_figures = " ".join(map(str, range(200, 220)))
+    items = [(1, convert.format(5)), (2, f"What is the mean of {FIGURES}?")]
+    items += [(3, "Add 1 1 1 1 1 1 and then halve")]
+    clean = (0, None, False)
+    cases = [
+        (convert.format(5), (1, 1, False)),
+        (convert.format(7), (1, 1, True)),
+        (convert.format(7).replace("for", "with"), clean),
+        (f"What is the mean of {other_figures}?", (1, 2, True)),
+        (other_figures, clean),
+        ("Add 2 2 2 2 2 2 and then halve", (1, 3, True)),
+        ("Add 2 3 4 5 6 7 and then halve", clean),
+    ]
+    rows = [(at, f"{prose(99, 20)} {text} {prose(98, 20)}") for at, (text, _) in enumerate(cases)]
+    benchmark = frame(spark, items, "item_id bigint, text string")
+    flags = flag_contaminated(documents(spark, rows), benchmark).orderBy("doc_id")
+    found = flags.select("n_items", "item_id", "reparameterised").collect()
+    assert list(map(tuple, found)) == [expected for _, expected in cases]
+
+
 def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark, benchmark):
     rows = documents(spark, [*ODD_ROWS, (906, ORIGINAL), (None, CHANGED), (None, CHANGED)])
     assert bag(drop_contaminated(rows, benchmark)) == bag(documents(spark, ODD_ROWS))
