@@ -39,19 +39,19 @@ def fit_ordinal(
     grades: np.ndarray,
     n_grades: int,
     penalty: float = 0.05,
-    passes: int = 12,
 ) -> OrdinalModel:
     """Maximises the L2-penalised likelihood of the grades, given (row, feature) pairs.
 
     Features are admitted in passes, by how strongly they go with what the model still gets wrong
     (Perkins, Lacker and Theiler, "Grafting"). Long texts thus gather no noise from the thousands
-    of words that say nothing. Without rows, the thresholds stay evenly spaced around 0.
+    of words that say nothing. The passes go on until no significant feature is left. Without rows,
+    the thresholds stay evenly spaced around 0.
     """
     names, support = np.unique(features, return_counts=True)
     columns = np.searchsorted(names, features)
     weights, admitted = np.zeros(len(names)), np.zeros(len(names), bool)
     steps = np.append(1 - n_grades / 2, np.zeros(n_grades - 2))
-    for remaining in range(passes if len(grades) else -1, -1, -1):
+    while len(grades):
         used = admitted[columns]
         active = (np.cumsum(admitted) - 1)[columns[used]]
         loss = _Loss(rows[used], active, grades, n_grades, penalty)
@@ -64,7 +64,7 @@ def fit_ordinal(
         significance[admitted | (support < _MIN_ROWS_PER_FEATURE)] = 0
         best = np.argsort(-significance, kind="stable")[:_ADMITTED_PER_PASS]
         best = best[significance[best] >= _MIN_SIGNIFICANCE]
-        if not remaining or not len(best):
+        if not len(best):
             break
         admitted[best] = True
     return OrdinalModel(names[admitted], weights[admitted], _thresholds(steps))

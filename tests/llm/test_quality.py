@@ -25,6 +25,15 @@ def test_known_weights_and_thresholds_are_recovered():
     assert model.thresholds == pytest.approx([-1, 0.5, 2], abs=0.1)
 
 
+def test_every_word_of_a_large_telling_vocabulary_is_learned():
+    words = np.arange(700)
+    features = np.repeat(words, 10)
+    grades = np.repeat([0, 1], [len(features), 3 * len(features)])
+    model = fit_ordinal(np.arange(len(features)), features, grades, n_grades=2)
+    assert len(model.features) == len(words)
+    assert (model.tails(words, words, len(words)) < 0.5).all()
+
+
 def test_held_out_texts_get_their_grades_from_a_bounded_sample(spark):
     rows = [(number, rated_text(number)) for number in range(600)]
     ratings = [(number, number % 3) for number in range(450)]
