@@ -24,6 +24,7 @@ _BLANK = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _DOCUMENT_COUNT = -1
 _CACHE_FRIENDLY_BYTES = 1 << 18
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,35 @@ class NgramHasher:
         return offsets, by_order
 
 
+@dataclass(frozen=True)
+class Plausibility:
+    """How likely a text's n-grams must be, on average, to pass for each language.
+
+    The ``bounds`` lie halfway between the log likelihood of the language's own n-grams and that of
+    random ones. Short texts get leeway by the ``spreads`` of the former. An n-gram in a bucket
+    that is ``unseen`` in all languages has the log likelihood ``floors``.
+    """
+
+    unseen: np.ndarray
+    floors: np.ndarray
+    bounds: np.ndarray
+    spreads: np.ndarray
+
+    def holds(
+        self, offsets: np.ndarray, by_order: list[np.ndarray], sums: np.ndarray
+    ) -> np.ndarray:
+        """Whether each text passes for any language, given the ``sums`` over its seen buckets."""
+
+        def count(flags: Iterator[np.ndarray]) -> np.ndarray:
+            return sum(np.add.reduceat(each, offsets[:-1], dtype=np.int64) for each in flags)
+
+        ngrams = count(buckets < len(self.unseen) - 1 for buckets in by_order)
+        unseen = count(self.unseen.take(buckets) for buckets in by_order)
+        means = (sums + unseen[:, None] * self.floors) / ngrams[:, None]
+        leeway = _STANDARD_ERRORS * self.spreads / np.sqrt(np.diff(offsets))[:, None]
+        return (means + leeway >= self.bounds).any(axis=1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log probabilities of the languages, and of each bucket (rows) in each language (columns)."""
@@ -72,19 +102,26 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    plausibility: Plausibility
+
+    def predict(self, texts: pa.Array, reject_foreign: bool = False) -> pa.StructArray:
+        """The likeliest language of each text, and its posterior probability.
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, and its posterior probability."""
+        The posterior only weighs the learned languages against each other. With
+        ``reject_foreign``, a text that is implausible in all of them is left undetermined.
+        """
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         for portion in text_portions(texts, _CACHE_FRIENDLY_BYTES) if self.languages else ():
             offsets, by_order = self.hasher.hash(texts[portion])
+            sums = sum(self._row_sums(offsets, buckets) for buckets in by_order)
             # Each character is seen once by every order, and should count once.
-            evidence = sum(self._row_sums(offsets, buckets) for buckets in by_order) / len(by_order)
-            evidence += self.log_priors
+            evidence = sums / len(by_order) + self.log_priors
             odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-            lettered = np.diff(offsets) > 1
-            choices[portion][lettered] = evidence.argmax(axis=1)[lettered]
-            scores[portion][lettered] = 1 / odds.sum(axis=1)[lettered]
+            determined = np.diff(offsets) > 1
+            if reject_foreign:
+                determined &= self.plausibility.holds(offsets, by_order, sums)
+            choices[portion][determined] = evidence.argmax(axis=1)[determined]
+            scores[portion][determined] = 1 / odds.sum(axis=1)[determined]
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
@@ -125,7 +162,8 @@ def fit_languages(
     smoothed, log_likelihoods = ngrams[seen] + smoothing, np.zeros_like(counts)
     log_likelihoods[seen] = np.log(smoothed / smoothed.sum(axis=0))
     log_priors = np.log(documents / documents.sum())
-    return LanguageModel(hasher, tuple(languages), log_priors, log_likelihoods)
+    plausibility = _plausibility(ngrams, smoothing)
+    return LanguageModel(hasher, tuple(languages), log_priors, log_likelihoods, plausibility)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,19 +181,34 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose language is determined with a score above ``min_score``.
 
-    A model without languages can only reject the texts that have no letter.
+    A text that is implausible in every learned language goes, whatever its score. A model without
+    languages can only reject the texts that have no letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(_guess(documents.sparkSession, model)["score"] > min_score)
+    guess = _guess(documents.sparkSession, model, reject_foreign=True)
+    return documents.where(guess["score"] > min_score)
+
+
+def _plausibility(ngrams: np.ndarray, smoothing: float) -> Plausibility:
+    """Learns the bounds from the counts of all labelled n-grams, by bucket and language."""
+    seen, sizes = ngrams.any(axis=1), np.maximum(ngrams.sum(axis=0), 1)
+    log_totals = np.log(sizes + smoothing * seen.sum())
+    # Each n-gram is left out of its own count, as it would be in a text that was not learned from.
+    left_out = np.log(np.maximum(ngrams - 1, 0) + smoothing) - log_totals
+    own = (ngrams * left_out).sum(axis=0) / sizes
+    spreads = np.sqrt((ngrams * np.square(left_out - own)).sum(axis=0) / sizes)
+    by_chance = np.log(ngrams + smoothing).mean(axis=0) - log_totals
+    floors = np.log(smoothing) - log_totals
+    return Plausibility(np.append(~seen, False), floors, (own + by_chance) / 2, spreads)
 
 
-def _guess(spark: SparkSession, model: LanguageModel) -> Column:
+def _guess(spark: SparkSession, model: LanguageModel, reject_foreign: bool = False) -> Column:
     supply_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+        return shared.value.predict(texts, reject_foreign)
 
     return F.arrow_udf(predict, "lang_pred string, score double")(F.col("text").cast("string"))
 

@@ -60,6 +60,18 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert bag(keep_identified(rows, model)) == bag(documents(spark, ODD_ROWS[4:]))
 
 
+@pytest.mark.parametrize("training", [TRAINING[:-1], TRAINING], ids=["one", "two"])
+def test_texts_in_no_learned_language_are_rejected(spark, training):
+    fitted = fit_languages(frame(spark, training, "text string, lang string"))
+    # The foreign texts and the gibberish are made up for the test.
+    alphabets = ("жи ло ну да ше", "山 川 水 火 木", " ".join("abcdefghijklmnopqrstuvwxyz"))
+    foreign = [prose(1, 200, syllables) for syllables in alphabets]
+    native = [prose(20 + words, words) for words in (1, 2, 5, 30, 2_000)]
+    native.append(f"{prose(3, 60)} {prose(4, 5, alphabets[0])}")
+    kept = keep_identified(documents(spark, enumerate(foreign + native)), fitted)
+    assert bag(kept.select("text")) == bag(zip(native))
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     empty = fit_languages(frame(spark, [], "text string, lang string"))
     rows = documents(spark, ODD_ROWS)
