@@ -17,10 +17,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether so many ``times`` the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return times * estimated_bytes(table) <= limit
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: Column | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from annals.operators.corrections import (
     replace_rows,
 )
 from annals.operators.cumulative import backfill, cumulate, derive_state
+from annals.operators.sieve import with_keys
 from annals.plans.erasure import without_erased
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
@@ -101,12 +102,13 @@ def restate_snapshots(
     with Scratch(warehouse.spark) as scratch:
         in_range = feed.where(F.col(spec.period).between(first, last))
         changes = scratch.keep(latest_changes(without_erased(warehouse, in_range, keys), by))
-        periods = F.explode(F.sequence(F.min(spec.period), F.lit(last))).alias(spec.snapshot_col)
-        outdated = changes.groupBy(*keys).agg(periods)
-        new_facts = apply_changes(facts.join(changes, keys, "left_semi"), changes, by)
-        rebuilt = backfill(new_facts, spec, first, last).join(outdated, key, "left_semi")
-        rebuilt = scratch.keep(rebuilt)
-        vanished = outdated.join(rebuilt, key, "left_anti")
+        corrected = scratch.keep(changes.groupBy(*keys).agg(F.min(spec.period).alias("_since")))
+        # Spark's estimates of these tables are far too low, and would have them broadcast.
+        new_facts = apply_changes(with_keys(facts, corrected, keys), changes.hint("merge"), by)
+        rebuilt = backfill(new_facts, spec, first, last).join(corrected.hint("shuffle_hash"), keys)
+        rebuilt = rebuilt.where(F.col(spec.snapshot_col) >= F.col("_since"))
+        rebuilt = scratch.keep(rebuilt.drop("_since"))
+        vanished = _vanished_keys(corrected, rebuilt, spec, last)
         table.upsert(rebuilt, key, vanished)
         if table.thinned_partitions():
             warehouse.table(ARCHIVE).upsert(rebuilt.limit(0), key, vanished)
@@ -206,6 +208,19 @@ def storage_report(warehouse: Warehouse, spec: CumulativeSpec) -> DataFrame:
     )
 
 
+def _vanished_keys(
+    corrected: DataFrame, rebuilt: DataFrame, spec: CumulativeSpec, last: int
+) -> DataFrame:
+    """Snapshots have no holes, so an entity can only lose the rows before its first rebuilt one."""
+    starts = rebuilt.groupBy(*spec.keys).agg(F.min(spec.snapshot_col).alias("_start"))
+    until = F.coalesce(F.col("_start") - 1, F.lit(last))
+    return (
+        corrected.join(starts.hint("merge"), list(spec.keys), "left")
+        .where(F.col("_since") <= until)
+        .select(*spec.keys, F.explode(F.sequence("_since", until)).alias(spec.snapshot_col))
+    )
+
+
 def _only_archived(warehouse: Warehouse, periods: list[int]) -> DataFrame:
     """A row that was written to the live table since it was archived counts there."""
     live, archive = warehouse.snapshots, warehouse.table(ARCHIVE)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from annals.operators.constraints import ConstraintError, enforce
+from annals.operators.sieve import few_keys, key_sieve, sift
 from annals.operators.skew import estimated_bytes
 from annals.sources import catalog
 from annals.sources.folders import Folder, OwnFolder
@@ -391,11 +392,26 @@ class Table:
         if not writes.isdisjoint(manifest.upserts):
             rows = rows.where(F.col(_WITHDRAWN).isNull())
             if len(writes) > 1:
-                later = self._upserted_keys(manifest, folders)
-                same_key = [rows[name] == later[name] for name in manifest.upsert_key]
-                rows = rows.join(later, [*same_key, later[_WRITE] > rows[_WRITE]], "left_anti")
+                rows = self._without_replaced(rows, manifest, folders)
         return rows.select(*manifest.layout.schema.names)
 
+    def _without_replaced(
+        self, rows: DataFrame, manifest: _Manifest, folders: list[str]
+    ) -> DataFrame:
+        """Many upserted keys are not broadcast. Only the rows that may have one are shuffled."""
+        key, writes = manifest.upsert_key, sorted(map(_write_of, folders))
+        newer = [name for name in folders if _write_of(name) != writes[0]]
+        upserted = self._upserted_keys(manifest, newer)
+        later = upserted.toDF(*(f"_later_{name}" for name in upserted.columns))
+        replaced = [F.col(name) == F.col(f"_later_{name}") for name in key]
+        replaced.append(F.col(_WRITE) < F.col(f"_later_{_WRITE}"))
+        if few_keys(later):
+            return rows.join(F.broadcast(later), replaced, "left_anti")
+        is_newest = F.col(_WRITE) == writes[-1].removeprefix(_WRITE_PREFIX)
+        untouched, caught = sift(rows.where(~is_newest), key_sieve(upserted, key), key)
+        remaining = caught.join(later.hint("merge"), replaced, "left_anti")
+        return untouched.unionByName(remaining).unionByName(rows.where(is_newest))
+
     def _upserted_keys(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         upserted = [name for name in folders if _write_of(name) in manifest.upserts]
         return self._scan(manifest.layout, upserted).select(*manifest.upsert_key, _WRITE)
