@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_null
-from annals.operators.skew import lookup_join
+from annals.operators.sieve import key_sieve, sift
+from annals.operators.skew import fits_broadcast, lookup_join
 from annals.plans.warehouse import Warehouse
 from annals.sources.tables import Layout
 
@@ -33,10 +34,10 @@ def erase_entities(warehouse: Warehouse, entities: DataFrame, keys: Sequence[str
     left_behind = []
     for table in map(warehouse.table, warehouse.table_names()):
         if set(keys) <= set(table.layout.schema.names):
-            stored = table.read().select(_digest(keys))
-            found = lookup_join(stored, listed.read(), [_DIGEST], "left_semi")
+            _, suspects = _split(table.read().select(_digest(keys)), listed.read())
+            found = lookup_join(suspects, listed.read(), [_DIGEST], "left_semi")
             if table.has_upserts or not found.isEmpty():
-                table.compact(without_erased(warehouse, table.read(), keys))
+                table.retain(lambda rows: without_erased(warehouse, rows, keys))
             left_behind += table.free_space()
     return left_behind
 
@@ -46,10 +47,22 @@ def without_erased(warehouse: Warehouse, rows: DataFrame, keys: Sequence[str]) -
     listed = warehouse.table(ERASED)
     if not listed.exists():
         return rows
-    allowed = lookup_join(rows.select("*", _digest(keys)), listed.read(), [_DIGEST], "left_anti")
+    erased = listed.read()
+    clear, suspects = _split(rows.select("*", _digest(keys)), erased)
+    allowed = clear.unionByName(lookup_join(suspects, erased, [_DIGEST], "left_anti"))
     return allowed.select(*rows.columns)
 
 
+def _split(rows: DataFrame, erased: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that need not be looked up in the list, and the others.
+
+    A list that is too long to broadcast would otherwise have whole tables shuffled.
+    """
+    if fits_broadcast(erased):
+        return rows.limit(0), rows
+    return sift(rows, key_sieve(erased, [_DIGEST]), [_DIGEST])
+
+
 def _digest(keys: Sequence[str]) -> Column:
     values = F.array(*(F.col(name).cast("string") for name in keys))
     return F.unhex(F.sha2(F.to_json(values), 256)).alias(_DIGEST)

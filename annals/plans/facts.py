@@ -31,7 +31,7 @@ def store_facts(warehouse: Warehouse, facts: DataFrame, spec: CumulativeSpec) ->
 
 def store_delivered(warehouse: Warehouse, delivered: DataFrame, spec: CumulativeSpec) -> Table:
     """Replaces the table of delivered facts by these rows as they are, bar erased entities."""
-    rows = without_erased(warehouse, delivered, spec.keys).hint("rebalance", spec.period)
+    rows = without_erased(warehouse, delivered, spec.keys)
     return warehouse.table(DELIVERED).overwrite(rows, Layout(delivered.schema, spec.period))
 
 

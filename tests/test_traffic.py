@@ -2,6 +2,8 @@
 
 from annals.basketball.model import PLAYERS, UPDATE_SCHEMA, UPDATES
 from annals.operators.sieve import key_sieve, with_keys
+from annals.plans.erasure import erase_entities
+from annals.plans.facts import store_delivered, store_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
 from annals.session import overriding
 from annals.sources.tables import Layout
@@ -33,3 +35,13 @@ def test_an_overfull_sieve_stays_small_and_exact(spark, warehouse, as_on_a_clust
     table = warehouse.table("values").overwrite(rows, Layout(rows.schema)).upsert(thirds, ["key"])
     expected = [(None, "old"), *((key, "old" if key % 3 else "new") for key in range(300))]
     assert bag(table.read()) == bag(expected)
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, warehouse, as_on_a_cluster):
+    rows = seasons(spark, ROOKIES)
+    facts = store_facts(warehouse, rows, PLAYERS)
+    with traffic(spark) as moved:
+        delivered = store_delivered(warehouse, rows, PLAYERS)
+        erase_entities(warehouse, seasons(spark, ROOKIES[:5]), PLAYERS.keys)
+    assert bag(facts.read()) == bag(delivered.read()) == bag(ROOKIES[5:])
+    assert moved.shuffled_rows < N_PLAYERS / 4
