@@ -32,6 +32,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from annals.operators.constraints import ConstraintError, enforce
 from annals.operators.sieve import few_keys, key_sieve, sift
 from annals.operators.skew import estimated_bytes
+from annals.session import overriding
 from annals.sources import catalog
 from annals.sources.folders import Folder, OwnFolder
 from annals.specs import Domains
@@ -40,6 +41,15 @@ Partition = int | str | None
 
 UPSERTS_PER_COMPACTION = 16
 
+# A task writes to this many partitions at once. Otherwise it would first sort its rows by
+# partition, and spill them. Small row groups and pages bound what the open files buffer.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_PARTITION_FILES = {
+    "compression": "zstd",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size": str(128 * 2**10),
+}
+
 _MANIFESTS = "_manifests"
 _MANIFEST_NAME = "{:09d}.json"
 _WRITE = "write"
@@ -391,9 +401,12 @@ class Table:
 
     @staticmethod
     def _stage(rows: DataFrame, layout: Layout, staging: OwnFolder) -> dict[Partition, str]:
-        rows.write.parquet(staging.path, partitionBy=layout.partition_by)
         if not layout.partition_by:
+            rows.write.parquet(staging.path)
             return {None: staging.name}
+        writer = rows.write.options(**_PARTITION_FILES).partitionBy(layout.partition_by)
+        with overriding(rows.sparkSession, _OPEN_FILES):
+            writer.parquet(staging.path)
         return {layout.partition_of(name): f"{staging.name}/{name}" for name in staging.names()}
 
     def _rows_in(self, manifest: _Manifest, folders: list[str]) -> DataFrame:

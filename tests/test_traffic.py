@@ -45,3 +45,11 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, warehouse, as_on_
         erase_entities(warehouse, seasons(spark, ROOKIES[:5]), PLAYERS.keys)
     assert bag(facts.read()) == bag(delivered.read()) == bag(ROOKIES[5:])
     assert moved.shuffled_rows < N_PLAYERS / 4
+
+
+def test_snapshots_are_written_without_being_sorted_by_season(spark, warehouse):
+    with traffic(spark) as moved:
+        table = rebuild_snapshots(warehouse, seasons(spark), PLAYERS, 1996, 2022)
+    assert [table.read([year]).count() for year in (1996, 1997, 2022)] == [2, 4, 6]
+    assert moved.sorts and not any("current_season" in sort for sort in moved.sorts)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
