@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_null, outside_domains
+from annals.operators.sieve import KEY_HASH, sieve_of, sift
 from annals.specs import Domains
 
 NULL_KEY = "null_key"
@@ -60,11 +61,19 @@ def enforce(
     """Raises ``ConstraintError`` for a null key, a repeated key or an unknown label.
 
     With ``within``, a key may repeat across different values of that column. One job checks all
-    rules, and reads only the columns that they name.
+    rules, reads only the columns that they name, and shuffles only hashes of the keys. If it finds
+    anything, the keys with these hashes are compared exactly.
     """
     if not key and not domains:
         return
     scope = list(key) if within in (None, *key) else [*key, within]
+    if key:
+        weight = F.when(any_null(key) | outside_domains(domains), 2).otherwise(1)
+        hashes = rows.groupBy(F.xxhash64(*scope).alias(KEY_HASH)).agg(F.sum(weight).alias("_n"))
+        doubtful = hashes.where(F.col("_n") > 1)
+        if not doubtful.count():
+            return
+        _, rows = sift(rows, sieve_of(doubtful), scope)
     rule = (
         F.when(any_null(key), NULL_KEY)
         .when(F.lit(bool(key)) & (F.count("*") > 1), REPEATED_KEY)

@@ -1,6 +1,9 @@
 """Jobs move little more than the rows they work on, and broadcast nothing that grows freely."""
 
+from pyspark.sql import functions as F
+
 from annals.basketball.model import PLAYERS, UPDATE_SCHEMA, UPDATES
+from annals.operators.constraints import enforce
 from annals.operators.sieve import key_sieve, with_keys
 from annals.plans.erasure import erase_entities
 from annals.plans.facts import store_delivered, store_facts
@@ -9,7 +12,7 @@ from annals.session import overriding
 from annals.sources.tables import Layout
 from tests.helpers import bag, frame
 from tests.league import season, seasons
-from tests.traffic import N_PLAYERS, ROOKIES, traffic
+from tests.traffic import ALL_FILLER, N_PLAYERS, ROOKIES, traffic
 
 
 def test_a_restatement_broadcasts_no_row_per_player_and_season(spark, warehouse, monkeypatch):
@@ -53,3 +56,14 @@ def test_snapshots_are_written_without_being_sorted_by_season(spark, warehouse):
     assert [table.read([year]).count() for year in (1996, 1997, 2022)] == [2, 4, 6]
     assert moved.sorts and not any("current_season" in sort for sort in moved.sorts)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_checking_a_sound_key_does_not_shuffle_its_values(spark):
+    with traffic(spark) as moved:
+        enforce(seasons(spark, ROOKIES), ["college"], {"country": ["X"]})
+    assert 0 < moved.shuffled_bytes < ALL_FILLER / 4
+
+
+def test_keys_with_equal_hashes_are_not_taken_for_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda name, *_: F.length(name).cast("bigint"))
+    enforce(seasons(spark), PLAYERS.fact_key, {})
