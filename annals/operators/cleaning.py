@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_null, outside_domains
 from annals.operators.constraints import CONFLICT, NULL_KEY, UNKNOWN_LABEL
+from annals.operators.sieve import KEY_HASH, sieve_of, sift
 from annals.operators.skew import hot_keys, lookup_join
 from annals.specs import Domains
 
@@ -35,9 +36,9 @@ def drop_redeliveries(rows: DataFrame, identifier: str) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``_key_hash`` of each key that has several rows. Only these hashes are shuffled."""
-    counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-    return counts.where(F.col("count") > 1).select("_key_hash")
+    """A sieve for the keys that have several rows. Only hashes of the keys are shuffled."""
+    counts = rows.groupBy(F.xxhash64(*key).alias(KEY_HASH)).count()
+    return sieve_of(counts.where(F.col("count") > 1))
 
 
 def split_suspects(
@@ -45,11 +46,9 @@ def split_suspects(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that are sound as they stand, and those on which ``key_verdicts`` must decide.
 
-    ``repeated`` comes from ``repeated_keys`` and is broadcast, so the caller checks its size.
+    ``repeated`` comes from ``repeated_keys``.
     """
-    marked = rows.join(F.broadcast(repeated), F.xxhash64(*key) == F.col("_key_hash"), "left")
-    suspect = F.col("_key_hash").isNotNull() | any_null(key) | outside_domains(domains or {})
-    return marked.where(~suspect).drop("_key_hash"), marked.where(suspect).drop("_key_hash")
+    return sift(rows, repeated, key, also=any_null(key) | outside_domains(domains or {}))
 
 
 def key_verdicts(

@@ -98,14 +98,12 @@ def screened(
     If the rows were chosen from more, ``delivered`` says for each of those whether it is a
     ``stray`` of another range, so that the report covers them all.
 
-    Keys are counted first. If those that repeat are few enough to broadcast, only their rows are
-    compared, and all others pass without a shuffle. Otherwise all rows are compared, in one.
+    Keys are counted first. Only the rows that a sieve of the repeated keys catches are compared,
+    and all others pass without a shuffle.
     """
     with Scratch(rows.sparkSession) as scratch:
         repeated = scratch.keep(repeated_keys(rows, key))
-        sound, suspects = rows.limit(0), rows
-        if fits_broadcast(repeated):
-            sound, suspects = split_suspects(rows, repeated, key, domains)
+        sound, suspects = split_suspects(rows, repeated, key, domains)
         verdicts = scratch.keep(key_verdicts(suspects, key, domains))
         rejected = set_aside(rejected_rows(suspects, irregular_keys(verdicts, key, scratch), key))
         report = _report(sound, verdicts, rejected, delivered)

@@ -7,6 +7,7 @@ from annals.operators.constraints import enforce
 from annals.operators.sieve import key_sieve, with_keys
 from annals.plans.erasure import erase_entities
 from annals.plans.facts import store_delivered, store_facts
+from annals.plans.intake import IntakeReport, screened_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
 from annals.session import overriding
 from annals.sources.tables import Layout
@@ -67,3 +68,11 @@ def test_checking_a_sound_key_does_not_shuffle_its_values(spark):
 def test_keys_with_equal_hashes_are_not_taken_for_repeats(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda name, *_: F.length(name).cast("bigint"))
     enforce(seasons(spark), PLAYERS.fact_key, {})
+
+
+def test_screening_does_not_shuffle_sound_rows_at_any_size(spark, warehouse, as_on_a_cluster):
+    delivered = seasons(spark, [*ROOKIES, ROOKIES[1], season("P0", 1996, 6.0)])
+    with traffic(spark) as moved, screened_facts(warehouse, delivered, PLAYERS, 1996, 1996) as load:
+        assert bag(load.rows) == bag(ROOKIES[1:])
+    assert load.report == IntakeReport(accepted=N_PLAYERS - 1, quarantined=2, copies_removed=1)
+    assert moved.shuffled_bytes < ALL_FILLER / 4
