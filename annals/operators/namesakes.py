@@ -6,7 +6,8 @@ anything. Each such career is then checked for what one person cannot do: be of
 sizes at once, or come back after too long.
 
 Rows find their person by equi-joins on what they have. They are never compared in pairs, so a
-placeholder that stands for millions of people costs no more per row than any other name.
+placeholder that stands for millions of people costs no more per row than any other name. Most
+names have few rows and no contradiction. They need no matching, and take one shuffle in all.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_of
-from annals.operators.skew import lookup_join
+from annals.operators.sieve import KEY_HASH, sieve_of, sift
+from annals.operators.skew import estimated_bytes, lookup_join
 from annals.sources.scratch import Scratch, materialize
 
 PERSON = "person_id"
 EVIDENCE = "matched_by"
 
+MAX_ROWS_OF_PLAIN_NAME = 1_000
+STORED_BYTES_PER_TASK = 2**20
+
 # A sighting is all that a row says about who it belongs to.
 _SIGHTING = ["_name", "_period", "_traits", "_origin", "_size"]
 _SEEN = ["_sighting", "_period", "_origin", "_size"]
@@ -66,23 +71,59 @@ def split_namesakes(
     ``is_revision``. Exactly one row per person and period ``is_preferred``: that with the greatest
     ``completeness``.
     """
-    described = rows.dropna(subset=[name, period]).distinct()
     profile = F.array(*(trait.cast("string") for trait in clues.traits))
     values = (F.col(name), F.col(period), profile, clues.origin, clues.size)
-    described = described.withColumns(dict(zip(_SIGHTING, values, strict=True)))
+
+    def described(some: DataFrame) -> DataFrame:
+        seen = some.withColumns(dict(zip(_SIGHTING, values, strict=True)))
+        return seen.withColumn("_sighting", F.unhex(_fingerprint(*_SIGHTING)))
+
+    named = rows.dropna(subset=[name, period])
+    plain, doubtful = sift(named, materialize(_doubtful_names(described(named), clues)), [name])
+    plain = described(plain.repartition(_partitions_for(named), name).distinct())
     with Scratch(rows.sparkSession) as scratch:
-        known = scratch.keep(described.withColumn("_sighting", _fingerprint(*_SIGHTING)))
+        known = scratch.keep(described(doubtful.distinct()))
         sightings = scratch.keep(known.select("_sighting", *_SIGHTING).distinct())
         by_traits = _match_by_traits(sightings, clues, scratch)
-        people = scratch.keep(_split_careers(by_traits, clues))
+        people = scratch.keep(_split_careers(by_traits, clues, ["_sighting"]))
         owned = lookup_join(known, people, ["_sighting"]).select(PERSON, EVIDENCE, *rows.columns)
-        return _label_revisions(materialize(owned), period, completeness)
+        matched = _label_revisions(materialize(owned), period, completeness)
+    sole = _split_careers(_as_one_person(plain), clues, rows.columns, within=[name])
+    sole = _label_own_revisions(sole.select(*owned.columns), name, period, completeness)
+    return matched.unionByName(sole)
+
+
+def _doubtful_names(rows: DataFrame, clues: Clues) -> DataFrame:
+    """A sieve for the names whose rows contradict each other, or are too many for one window."""
+    traits = [F.get("_traits", at) for at in range(len(clues.traits))]
+    # Unlike text, numbers are aggregated without a sort.
+    hashes = [F.when(trait.isNotNull(), F.xxhash64(trait)) for trait in traits]
+    doubtful = _contradict(hashes, clues) | (F.count("*") > MAX_ROWS_OF_PLAIN_NAME)
+    names = rows.groupBy(F.xxhash64("_name").alias(KEY_HASH)).agg(doubtful.alias("_is_doubtful"))
+    return sieve_of(names.where("_is_doubtful"))
+
+
+def _contradict(traits: Sequence[Column], clues: Clues) -> Column:
+    grows = F.max("_size") - F.min("_size") > clues.size_drift
+    return any_of(F.min(trait) != F.max(trait) for trait in traits) | grows
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    """The windows widen the rows several times over, which adaptive execution cannot foresee."""
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = estimated_bytes(rows) // STORED_BYTES_PER_TASK
+    return max(min(wanted, most), spark.sparkContext.defaultParallelism)
+
+
+def _as_one_person(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumns({PERSON: _fingerprint("_name"), EVIDENCE: F.lit("name")})
 
 
 def _match_by_traits(sightings: DataFrame, clues: Clues, scratch: Scratch) -> DataFrame:
     shared = scratch.keep(_shared_names(sightings, clues))
     sole = lookup_join(sightings, shared.select("_name"), ["_name"], "left_anti")
-    sole = sole.select(*_SEEN, _fingerprint("_name").alias(PERSON), F.lit("name").alias(EVIDENCE))
+    sole = _as_one_person(sole).select(*_SEEN, PERSON, EVIDENCE)
     profile = F.array_append("_traits", _size_band(clues).cast("string")).alias("_profile")
     disputed = lookup_join(sightings, shared.drop("_periods"), ["_name"], "inner")
     disputed = scratch.keep(disputed.select(*_SEEN, "_name", profile))
@@ -93,12 +134,10 @@ def _match_by_traits(sightings: DataFrame, clues: Clues, scratch: Scratch) -> Da
 def _shared_names(sightings: DataFrame, clues: Clues) -> DataFrame:
     """The names whose rows contradict each other, with their distinct sizes and periods."""
     traits = [F.get("_traits", at) for at in range(len(clues.traits))]
-    contradicts = any_of(F.min(trait) != F.max(trait) for trait in traits)
-    grows = F.max("_size") - F.min("_size") > clues.size_drift
     return (
         sightings.groupBy("_name")
         .agg(
-            (contradicts | grows).alias("_is_shared"),
+            _contradict(traits, clues).alias("_is_shared"),
             F.sort_array(F.collect_set("_size")).alias("_sizes"),
             F.collect_set("_period").alias("_periods"),
         )
@@ -184,9 +223,15 @@ def _assign(disputed: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _split_careers(sightings: DataFrame, clues: Clues) -> DataFrame:
-    """Cuts careers that cannot be one person's. Periods, origins and sizes bound each window."""
-    career, at_once = Window.partitionBy(PERSON), Window.partitionBy(PERSON, "_period")
+def _split_careers(
+    sightings: DataFrame, clues: Clues, carried: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Cuts careers that cannot be one person's. Periods, origins and sizes bound each window.
+
+    Sightings that are partitioned by ``within``, which no career crosses, are not shuffled again.
+    """
+    career = Window.partitionBy(*within, PERSON)
+    at_once = Window.partitionBy(*within, PERSON, "_period")
     in_order = career.orderBy("_period", "_sighting")
     rows = sightings.withColumn("_sizes", F.sort_array(F.collect_set("_size").over(career)))
     rows = rows.withColumn("_band", _size_band(clues))
@@ -197,7 +242,7 @@ def _split_careers(sightings: DataFrame, clues: Clues) -> DataFrame:
             .withColumn(f"{clue}_side", F.when(F.bool_or("_clash").over(career), F.col(clue)))
         )
     sides = [PERSON, "_origin_side", "_band_side"]
-    side = Window.partitionBy(*sides)
+    side = Window.partitionBy(*within, *sides)
     step = side.orderBy("_period", "_sighting")
     away = F.col("_period") - F.lag("_period").over(step) - 1
     moved = F.col("_origin") != F.lag("_origin").over(step)
@@ -210,13 +255,13 @@ def _split_careers(sightings: DataFrame, clues: Clues) -> DataFrame:
     return (
         rows.withColumn("_breaks", breaks)
         .withColumn("_stint", F.count_if("_breaks").over(step))
-        .select("_sighting", _fingerprint(*sides, "_stint").alias("_id"), evidence.alias(EVIDENCE))
+        .select(*carried, _fingerprint(*sides, "_stint").alias("_id"), evidence.alias(EVIDENCE))
         .withColumnRenamed("_id", PERSON)
     )
 
 
 def _label_revisions(rows: DataFrame, period: str, completeness: Column) -> DataFrame:
-    standing = F.struct(completeness.alias("completeness"), F.xxhash64(*rows.columns).alias("draw"))
+    standing = _standing(rows, completeness)
     revised = (
         rows.groupBy(PERSON, period)
         .agg(F.count("*").alias("_versions"), F.max(standing).alias("_best"))
@@ -229,6 +274,23 @@ def _label_revisions(rows: DataFrame, period: str, completeness: Column) -> Data
     )
 
 
+def _label_own_revisions(
+    rows: DataFrame, name: str, period: str, completeness: Column
+) -> DataFrame:
+    """``_label_revisions`` without a shuffle, for rows that are partitioned by their name."""
+    record, standing = Window.partitionBy(name, period, PERSON), _standing(rows, completeness)
+    return rows.withColumns(
+        {
+            "is_revision": F.count("*").over(record) > 1,
+            "is_preferred": F.coalesce(F.max(standing).over(record) == standing, F.lit(True)),
+        }
+    )
+
+
+def _standing(rows: DataFrame, completeness: Column) -> Column:
+    return F.struct(completeness.alias("completeness"), F.xxhash64(*rows.columns).alias("draw"))
+
+
 def _nearest(value: Column, order: WindowSpec) -> Column:
     """The row's own value, else the last one before it, else the first one after it."""
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -237,7 +299,8 @@ def _nearest(value: Column, order: WindowSpec) -> Column:
 
 def _question(profile: Column, origin: Column, period: Column) -> Column:
     """Who of this name has the profile, and the origin and the period unless they are null?"""
-    return _fingerprint("_name", profile.alias("is"), origin.alias("from"), period.alias("in"))
+    asked = (profile.alias("is"), origin.alias("from"), period.alias("in"))
+    return F.unhex(_fingerprint("_name", *asked))
 
 
 def _fingerprint(*columns: Column | str) -> Column:

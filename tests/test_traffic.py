@@ -9,6 +9,8 @@ from annals.plans.erasure import erase_entities
 from annals.plans.facts import store_delivered, store_facts
 from annals.plans.intake import IntakeReport, screened_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
+from annals.queries.identity import namesake_split
+from annals.queries.inputs import table_path
 from annals.session import overriding
 from annals.sources.tables import Layout
 from tests.helpers import bag, frame
@@ -76,3 +78,16 @@ def test_screening_does_not_shuffle_sound_rows_at_any_size(spark, warehouse, as_
         assert bag(load.rows) == bag(ROOKIES[1:])
     assert load.report == IntakeReport(accepted=N_PLAYERS - 1, quarantined=2, copies_removed=1)
     assert moved.shuffled_bytes < ALL_FILLER / 4
+
+
+def test_rows_of_undisputed_names_are_shuffled_once(spark, tmp_path, as_on_a_cluster):
+    seasons(spark, ROOKIES).write.parquet(table_path(tmp_path, "player_seasons"))
+    with traffic(spark) as moved:
+        assert len(namesake_split(spark, str(tmp_path)).collect()) == N_PLAYERS
+    assert moved.shuffled_bytes < 1.5 * ALL_FILLER
+
+
+def test_undisputed_names_get_the_people_that_matching_gives(spark, odd_tables, monkeypatch):
+    people = bag(namesake_split(spark, odd_tables))
+    monkeypatch.setattr("annals.operators.namesakes.MAX_ROWS_OF_PLAIN_NAME", 0)
+    assert bag(namesake_split(spark, odd_tables)) == people
