@@ -12,7 +12,9 @@ from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
 from annals.queries.identity import namesake_split
 from annals.queries.inputs import table_path
 from annals.session import overriding
+from annals.sources.deliveries import replay
 from annals.sources.tables import Layout
+from annals.streaming.upkeep import LIVE_SNAPSHOT, maintain_snapshot
 from tests.helpers import bag, frame
 from tests.league import season, seasons
 from tests.traffic import ALL_FILLER, N_PLAYERS, ROOKIES, traffic
@@ -91,3 +93,11 @@ def test_undisputed_names_get_the_people_that_matching_gives(spark, odd_tables,
     people = bag(namesake_split(spark, odd_tables))
     monkeypatch.setattr("annals.operators.namesakes.MAX_ROWS_OF_PLAIN_NAME", 0)
     assert bag(namesake_split(spark, odd_tables)) == people
+
+
+def test_a_stream_shuffles_the_rows_of_new_players_once(spark, warehouse, as_on_a_cluster):
+    stream = replay(seasons(spark, ROOKIES), batches=2)
+    with traffic(spark) as moved:
+        maintain_snapshot(warehouse, stream, PLAYERS, 1996, 2000).awaitTermination()
+    assert warehouse.table(LIVE_SNAPSHOT).read().count() == N_PLAYERS
+    assert moved.shuffled_bytes < 2 * ALL_FILLER
