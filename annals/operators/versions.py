@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import differs
+from annals.operators.sieve import key_sieve, sift
 from annals.specs import FeedSpec
 
 VERSION = "version_no"
@@ -25,8 +26,14 @@ def row_versions(originals: DataFrame, changes: DataFrame, spec: FeedSpec) -> Da
     An upsert that repeats the open version changes nothing, and neither does deleting what is not
     there. A version has its ``version_no`` from 1, the sequence and metadata of the changes that
     it was ``opened_by`` (null for an original) and ``closed_by``, and its ``status``: ``current``,
-    ``replaced`` or ``deleted``.
+    ``replaced`` or ``deleted``. Originals that no change can concern are not shuffled.
     """
+    untouched, caught = sift(originals, key_sieve(changes, spec.key, like=originals), spec.key)
+    first = untouched.withColumns({VERSION: F.lit(1), STATUS: F.lit("current")})
+    return _changed_versions(caught, changes, spec).unionByName(first, allowMissingColumns=True)
+
+
+def _changed_versions(originals: DataFrame, changes: DataFrame, spec: FeedSpec) -> DataFrame:
     key = list(spec.key)
     values = F.struct(*(name for name in originals.columns if name not in key))
     deletes = F.col(spec.kind) == spec.delete

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.operators.corrections import unusable_changes, usable_changes
+from annals.operators.sieve import with_keys
 from annals.operators.versions import CLOSED, OPENED, STATUS, VERSION, row_versions
 from annals.plans.erasure import without_erased
 from annals.plans.warehouse import Warehouse
@@ -41,6 +42,7 @@ def apply_delivery(warehouse: Warehouse, feed: DataFrame, by: FeedSpec, load: st
     with Scratch(warehouse.spark) as scratch:
         touched = scratch.keep(usable.select(*key).distinct())
         originals = versions.read().where(F.col(OPENED).isNull())
-        originals = originals.drop(VERSION, OPENED, CLOSED, STATUS).join(touched, key, "left_semi")
-        changes = log.read().join(touched, key, "left_semi")
+        originals = originals.drop(VERSION, OPENED, CLOSED, STATUS)
+        originals = scratch.keep(with_keys(originals, touched, key))
+        changes = scratch.keep(with_keys(log.read(), touched, key))
         return versions.upsert(row_versions(originals, changes, by), key)

@@ -6,6 +6,7 @@ from annals.basketball.model import PLAYERS, UPDATE_SCHEMA, UPDATES
 from annals.operators.constraints import enforce
 from annals.operators.sieve import key_sieve, with_keys
 from annals.plans.erasure import erase_entities
+from annals.plans.fact_versions import apply_delivery, store_first_versions
 from annals.plans.facts import store_delivered, store_facts
 from annals.plans.intake import IntakeReport, screened_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
@@ -101,3 +102,13 @@ def test_a_stream_shuffles_the_rows_of_new_players_once(spark, warehouse, as_on_
         maintain_snapshot(warehouse, stream, PLAYERS, 1996, 2000).awaitTermination()
     assert warehouse.table(LIVE_SNAPSHOT).read().count() == N_PLAYERS
     assert moved.shuffled_bytes < 2 * ALL_FILLER
+
+
+def test_versions_of_unchanged_facts_are_not_shuffled(spark, warehouse, as_on_a_cluster):
+    feed = frame(spark, [(1, None, "upsert", *season("P0", 1996, 9.0))], UPDATE_SCHEMA)
+    with traffic(spark) as moved:
+        store_first_versions(warehouse, seasons(spark, ROOKIES), UPDATE_SCHEMA, UPDATES)
+        versions = apply_delivery(warehouse, feed, UPDATES, "first").read()
+    expected = [(1, "current", N_PLAYERS - 1), (1, "replaced", 1), (2, "current", 1)]
+    assert bag(versions.groupBy("version_no", "status").count()) == bag(expected)
+    assert moved.shuffled_bytes < ALL_FILLER / 4
