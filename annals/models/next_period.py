@@ -105,9 +105,7 @@ def _fit(family: str, examples: DataFrame, label: Column, untrained: Column) ->
     if training.isEmpty():
         return untrained
     learner = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=TOLERANCE)
-    try:
-        model = learner.fit(training.persist())
-    finally:
-        training.unpersist()
+    # Each pass reads the stored examples. As cached vectors they would be many times larger.
+    model = learner.fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from annals.basketball.model import PLAYERS, UPDATE_SCHEMA, UPDATES
+from annals.models.next_period import predict_inactivity
 from annals.operators.constraints import enforce
 from annals.operators.sieve import key_sieve, with_keys
 from annals.plans.erasure import erase_entities
@@ -112,3 +113,11 @@ def test_versions_of_unchanged_facts_are_not_shuffled(spark, warehouse, as_on_a_
     expected = [(1, "current", N_PLAYERS - 1), (1, "replaced", 1), (2, "current", 1)]
     assert bag(versions.groupBy("version_no", "status").count()) == bag(expected)
     assert moved.shuffled_bytes < ALL_FILLER / 4
+
+
+def test_training_reads_no_more_than_the_stored_examples(spark):
+    second = [season(f"P{number}", 1997, 7.0) for number in range(N_PLAYERS // 2)]
+    with traffic(spark) as moved:
+        risks = predict_inactivity(seasons(spark, ROOKIES + second), PLAYERS, 1996, 1998).collect()
+    assert len(risks) == len(second) and all(0.45 < row.risk < 0.55 for row in risks)
+    assert moved.most_input_bytes < 50 * N_PLAYERS
