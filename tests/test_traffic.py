@@ -13,6 +13,7 @@ from annals.plans.intake import IntakeReport, screened_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
 from annals.queries.identity import namesake_split
 from annals.queries.inputs import table_path
+from annals.queries.learning import similar_careers
 from annals.session import overriding
 from annals.sources.deliveries import replay
 from annals.sources.tables import Layout
@@ -121,3 +122,13 @@ def test_training_reads_no_more_than_the_stored_examples(spark):
         risks = predict_inactivity(seasons(spark, ROOKIES + second), PLAYERS, 1996, 1998).collect()
     assert len(risks) == len(second) and all(0.45 < row.risk < 0.55 for row in risks)
     assert moved.most_input_bytes < 50 * N_PLAYERS
+
+
+def test_similar_careers_shuffle_only_what_profiles_are_made_of(spark, tmp_path):
+    later = [season(f"P{at}", year, float(at // 2)) for at in range(7) for year in (1997, 1998)]
+    seasons(spark, ROOKIES + later).write.parquet(table_path(tmp_path, "player_seasons"))
+    with traffic(spark) as moved:
+        similar = similar_careers(spark, str(tmp_path))
+    nearest = similar.where("place = 1").select("player_name", "similar_name")
+    assert bag(nearest) == bag([*((f"P{at}", f"P{at ^ 1}") for at in range(6)), ("P6", "P4")])
+    assert moved.shuffled_bytes < ALL_FILLER / 2
