@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from annals.operators.constraints import ConstraintError
 from annals.operators.intervals import INTERVAL_ID, overlay, with_interval_ids
+from annals.operators.sieve import key_sieve, sift
 from annals.operators.skew import lookup_join
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
@@ -60,10 +61,7 @@ class Star:
             retired = scratch.keep(stored.join(members, INTERVAL_ID, "left_anti"))
             if not (changed.isEmpty() and retired.isEmpty()):
                 self.members.upsert(changed, [INTERVAL_ID], retired)
-            relinked = self._linked(self.facts.read().withColumnRenamed(INTERVAL_ID, "_former"))
-            moved = scratch.keep(relinked.where(F.col(INTERVAL_ID) != F.col("_former")))
-            if not moved.isEmpty():
-                self.facts.upsert(moved.drop("_former"), [self.fact_id])
+            self._repoint(scratch)
         self.check_references()
 
     def check_references(self) -> None:
@@ -82,8 +80,21 @@ class Star:
         unknown = self.warehouse.spark.range(UNKNOWN_MEMBER, UNKNOWN_MEMBER + 1, numPartitions=1)
         return members.unionByName(unknown.toDF(INTERVAL_ID), allowMissingColumns=True)
 
+    def _repoint(self, scratch: Scratch) -> None:
+        """Looks each distinct reference up once, and shuffles only facts that have to follow."""
+        facts = self.facts.read().withColumnRenamed(INTERVAL_ID, "_former")
+        reference = [*self.scd.keys, self.period, "_former"]
+        relinked = self._linked(scratch.keep(facts.select(*reference).distinct()))
+        moves = scratch.keep(relinked.where(F.col(INTERVAL_ID) != F.col("_former")))
+        if not moves.isEmpty():
+            _, caught = sift(facts, key_sieve(moves, reference), reference)
+            moved = lookup_join(caught, moves, reference, "inner")
+            self.facts.upsert(moved.drop("_former"), [self.fact_id])
+
     def _linked(self, facts: DataFrame) -> DataFrame:
+        members, keys = self.members.read(), self.scd.keys
+        _, members = sift(members, key_sieve(facts, keys, like=members), keys)
         periods = F.explode(F.sequence(self.scd.start_col, self.scd.end_col)).alias(self.period)
-        covering = self.members.read().select(*self.scd.keys, periods, INTERVAL_ID)
-        linked = lookup_join(facts, covering, [*self.scd.keys, self.period])
+        covering = members.select(*keys, periods, INTERVAL_ID)
+        linked = lookup_join(facts, covering, [*keys, self.period])
         return linked.fillna({INTERVAL_ID: UNKNOWN_MEMBER})

@@ -2,7 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from annals.basketball.model import PLAYERS, UPDATE_SCHEMA, UPDATES
+from annals.basketball.model import (
+    DIMENSION,
+    DIMENSION_SCHEMA,
+    PLAYERS,
+    STATE_SCHEMA,
+    UPDATE_SCHEMA,
+    UPDATES,
+)
 from annals.models.next_period import predict_inactivity
 from annals.operators.constraints import enforce
 from annals.operators.sieve import key_sieve, with_keys
@@ -11,6 +18,7 @@ from annals.plans.fact_versions import apply_delivery, store_first_versions
 from annals.plans.facts import store_delivered, store_facts
 from annals.plans.intake import IntakeReport, screened_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
+from annals.plans.star import Star
 from annals.queries.identity import namesake_split
 from annals.queries.inputs import table_path
 from annals.queries.learning import similar_careers
@@ -20,7 +28,7 @@ from annals.sources.tables import Layout
 from annals.streaming.upkeep import LIVE_SNAPSHOT, maintain_snapshot
 from tests.helpers import bag, frame
 from tests.league import season, seasons
-from tests.traffic import ALL_FILLER, N_PLAYERS, ROOKIES, traffic
+from tests.traffic import ALL_FILLER, N_PLAYERS, ROOKIES, filler, traffic
 
 
 def test_a_restatement_broadcasts_no_row_per_player_and_season(spark, warehouse, monkeypatch):
@@ -132,3 +140,17 @@ def test_similar_careers_shuffle_only_what_profiles_are_made_of(spark, tmp_path)
     nearest = similar.where("place = 1").select("player_name", "similar_name")
     assert bag(nearest) == bag([*((f"P{at}", f"P{at ^ 1}") for at in range(6)), ("P6", "P4")])
     assert moved.shuffled_bytes < ALL_FILLER / 2
+
+
+def test_a_refresh_shuffles_only_the_facts_that_move(spark, warehouse, as_on_a_cluster):
+    lines = [(at, "Ana", 1996 if at else 1997, filler(at)) for at in range(N_PLAYERS)]
+    star = Star(warehouse, DIMENSION, "line_id", "season")
+    star.build(
+        frame(spark, [("Ana", "star", True, 1996, 1997, 1997)], DIMENSION_SCHEMA),
+        frame(spark, lines, "line_id bigint, player_name string, season int, note string"),
+    )
+    with traffic(spark) as moved:
+        star.refresh(frame(spark, [("Ana", "bad", True, 1997)], STATE_SCHEMA), 1996, 1997)
+    classes = star.joined().groupBy("scoring_class").count()
+    assert bag(classes) == bag([("star", N_PLAYERS - 1), ("bad", 1)])
+    assert moved.shuffled_bytes < ALL_FILLER / 4
