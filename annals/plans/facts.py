@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from annals.operators.corrections import latest_changes, unusable_changes
 from annals.operators.profiling import entity_sketches
+from annals.operators.sieve import with_keys
 from annals.operators.skew import lookup_join
 from annals.plans.erasure import without_erased
 from annals.plans.warehouse import Warehouse
@@ -92,7 +93,7 @@ def merge_feed(
     warehouse.quarantine("changes", load, unusable_changes(feed, by))
     changes = latest_changes(feed, by)
     table = warehouse.facts.create(Layout(changes.schema, spec.period, spec.fact_key))
-    stored = table.read().join(feed.select(*by.key).distinct(), list(by.key), "left_semi")
+    stored = with_keys(table.read(), feed.select(*by.key).distinct(), by.key)
     return table.upsert(latest_changes(feed, by, stored).hint("rebalance", spec.period), by.key)
 
 

@@ -15,7 +15,13 @@ from annals.operators.constraints import enforce
 from annals.operators.sieve import key_sieve, with_keys
 from annals.plans.erasure import erase_entities
 from annals.plans.fact_versions import apply_delivery, store_first_versions
-from annals.plans.facts import store_delivered, store_facts
+from annals.plans.facts import (
+    live_facts,
+    merge_feed,
+    store_correctable_facts,
+    store_delivered,
+    store_facts,
+)
 from annals.plans.intake import IntakeReport, screened_facts
 from annals.plans.snapshots import rebuild_snapshots, restate_snapshots
 from annals.plans.star import Star
@@ -154,3 +160,13 @@ def test_a_refresh_shuffles_only_the_facts_that_move(spark, warehouse, as_on_a_c
     classes = star.joined().groupBy("scoring_class").count()
     assert bag(classes) == bag([("star", N_PLAYERS - 1), ("bad", 1)])
     assert moved.shuffled_bytes < ALL_FILLER / 4
+
+
+def test_merging_a_feed_shuffles_only_the_facts_it_names(spark, warehouse, as_on_a_cluster):
+    feed = frame(spark, [(1, None, "delete", *ROOKIES[0])], UPDATE_SCHEMA)
+    store_correctable_facts(warehouse, seasons(spark, ROOKIES), feed, PLAYERS, UPDATES)
+    with traffic(spark) as moved:
+        merge_feed(warehouse, feed, PLAYERS, UPDATES, "first")
+        remaining = live_facts(warehouse, UPDATES).drop("update_id", "issued_at")
+        assert bag(remaining) == bag(ROOKIES[1:])
+    assert moved.shuffled_rows < N_PLAYERS / 4
