player_erasure: stop rereading the stored tables

Symptom: With a list of names too long to broadcast, an erasure read each table five times, and the report read the tables twice more only to count rows.
Evidence: At ten times sf0.1 the job read 116.0M rows for 2.6M source rows: 58.1M in searching and rewriting, which built the same sieve eight times, and 22.2M in counting.
Fix: Go through a table's rows once to search it and once to rewrite it. The search notes the few names that the sieve catches by mistake, so the rewrite needs no second branch; if they are too many to broadcast, the salted join remains. Partition counts come from Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2357 -> 2641 s, shuffle 5.10 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 5.90 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 14884 -> 12628 s, shuffle 38.13 -> 33.15 GB, spill 0.00 -> 0.00 GB, read 69.17 -> 39.51 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2240 -> 2404 s, shuffle 4.88 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 5.51 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -36,14 +36,23 @@ def key_sieve(keys: DataFrame, on: Sequence[str], like: DataFrame | None = None)
 
 
 def sift(
-    rows: DataFrame, sieve: DataFrame, on: Sequence[str], also: Column | None = None
+    rows: DataFrame,
+    sieve: DataFrame,
+    on: Sequence[str],
+    also: Column | None = None,
+    unless: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass the sieve, and those that it or the condition ``also`` catches."""
+    """The rows that pass the sieve, and those that it or the condition ``also`` catches.
+
+    Rows that meet the condition ``unless`` always pass.
+    """
     hashed = rows.withColumn(KEY_HASH, F.xxhash64(*on))
     marked = hashed.join(F.broadcast(sieve), _word() == F.col("_word"), "left")
     caught = F.coalesce(_bits().bitwiseAND(F.bitwise_not("_bits")) == 0, F.lit(False))
     if also is not None:
         caught |= also
+    if unless is not None:
+        caught &= ~unless
     marks = (KEY_HASH, "_word", "_bits")
     return marked.where(~caught).drop(*marks), marked.where(caught).drop(*marks)
 

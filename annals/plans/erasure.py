@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.predicates import any_null
 from annals.operators.sieve import key_sieve, sift
-from annals.operators.skew import fits_broadcast, lookup_join
+from annals.operators.skew import fits_broadcast, hot_keys, lookup_join
 from annals.plans.warehouse import Warehouse
+from annals.sources.scratch import Scratch
 from annals.sources.tables import Layout
 
 ERASED = "erased"
 
 _DIGEST = "erased_digest"
+_N_ROWS = "_n_rows"
+
+
+@dataclass(frozen=True)
+class _Catch:
+    """The stored digests that the sieve of the list ``caught``, with their numbers of rows.
+
+    The ``spared`` ones were caught by mistake: they are not in the list.
+    """
+
+    sieve: DataFrame
+    caught: DataFrame
+    spared: DataFrame
 
 
 def erase_entities(warehouse: Warehouse, entities: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -31,28 +47,66 @@ def erase_entities(warehouse: Warehouse, entities: DataFrame, keys: Sequence[str
     digests = entities.where(~any_null(keys)).select(_digest(keys)).distinct()
     listed = warehouse.table(ERASED).create(Layout(digests.schema))
     listed.append(digests.join(listed.read(), _DIGEST, "left_anti"))
+    tables = {name: warehouse.table(name) for name in warehouse.table_names()}
+    stored = {
+        name: table.read().select(_digest(keys))
+        for name, table in tables.items()
+        if set(keys) <= set(table.layout.schema.names)
+    }
     left_behind = []
-    for table in map(warehouse.table, warehouse.table_names()):
-        if set(keys) <= set(table.layout.schema.names):
-            _, suspects = _split(table.read().select(_digest(keys)), listed.read())
-            found = lookup_join(suspects, listed.read(), [_DIGEST], "left_semi")
-            if table.has_upserts or not found.isEmpty():
-                table.retain(lambda rows: without_erased(warehouse, rows, keys))
-            left_behind += table.free_space()
+    with Scratch(warehouse.spark) as scratch:
+        affected, catch = _search(stored, listed.read(), scratch)
+        for name in stored:
+            if tables[name].has_upserts or name in affected:
+                tables[name].retain(lambda rows: without_erased(warehouse, rows, keys, catch))
+            left_behind += tables[name].free_space()
     return left_behind
 
 
-def without_erased(warehouse: Warehouse, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of entities that were never erased. It costs nothing if none ever was."""
+def without_erased(
+    warehouse: Warehouse, rows: DataFrame, keys: Sequence[str], catch: _Catch | None = None
+) -> DataFrame:
+    """The rows of entities that were never erased. It costs nothing if none ever was.
+
+    ``catch`` comes from a search that covered these rows. The sieve and its few known mistakes
+    then decide on every row in one pass.
+    """
     listed = warehouse.table(ERASED)
     if not listed.exists():
         return rows
-    erased = listed.read()
-    clear, suspects = _split(rows.select("*", _digest(keys)), erased)
-    allowed = clear.unionByName(lookup_join(suspects, erased, [_DIGEST], "left_anti"))
+    erased, marked = listed.read(), rows.select("*", _digest(keys))
+    if catch and fits_broadcast(catch.spared):
+        marked = lookup_join(marked, catch.spared, [_DIGEST])
+        allowed, _ = sift(marked, catch.sieve, [_DIGEST], unless=F.col(_N_ROWS).isNotNull())
+    else:
+        hot = hot_keys(catch.caught, [_DIGEST], F.col(_N_ROWS)) if catch else None
+        clear, suspects = _split(marked, erased)
+        allowed = clear.unionByName(lookup_join(suspects, erased, [_DIGEST], "left_anti", hot))
     return allowed.select(*rows.columns)
 
 
+def _search(
+    stored: dict[str, DataFrame], erased: DataFrame, scratch: Scratch
+) -> tuple[set[str], _Catch | None]:
+    """The tables whose ``stored`` digests include an erased one. Each is read once at most.
+
+    With a short list, a table is read up to its first match. With a long one, all tables go
+    through its sieve together, and what that catches is kept for their rewrites.
+    """
+    if not stored or fits_broadcast(erased):
+        found = {name: lookup_join(stored[name], erased, [_DIGEST], "left_semi") for name in stored}
+        return {name for name in found if not found[name].isEmpty()}, None
+    sieve = scratch.keep(key_sieve(erased, [_DIGEST]))
+    named = (digests.withColumn("_table", F.lit(name)) for name, digests in stored.items())
+    _, suspects = sift(reduce(DataFrame.union, named), sieve, [_DIGEST])
+    sizes = suspects.groupBy(_DIGEST, "_table").agg(F.count("*").alias(_N_ROWS))
+    caught = scratch.keep(sizes.join(erased.withColumn("_listed", F.lit(True)), _DIGEST, "left"))
+    mistakes = caught.where(F.col("_listed").isNull())
+    spared = scratch.keep(mistakes.groupBy(_DIGEST).agg(F.sum(_N_ROWS).alias(_N_ROWS)))
+    affected = caught.where("_listed").select("_table").distinct()
+    return {name for (name,) in affected.collect()}, _Catch(sieve, caught, spared)
+
+
 def _split(rows: DataFrame, erased: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that need not be looked up in the list, and the others.
 

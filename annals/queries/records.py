@@ -27,7 +27,9 @@ from annals.plans.intake import screened, screened_states
 from annals.plans.star import Star
 from annals.plans.warehouse import Warehouse
 from annals.queries.inputs import STORED_VERSION, read
+from annals.session import overriding
 from annals.sources.scratch import materialize
+from annals.sources.tables import FOOTER_COUNTS
 
 
 def season_fact_versions(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -79,7 +81,7 @@ def player_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = store_delivered(warehouse, read(spark, data_dir, "player_seasons"), PLAYERS)
     flows.backfill_snapshots(warehouse, raw.read(), PLAYERS, FIRST_SEASON, LAST_SEASON)
     dimension.build_version(warehouse, warehouse.snapshots.read(), DIMENSION, LAST_SEASON)
-    before = materialize(_rows_by_season(warehouse, "n_before"))
+    before = _rows_by_season(warehouse, "n_before")
     requests = read(spark, data_dir, "season_updates").where(F.col(UPDATES.kind) == UPDATES.delete)
     wanted = names.with_all_names(requests, read(spark, data_dir, "name_links"))
     erase_entities(warehouse, wanted, PLAYERS.keys)
@@ -97,9 +99,9 @@ def _rows_by_season(warehouse: Warehouse, count: str) -> DataFrame:
         "snapshots": (warehouse.snapshots, PLAYERS.snapshot_col),
         "dimension": (warehouse.dimension, DIMENSION.start_col),
     }
-    rows = (
-        table.read().select(F.lit(name).alias("table_name"), F.col(season).alias("season"))
-        for name, (table, season) in seasons.items()
-    )
-    everything = reduce(DataFrame.union, rows)
-    return everything.groupBy("table_name", "season").agg(F.count("*").alias(count))
+    with overriding(warehouse.spark, FOOTER_COUNTS):
+        counts = (
+            table.row_counts(season).toDF("season", count).withColumn("table_name", F.lit(name))
+            for name, (table, season) in seasons.items()
+        )
+        return materialize(reduce(DataFrame.union, counts))

@@ -41,6 +41,12 @@ Partition = int | str | None
 
 UPSERTS_PER_COMPACTION = 16
 
+# With these settings, Spark takes the row counts of whole folders from the footers of their files.
+FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 # A task writes to this many partitions at once. Otherwise it would first sort its rows by
 # partition, and spill them. Small row groups and pages bound what the open files buffer.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
@@ -177,6 +183,18 @@ class Table:
         current = self._current()
         return self._rows_in(current, current.folders_of(partitions))
 
+    def row_counts(self, column: str) -> DataFrame:
+        """The ``count`` of rows with each value of a column, in parts that the caller adds up.
+
+        If the column is the one of the partitions and the table has no upserts, then building
+        and running this under ``FOOTER_COUNTS`` reads no row.
+        """
+        current = self._current()
+        if current.upserts or column != current.layout.partition_by:
+            return self.read().groupBy(column).count()
+        rows = self._scan(current.layout, current.folders_of())
+        return rows.groupBy(_WRITE, column).count().drop(_WRITE)
+
     def create(self, layout: Layout, replace: bool = False) -> Table:
         """Creates the table empty unless it exists; with ``replace`` it is dropped first."""
         if replace or not self.exists():

@@ -1,4 +1,4 @@
-"""What the jobs of a block shuffle, sort and broadcast, and made-up rows to measure it on."""
+"""What the jobs of a block read, shuffle, sort and broadcast, and made-up rows to measure it on."""
 
 from __future__ import annotations
 
@@ -29,6 +29,7 @@ ROOKIES = [season(f"P{number}", 1996, 5.0, college=filler(number)) for number in
 
 @dataclass
 class Traffic:
+    rows_read: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     most_broadcast_rows: int = 0
@@ -72,6 +73,7 @@ def _add_up(figures: Traffic, events: Iterator[dict]) -> None:
             if counter in broadcasts:
                 figures.most_broadcast_rows = max(figures.most_broadcast_rows, value)
         if task := event.get("Task Metrics"):
+            figures.rows_read += task["Input Metrics"]["Records Read"]
             figures.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             figures.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             read = task["Input Metrics"]["Bytes Read"]
