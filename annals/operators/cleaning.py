@@ -19,6 +19,8 @@ from annals.specs import Domains
 
 REASON = "reason"
 TIMES_DELIVERED = "times_delivered"
+N_ROWS = "n_rows"
+N_CHOSEN = "n_chosen"
 
 
 def clean_rows(rows: DataFrame, key: Sequence[str], domains: Domains | None = None) -> DataFrame:
@@ -41,10 +43,21 @@ def drop_redeliveries(rows: DataFrame, identifier: str) -> DataFrame:
     return rows.dropDuplicates([identifier]) if rows.isStreaming else rows.distinct()
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A sieve for the keys that have several rows. Only hashes of the keys are shuffled."""
-    counts = rows.groupBy(F.xxhash64(*key).alias(KEY_HASH)).count()
-    return sieve_of(counts.where(F.col("count") > 1))
+def repeated_keys(rows: DataFrame, key: Sequence[str], chosen: Column | None = None) -> DataFrame:
+    """A sieve for the keys that have several rows. Only hashes of the keys are shuffled.
+
+    With ``chosen``, it covers the rows that meet this condition, and the same pass counts them:
+    the extra columns ``n_rows`` and ``n_chosen`` add up to all rows and to the chosen ones.
+    """
+    hashed, size = F.xxhash64(*key), F.col("count")
+    if chosen is None:
+        return sieve_of(rows.groupBy(hashed.alias(KEY_HASH)).count().where(size > 1))
+    counts = rows.groupBy(F.when(chosen, hashed).alias("_hash")).count()
+    return sieve_of(
+        counts.withColumn(KEY_HASH, F.when(size > 1, F.col("_hash"))),
+        F.sum(size).alias(N_ROWS),
+        F.sum(F.when(F.col("_hash").isNotNull(), size)).alias(N_CHOSEN),
+    )
 
 
 def split_suspects(

@@ -23,9 +23,12 @@ BITS_PER_KEY = 4
 KEY_INFLATION = 32
 
 
-def sieve_of(hashes: DataFrame) -> DataFrame:
-    """The sieve for the keys whose ``xxhash64`` is in the column ``_key_hash``."""
-    return hashes.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits"))
+def sieve_of(hashes: DataFrame, *totals: Column) -> DataFrame:
+    """The sieve for the keys whose ``xxhash64`` is in the column ``_key_hash``.
+
+    ``totals`` are aggregates to compute for each word on the way. A null hash catches nothing.
+    """
+    return hashes.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits"), *totals)
 
 
 def key_sieve(keys: DataFrame, on: Sequence[str], like: DataFrame | None = None) -> DataFrame:

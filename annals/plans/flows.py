@@ -20,7 +20,7 @@ def backfill_snapshots(
     warehouse: Warehouse, delivered: DataFrame, spec: CumulativeSpec, first: int, last: int
 ) -> IntakeReport:
     """Recreates the snapshot table from the delivered facts of a range."""
-    with screened_facts(warehouse, delivered, spec, first, last) as intake:
+    with screened_facts(warehouse, delivered, spec, first, last, full_load=True) as intake:
         rebuild_snapshots(warehouse, intake.rows, spec, first, last)
     return intake.report
 

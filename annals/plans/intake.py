@@ -7,14 +7,16 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, fields
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.functions.measures import total
 from annals.operators.cleaning import (
+    N_CHOSEN,
+    N_ROWS,
     REASON,
     TIMES_DELIVERED,
     accepted_rows,
@@ -24,8 +26,9 @@ from annals.operators.cleaning import (
     split_suspects,
 )
 from annals.operators.skew import fits_broadcast
-from annals.plans.erasure import without_erased
+from annals.plans.erasure import ERASED, without_erased
 from annals.plans.warehouse import LOAD, Warehouse
+from annals.session import one_file_per_task
 from annals.sources.folders import Folder
 from annals.sources.scratch import Scratch
 from annals.sources.tables import no_rows
@@ -57,10 +60,19 @@ class Intake:
 
 
 def screened_facts(
-    warehouse: Warehouse, delivered: DataFrame, spec: CumulativeSpec, first: int, last: int
+    warehouse: Warehouse,
+    delivered: DataFrame,
+    spec: CumulativeSpec,
+    first: int,
+    last: int,
+    full_load: bool = False,
 ) -> AbstractContextManager[Intake]:
-    """Screens the delivered facts of a range of periods."""
-    return _screened_range(warehouse, "facts", delivered, spec.fact_key, {}, first, last)
+    """Screens the delivered facts of a range of periods.
+
+    ``full_load`` says that the range covers most of the delivery. That saves a pass over it, at
+    the price of reading the keys of other periods too. The outcome is the same either way.
+    """
+    return _screened_range(warehouse, "facts", delivered, spec.fact_key, {}, first, last, full_load)
 
 
 def screened_states(
@@ -82,7 +94,7 @@ def intake_reports(warehouse: Warehouse) -> DataFrame:
 
 def offered_for(delivered: DataFrame, period: str, first: int, last: int) -> DataFrame:
     """The rows that the load of a range answers for. No other load would take undated ones."""
-    return delivered.where(F.col(period).between(first, last) | F.col(period).isNull())
+    return delivered.where(_is_offered(period, first, last))
 
 
 @contextmanager
@@ -91,22 +103,27 @@ def screened(
     key: Sequence[str],
     set_aside: Callable[[DataFrame], DataFrame],
     domains: Domains | None = None,
-    delivered: DataFrame | None = None,
+    census: DataFrame | None = None,
+    some_erased: bool = False,
 ) -> Iterator[Intake]:
     """Cleans the rows. ``set_aside`` stores the rejected ones and returns them.
 
-    If the rows were chosen from more, ``delivered`` says for each of those whether it is a
-    ``stray`` of another range, so that the report covers them all.
+    If the rows were chosen from a larger delivery, ``census`` is its ``repeated_keys`` with that
+    choice, so that the report covers it all. With ``some_erased``, chosen rows may be missing.
 
     Keys are counted first. Only the rows that a sieve of the repeated keys catches are compared,
-    and all others pass without a shuffle.
+    from a copy of their own, and all others pass without a shuffle.
     """
     with Scratch(rows.sparkSession) as scratch:
-        repeated = scratch.keep(repeated_keys(rows, key))
-        sound, suspects = split_suspects(rows, repeated, key, domains)
-        verdicts = scratch.keep(key_verdicts(suspects, key, domains))
-        rejected = set_aside(rejected_rows(suspects, irregular_keys(verdicts, key, scratch), key))
-        report = _report(sound, verdicts, rejected, delivered)
+        census = scratch.keep(repeated_keys(rows, key, F.lit(True)) if census is None else census)
+        sound, suspects = split_suspects(rows, census.drop(N_ROWS, N_CHOSEN), key, domains)
+        suspects = scratch.keep(suspects)
+        # Otherwise one task would have to sort the suspects of many input splits.
+        with one_file_per_task(rows.sparkSession):
+            verdicts = scratch.keep(key_verdicts(suspects, key, domains))
+            irregular = irregular_keys(verdicts, key, scratch)
+            rejected = set_aside(rejected_rows(suspects, irregular, key))
+        report = _report(census, verdicts, rejected, rows.count() if some_erased else None)
         log.info("screened by %s: %s", ", ".join(key), report)
         yield Intake(sound.unionByName(accepted_rows(verdicts)), report)
 
@@ -130,18 +147,28 @@ def _screened_range(
     domains: Domains,
     first: int,
     last: int,
+    full_load: bool = False,
 ) -> Iterator[Intake]:
     *entity, period = key
-    offered = without_erased(warehouse, offered_for(delivered, period, first, last), entity)
+    in_range, chosen = offered_for(delivered, period, first, last), _is_offered(period, first, last)
+    offered = without_erased(warehouse, in_range, entity)
     set_aside = partial(_quarantine_by_period, warehouse, source, period, first, last)
-    strays = delivered.select((~F.col(period).between(first, last)).alias("stray"))
-    with screened(offered, key, set_aside, domains, strays) as intake:
+    if not full_load:
+        # The rows of other periods may be the bulk, so only their period is read.
+        strays = delivered.where(~chosen).select(period)
+        delivered = in_range.unionByName(strays, allowMissingColumns=True)
+    census, some_erased = repeated_keys(delivered, key, chosen), warehouse.table(ERASED).exists()
+    with screened(offered, key, set_aside, domains, census, some_erased) as intake:
         folder = Folder(warehouse.spark, warehouse.path(REPORTS))
         entry = {"number": len(folder.names()) + 1, "source": source, "first": first, "last": last}
         folder.add_text(f"{entry['number']:09d}.json", json.dumps(entry | asdict(intake.report)))
         yield intake
 
 
+def _is_offered(period: str, first: int, last: int) -> Column:
+    return F.col(period).between(first, last) | F.col(period).isNull()
+
+
 def _quarantine_by_period(
     warehouse: Warehouse, source: str, period: str, first: int, last: int, rows: DataFrame
 ) -> DataFrame:
@@ -160,20 +187,20 @@ def _quarantine_by_period(
 
 
 def _report(
-    sound: DataFrame, verdicts: DataFrame, rejected: DataFrame, delivered: DataFrame | None
+    census: DataFrame, verdicts: DataFrame, rejected: DataFrame, n_not_erased: int | None
 ) -> IntakeReport:
-    single = sound.withColumns({REASON: F.lit(None).cast("string"), TIMES_DELIVERED: F.lit(1)})
-    parts = (single, verdicts.where(F.col(REASON).isNull()), rejected)
-    tally = reduce(DataFrame.union, (part.select(REASON, TIMES_DELIVERED) for part in parts))
-    tally = tally.withColumn("stray", F.lit(False))
-    if delivered is not None:
-        tally = tally.unionByName(delivered, allowMissingColumns=True)
-    times = F.col(TIMES_DELIVERED)
-    *counts, n_delivered = tally.agg(
-        F.count(times) - F.count(REASON),
-        F.count(REASON),
-        total(times - 1),
-        F.count_if("stray"),
-        F.count_if(times.isNull()),
+    """A screened row that is neither quarantined nor a copy is accepted, so those are not read."""
+    parts = (verdicts.where(F.col(REASON).isNull()), rejected)
+    passed, refused = (part.select(REASON, TIMES_DELIVERED) for part in parts)
+    tally = passed.union(refused).unionByName(census, allowMissingColumns=True)
+    quarantined, copies, n_delivered, n_in_range = tally.agg(
+        F.count(REASON), total(F.col(TIMES_DELIVERED) - 1), total(N_ROWS), total(N_CHOSEN)
     ).first()
-    return IntakeReport(*counts, erased=0 if delivered is None else n_delivered - sum(counts))
+    n_screened = n_in_range if n_not_erased is None else n_not_erased
+    return IntakeReport(
+        accepted=n_screened - quarantined - copies,
+        quarantined=quarantined,
+        copies_removed=copies,
+        out_of_range=n_delivered - n_in_range,
+        erased=n_in_range - n_screened,
+    )

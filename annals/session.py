@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +37,9 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, no task reads more rows of a result than one task has written."""
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return overriding(spark, {"spark.sql.files.openCostInBytes": split})
