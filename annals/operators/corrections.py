@@ -152,11 +152,16 @@ def repair_snapshots(
     )
 
 
-def history_changes(old: DataFrame, new: DataFrame, spec: CumulativeSpec, last: int) -> DataFrame:
+def history_changes(
+    old: DataFrame, new: DataFrame, spec: CumulativeSpec, last: int, partial: bool = False
+) -> DataFrame:
     """The rows of two backfills whose histories differ, with their state in the new one.
 
     The snapshots of ``last`` hold every history in full, so no others are read: an entity's rows
     differ from the period of its first differing element on.
+
+    With ``partial``, entities that ``new`` lacks are unchanged, and removed ones have a null
+    history there.
     """
 
     def histories(snapshots: DataFrame, name: str) -> DataFrame:
@@ -175,7 +180,7 @@ def history_changes(old: DataFrame, new: DataFrame, spec: CumulativeSpec, last:
     state = {"history_length": history_length(spec), **implied_state(spec)}
     return (
         histories(old, "_before")
-        .join(histories(new, "_after"), list(spec.keys), "full")
+        .join(histories(new, "_after"), list(spec.keys), "right" if partial else "full")
         .where(before != after)
         .withColumn("_since", F.array_min(differing[spec.period]))
         .withColumn(spec.snapshot_col, F.explode(F.sequence("_since", F.lit(last))))

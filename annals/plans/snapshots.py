@@ -20,7 +20,7 @@ from annals.operators.corrections import (
     replace_rows,
 )
 from annals.operators.cumulative import backfill, cumulate, derive_state
-from annals.operators.sieve import with_keys
+from annals.operators.sieve import key_sieve, sift, with_keys
 from annals.plans.erasure import without_erased
 from annals.plans.warehouse import Warehouse
 from annals.sources.scratch import Scratch
@@ -112,7 +112,15 @@ def restate_snapshots(
         table.upsert(rebuilt, key, vanished)
         if table.thinned_partitions():
             warehouse.table(ARCHIVE).upsert(rebuilt.limit(0), key, vanished)
-    return history_changes(before, whole_snapshots(warehouse, [last]), spec, last)
+    if not table.has_upserts:
+        # The table was written anew, so the rebuilt rows have no files of their own.
+        return history_changes(before, whole_snapshots(warehouse, [last]), spec, last)
+    written = table.latest_upsert([last])
+    _, old = sift(before, key_sieve(written, keys), keys)
+    new = written.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in (spec.snapshot_col, spec.history_col))
+    )
+    return history_changes(old.hint("merge"), new, spec, last, partial=True)
 
 
 def patch_snapshot(

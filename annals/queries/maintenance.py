@@ -54,7 +54,9 @@ def snapshot_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carries the corrections through the stored snapshots, and lists the rows that changed."""
     warehouse, delivered = Warehouse.temporary(spark), read(spark, data_dir, "player_seasons")
     feed = read(spark, data_dir, "season_updates")
-    with screened_facts(warehouse, delivered, PLAYERS, FIRST_SEASON, LAST_SEASON) as intake:
+    with screened_facts(
+        warehouse, delivered, PLAYERS, FIRST_SEASON, LAST_SEASON, full_load=True
+    ) as intake:
         snapshots.rebuild_snapshots(warehouse, intake.rows, PLAYERS, FIRST_SEASON, LAST_SEASON)
         changes = snapshots.restate_snapshots(warehouse, intake.rows, feed, PLAYERS, UPDATES)
     state = ("history_length", PLAYERS.idle_col, SCORING.column)

@@ -183,6 +183,17 @@ class Table:
         current = self._current()
         return self._rows_in(current, current.folders_of(partitions))
 
+    def latest_upsert(self, partitions: Iterable[Partition]) -> DataFrame:
+        """What the latest upsert wrote to these partitions, given that the table ``has_upserts``.
+
+        That is its rows, and for each key that it withdrew a row whose other columns are null. A
+        key may have both. Upserts that were merged count as one.
+        """
+        current = self._current()
+        latest = current.upserts[-1]
+        folders = [name for name in current.folders_of(partitions) if _write_of(name) == latest]
+        return self._scan(current.layout, folders).select(*current.layout.schema.names)
+
     def row_counts(self, column: str) -> DataFrame:
         """The ``count`` of rows with each value of a column, in parts that the caller adds up.
 
